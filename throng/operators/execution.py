@@ -1,0 +1,42 @@
+"""The places where a plan is run early: checkpoints, bounded collects and concurrent actions."""
+
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
+
+from throng.errors import TooLarge
+from throng.sources.folders import shared_folder
+
+MAX_CONCURRENT_ACTIONS = 8
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute `df` once, into the shared folder, where it outlives the loss of any executor."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def observed[T](df: DataFrame, action: Callable[[DataFrame], T], *figures: str) -> tuple[T, dict[str, Any]]:
+    """Run `action` on `df` and gather the named SQL aggregates `figures` in the same pass."""
+    observation = Observation()
+    result = action(df.observe(observation, *map(F.expr, figures)))
+    return result, observation.get
+
+
+def collect_bounded(df: DataFrame, bound: int, what: str) -> list[Row]:
+    """All rows of a table that must be small. It is an error, never a cut-off, if there are more."""
+    rows = df.take(bound + 1)
+    if len(rows) > bound:
+        raise TooLarge(f"more than {bound} {what}")
+    return rows
+
+
+def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Sequence[T]:
+    """Submit independent Spark actions at once, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -1,0 +1,98 @@
+"""General DataFrame helpers."""
+
+from collections.abc import Iterable, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from throng.functions.literals import literal
+
+# The most copies of one row that `repeat_rows` makes in one place.
+COPIES_PER_CHUNK = 100_000
+
+# Spark ranks within each input partition first, as long as no more rows per group are wanted than this.
+_RANK_PUSHDOWN_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def aggregate(df: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+    """`groupBy` and `agg`, both given as SQL."""
+    return df.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], **types: str) -> DataFrame:
+    """A few rows as a DataFrame that needs no Python worker; `types` names and types the columns."""
+    fields = ", ".join(f"{name}: {data_type}" for name, data_type in types.items())
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return spark.sql(f"SELECT inline({literal(records, f'array<struct<{fields}>>')})")
+
+
+def filter_computed(df: DataFrame, condition: str) -> DataFrame:
+    """Like `where`, for a condition on columns that are costly to compute.
+
+    Catalyst pushes a filter below the projection that defines its columns, which computes them
+    twice. A generator of one row or none stays where it is.
+    """
+    return df.selectExpr("*", f"explode(IF({condition}, array(true), NULL)) AS _kept").drop("_kept")
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows out evenly before a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would leave such a step to very few.
+    """
+    return df.repartition(shuffle_width(df.sparkSession))
+
+
+def repeat_rows(df: DataFrame, count: str, copy_no: str | None = None) -> DataFrame:
+    """Each row as often as the SQL `count` says, optionally numbering its copies from 0.
+
+    A large count is first divided into chunks that go to different tasks.
+    """
+    chunks = df.where(f"{count} > 0").selectExpr(
+        "*", f"explode(sequence(0L, {count} - 1, {COPIES_PER_CHUNK})) AS _first"
+    )
+    copies = spread(chunks).selectExpr(
+        "* EXCEPT (_first)",
+        f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK}, {count}) - 1)) AS _copy",
+    )
+    return copies.withColumnRenamed("_copy", copy_no) if copy_no else copies.drop("_copy")
+
+
+def first_per_group(df: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
+    """The first `count` rows of each group by the SQL `order`, with their `_rank` from 1.
+
+    No task sees a whole group: each keeps its own first rows before the shuffle. Where Spark would
+    not do that by itself, the groups are salted and ranked in two stages.
+    """
+
+    def ranked(rows: DataFrame, *salt: str) -> DataFrame:
+        rank = f"row_number() OVER (PARTITION BY {', '.join([*keys, *salt])} ORDER BY {order})"
+        return rows.withColumn("_rank", F.expr(rank)).where(f"_rank <= {count:d}")
+
+    spark = df.sparkSession
+    if count > int(spark.conf.get(_RANK_PUSHDOWN_SETTING)):
+        df = ranked(df, f"pmod(xxhash64({order}), {shuffle_width(spark)})")
+    return ranked(df)
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str]) -> DataFrame:
+    """Replace `counts` by their running totals along the 32-bit column `order`, unique within `keys`.
+
+    The totals run within blocks of 2^16 values and then across the at most 2^16 blocks, which
+    bounds the rows of every window.
+    """
+    blocks = [*keys, "_block"]
+    rows = df.selectExpr("*", f"shiftright({order}, 16) AS _block")
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    earlier = f"{partition} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    offsets = aggregate(rows, blocks, *(f"sum({n}) AS {n}" for n in counts)).selectExpr(
+        *blocks, *(f"coalesce(sum({n}) OVER ({earlier}), 0) AS {n}_offset" for n in counts)
+    )
+    within = f"PARTITION BY {', '.join(blocks)} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    totals = {n: F.expr(f"{n}_offset + sum({n}) OVER ({within})") for n in counts}
+    return rows.join(offsets, blocks).withColumns(totals).select(df.columns)

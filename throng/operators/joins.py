@@ -1,0 +1,72 @@
+"""A lookup join that holds up when the lookup table grows and when one key has most of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType
+
+from throng.functions.literals import quoted
+from throng.operators.execution import checkpoint, observed
+from throng.operators.frames import aggregate
+
+BROADCAST_SETTING = "spark.throng.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# A key is hot if it has more than one in this many rows, so there are fewer hot keys than this.
+MAX_HOT_KEYS = 50_000
+
+
+@dataclass(frozen=True)
+class SizedTable:
+    """A checkpointed table, its size in bytes, and whatever else was measured on the way."""
+
+    df: DataFrame
+    size: int
+    figures: dict[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, df: DataFrame, *figures: str) -> SizedTable:
+        row_size = " + ".join(_size(quoted(column.name), column.dataType) for column in df.schema)
+        stored, measured = observed(df, checkpoint, f"coalesce(sum(8 + {row_size}), 0) AS _size", *figures)
+        return cls(stored, measured.pop("_size"), measured)
+
+
+def attach(rows: DataFrame, table: DataFrame | SizedTable, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows` to a `table` that has at most one row per key; `how` is 'left' or 'inner'.
+
+    The table is measured, and broadcast if it is within `spark.throng.broadcastBytes`. Otherwise only
+    its rows for the hot keys are broadcast, and the other rows, now free of skew, are shuffled.
+    """
+    keys = list(keys)
+    if isinstance(table, DataFrame):
+        table = SizedTable.of(table)
+    if table.size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        return rows.join(F.broadcast(table.df), keys, how)
+
+    # Structs compare nulls as equal, so a flood of null keys is kept out of the shuffle as well.
+    key = F.struct(*map(quoted, keys))
+    hot = F.broadcast(_hot_keys(rows.select(key.alias("_key"))))
+    is_hot = key == F.col("_key")
+    hot_rows = rows.join(hot, is_hot, "semi").join(F.broadcast(table.df.join(hot, is_hot, "semi")), keys, how)
+    other_rows = rows.join(hot, is_hot, "anti").join(table.df.hint("merge"), keys, how)
+    return hot_rows.unionByName(other_rows)
+
+
+def _hot_keys(keys: DataFrame) -> DataFrame:
+    counts = SizedTable.of(aggregate(keys, ["_key"], "count(*) AS n"), "coalesce(sum(n), 0) AS total")
+    return checkpoint(counts.df.where(f"n > {counts.figures['total'] // MAX_HOT_KEYS}").select("_key"))
+
+
+def _size(value: str, data_type: DataType) -> str:
+    """SQL for about the bytes that a value takes in a broadcast row."""
+    if isinstance(data_type, StringType):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, ArrayType):
+        element = _size("element", data_type.elementType)
+        return f"24L + coalesce(aggregate({value}, 0L, (size, element) -> size + {element}), 0)"
+    return "8L"

@@ -1,0 +1,60 @@
+"""Folders on whatever file system the cluster uses. Nothing here deletes or overwrites."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+from throng.errors import MissingSharedFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach; checkpoints go there from now on.
+
+    Only a local session that names no folder gets a temporary one.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise MissingSharedFolder(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="throng-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Fail before any work is done if the output of an earlier run is in the way."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} exists already")
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
+def path_depth(spark: SparkSession, path: str) -> int:
+    """The number of components in the absolute form of `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
+def _resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects, for which PySpark has no wrapper."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
