@@ -70,11 +70,12 @@ def record_rules(codebook: Codebook) -> dict[str, Rule]:
 def broken_rules(records: DataFrame, codebook: Codebook, key: str) -> DataFrame:
     """One row per distinct `key` and `rule_name` that it breaks. A null breaks no rule."""
     codes = literal({label: code for code, label in codebook.get("education", {}).items()}, "map<string, int>")
-    spouses = literal(SPOUSE_SEX, "map<string, string>")
+    implied_sex = f"{literal(SPOUSE_SEX, 'map<string, string>')}[{trimmed('relationship')}]"
+    sex = trimmed("sex")
     checks = {name: f"{name} NOT BETWEEN {low} AND {high}" for name, (low, high) in RANGES.items()} | {
         "education_for_age": f"age < {DEGREE_AGE} AND education_num > {HIGHEST_EDUCATION_BEFORE_DEGREE}",
         "education_code": f"{codes}[{trimmed('education')}] != education_num",
-        "spouse_sex": f"{spouses}[{trimmed('relationship')}] != {trimmed('sex')}",
+        "spouse_sex": f"{implied_sex} != {sex} AND {sex} IN ({', '.join(map(literal, SPOUSE_SEX.values()))})",
     }
     verdicts = ", ".join(f"IF({is_broken}, '{name}', NULL)" for name, is_broken in checks.items())
     return records.selectExpr(key, f"explode(array({verdicts})) AS rule_name").dropna(subset="rule_name").distinct()
