@@ -1,18 +1,39 @@
+from contextlib import contextmanager
+
 import pytest
 
+from throng.session import build_session
+
 pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    from throng.session import build_session
-
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("throng-tests", "local[*]", **settings)
+    with pytest.MonkeyPatch.context() as environment:
+        # Hundreds of tiny jobs end before the optimizing JIT compiler would pay for itself.
+        environment.setenv("_JAVA_OPTIONS", "-Xmx4g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        session = build_session("throng-tests", "local[*]", **settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    return session
+
+
+@pytest.fixture
+def session_settings(spark):
+    """A context manager that changes settings of the shared session for a while."""
+
+    @contextmanager
+    def changed(settings: dict[str, str]):
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in settings:
+                spark.conf.unset(name)
+
+    return changed

@@ -6,23 +6,60 @@ from pkgutil import iter_modules
 import pytest
 
 import throng.queries
+from tests.support import odd
 from tests.support.tables import assert_matches_sql, sample_folder
+from throng import UnreachableAnonymity
+from throng.operators.joins import BROADCAST_SETTING
 
 # It reads a folder of JSON files, not the tables, and is compared with its SQL among the document tests.
 READS_FILES = {"TAXONOMY_EDGES"}
 
+# As on a large cluster that someone else has set up.
+UNFRIENDLY_SETTINGS = {
+    BROADCAST_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+    "spark.sql.ansi.enabled": "false",
+}
+
 
 def stated_queries():
     """Each statement `NAME` of a module `x_sql` describes the function `name` of the module `x`."""
     for module in iter_modules(throng.queries.__path__, "throng.queries."):
         if module.name.endswith("_sql"):
-            functions = import_module(module.name.removesuffix("_sql"))
+            functions = vars(import_module(module.name.removesuffix("_sql")))
             for name, sql in vars(import_module(module.name)).items():
-                if name.isupper() and name not in READS_FILES and callable(getattr(functions, name.lower(), None)):
-                    yield pytest.param(getattr(functions, name.lower()), sql, id=name.lower())
+                if name.isupper() and name not in READS_FILES and callable(functions.get(name.lower())):
+                    yield pytest.param(functions[name.lower()], sql, id=name.lower())
+
+
+pytestmark = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+
+
+@pytest.fixture(scope="module")
+def skewed_tables(tmp_path_factory):
+    return odd.write_tables(tmp_path_factory.mktemp("skewed"), odd.SKEWED)
+
+
+@pytest.fixture(scope="module")
+def empty_tables(tmp_path_factory):
+    return odd.write_tables(tmp_path_factory.mktemp("empty"), odd.EMPTY)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
 def test_on_the_sample_tables(spark, query, sql):
     folder = sample_folder("sf0.01")
     assert_matches_sql(query(spark, folder), sql, folder)
+
+
+def test_on_skewed_tables_without_broadcasts(spark, session_settings, skewed_tables, query, sql):
+    with session_settings(UNFRIENDLY_SETTINGS):
+        assert_matches_sql(query(spark, skewed_tables), sql, skewed_tables)
+
+
+def test_on_empty_tables(spark, empty_tables, query, sql):
+    name = query.__name__
+    if name == "specialization_cut" or name.startswith("anonymize_") and name != "anonymize_per_quarter":
+        with pytest.raises(UnreachableAnonymity):
+            query(spark, empty_tables)
+    else:
+        assert_matches_sql(query(spark, empty_tables), sql, empty_tables)

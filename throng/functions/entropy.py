@@ -1,7 +1,5 @@
 """Entropy in bits, from class counts."""
 
-from collections.abc import Sequence
-
 # Gains are rounded so that the order of a distributed sum cannot decide a tie between splits.
 GAIN_DIGITS = 12
 
@@ -16,10 +14,9 @@ def impurity_agg(count: str, counted: str = "true") -> str:
     return f"coalesce(sum({count}) {terms} * log2(sum({count})) - sum({count} * log2({count})) {terms}, 0)"
 
 
-def impurity(counts: Sequence[str]) -> str:
-    """The same measure for class counts that stand side by side in one row."""
-    total = " + ".join(f"({count})" for count in counts)
-    return "(" + " + ".join(f"IF({n} > 0, ({n}) * log2(({total}) / ({n})), 0)" for n in counts) + ")"
+def impurity(counts: str, total: str) -> str:
+    """The same measure for an array of class counts and their sum."""
+    return f"aggregate({counts}, 0D, (bits, n) -> bits + IF(n > 0, n * log2({total} / n), 0))"
 
 
 def rounded_gain(gain: str) -> str:

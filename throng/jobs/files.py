@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from throng.datasets.census import INCOME, LAYOUT, Codebook, record_rules
+from throng.jobs.outputs import JobResult
 from throng.jobs.publish import publish
 from throng.operators.synthesis import expand
 from throng.plans.anonymize import Anonymization, Strategy, anonymize
@@ -51,7 +52,7 @@ def expand_files(
     target_rows: int | None = None,
     factor: int | None = None,
     single_file: bool = False,
-) -> DataFrame:
+) -> JobResult:
     """Write the sound deliveries and enough synthetic records to reach a target size, as CSV.
 
     The target is either `target_rows` or `factor` times the input; one at or below the input adds
@@ -65,7 +66,9 @@ def expand_files(
     target = factor * count if target_rows is None else target_rows
     expanded = expand(deliveries.records.drop("file_name"), target, record_rules(codebook), seed, count)
     write_csv(LAYOUT.to_file_columns(expanded), output_folder, single_file)
-    return expanded
+    generated = max(target - count, 0)
+    report = {"input_rows": count, "generated_rows": generated, "refused_files": deliveries.refused_files}
+    return JobResult(expanded, report)
 
 
 def export_census(census: DataFrame, folder: str, single_file: bool = False) -> DataFrame:

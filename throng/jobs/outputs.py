@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,11 @@ FILE_FORMATS = ("parquet", "csv")
 log = logging.getLogger(__name__)
 
 
+class JobResult(NamedTuple):
+    rows: DataFrame
+    report: dict[str, int | None]
+
+
 def write_table(df: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
     """Write the table, and return it as it reads back."""
     if file_format not in FILE_FORMATS:

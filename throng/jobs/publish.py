@@ -1,12 +1,10 @@
 """Publishing a table, under a cut that was searched for or under one that was chosen by hand."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
 from throng.errors import UnreachableAnonymity
 from throng.functions.literals import quoted
-from throng.jobs.outputs import write_report, write_table
+from throng.jobs.outputs import JobResult, write_report, write_table
 from throng.operators.execution import checkpoint, observed, run_together
 from throng.operators.frequency import measure_k
 from throng.operators.microdata import CLASS, ROWS, Microdata
@@ -15,12 +13,7 @@ from throng.plans.anonymize import Anonymization
 from throng.taxonomy import Cut, Taxonomy
 
 
-class Published(NamedTuple):
-    rows: DataFrame
-    report: dict[str, int | None]
-
-
-def publish(result: Anonymization, folder: str, file_format: str = "parquet", with_trace: bool = True) -> Published:
+def publish(result: Anonymization, folder: str, file_format: str = "parquet", with_trace: bool = True) -> JobResult:
     """Write `release`, `cut`, `trace` and `report` below `folder`. Only the release is for recipients."""
     spark = result.profiles.data.spark
     actions = [
@@ -32,10 +25,10 @@ def publish(result: Anonymization, folder: str, file_format: str = "parquet", wi
         actions.append(lambda: write_table(result.trace(), f"{folder}/trace", file_format))
     release, summary, *_ = run_together(spark, actions)
     write_report(spark, folder, summary._asdict())
-    return Published(release, summary._asdict())
+    return JobResult(release, summary._asdict())
 
 
-def publish_under_cut(df: DataFrame, cut: Cut, sensitive: str, k: int, folder: str) -> Published:
+def publish_under_cut(df: DataFrame, cut: Cut, sensitive: str, k: int, folder: str) -> JobResult:
     """Write the `release` of a fixed cut without its groups below `k`, and measure k on what was written."""
     counts = Microdata.of(df, cut.taxonomy, sensitive).under(cut).grouped(CLASS)
     cells, totals = observed(
@@ -56,10 +49,10 @@ def publish_under_cut(df: DataFrame, cut: Cut, sensitive: str, k: int, folder: s
         "final_k": written.k,
     }
     write_report(df.sparkSession, folder, report)
-    return Published(release, report)
+    return JobResult(release, report)
 
 
-def set_aside_incomplete(df: DataFrame, taxonomy: Taxonomy, sensitive: str, folder: str) -> Published:
+def set_aside_incomplete(df: DataFrame, taxonomy: Taxonomy, sensitive: str, folder: str) -> JobResult:
     """Write the rows that cannot be released to `suppressed` below `folder`, and return the others."""
     data = Microdata.of(df, taxonomy, sensitive)
     columns = [quoted(name) for name in df.columns]
@@ -69,4 +62,4 @@ def set_aside_incomplete(df: DataFrame, taxonomy: Taxonomy, sensitive: str, fold
         "count(*) AS suppressed_rows",
     )
     write_report(df.sparkSession, folder, report)
-    return Published(data.complete().df.selectExpr(*columns), report)
+    return JobResult(data.complete().df.selectExpr(*columns), report)

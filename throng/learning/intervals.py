@@ -74,10 +74,10 @@ class IntervalTrees:
         totals = {row[:2]: row.n for row in collect_bounded(sums, MAX_CLASSES * len(columns), "classes in all columns")}
         classes = sorted({name for _, name in totals}) or [""]
 
-        self._counts = [f"class{number}" for number in range(len(classes))]
-        side_by_side = (f"sum(IF(class = {literal(name)}, n, 0)) AS {alias}" for name, alias in zip(classes, self._counts))
-        per_value = aggregate(counts, ["column_no", "value"], *side_by_side)
-        self._running = checkpoint(running_totals(per_value, ["column_no"], "value", self._counts))
+        aliases = [f"class{number}" for number in range(len(classes))]
+        side_by_side = (f"sum(IF(class = {literal(name)}, n, 0)) AS {alias}" for name, alias in zip(classes, aliases))
+        running = running_totals(aggregate(counts, ["column_no", "value"], *side_by_side), ["column_no"], "value", aliases)
+        self._running = checkpoint(running.selectExpr("column_no", "value", f"array({', '.join(aliases)}) AS counts"))
         self.roots = [
             Interval(column, 0, [0] * len(classes), [totals.get((number, name), 0) for name in classes])
             for number, column in enumerate(columns)
@@ -112,14 +112,19 @@ class IntervalTrees:
         )
 
     def _best_thresholds(self, intervals: Sequence[Interval]) -> DataFrame:
-        left = [f"{count} - before[{number}]" for number, count in enumerate(self._counts)]
-        right = [f"through[{number}] - {count}" for number, count in enumerate(self._counts)]
-        whole = [f"through[{number}] - before[{number}]" for number in range(len(self._counts))]
-        gain = f"({impurity(whole)} - ({impurity(left)} + {impurity(right)})) / ({' + '.join(whole)})"
+        def side(name: str, upper: str, lower: str) -> list[str]:
+            return [
+                f"zip_with({upper}, {lower}, (upper, lower) -> upper - lower) AS {name}_counts",
+                f"aggregate({name}_counts, 0L, (total, n) -> total + n) AS {name}_rows",
+                f"{impurity(f'{name}_counts', f'{name}_rows')} AS {name}_bits",
+            ]
+
+        sides = [*side("all", "through", "before"), *side("left", "counts", "before"), *side("right", "through", "counts")]
+        gain = rounded_gain("(all_bits - (left_bits + right_bits)) / all_rows")
         candidates = (
             self._values_in(intervals)
-            .where(f"least({' + '.join(left)}, {' + '.join(right)}) >= {max(self.min_rows, 1):d}")
-            .selectExpr("number", f"-{rounded_gain(gain)} AS rank", "value", f"array({', '.join(self._counts)}) AS counts")
+            .selectExpr("number", "value", "counts", *sides)
+            .selectExpr("*", f"IF(least(left_rows, right_rows) >= {self.min_rows:d}, -{gain}, 0) AS rank")
         )
         return aggregate(candidates, ["number"], "min(struct(rank, value, counts)) AS best").where("best.rank < 0")
 

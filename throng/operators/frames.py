@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from throng.functions.literals import literal
+from throng.functions.literals import literal, quoted
 
 # The most copies of one row that `repeat_rows` makes in one place.
 COPIES_PER_CHUNK = 100_000
@@ -27,13 +27,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], **types: str
     return spark.sql(f"SELECT inline({literal(records, f'array<struct<{fields}>>')})")
 
 
-def filter_computed(df: DataFrame, condition: str) -> DataFrame:
-    """Like `where`, for a condition on columns that are costly to compute.
+def compute_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep later filters from repeating the costly expressions behind `columns`, which move to the end.
 
-    Catalyst pushes a filter below the projection that defines its columns, which computes them
-    twice. A generator of one row or none stays where it is.
+    Catalyst pushes a filter below a projection by copying the expressions into it. It cannot do so
+    for the output of a generator, while filters on the other columns still reach the scan.
     """
-    return df.selectExpr("*", f"explode(IF({condition}, array(true), NULL)) AS _kept").drop("_kept")
+    names = ", ".join(map(quoted, columns))
+    return df.selectExpr(f"* EXCEPT ({names})", f"stack(1, {names}) AS ({names})")
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -5,13 +5,14 @@ from itertools import compress, product
 from math import prod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from throng.functions.literals import literal, lookup, quoted
-from throng.operators.frames import aggregate
+from throng.operators.frames import aggregate, shuffle_width
 from throng.operators.matching import code_columns
 from throng.operators.microdata import ROWS, VARIANT, Microdata, per_variant, variant_name
-from throng.taxonomy import Cut
+from throng.taxonomy import Cut, Taxonomy
+
+MAX_FAN_OUT = 16
 
 
 def k_by_subset(rows: Microdata) -> DataFrame:
@@ -62,25 +63,51 @@ def k_by_depths(rows: Microdata, attributes: Sequence[str], max_depth: int, k: i
 def _measure_lattice(rows: Microdata, choices: Mapping[str, Sequence[Cut]]) -> DataFrame:
     """`k`, `group_count` and `unique_rows` per `VARIANT`, which numbers the choices like `itertools.product`.
 
-    A cube would copy every row once per combination. Here the columns fan out one at a time and the
-    rows are regrouped in between, so coarser groups are built from finer ones. Columns with many
-    values go first, since hiding them adds the fewest groups for later stages to carry.
+    A cube would copy every row once per combination and shuffle all the groups. Here a few columns
+    fan out at a time, so coarser groups are built from finer ones. Each stage first partitions by the
+    columns that it leaves alone, which keeps the copies, and the largest tables, out of the shuffle.
     """
     taxonomy, columns = rows.taxonomy, code_columns(rows.taxonomy)
     needed = [node for name, cuts in choices.items() for cut in cuts for node in cut.splits & {*taxonomy.trees[name]}]
-    groups = rows.under(Cut(taxonomy).split(*needed)).grouped().keyed(**{VARIANT: "0"})
-
-    counts = [len(cuts) for cuts in choices.values()]
-    strides = {name: prod(counts[position + 1 :]) for position, name in enumerate(choices)}
-    for name in sorted(choices, key=lambda name: -len(taxonomy.trees[name])):
-        images = literal([cut.image for cut in choices[name]], "array<array<int>>")
-        copies = groups.df.selectExpr("*", f"posexplode({images}) AS (choice, image)").withColumns(
-            {
-                columns[name]: F.expr(f"image[{columns[name]}]"),
-                VARIANT: F.expr(f"{VARIANT} + choice * {strides[name]}"),
-            }
-        )
-        groups = groups.with_df(copies).grouped()
+    keys = [columns[name] for name in choices]
+    groups = aggregate(rows.under(Cut(taxonomy).split(*needed)).df, keys, f"sum({ROWS}) AS {ROWS}")
+
+    variant = "0"
+    for number, bundle in enumerate(_bundles(choices)):
+        fan_out = prod(map(len, bundle.values()))
+        keys = [key for key in keys if key not in map(columns.get, bundle)]
+        placed = groups.repartition(shuffle_width(rows.spark), *keys)
+        copies = placed.selectExpr("*", f"explode({literal(list(range(fan_out)), 'array<int>')}) AS choice")
+        groups = aggregate(copies, [*keys, f"{_bundle_key(taxonomy, bundle)} AS bundle{number}"], f"sum({ROWS}) AS {ROWS}")
+        keys.append(f"bundle{number}")
+        variant = f"({variant}) * {fan_out} + bundle{number} % {fan_out}"
+
+    return per_variant(
+        groups.selectExpr(f"int({variant}) AS {VARIANT}", ROWS),
+        prod(map(len, choices.values())),
+        f"min({ROWS}) AS k",
+        f"count({ROWS}) AS group_count",
+        f"count_if({ROWS} = 1) AS unique_rows",
+    )
+
+
+def _bundles(choices: Mapping[str, Sequence[Cut]]) -> list[dict[str, Sequence[Cut]]]:
+    """The columns in runs of at most `MAX_FAN_OUT` combinations, and of few enough for one 64-bit key."""
+    bundles = []
+    for name, cuts in choices.items():
+        if not bundles or prod(max(len(own), 2) for own in (*bundles[-1].values(), cuts)) > MAX_FAN_OUT:
+            bundles.append({})
+        bundles[-1][name] = cuts
+    return bundles
+
 
-    figures = f"min({ROWS}) AS k", f"count({ROWS}) AS group_count", f"count_if({ROWS} = 1) AS unique_rows"
-    return per_variant(groups.df, prod(counts), *figures)
+def _bundle_key(taxonomy: Taxonomy, bundle: Mapping[str, Sequence[Cut]]) -> str:
+    """SQL for one number whose lowest digit is the `choice` and whose others are the labels under it."""
+    combinations = list(product(*bundle.values()))
+    terms, place = ["choice"], len(combinations)
+    for position, name in enumerate(bundle):
+        tree = taxonomy.trees[name]
+        digits = [[(cuts[position].image[node] - tree[0]) * place for cuts in combinations] for node in tree]
+        terms.append(f"{lookup(digits, f'{code_columns(taxonomy)[name]} - {tree[0]}', 'array<bigint>')}[choice]")
+        place *= len(tree)
+    return " + ".join(terms)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from throng.functions.literals import quoted
-from throng.operators.frames import aggregate, filter_computed
+from throng.operators.frames import aggregate
 from throng.operators.joins import attach
 from throng.operators.matching import code_columns, encode
 from throng.taxonomy import Taxonomy
@@ -23,7 +23,7 @@ def link_to_records(
     """
     keys = [*exact, *code_columns(taxonomy).values()]
     key_names, revealed_names = [quoted(name) for name in keys], [quoted(name) for name in revealed]
-    linkable = filter_computed(encode(records, taxonomy), " AND ".join(f"{key} IS NOT NULL" for key in key_names))
+    linkable = encode(records, taxonomy).where(" AND ".join(f"{key} IS NOT NULL" for key in key_names))
     candidates = aggregate(
         linkable.selectExpr(*key_names, *revealed_names).distinct(),
         key_names,

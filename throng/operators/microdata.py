@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from throng.functions.literals import literal, lookup, quoted
 from throng.operators.execution import checkpoint
-from throng.operators.frames import aggregate, filter_computed
+from throng.operators.frames import aggregate
 from throng.operators.matching import code_columns, encode, label_of
 from throng.taxonomy import Cut, Taxonomy
 
@@ -74,10 +74,10 @@ class Microdata:
 
     def complete(self) -> Microdata:
         """The rows that can be released."""
-        return self.with_df(filter_computed(self.df, self.is_complete))
+        return self.where(self.is_complete)
 
     def incomplete(self) -> Microdata:
-        return self.with_df(filter_computed(self.df, f"NOT {self.is_complete}"))
+        return self.where(f"NOT {self.is_complete}")
 
     def under(self, cut: Cut) -> Microdata:
         """Replace each code by the node that `cut` publishes for it."""

@@ -1,54 +1,71 @@
 """Anonymizing integer columns along with the categorical ones, without a taxonomy made beforehand."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from throng.functions.literals import quoted
 from throng.learning.intervals import Interval, IntervalTrees
-from throng.operators.execution import checkpoint
+from throng.operators.bands import Band
+from throng.operators.matching import code_columns
 from throng.operators.microdata import CLASS, ROWS, Microdata
-from throng.plans.anonymize import Anonymization, Strategy, anonymize
+from throng.plans.anonymize import Anonymization, Profiles
+from throng.plans.criteria import KAnonymity
+from throng.plans.exhaustive import keep_safe_splits
+from throng.plans.order import Split, SplitPlan, collect_scores
 from throng.taxonomy import Cut, Taxonomy
 
-LEVELS_PER_GROWTH = 4
-_WEIGHT = "_weight"
+LEVELS_PER_GROWTH = 3
+
+# The usual score favours small nodes. Intervals can be divided almost without end, so it would spend
+# all the anonymity on slivers of one column. The gain summed over a node's rows puts broad splits first.
+TOTAL_GAIN = "info_gain * row_count"
 
 
 def anonymize_with_intervals(
-    df: DataFrame,
-    taxonomy: Taxonomy,
-    numeric: Sequence[str],
-    sensitive: str,
-    k: int,
-    strategy: Strategy | str = Strategy.SKIP_UNSAFE,
+    df: DataFrame, taxonomy: Taxonomy, numeric: Sequence[str], sensitive: str, k: int
 ) -> Anonymization:
-    """`anonymize`, with the `numeric` columns published as intervals. Rows with a null in one are suppressed.
+    """Specialize until no split is safe, with the `numeric` columns published as intervals.
 
     Each interval splits at the threshold that tells most about the class, and competes with the
-    taxonomy's nodes by the same score. The trees are grown a few levels ahead of the search, and
-    further only where it arrives at their edge. The result is that of choosing every boundary at
-    the moment its interval enters the cut, at a fraction of the passes.
+    taxonomy's nodes by its total gain. Thresholds are looked for a few levels ahead of the search,
+    and further only where it arrives at that edge; it then carries on from the cut it has reached.
+    Rows with a null number are suppressed. `df` is read once.
     """
-    names = [quoted(column) for column in numeric]
-    counts = Microdata.of(df, taxonomy, sensitive).grouped(CLASS, *names)
-    source = counts.with_df(checkpoint(counts.df)).labelled(
-        *names, f"{CLASS} AS {quoted(sensitive)}", f"{ROWS} AS {_WEIGHT}"
-    )
-    trees = IntervalTrees(source, numeric, sensitive, min_rows=k, weight=_WEIGHT)
-    edge = trees.roots
-    while True:
+    criterion = KAnonymity(k)
+    counted = Profiles.of(Microdata.of(df, taxonomy, sensitive), sensitive, *map(quoted, numeric))
+    counted.require(k)
+    trees = IntervalTrees(counted.eligible.df, numeric, CLASS, min_rows=k, weight=ROWS)
+
+    kept, edge = SplitPlan(taxonomy, tuple(taxonomy.roots), ()), trees.roots
+    while edge:
         trees.grow(edge, LEVELS_PER_GROWTH)
-        bands = {root.column: root.band() for root in trees.roots}
-        banded = source.selectExpr(
-            f"* EXCEPT ({', '.join(names)})",
-            *(f"{band.leaf_label(name)} AS {name}" for name, band in zip(names, bands.values())),
-        )
-        extended = sum((band.taxonomy(column) for column, band in bands.items()), taxonomy)
-        result = anonymize(banded, extended, sensitive, k, strategy, weight=_WEIGHT)
-        edge = _reached_edge(trees, result.cut)
-        if not edge:
-            return result
+        profiles = replace(counted, data=_with_bands(counted.data, {root.column: root.band() for root in trees.roots}))
+        kept = _carried_over(kept, profiles.data.taxonomy)
+        scores = collect_scores(profiles.eligible, TOTAL_GAIN)
+        plan = SplitPlan.best_first(kept.taxonomy, scores, kept.nodes_at(kept.last_step))
+        further = keep_safe_splits(profiles.eligible, plan, criterion)
+        kept = replace(kept, splits=kept.splits + further.splits)
+        edge = _reached_edge(trees, kept.cut_at(kept.last_step))
+    return Anonymization(profiles, criterion, kept)
+
+
+def _with_bands(data: Microdata, bands: Mapping[str, Band]) -> Microdata:
+    """Add a tree, and a column of codes, for each banded column."""
+    taxonomy = sum((band.taxonomy(column) for column, band in bands.items()), data.taxonomy)
+
+    def code(column: str) -> str:
+        leaf = bands[column].leaf(quoted(column), lambda label: str(taxonomy.codes[column, label]))
+        return f"{leaf} AS {code_columns(taxonomy)[column]}"
+
+    return Microdata(data.df.selectExpr("*", *map(code, bands)), taxonomy)
+
+
+def _carried_over(plan: SplitPlan, grown: Taxonomy) -> SplitPlan:
+    """The same splits in the codes of the grown taxonomy."""
+    splits = (Split(grown.codes[plan.taxonomy.nodes[node][:2]], score) for node, score in plan.splits)
+    return SplitPlan(grown, tuple(grown.roots), tuple(splits))
 
 
 def _reached_edge(trees: IntervalTrees, cut: Cut) -> list[Interval]:

@@ -76,6 +76,6 @@ class SplitPlan:
         return [node for node in added if node not in replaced]
 
 
-def collect_scores(data: Microdata) -> dict[int, float]:
-    """The score of each node that has rows; at most one number per taxonomy node is fetched."""
-    return dict(node_scores(data).selectExpr(NODE, "score").collect())
+def collect_scores(data: Microdata, score: str = "score") -> dict[int, float]:
+    """For each node that has rows, the SQL `score` over its score columns. One number per node is fetched."""
+    return dict(node_scores(data).selectExpr(NODE, score).collect())

@@ -3,6 +3,9 @@
 from throng.datasets.census import LAYOUT
 from throng.queries.office_sql import NODES, QID_LIST, each, statement, trim
 
+# The frequency table without its row ids, whose values are arbitrary.
+UNTAGGED_FREQUENCIES = f"SELECT {QID_LIST}, income, count(*) AS row_count FROM census GROUP BY ALL"
+
 MEASURE_K_RAW = statement(
     f"""groups AS (
         SELECT count(*) AS n FROM census

@@ -64,7 +64,7 @@ def anonymize_by_household(spark: SparkSession, folder: str) -> DataFrame:
 def anonymize_with_age_bands(spark: SparkSession, folder: str) -> DataFrame:
     """The groups when age, in fixed bands, is a ninth quasi-identifier."""
     office = Office(spark, folder)
-    banded = office.census.selectExpr("*", f"{AGE_BANDS.leaf_label('age')} AS age_band")
+    banded = office.census.selectExpr("*", f"{AGE_BANDS.leaf('age')} AS age_band")
     return anonymize(banded, office.taxonomy + AGE_BANDS.taxonomy("age_band"), INCOME, K).groups()
 
 

@@ -83,11 +83,12 @@ INCOME_MODEL_BY_CUT = statement(
                (count_if(NOT is_test AND NOT is_high) + 1) / (lows + labels) AS if_low
         FROM features JOIN priors USING (cut_name) GROUP BY cut_name, attribute, label, highs, lows),
     predictions AS (
-        SELECT cut_name, is_high, highs + lows AS train_rows,
+        SELECT cut_name, is_high,
                highs * product(if_high) / (highs * product(if_high) + lows * product(if_low)) AS p
         FROM features JOIN chances USING (cut_name, attribute, label) JOIN priors USING (cut_name)
         WHERE is_test GROUP BY cut_name, record_id, is_high, highs, lows)""",
-    """SELECT cut_name, train_rows::BIGINT AS train_rows, count(*) AS test_rows,
+    f"""SELECT cut_name, coalesce(highs + lows, 0)::BIGINT AS train_rows, count(p) AS test_rows,
            avg(-ln(if(is_high, p, 1 - p))) AS log_loss, avg((is_high = (p > 0.5))::INT) AS accuracy
-    FROM predictions GROUP BY ALL""",
+    FROM (SELECT cut_name FROM cuts WHERE {APPROVED} UNION ALL SELECT 'raw')
+    LEFT JOIN priors USING (cut_name) LEFT JOIN predictions USING (cut_name) GROUP BY ALL""",
 )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from throng.operators.frames import compute_once
+
 # Quotes are doubled as in RFC 4180, so a backslash is an ordinary character, and padding is data.
 DIALECT = {
     "header": True,
@@ -12,17 +14,24 @@ DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    infer_types: bool = True,
+    multiline: bool = False,
+) -> DataFrame:
     """Read files with a header. A malformed record, or a header unlike `schema`, fails the job.
 
-    Types are inferred unless `schema` is given. Values with line breaks need `multiline`, at the
-    price that each file is then read by one task.
+    Without a schema, `infer_types` spends a scan on finding the types; otherwise all is text. Values
+    with line breaks need `multiline`, at the price that each file is then read by one task.
     """
-    # With column pruning, Spark would overlook faults in the columns that a query does not use.
-    reader = spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema=False, columnPruning=False)
+    reader = spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema=False)
     if multiline:
         reader = reader.options(multiLine=True, lineSep="\n")
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    records = reader.csv(path, schema=schema, inferSchema=infer_types)
+    # Spark parses only the columns that a query uses, and would overlook faults in the others.
+    return compute_once(records, records.columns)
 
 
 def write_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:

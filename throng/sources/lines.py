@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from throng.functions.literals import lookup
 from throng.functions.text import csv_fields, is_decimal, is_integer, unquoted
-from throng.operators.frames import aggregate, filter_computed
+from throng.operators.frames import aggregate, compute_once
 from throng.sources.layout import Layout
 
 # Each type holds all values of the types before it.
@@ -17,7 +17,8 @@ def faulty_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     Records are judged by `layout` whatever their file's header says, so nothing is shuffled.
     """
     fault = f"IF(line_no = 1, {layout.header_fault('line_text')}, {layout.fault('line_text')})"
-    return filter_computed(lines.selectExpr("*", f"{fault} AS fault"), "fault IS NOT NULL").selectExpr(
+    judged = compute_once(lines.selectExpr("*", f"{fault} AS fault"), ["fault"])
+    return judged.where("fault IS NOT NULL").selectExpr(
         "file_name", "line_no", "fault.*", f"size({csv_fields('line_text')}) AS field_count", "line_text"
     )
 
