@@ -63,7 +63,8 @@ def random_people(seed: int, count: int, trees: dict = TREES) -> list[dict]:
         leaf = chance.choice(leaves)
         if chance.random() < 0.93:
             return leaf
-        return chance.choice([f" {leaf}\t", leaf.upper() + "?", None, "", next(iter(tree)), chance.choice(list(tree)[:3])])
+        inner = chance.choice(list(tree)[:3])
+        return chance.choice([f" {leaf}\t", leaf.upper() + "?", None, "", next(iter(tree)), inner])
 
     people = [{attribute: value(tree) for attribute, tree in trees.items()} for _ in range(count)]
     for person in people:

@@ -64,6 +64,14 @@ class Model:
     def groups(self, splits: list[tuple]) -> Counter:
         return Counter(cell[:-1] for cell in self.cells(splits).elements())
 
+    def outcome(self, k: int, strategy: str = "last_valid") -> tuple:
+        """The summary of a search, followed by the information about the class that its groups keep."""
+        splits = self.search(k, strategy)
+        groups, cells = self.groups(splits), list(self.cells(splits).elements())
+        information = entropy([cell[-1] for cell in cells]) + entropy(list(groups.elements())) - entropy(cells)
+        sizes = len(self.rows), len(self.rows) - len(cells)
+        return k, len(cells), min(groups.values()), len(splits), len(groups), *sizes, information
+
     def search(self, k: int, strategy: str = "last_valid") -> list[tuple]:
         """The splits that are kept."""
         frontier = [(attribute, next(iter(tree))) for attribute, tree in self.trees.items()]

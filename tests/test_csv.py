@@ -104,7 +104,8 @@ def test_types_are_inferred_per_file_from_all_well_formed_records(spark):
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_awkward_text_survives_being_written_and_read(spark, tmp_path, single_file):
-    texts = [" padded\t", "  ", "null", "a,b", '"', '""', 'say "x", y', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n", "#", "a\0b"]
+    texts = [" padded\t", "  ", "null", "a,b", '"', '""', 'say "x", y', "\\", '\\"', "#"]
+    texts += ["a\nb", "a\r\nb", "\r", "\n", "a\0b"]
     texts += ["e\N{COMBINING ACUTE ACCENT}", "x" * 50_000, None, ""]
     df = table(spark, [{"first": text, "last": text} for text in texts]).repartition(3)
     write_csv(df, f"{tmp_path}/out", single_file)

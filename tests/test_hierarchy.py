@@ -35,3 +35,10 @@ def test_a_split_needs_every_child_and_the_node_s_own_rows_to_reach_k(spark):
         (99, None, None): 5,
         (None, None, None): 5,
     }
+
+
+def test_levels_within_a_branch_count_from_its_top(spark):
+    parents = {1: None, 2: 1, 3: 2, 4: 3, 5: 1}
+    rows = small_table(spark, [(home,) for home in (*parents, None)], home="bigint")
+    ancestors = hierarchy.ancestors_at(rows, "home", edges(spark, parents), level=1, top=2)
+    assert dict(ancestors.collect()) == {1: None, 2: 2, 3: 3, 4: 3, 5: None, None: None}

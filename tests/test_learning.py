@@ -73,6 +73,19 @@ def test_merges_become_a_taxonomy_that_separates_unlike_values(spark):
     assert tree.labels == ["Any", "Group 1", "a", "c", "Group 2", "b", "d"]
 
 
+def test_comparing_learned_with_hand_written_trees(spark):
+    folder = sample_folder("sf0.001")
+    hand_written, trees, clusters = census_model(folder), defaultdict(dict), {}
+    for attribute, number, *names, _, _ in merges_by_brute_force(hand_written):
+        trees[attribute][f"Group {number}"] = [clusters.get((attribute, name), name) for name in names]
+        clusters[attribute, names[0]] = f"Group {number}"
+    root_first = {attribute: dict(reversed(tree.items())) for attribute, tree in trees.items()}
+    models = {"hand_written": hand_written, "learned": Model(records(folder, "FROM census"), root_first, "income")}
+
+    expected = [(name, *model.outcome(100)) for name, model in models.items()]
+    assert_same_rows(learned.learned_taxonomy_comparison(spark, folder).collect(), expected)
+
+
 def test_learned_intervals_agree_with_brute_force(spark):
     folder = sample_folder("sf0.001")
     expected = []

@@ -32,7 +32,8 @@ def plan_of(capsys):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_lookup_beyond_the_broadcast_limit_spreads_hot_and_null_keys(spark, session_settings, monkeypatch, how):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 100)
-    rows = spark.range(9000, numPartitions=8).selectExpr("CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END AS key", "id")
+    narrower_key = "int(CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END)"
+    rows = spark.range(9000, numPartitions=8).selectExpr(f"{narrower_key} AS key", "id")
     lookup = spark.range(0, 9000, 2).selectExpr("id AS key", "string(id) AS value")
     with session_settings(NO_HELP_FROM_SPARK):
         joined = joins.attach(rows, lookup, ["key"], how)
@@ -50,7 +51,8 @@ def test_a_table_is_broadcast_only_if_its_measured_size_allows(spark, session_se
 
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(frames, "COPIES_PER_CHUNK", 10)
-    copies = frames.repeat_rows(frames.small_table(spark, [(795,), (10,), (0,)], n="bigint"), "n", "copy")
+    monkeypatch.setattr(frames, "MAX_ROWS_PER_TASK", 100)
+    copies = frames.repeat_rows(frames.small_table(spark, [(795,), (10,), (0,)], n="bigint"), "n", 805, "copy")
     assert sorted(copies.collect()) == [(n, copy) for n in (10, 795) for copy in range(n)]
     assert largest_task(copies) <= 110
 

@@ -7,12 +7,12 @@ from pyspark.sql import Row
 
 from tests.support.examples import TREES, random_people, schooling, table
 from tests.support.model import Model, census_model
-from tests.support.tables import bag, sample_folder
+from tests.support.tables import assert_same_rows, bag, sample_folder
 from throng import DistinctUnits, Diversity, KAnonymity, OutlierBudget, Taxonomy, UnreachableAnonymity, anonymize
 from throng.datasets import adult
 from throng.plans import exhaustive, search
 from throng.plans.order import Split, SplitPlan
-from throng.queries.searches import anonymize_skip_unsafe_splits
+from throng.queries.searches import anonymize_skip_unsafe_splits, strategy_comparison
 
 EDUCATION = adult.taxonomy().select(["education"])
 TAXONOMY = Taxonomy.from_children(TREES)
@@ -80,7 +80,9 @@ def test_incomplete_rows_are_suppressed_and_nothing_else_is_released(spark):
 
 
 @pytest.mark.parametrize("strategy", ["last_valid", "lagged", "skip_unsafe"])
-@pytest.mark.parametrize(("seed", "count", "k"), [(1, 40, 1), (2, 60, 3), (3, 300, 2), (4, 900, 4), (5, 3000, 3), (6, 900, 60)])
+@pytest.mark.parametrize(
+    ("seed", "count", "k"), [(1, 40, 1), (2, 60, 3), (3, 300, 2), (4, 900, 4), (5, 3000, 3), (6, 900, 60)]
+)
 def test_the_batched_search_agrees_with_brute_force(spark, monkeypatch, seed, count, k, strategy):
     # Small passes make these few steps take several strides and narrowings.
     monkeypatch.setattr(search, "STEPS_PER_PASS", 2)
@@ -102,11 +104,19 @@ def test_skipping_unsafe_splits_on_the_census(spark):
     assert bag(anonymize_skip_unsafe_splits(spark, folder)) == expected
 
 
+def test_comparing_the_strategies_on_the_census(spark):
+    folder = sample_folder("sf0.001")
+    model = census_model(folder)
+    expected = [(strategy, *model.outcome(100, strategy)) for strategy in ("last_valid", "lagged", "skip_unsafe")]
+    assert_same_rows(strategy_comparison(spark, folder).collect(), expected)
+
+
 def test_one_large_household_hides_nobody(spark):
     people = random_people(7, 600)
     for number, person in enumerate(people):
         person["household"] = 0 if person["sex"] == "F" else number // 2 or None
-    result = anonymize(table(spark, people, household="int"), TAXONOMY, "pay", DistinctUnits(20, "household"), "skip_unsafe")
+    criterion = DistinctUnits(20, "household")
+    result = anonymize(table(spark, people, household="int"), TAXONOMY, "pay", criterion, "skip_unsafe")
 
     households = defaultdict(set)
     for person in people:
@@ -126,10 +136,11 @@ def test_outliers_stay_within_the_budget_and_out_of_the_release(spark):
     assert groups.total() + result.summary.suppressed_rows == 900
 
 
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=60), st.integers(1, 40), st.integers(1, 50))
-def test_narrowing_finds_the_first_stop_in_few_passes(sizes, k, stretch):
+@given(st.lists(st.integers(1, 40), min_size=1, max_size=60), st.integers(1, 40), st.integers(1, 50), st.data())
+def test_narrowing_finds_the_first_stop_in_few_passes_whatever_the_guess(sizes, k, stretch, data):
     sizes = sorted(sizes * stretch, reverse=True)
-    state = search.StepSearch(SplitPlan(TAXONOMY, (), (Split(0, 0.0),) * (len(sizes) - 1)), KAnonymity(k))
+    plan = SplitPlan(TAXONOMY, (), (Split(0, 0.0),) * (len(sizes) - 1))
+    state = search.StepSearch(plan, KAnonymity(k), guess=data.draw(st.integers(0, plan.last_step)))
     passes = 0
     while steps := state.next_steps():
         assert len(steps) <= search.STEPS_PER_PASS

@@ -40,7 +40,8 @@ def test_it_matters_which_column_holds_a_value_or_a_null(spark):
 
 
 def test_frequent_profiles(spark, folder):
-    counts = records(folder, statement(MATCHED, f"SELECT ({QID_LIST}) AS profile, count(*) AS n FROM complete GROUP BY ALL"))
+    sql = statement(MATCHED, f"SELECT ({QID_LIST}) AS profile, count(*) AS n FROM complete GROUP BY ALL")
+    counts = records(folder, sql)
     exact = {row["profile"]: row["n"] for row in counts}
     total = sum(exact.values())
     reported = {row[:-1]: row.row_estimate for row in profiles.approx_frequent_profiles(spark, folder).collect()}
@@ -75,11 +76,12 @@ def test_group_size_quantiles(spark, folder):
         assert_near_percentile(row.group_size, sizes[row.cut_name], row.percentile)
 
 
-def test_sampled_gains(spark, folder):
+def test_sampled_gains(spark, session_settings, folder):
     exact = {(row["attribute"], row["node"]): row for row in records(folder, SPLIT_SCORES)}
     inner = records(folder, statement(MATCHED, "SELECT attribute, node FROM nodes WHERE NOT is_leaf"))
     gains = sorted(scores.approx_split_gains(spark, folder).collect())
-    assert gains == sorted(scores.approx_split_gains(spark, folder).collect())
+    with session_settings({"spark.sql.files.maxPartitionBytes": "100000"}):
+        assert gains == sorted(scores.approx_split_gains(spark, folder).collect())
     assert [row[:2] for row in gains] == sorted(tuple(node.values()) for node in inner)
     for row in gains:
         whole = exact[row[:2]]

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -86,7 +87,7 @@ def test_staging_neither_loses_nor_repeats_rows_across_restarts(arrivals):
 
 def test_group_sizes_survive_stops(arrivals, run_with_stops):
     cut = arrivals.office.cut("fine")
-    tables = run_with_stops(lambda folder: monitors.monitor_group_sizes(arrivals.stream, cut, "income", 100, ">50K", folder))
+    tables = run_with_stops(partial(monitors.monitor_group_sizes, arrivals.stream, cut, "income", 100, ">50K"))
     sizes = tables.read(monitors.FIGURES).withColumnRenamed("target_rows", "high_income_rows")
     assert_matches_sql(sizes, streams_sql.STREAM_GROUP_SIZES, arrivals.tables)
 
@@ -94,7 +95,7 @@ def test_group_sizes_survive_stops(arrivals, run_with_stops):
 def test_weekly_k_survives_stops(arrivals, run_with_stops):
     cut = arrivals.office.cut("coarse")
     tables = run_with_stops(
-        lambda folder: monitors.monitor_weekly_k(arrivals.stream, cut, "income", "surveyed_at", "received_at", 7, folder)
+        partial(monitors.monitor_weekly_k, arrivals.stream, cut, "income", "surveyed_at", "received_at", 7)
     )
     assert_matches_sql(tables.read(monitors.FIGURES), streams_sql.STREAM_WEEKLY_K, arrivals.tables)
 
@@ -112,7 +113,8 @@ def test_held_rows_survive_stops_and_no_small_group_is_ever_published(spark, arr
 
     def check():
         arrived = spark.read.parquet(str(arrivals.inbox))
-        rows = Microdata.of(arrived, cut.taxonomy, "income").complete().under(cut).labelled("income", "record_id").collect()
+        labelled = Microdata.of(arrived, cut.taxonomy, "income").complete().under(cut).labelled("income", "record_id")
+        rows = labelled.collect()
         persons = Counter(row[:8] for row in set(rows))
         expected = Counter(row[:9] for row in rows if persons[row[:8]] >= k)
         assert 0 < expected.total() < len(rows)
@@ -135,7 +137,8 @@ def test_windows_are_published_early_or_when_due_and_expire_if_too_small(spark,
         rows.write.mode("append").parquet(f"{tmp_path}/inbox")
         stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/inbox")
         folder = StreamFolder(spark, f"{tmp_path}/output")
-        adaptive.release_adaptively(stream, Taxonomy.from_children(TREES), "pay", 10, "at", 10, folder).awaitTermination()
+        query = adaptive.release_adaptively(stream, Taxonomy.from_children(TREES), "pay", 10, "at", 10, folder)
+        query.awaitTermination()
 
     assert sorted(folder.versions.read_all("windows").collect()) == [
         (0, first, 8, "held"),

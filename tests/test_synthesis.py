@@ -9,7 +9,7 @@ from tests.support.tables import bag, records, sample_folder
 from throng import Microdata, Taxonomy, expand, generate
 from throng.datasets import adult
 from throng.datasets.census import RANGES, broken_rules, record_rules
-from throng.operators import frames, synthesis
+from throng.operators import frames
 from throng.operators.fitted import generate_fitted
 from throng.operators.synthesis import Choice, Integer
 from throng.queries.office import Office
@@ -24,14 +24,14 @@ def assert_binomial(count, trials, chance):
 
 def test_a_row_depends_only_on_the_seed_and_its_number(spark, monkeypatch):
     rows = bag(generate(spark, 200, RULES, seed=1))
-    monkeypatch.setattr(synthesis, "ROWS_PER_TASK", 7)
+    monkeypatch.setattr(frames, "MAX_ROWS_PER_TASK", 7)
     assert bag(generate(spark, 300, RULES, seed=1).where("row_no < 200")) == rows
     assert not bag(generate(spark, 200, RULES, seed=2)) & rows
 
 
 def test_draws_are_uniform_and_independent(spark):
     drawn = generate(spark, 50_000, RULES, seed=42).toArrow().to_pandas()
-    for name in ("workclass", "marital_status", "occupation", "relationship", "race", "sex", "native_country", "income"):
+    for name in adult.codebook().keys() - {"education"}:
         answers = adult.codebook()[name].values()
         for answer in answers:
             assert_binomial((drawn[name] == answer).sum(), len(drawn), 1 / len(answers))
@@ -47,7 +47,8 @@ def test_draws_are_uniform_and_independent(spark):
 def test_the_synthetic_census_is_as_large_as_the_census_and_breaks_no_rule(spark):
     folder = sample_folder("sf0.001")
     synthetic = synthetic_census(spark, folder)
-    assert sorted(row.row_no for row in synthetic.dropna().collect()) == list(range(len(records(folder, "FROM census"))))
+    size = len(records(folder, "FROM census"))
+    assert sorted(row.row_no for row in synthetic.dropna().collect()) == list(range(size))
     assert broken_rules(synthetic, Office(spark, folder).codebook(), "row_no").isEmpty()
 
 
@@ -82,4 +83,5 @@ def test_fitted_rows_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch
     whole = fitted(1)
     assert_fits(Model(people, TREES, "pay"), whole, 100)
     monkeypatch.setattr(frames, "COPIES_PER_CHUNK", 50)
+    monkeypatch.setattr(frames, "MAX_ROWS_PER_TASK", 1000)
     assert fitted(5) == whole

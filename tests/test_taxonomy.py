@@ -44,7 +44,8 @@ def test_the_size_is_bounded():
 
 
 def test_codes_follow_the_selected_order_then_document_order():
-    assert TAXONOMY.select(["sex", "job"]).labels[:8] == ["Any", "F", "M", "Any", "Desk", "Clerk", "Law", "Judge's aide"]
+    labels = TAXONOMY.select(["sex", "job"]).labels
+    assert labels[:8] == ["Any", "F", "M", "Any", "Desk", "Clerk", "Law", "Judge's aide"]
     with pytest.raises(InvalidTaxonomy, match="no tree"):
         TAXONOMY.select(["age"])
 

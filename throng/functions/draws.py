@@ -15,3 +15,8 @@ def random_bits(seed: int, stream: str, row_no: str) -> str:
 def uniform(bits: str, low: int | str, high: int | str) -> str:
     """An integer from `low` to `high`, both included."""
     return f"(({low}) + pmod({bits}, CAST({high} AS bigint) - ({low}) + 1))"
+
+
+def chance(bits: str, probability: float) -> str:
+    """True with the given probability."""
+    return f"(shiftrightunsigned({bits}, 11) < {int(probability * 2**53)}L)"

@@ -59,10 +59,12 @@ class FrequencyStore:
 
         known = applied.unionByName(self._originals, allowMissingColumns=True)
         touched = attach(known, SizedTable(incoming.df.select(RECORD_ID), incoming.size), [RECORD_ID], "inner")
-        states = touched.selectExpr("*", "true AS is_known").unionByName(incoming.df.selectExpr("*", "false AS is_known"))
+        states = touched.selectExpr("*", "true AS is_known").unionByName(incoming.df, allowMissingColumns=True)
         moves = flows(transitions(states, f"struct({', '.join(self._names)})", is_old="is_known"))
 
-        deltas = moves.where("flow != 'stayed'").selectExpr(*self._names, "0L AS stored", "IF(flow = 'left', -1, 1) AS delta")
+        deltas = moves.where("flow != 'stayed'").selectExpr(
+            *self._names, "0L AS stored", "IF(flow = 'left', -1, 1) AS delta"
+        )
         stored = self.counts().selectExpr(*self._names, "record_count AS stored", "0 AS delta")
         counts = aggregate(
             stored.unionByName(deltas), self._names, "sum(stored + delta) AS record_count", "sum(delta) AS count_change"

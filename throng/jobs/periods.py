@@ -9,7 +9,9 @@ from throng.plans.partitioned import collect_part_sizes, part_sizes, specialize_
 from throng.taxonomy import Taxonomy
 
 
-def publish_per_period(df: DataFrame, period: str, taxonomy: Taxonomy, sensitive: str, k: int, folder: str) -> DataFrame:
+def publish_per_period(
+    df: DataFrame, period: str, taxonomy: Taxonomy, sensitive: str, k: int, folder: str
+) -> DataFrame:
     """Anonymize the rows of each value of the column `period` on their own; nulls are left out.
 
     `release` and `cut` below `folder` are partitioned by period, and `report` says which periods were
@@ -17,15 +19,16 @@ def publish_per_period(df: DataFrame, period: str, taxonomy: Taxonomy, sensitive
     """
     source = Microdata.of(df.dropna(subset=period), taxonomy, sensitive)
     profiles = Microdata(source.df, taxonomy, (period,)).grouped(CLASS).checkpoint()
-    large_enough = [part for part, size in collect_part_sizes(profiles).items() if size >= k]
-    cuts = specialize_parts(profiles, large_enough, k)
+    sizes = collect_part_sizes(profiles)
+    cuts = specialize_parts(profiles, [part for part, size in sizes.items() if size >= k], k)
 
     cells = cuts.generalized().grouped(CLASS, "splits").checkpoint()
+    release = release_rows(cells, sensitive, sum(sizes.values()))
     report = part_sizes(profiles).selectExpr("*", f"IF(complete_rows < {k:d}, 'too_small', 'released') AS status")
     run_together(
         df.sparkSession,
         [
-            lambda: release_rows(cells, sensitive).write.partitionBy(period).parquet(f"{folder}/release"),
+            lambda: release.write.partitionBy(period).parquet(f"{folder}/release"),
             lambda: cuts.cut_table().write.partitionBy(period).parquet(f"{folder}/cut"),
         ],
     )

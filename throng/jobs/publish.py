@@ -15,6 +15,7 @@ from throng.taxonomy import Cut, Taxonomy
 
 def publish(result: Anonymization, folder: str, file_format: str = "parquet", with_trace: bool = True) -> JobResult:
     """Write `release`, `cut`, `trace` and `report` below `folder`. Only the release is for recipients."""
+    result = result.collapsed()
     spark = result.profiles.data.spark
     actions = [
         lambda: write_table(result.release(), f"{folder}/release", file_format),
@@ -38,7 +39,7 @@ def publish_under_cut(df: DataFrame, cut: Cut, sensitive: str, k: int, folder: s
         f"coalesce(sum(IF({counts.is_complete}, 0, {ROWS})), 0) AS incomplete_rows",
     )
     large_enough = counts.with_df(cells).complete().in_groups_of(k)
-    release = write_table(release_rows(large_enough, sensitive), f"{folder}/release")
+    release = write_table(release_rows(large_enough, sensitive, totals["input_rows"]), f"{folder}/release")
 
     written = measure_k(release, cut.taxonomy.attributes).first()
     if written.row_count and written.k < k:

@@ -54,10 +54,11 @@ def republish(
     decided = attach(rows.df, quotas, rows.codes, "inner")
     offered = decided.where("flow = 'stayed' AND kept_rows > 0 OR flow = 'joined' AND added_rows > 0")
     order = f"{random_bits(seed, 'cover', RECORD_ID)}, {RECORD_ID}"
-    cover = first_per_group(offered.where("flow = 'stayed' AND cover > 0"), rows.codes, order, k).where("_rank <= cover")
+    stayers = offered.where("flow = 'stayed' AND cover > 0")
+    cover = first_per_group(stayers, rows.codes, order, k).where("_rank <= cover")
     weights = offered.select(*rows.codes, CLASS, ROWS).union(cover.selectExpr(*rows.codes, CLASS, f"-{ROWS}"))
 
-    release = release_rows(rows.with_df(weights).grouped(CLASS), sensitive)
+    release = release_rows(rows.with_df(weights).grouped(CLASS), sensitive, first.profiles.eligible_rows)
     return Republication(cut, release, rows.with_df(quotas.df).labelled(*_AUDIT_COLUMNS))
 
 

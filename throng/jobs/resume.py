@@ -10,7 +10,7 @@ from throng.operators.frames import small_table
 from throng.operators.microdata import Microdata
 from throng.plans.anonymize import Anonymization, Profiles
 from throng.plans.criteria import KAnonymity
-from throng.plans.search import StepSearch, run_searches
+from throng.plans.search import StepSearch
 from throng.sources.versions import Versions
 from throng.taxonomy import MAX_NODES, Cut, Taxonomy
 
@@ -52,23 +52,15 @@ def resume_search(df: DataFrame, start: Cut, sensitive: str, k: int, progress_fo
     nodes = progress.load() or start.nodes
     criterion = KAnonymity(k)
     profiles = Profiles.of(Microdata.of(df, start.taxonomy, sensitive), sensitive)
-    profiles.require(k)
 
-    search = _search(profiles, nodes, criterion, progress)
-    if not criterion.holds(search.figures[0]):
+    def save(search: StepSearch) -> None:
+        if search.passed > 0:
+            progress.save(search.plan.nodes_at(search.passed))
+
+    search = profiles.search(profiles.plan(nodes), criterion, after_pass=save)
+    if search.stop == 0 and not criterion.holds(search.figures[0]):
         log.warning("the saved cut has k = %d, below %d; starting from the roots", search.figures[0].k, k)
-        search = _search(profiles, start.taxonomy.roots, criterion, progress)
+        search = profiles.search(profiles.plan(), criterion, after_pass=save)
     step = search.chosen_step()
     progress.save(search.plan.nodes_at(step))
     return Anonymization(profiles, criterion, search.plan.until(step))
-
-
-def _search(profiles: Profiles, start: list[int], criterion: KAnonymity, progress: SearchProgress) -> StepSearch:
-    search = StepSearch(profiles.plan(start), criterion)
-
-    def save() -> None:
-        if search.passed > 0:
-            progress.save(search.plan.nodes_at(search.passed))
-
-    run_searches(profiles.eligible, [search], after_pass=save)
-    return search

@@ -36,7 +36,7 @@ class Examples:
         """`classes` are the negative and the positive one. Keys divisible by `folds` are held out."""
         negative, positive = map(literal, classes)
         rows = Microdata.of(df.where(f"{quoted(sensitive)} IN ({negative}, {positive})"), taxonomy, sensitive)
-        records = rows.complete().df.selectExpr(quoted(key), *rows.codes, CLASS, ROWS).distinct()
+        records = rows.complete().distinct(key).df
         marks = f"{CLASS} = {positive} AS is_positive", f"{quoted(key)} % {folds:d} = 0 AS is_test"
         return cls(rows.with_df(records.selectExpr("*", *marks)), key, sensitive)
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 
 from throng.functions.entropy import GAIN_DIGITS
 from throng.functions.literals import literal, lookup
+from throng.operators.execution import collect_bounded
 from throng.operators.matching import node_names
 from throng.operators.microdata import CLASS, NODE, ROWS, Microdata
+from throng.taxonomy import MAX_NODES, Taxonomy
 
 # This is the only Python that runs on executors. Sent by value, it needs no install there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,14 +47,30 @@ def merges_to_edges(merges: DataFrame, root: str = "Any") -> DataFrame:
     An inner node is called 'Group n' after the merge that made it.
     """
     last = "max(merge_no) OVER (PARTITION BY attribute)"
-    sides = merges.selectExpr("*", f"IF(merge_no = {last}, {literal(root)}, 'Group ' || merge_no) AS parent_node").selectExpr(
-        "attribute", "merge_no", "parent_node", "posexplode(array(left_name, right_name)) AS (ordinal, name)"
+    named = merges.selectExpr("*", f"IF(merge_no = {last}, {literal(root)}, 'Group ' || merge_no) AS parent")
+    sides = named.selectExpr(
+        "attribute", "merge_no", "parent", "posexplode(array(left_name, right_name)) AS (position, name)"
     )
     # A name stands for its leaf the first time it is merged, and after that for its latest cluster.
-    cluster = "lag(parent_node) OVER (PARTITION BY attribute, name ORDER BY merge_no)"
-    edges = sides.selectExpr("attribute", f"nvl({cluster}, name) AS node", "parent_node", "ordinal")
-    roots = merges.where("merge_no = 1").selectExpr("attribute", f"{literal(root)} AS node", "0 AS ordinal")
-    return edges.unionByName(roots, allowMissingColumns=True)
+    cluster = "lag(parent) OVER (PARTITION BY attribute, name ORDER BY merge_no)"
+    # The root has no merge above it, so its first child brings it along.
+    own_edge = "child, parent, position"
+    root_edge = f"IF(parent = {literal(root)} AND position = 0, parent, NULL), NULL, 0"
+    return (
+        sides.selectExpr("*", f"nvl({cluster}, name) AS child")
+        .selectExpr("attribute", f"stack(2, {own_edge}, {root_edge}) AS (node, parent_node, ordinal)")
+        .where("node IS NOT NULL")
+    )
+
+
+def learned_taxonomy(data: Microdata) -> Taxonomy:
+    """The trees that `merge_leaves` finds. An attribute with nothing to merge keeps the tree it has."""
+    given = data.taxonomy
+    edges = merges_to_edges(merge_leaves(data)).select("ordinal", "attribute", "node", "parent_node")
+    learned = [row[1:] for row in sorted(collect_bounded(edges, MAX_NODES, "learned nodes"))]
+    merged = {attribute for attribute, _, _ in learned}
+    unchanged = [node for node in given.nodes if node.attribute not in merged]
+    return Taxonomy.from_edges([*learned, *unchanged]).select(given.attributes)
 
 
 def _merge_tree(counts: pd.DataFrame) -> pd.DataFrame:

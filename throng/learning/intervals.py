@@ -76,7 +76,8 @@ class IntervalTrees:
 
         aliases = [f"class{number}" for number in range(len(classes))]
         side_by_side = (f"sum(IF(class = {literal(name)}, n, 0)) AS {alias}" for name, alias in zip(classes, aliases))
-        running = running_totals(aggregate(counts, ["column_no", "value"], *side_by_side), ["column_no"], "value", aliases)
+        per_value = aggregate(counts, ["column_no", "value"], *side_by_side)
+        running = running_totals(per_value, ["column_no"], "value", aliases)
         self._running = checkpoint(running.selectExpr("column_no", "value", f"array({', '.join(aliases)}) AS counts"))
         self.roots = [
             Interval(column, 0, [0] * len(classes), [totals.get((number, name), 0) for name in classes])
@@ -100,7 +101,9 @@ class IntervalTrees:
     def describe(self) -> DataFrame:
         """One row per non-empty interval: its extreme values, its rows, and its split if it has one."""
         intervals = [interval for root in self.roots for interval in root.walk()]
-        extremes = aggregate(self._values_in(intervals), ["number"], "min(value) AS low_value", "max(value) AS high_value")
+        extremes = aggregate(
+            self._values_in(intervals), ["number"], "min(value) AS low_value", "max(value) AS high_value"
+        )
         return extremes.selectExpr(
             f"{lookup((i.column for i in intervals), 'number', 'string')} AS column_name",
             f"{lookup((i.depth for i in intervals), 'number')} AS depth",
@@ -119,7 +122,7 @@ class IntervalTrees:
                 f"{impurity(f'{name}_counts', f'{name}_rows')} AS {name}_bits",
             ]
 
-        sides = [*side("all", "through", "before"), *side("left", "counts", "before"), *side("right", "through", "counts")]
+        sides = side("all", "through", "before") + side("left", "counts", "before") + side("right", "through", "counts")
         gain = rounded_gain("(all_bits - (left_bits + right_bits)) / all_rows")
         candidates = (
             self._values_in(intervals)

@@ -56,7 +56,9 @@ def latest_states(states: DataFrame, columns: Sequence[str]) -> DataFrame:
 def transitions(states: DataFrame, value: str, is_old: str = "change_id IS NULL") -> DataFrame:
     """Per record, the SQL `value` of its last state `before` (among those that are `is_old`) and `after`."""
     version = "struct(changed_at, change_id)"
-    values = states.selectExpr(RECORD_ID, f"IF(is_present, {value}, NULL) AS value", f"{version} AS version", f"{is_old} AS is_old")
+    values = states.selectExpr(
+        RECORD_ID, f"IF(is_present, {value}, NULL) AS value", f"{version} AS version", f"{is_old} AS is_old"
+    )
     return aggregate(
         values, [RECORD_ID], "max_by(value, version) FILTER (WHERE is_old) AS before", "max_by(value, version) AS after"
     )

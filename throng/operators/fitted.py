@@ -1,47 +1,56 @@
 """Generating rows that keep a table's skew and each column's tie to the class."""
 
+from collections.abc import Mapping
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from throng.functions.codegen import outlined
 from throng.functions.draws import random_bits, uniform
-from throng.functions.literals import quoted
-from throng.operators.execution import checkpoint
-from throng.operators.frames import aggregate, repeat_rows, running_totals
+from throng.functions.literals import literal, lookup, quoted
+from throng.operators.execution import collect_bounded
+from throng.operators.frames import aggregate
+from throng.operators.joins import SizedTable, attach
 from throng.operators.microdata import CLASS, NODE, ROWS, Microdata
-from throng.operators.synthesis import ROW_NO
+from throng.operators.synthesis import ROW_NO, generate
+
+MAX_CLASSES = 100_000
 
 
 def generate_fitted(rows: Microdata, sensitive: str, factor: int, seed: int) -> DataFrame:
     """`factor` times as many rows as the complete `rows`, numbered by `row_no` from 0.
 
-    Each class gets its exact share of the rows. Within a class, every quasi-identifier is drawn on its
-    own from the values that the class has, so no record is copied whole. The model stays in a
-    table with one row per class, whose width the taxonomy bounds.
+    A row draws its class first, and then each quasi-identifier on its own from the values that the
+    class has, so no record is copied whole. A draw is a lottery: every source row holds one ticket,
+    and the tickets of one value are consecutive.
     """
-    drawn = repeat_rows(_class_models(rows), f"{factor:d} * class_rows", "copy_no").selectExpr(
-        "*", f"{factor:d} * rows_before + copy_no AS {ROW_NO}"
-    )
-    # A class's running counts pass through the trees one after another, `class_rows` in each.
+    models = SizedTable.of(_class_models(rows))
+    classes = sorted(collect_bounded(models.df.select(CLASS, "class_rows"), MAX_CLASSES, "classes"))
+    *class_starts, total = accumulate((row.class_rows for row in classes), initial=0)
+
+    def ticket(column: str, tickets: int | str) -> str:
+        return uniform(random_bits(seed, column, ROW_NO), 0, f"{tickets} - 1")
+
+    drawn = generate(rows.spark, factor * total, {}, seed)
+    drawn = drawn.selectExpr("*", "0 AS class_no", f"{ticket(sensitive, max(total, 1))} AS class_no_ticket")
+    drawn = _find_winners(drawn, literal(class_starts, "array<bigint>"), {"class_no": len(classes)})
+    name = lookup((row[CLASS] for row in classes), "class_no", models.df.schema[CLASS].dataType.simpleString())
+    drawn = attach(drawn.selectExpr(ROW_NO, f"{name} AS {CLASS}"), models, [CLASS])
+
+    # A class's tickets pass through the trees one after another, `class_rows` of them in each.
+    trees = dict(zip(rows.codes, rows.taxonomy.trees.values()))
     tickets = (
-        f"{tree} * class_rows + {uniform(random_bits(seed, attribute, ROW_NO), 0, 'class_rows - 1')} AS {code}_ticket"
-        for tree, (attribute, code) in enumerate(zip(rows.taxonomy.attributes, rows.codes))
+        f"{number} * class_rows + {ticket(attribute, 'class_rows')} AS {code}_ticket"
+        for number, (code, attribute) in enumerate(zip(trees, rows.taxonomy.attributes))
     )
-    roots = (f"{root} AS {code}" for root, code in zip(rows.taxonomy.roots, rows.codes))
-    drawn = drawn.selectExpr("*", *tickets, *roots)
-
-    # An unrolled binary search for the last node whose tickets start at or before the drawn one.
-    for bit in reversed(range(max(map(len, rows.taxonomy.trees.values())).bit_length())):
-        advance = {
-            code: F.expr(f"{code} + IF(get(starts, {code} + {1 << bit}) <= {code}_ticket, {1 << bit}, 0)")
-            for code, tree in zip(rows.codes, rows.taxonomy.trees.values())
-            if len(tree) > 1 << bit
-        }
-        drawn = drawn.withColumns(advance)
+    drawn = drawn.selectExpr("*", *(f"{tree[0]} AS {code}" for code, tree in trees.items()), *tickets)
+    drawn = _find_winners(drawn, "starts", {code: len(tree) for code, tree in trees.items()})
     return rows.with_df(drawn).labelled(f"{CLASS} AS {quoted(sensitive)}", leading=[ROW_NO])
 
 
 def _class_models(rows: Microdata) -> DataFrame:
-    """Per class: its rows, the rows of the classes before it, and where each node's tickets start."""
+    """One row per class, with its rows and the number at which each node's tickets start."""
     counts = aggregate(
         rows.value_counts(CLASS),
         [CLASS],
@@ -50,10 +59,20 @@ def _class_models(rows: Microdata) -> DataFrame:
     )
     starts = f"""aggregate(sequence(0, {len(rows.taxonomy) - 1}), array(0L),
         (starts, node) -> array_append(starts, starts[node] + coalesce(counts[node], 0)))"""
-    models = checkpoint(counts.selectExpr(CLASS, "class_rows", f"{starts} AS starts", f"hash({CLASS}) AS slot"))
+    return counts.selectExpr(CLASS, "class_rows", f"{starts} AS starts")
 
-    slots = aggregate(models, ["slot"], "sum(class_rows) AS slot_end")
-    to_slot_end = f"sum(class_rows) OVER (PARTITION BY slot ORDER BY {CLASS} DESC)"
-    return models.join(running_totals(slots, [], "slot", ["slot_end"]), "slot").selectExpr(
-        CLASS, "class_rows", "starts", f"slot_end - {to_slot_end} AS rows_before"
-    )
+
+def _find_winners(df: DataFrame, starts: str, spans: Mapping[str, int]) -> DataFrame:
+    """Move each index column `x` on, within its span, to the last of `starts` at or before `x_ticket`.
+
+    It is a binary search, unrolled so that it stays in generated code.
+    """
+    for bit in reversed(range(max(spans.values()).bit_length())):
+        leap = 1 << bit
+        moved = {
+            index: F.expr(outlined(f"{index} + IF(get({starts}, {index} + {leap}) <= {index}_ticket, {leap}, 0)"))
+            for index, span in spans.items()
+            if span > leap
+        }
+        df = df.withColumns(moved)
+    return df

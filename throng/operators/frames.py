@@ -11,6 +11,12 @@ from throng.functions.literals import literal, quoted
 # The most copies of one row that `repeat_rows` makes in one place.
 COPIES_PER_CHUNK = 100_000
 
+MIN_ROWS_PER_TASK = 30_000
+MAX_ROWS_PER_TASK = 10_000_000
+
+# One task merges the sketches of all the others, so their number must not grow with the input.
+MAX_SKETCHES = 8_000
+
 # Spark ranks within each input partition first, as long as no more rows per group are wanted than this.
 _RANK_PUSHDOWN_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -49,15 +55,26 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(shuffle_width(df.sparkSession))
 
 
-def repeat_rows(df: DataFrame, count: str, copy_no: str | None = None) -> DataFrame:
+def sketch(df: DataFrame, *aggregates: str) -> DataFrame:
+    """One row of SQL aggregates whose partial results are large."""
+    return df.coalesce(MAX_SKETCHES).selectExpr(*aggregates)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The tasks that should produce this many rows: all cores if there is work for them, more if need be."""
+    return max(min(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK, 1)
+
+
+def repeat_rows(df: DataFrame, count: str, total: int, copy_no: str | None = None) -> DataFrame:
     """Each row as often as the SQL `count` says, optionally numbering its copies from 0.
 
-    A large count is first divided into chunks that go to different tasks.
+    A large count is first divided into chunks that go to different tasks. `total` is roughly the sum
+    of the counts, and only sets the number of those tasks.
     """
     chunks = df.where(f"{count} > 0").selectExpr(
         "*", f"explode(sequence(0L, {count} - 1, {COPIES_PER_CHUNK})) AS _first"
     )
-    copies = spread(chunks).selectExpr(
+    copies = chunks.repartition(tasks_for(df.sparkSession, total)).selectExpr(
         "* EXCEPT (_first)",
         f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK}, {count}) - 1)) AS _copy",
     )
@@ -89,8 +106,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, counts: Seque
     """
     blocks = [*keys, "_block"]
     rows = df.selectExpr("*", f"shiftright({order}, 16) AS _block")
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    earlier = f"{partition} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"PARTITION BY {', '.join(keys)} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     offsets = aggregate(rows, blocks, *(f"sum({n}) AS {n}" for n in counts)).selectExpr(
         *blocks, *(f"coalesce(sum({n}) OVER ({earlier}), 0) AS {n}_offset" for n in counts)
     )

@@ -65,6 +65,22 @@ def describe_nodes(edges: DataFrame) -> DataFrame:
     )
 
 
+def ancestors_at(df: DataFrame, column: str, edges: DataFrame, level: int, top: int | None = None) -> DataFrame:
+    """Add the `ancestor_id` at `level` of the node in `column`, or its root if the path ends before that.
+
+    With `top`, that node is the root, at level 0. Unknown and unsound nodes, and those outside its
+    branch, give null.
+    """
+    if level < 0:
+        raise ValueError("a level cannot be negative")
+    paths = _sound_paths(edges)
+    if top is not None:
+        branch = f"slice(path, int(array_position(path, {top:d})), size(path))"
+        paths = paths.where(f"array_contains(path, {top:d})").selectExpr("node_id", f"{branch} AS path")
+    ancestors = paths.selectExpr(f"node_id AS {quoted(column)}", f"nvl(get(path, {level:d}), path[0]) AS ancestor_id")
+    return attach(df, ancestors, [column])
+
+
 def score_nodes(df: DataFrame, column: str, sensitive: str, edges: DataFrame) -> DataFrame:
     """The split scores of every sound `node_id` that has children, over the rows whose `column` names one."""
     counts = aggregate(df, [f"{quoted(column)} AS node_id", f"{quoted(sensitive)} AS {CLASS}"], f"count(*) AS {ROWS}")

@@ -12,13 +12,14 @@ from pyspark.sql.types import ArrayType, DataType, StringType
 
 from throng.functions.literals import quoted
 from throng.operators.execution import checkpoint, observed
-from throng.operators.frames import aggregate
+from throng.operators.frames import sketch
 
 BROADCAST_SETTING = "spark.throng.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key is hot if it has more than one in this many rows, so there are fewer hot keys than this.
-MAX_HOT_KEYS = 50_000
+# Once the heaviest thousand keys are set apart, no other has much over a thousandth of the rows.
+MAX_HOT_KEYS = 1_000
+COUNTERS_PER_HOT_KEY = 10
 
 
 @dataclass(frozen=True)
@@ -48,20 +49,17 @@ def attach(rows: DataFrame, table: DataFrame | SizedTable, keys: Sequence[str],
     if table.size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
         return rows.join(F.broadcast(table.df), keys, how)
 
-    # Structs compare nulls as equal, so a flood of null keys is kept out of the shuffle as well.
-    key = F.struct(*map(quoted, keys))
-    hot = F.broadcast(_hot_keys(rows.select(key.alias("_key"))))
-    is_hot = key == F.col("_key")
-    hot_rows = rows.join(hot, is_hot, "semi").join(F.broadcast(table.df.join(hot, is_hot, "semi")), keys, how)
-    other_rows = rows.join(hot, is_hot, "anti").join(table.df.hint("merge"), keys, how)
+    # A null key has a hash like any other, so a flood of nulls is kept out of the shuffle as well.
+    typed_keys = (f"try_cast({quoted(key)} AS {table.df.schema[key].dataType.simpleString()})" for key in keys)
+    key_hash = f"xxhash64({', '.join(typed_keys)})"
+    heaviest = f"approx_top_k({key_hash}, {MAX_HOT_KEYS}, {MAX_HOT_KEYS * COUNTERS_PER_HOT_KEY}).item"
+    hot = ", ".join(f"{value}L" for value in sketch(rows, heaviest).first()[0])
+    is_hot = f"{key_hash} IN ({hot})" if hot else "false"
+    hot_rows = rows.where(is_hot).join(F.broadcast(table.df.where(is_hot)), keys, how)
+    other_rows = rows.where(f"NOT {is_hot}").join(table.df.hint("merge"), keys, how)
     return hot_rows.unionByName(other_rows)
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame:
-    counts = SizedTable.of(aggregate(keys, ["_key"], "count(*) AS n"), "coalesce(sum(n), 0) AS total")
-    return checkpoint(counts.df.where(f"n > {counts.figures['total'] // MAX_HOT_KEYS}").select("_key"))
-
-
 def _size(value: str, data_type: DataType) -> str:
     """SQL for about the bytes that a value takes in a broadcast row."""
     if isinstance(data_type, StringType):

@@ -57,7 +57,9 @@ def k_by_depths(rows: Microdata, attributes: Sequence[str], max_depth: int, k: i
         f"{lookup(column, 'point')} AS {quoted(f'{attribute}_depth')}"
         for attribute, column in zip(attributes, zip(*points))
     )
-    return verdicts.selectExpr(*columns, "k", "group_count", "safe_reports > 0 AS is_safe", "safe_reports = 1 AS is_finest")
+    return verdicts.selectExpr(
+        *columns, "k", "group_count", "safe_reports > 0 AS is_safe", "safe_reports = 1 AS is_finest"
+    )
 
 
 def _measure_lattice(rows: Microdata, choices: Mapping[str, Sequence[Cut]]) -> DataFrame:
@@ -78,7 +80,8 @@ def _measure_lattice(rows: Microdata, choices: Mapping[str, Sequence[Cut]]) -> D
         keys = [key for key in keys if key not in map(columns.get, bundle)]
         placed = groups.repartition(shuffle_width(rows.spark), *keys)
         copies = placed.selectExpr("*", f"explode({literal(list(range(fan_out)), 'array<int>')}) AS choice")
-        groups = aggregate(copies, [*keys, f"{_bundle_key(taxonomy, bundle)} AS bundle{number}"], f"sum({ROWS}) AS {ROWS}")
+        bundle_key = f"{_bundle_key(taxonomy, bundle)} AS bundle{number}"
+        groups = aggregate(copies, [*keys, bundle_key], f"sum({ROWS}) AS {ROWS}")
         keys.append(f"bundle{number}")
         variant = f"({variant}) * {fan_out} + bundle{number} % {fan_out}"
 

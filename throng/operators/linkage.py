@@ -23,15 +23,18 @@ def link_to_records(
     """
     keys = [*exact, *code_columns(taxonomy).values()]
     key_names, revealed_names = [quoted(name) for name in keys], [quoted(name) for name in revealed]
-    linkable = encode(records, taxonomy).where(" AND ".join(f"{key} IS NOT NULL" for key in key_names))
+    own = [quoted(name) for name in register.columns if name not in (*exact, *taxonomy.attributes)]
+    entries = encode(register, taxonomy).selectExpr(*own, *key_names)
+
+    # The register is the smaller side, so most records are dropped before they are compared for copies.
+    sought = entries.selectExpr(*key_names).dropna().distinct()
+    linkable = attach(encode(records, taxonomy).selectExpr(*key_names, *revealed_names), sought, keys, "inner")
     candidates = aggregate(
-        linkable.selectExpr(*key_names, *revealed_names).distinct(),
+        linkable.distinct(),
         key_names,
         "count(*) AS _candidates",
         *(f"IF(count(*) = 1, max({name}), NULL) AS {name}" for name in revealed_names),
     )
-    own = [quoted(name) for name in register.columns if name not in (*exact, *taxonomy.attributes)]
-    entries = encode(register, taxonomy).selectExpr(*own, *key_names)
     return attach(entries, candidates, keys).selectExpr(*own, "nvl(_candidates, 0) AS candidate_count", *revealed_names)
 
 

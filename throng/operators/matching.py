@@ -7,6 +7,7 @@ Unicode form matter, and inner labels match too.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from throng.functions.codegen import outlined
 from throng.functions.literals import literal, lookup, quoted
 from throng.functions.text import trimmed
 from throng.operators.frames import compute_once, small_table
@@ -49,10 +50,7 @@ def node_names(taxonomy: Taxonomy, code: str) -> list[str]:
 def _code_of(value: str, codes: dict[str, int]) -> str:
     known = literal(codes, "map<string, int>")
     # Few values are padded, and trimming costs more than looking up.
-    code = f"coalesce({known}[string({value})], {known}[{trimmed(value)}])"
-    # Spark evaluates a repeated expression once, in a method of its own. That keeps the generated
-    # loop small enough for the JIT compiler, and makes the scan a third faster.
-    return f"greatest({code}, {code})"
+    return outlined(f"coalesce({known}[string({value})], {known}[{trimmed(value)}])")
 
 
 def _matchable(taxonomy: Taxonomy, attribute: str) -> dict[str, int]:

@@ -9,13 +9,13 @@ from throng.operators.microdata import CLASS, NODE, ROWS, Microdata
 from throng.taxonomy import Cut
 
 
-def release_rows(cells: Microdata, sensitive: str) -> DataFrame:
-    """One row of keys, labels and sensitive value for each row that `cells` counts.
+def release_rows(cells: Microdata, sensitive: str, total: int) -> DataFrame:
+    """One row of keys, labels and sensitive value for each of the roughly `total` rows that `cells` counts.
 
     Rebuilding the rows from their counts saves a second scan of the source. It also leaves no trace
     of the source's row order, by which a released row could be linked to its record.
     """
-    rows = cells.with_df(repeat_rows(cells.df, ROWS))
+    rows = cells.with_df(repeat_rows(cells.df, ROWS, total))
     return rows.labelled(f"{CLASS} AS {quoted(sensitive)}", leading=cells.keys)
 
 

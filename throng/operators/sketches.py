@@ -5,7 +5,9 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
+from throng.functions.draws import chance, random_bits
 from throng.functions.literals import literal, lookup, quoted
+from throng.operators.frames import sketch
 from throng.operators.microdata import Microdata
 from throng.operators.scoring import split_scores
 from throng.taxonomy import Taxonomy
@@ -26,12 +28,11 @@ def distinct_combinations(df: DataFrame, column_sets: Sequence[Sequence[str]]) -
     hashes = {name: f"hash{position}" for position, name in enumerate(columns)}
     # Hashing each column on its own reads a long text once, and keeps the position of a null.
     hashed = df.selectExpr(*(f"xxhash64({quoted(name)}) AS {alias}" for name, alias in hashes.items()))
-    estimates = ", ".join(
-        f"hll_sketch_estimate(hll_sketch_agg(xxhash64({', '.join(map(hashes.get, names))}), {HLL_REGISTER_BITS}))"
-        for names in column_sets
-    )
+    keys = {f"set{no}": f"xxhash64({', '.join(map(hashes.get, names))})" for no, names in enumerate(column_sets)}
+    keyed = hashed.selectExpr(*(f"{key} AS {alias}" for alias, key in keys.items()))
+    estimates = ", ".join(f"hll_sketch_estimate(hll_sketch_agg({alias}, {HLL_REGISTER_BITS}))" for alias in keys)
     return (
-        hashed.selectExpr(f"array({estimates}) AS estimates")
+        sketch(keyed, f"array({estimates}) AS estimates")
         .selectExpr("posexplode(estimates) AS (position, distinct_estimate)")
         .selectExpr(
             f"{lookup(map(','.join, column_sets), 'position', 'string')} AS column_set",
@@ -50,7 +51,7 @@ def numeric_quantiles(df: DataFrame, columns: Sequence[str], percentiles: Sequen
         for name in columns
     )
     return (
-        df.selectExpr(f"array({sketches}) AS sketches")
+        sketch(df, f"array({sketches}) AS sketches")
         .selectExpr("inline(sketches)")
         .selectExpr("*", f"posexplode({literal(list(percentiles), 'array<int>')}) AS (position, percentile)")
         .selectExpr("column_name", "percentile", "boundaries[position] AS boundary", "value_count")
@@ -61,9 +62,9 @@ def frequent_profiles(df: DataFrame, taxonomy: Taxonomy, sensitive: str, min_sha
     """The combinations of values whose `row_estimate` reaches `min_share` of the complete rows."""
     rows = Microdata.of(df, taxonomy, sensitive).complete()
     most = ceil(2 / min_share)
-    profile = f"concat_ws(',', {', '.join(rows.codes)})"
+    profiles = rows.df.selectExpr(f"concat_ws(',', {', '.join(rows.codes)}) AS profile")
     frequent = (
-        rows.df.selectExpr(f"approx_top_k({profile}, {most}, {most * COUNTERS_PER_PROFILE}) AS top", "count(*) AS n")
+        sketch(profiles, f"approx_top_k(profile, {most}, {most * COUNTERS_PER_PROFILE}) AS top", "count(*) AS n")
         .selectExpr("n", "inline(top) AS (profile, row_estimate)")
         .where(f"row_estimate >= {min_share!r}D * n")
     )
@@ -72,8 +73,12 @@ def frequent_profiles(df: DataFrame, taxonomy: Taxonomy, sensitive: str, min_sha
 
 
 def sampled_gains(df: DataFrame, taxonomy: Taxonomy, sensitive: str, fraction: float, seed: int) -> DataFrame:
-    """The information gain of every inner node on a random `fraction` of the rows; null without any."""
-    sample = df.selectExpr(*map(quoted, (*taxonomy.attributes, sensitive))).sample(fraction=fraction, seed=seed)
+    """The information gain of every inner node on a random `fraction` of a Parquet table; null without rows.
+
+    Rows are drawn by their place in their file, so the sample does not depend on how files are split.
+    """
+    place = "xxhash64(_metadata.file_name, _metadata.row_index)"
+    sample = df.where(chance(random_bits(seed, "sample", place), fraction))
     return split_scores(Microdata.of(sample, taxonomy, sensitive), with_leaves=False).selectExpr(
         "attribute", "node", "row_count AS sample_rows", "IF(row_count > 0, info_gain, NULL) AS gain_estimate"
     )

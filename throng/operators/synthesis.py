@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from throng.functions.draws import random_bits, uniform
 from throng.functions.literals import literal, lookup, quoted
+from throng.operators.frames import tasks_for
 
 ROW_NO = "row_no"
-ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -54,9 +54,8 @@ Rule = Integer | Choice | Lookup
 
 def generate(spark: SparkSession, count: int, rules: Mapping[str, Rule], seed: int) -> DataFrame:
     """`count` rows, numbered by `row_no` from 0, with one column per rule. Nothing is shuffled."""
-    tasks = max(spark.sparkContext.defaultParallelism, count // ROWS_PER_TASK)
     columns = (f"{rule.sql(random_bits(seed, name, ROW_NO))} AS {quoted(name)}" for name, rule in rules.items())
-    return spark.range(count, numPartitions=tasks).toDF(ROW_NO).selectExpr(ROW_NO, *columns)
+    return spark.range(count, numPartitions=tasks_for(spark, count)).toDF(ROW_NO).selectExpr(ROW_NO, *columns)
 
 
 def expand(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from enum import StrEnum
 from functools import cached_property
 from typing import NamedTuple
@@ -16,9 +17,9 @@ from throng.operators.microdata import CLASS, ROWS, Microdata
 from throng.operators.releases import cut_support, release_rows
 from throng.plans.criteria import KAnonymity
 from throng.plans.exhaustive import keep_safe_splits
-from throng.plans.order import SplitPlan, collect_scores
+from throng.plans.order import NodeScores, SplitPlan
 from throng.plans.search import StepSearch, run_searches, summarize
-from throng.plans.trace import trace
+from throng.plans.trace import outcomes, trace
 from throng.taxonomy import Cut, Taxonomy
 
 
@@ -79,11 +80,20 @@ class Profiles:
         return self.data.where(self.is_eligible)
 
     @cached_property
-    def scores(self) -> dict[int, float]:
-        return collect_scores(self.data)
+    def scores(self) -> NodeScores:
+        return NodeScores.collect(self.data)
 
     def plan(self, start: list[int] | None = None, count_leaves: bool = False) -> SplitPlan:
-        return SplitPlan.best_first(self.data.taxonomy, self.scores, start, count_leaves)
+        return SplitPlan.best_first(self.data.taxonomy, self.scores.score, start, count_leaves)
+
+    def search(
+        self, plan: SplitPlan, criterion: KAnonymity, after_pass: Callable[[StepSearch], None] | None = None
+    ) -> StepSearch:
+        """Measure steps of the plan until its stop is certain."""
+        self.require(criterion.k)
+        search = StepSearch(plan, criterion, self.scores.likely_stop(plan, criterion.k))
+        run_searches(self.eligible, [search], after_pass)
+        return search
 
     def require(self, k: int) -> None:
         if self.eligible_rows < k:
@@ -128,6 +138,11 @@ class Anonymization:
             suppressed_rows=self.profiles.input_rows - self.figures.released_rows,
         )
 
+    def collapsed(self) -> Anonymization:
+        """The same outcome on a checkpoint of its groups, from which all of its tables come cheaply."""
+        cells = self.generalized.grouped(CLASS, *self.criterion.source_columns).checkpoint()
+        return replace(self, profiles=replace(self.profiles, data=cells, is_eligible="true"))
+
     def groups(self) -> DataFrame:
         """One row per released group: its labels, `row_count` and the criterion's own measures."""
         groups = self.criterion.releasable(self.criterion.groups(self.generalized))
@@ -140,7 +155,7 @@ class Anonymization:
 
     def release(self) -> DataFrame:
         """One row per released row, holding its labels and its sensitive value and nothing else."""
-        return release_rows(self._cells(), self.profiles.sensitive)
+        return release_rows(self._cells(), self.profiles.sensitive, self.profiles.eligible_rows)
 
     def cut_table(self) -> DataFrame:
         """One row per node of the cut, with the eligible rows under it."""
@@ -182,7 +197,13 @@ def specialize(profiles: Profiles, criterion: KAnonymity, strategy: Strategy = S
     plan = profiles.plan(count_leaves=strategy is Strategy.LAGGED)
     if strategy is Strategy.SKIP_UNSAFE:
         return Anonymization(profiles, criterion, keep_safe_splits(profiles.eligible, plan, criterion))
-    search = StepSearch(plan, criterion)
-    run_searches(profiles.eligible, [search])
-    step = search.chosen_step(rollback=2 if strategy is Strategy.LAGGED else 1)
+    step = profiles.search(plan, criterion).chosen_step(rollback=2 if strategy is Strategy.LAGGED else 1)
     return Anonymization(profiles, criterion, plan.until(step))
+
+
+def sweep(profiles: Profiles, requests: Sequence[int]) -> DataFrame:
+    """What the search would release for each requested k. All of them share the search for the smallest."""
+    plan = profiles.plan()
+    is_feasible = min(requests) <= profiles.eligible_rows
+    furthest = profiles.search(plan, KAnonymity(min(requests))).chosen_step() if is_feasible else 0
+    return outcomes(profiles.eligible, plan.until(furthest), requests)

@@ -13,7 +13,7 @@ from throng.operators.microdata import CLASS, ROWS, Microdata
 from throng.plans.anonymize import Anonymization, Profiles
 from throng.plans.criteria import KAnonymity
 from throng.plans.exhaustive import keep_safe_splits
-from throng.plans.order import Split, SplitPlan, collect_scores
+from throng.plans.order import NodeScores, Split, SplitPlan
 from throng.taxonomy import Cut, Taxonomy
 
 LEVELS_PER_GROWTH = 3
@@ -43,7 +43,7 @@ def anonymize_with_intervals(
         trees.grow(edge, LEVELS_PER_GROWTH)
         profiles = replace(counted, data=_with_bands(counted.data, {root.column: root.band() for root in trees.roots}))
         kept = _carried_over(kept, profiles.data.taxonomy)
-        scores = collect_scores(profiles.eligible, TOTAL_GAIN)
+        scores = NodeScores.collect(profiles.eligible, TOTAL_GAIN).score
         plan = SplitPlan.best_first(kept.taxonomy, scores, kept.nodes_at(kept.last_step))
         further = keep_safe_splits(profiles.eligible, plan, criterion)
         kept = replace(kept, splits=kept.splits + further.splits)

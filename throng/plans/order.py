@@ -6,8 +6,11 @@ import heapq
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import count
+from math import prod
 from typing import NamedTuple
 
+from pyspark.sql import Row
+
 from throng.operators.microdata import NODE, Microdata
 from throng.operators.scoring import node_scores
 from throng.taxonomy import Cut, Taxonomy
@@ -61,6 +64,12 @@ class SplitPlan:
     def last_step(self) -> int:
         return len(self.splits)
 
+    @property
+    def steps(self) -> list[tuple[int, int]]:
+        """(step, node) for every split, with step 0 for those that the starting cut implies."""
+        implied = [(0, node) for node in self.cut_at(0).splits]
+        return [*implied, *enumerate((split.node for split in self.splits), start=1)]
+
     def until(self, step: int) -> SplitPlan:
         return replace(self, splits=self.splits[:step])
 
@@ -76,6 +85,32 @@ class SplitPlan:
         return [node for node in added if node not in replaced]
 
 
-def collect_scores(data: Microdata, score: str = "score") -> dict[int, float]:
-    """For each node that has rows, the SQL `score` over its score columns. One number per node is fetched."""
-    return dict(node_scores(data).selectExpr(NODE, score).collect())
+@dataclass(frozen=True)
+class NodeScores:
+    """The `score` of, and the `rows` under, each node that has any."""
+
+    score: dict[int, float]
+    rows: dict[int, int]
+
+    @classmethod
+    def collect(cls, data: Microdata, score: str = "score") -> NodeScores:
+        """Score the data, by any SQL over the score columns. One row per node is fetched."""
+        return cls.of(node_scores(data).selectExpr(NODE, f"{score} AS score", "row_count").collect())
+
+    @classmethod
+    def of(cls, rows: Sequence[Row]) -> NodeScores:
+        return cls({row[NODE]: row.score for row in rows}, {row[NODE]: row.row_count for row in rows})
+
+    def likely_stop(self, plan: SplitPlan, k: int) -> int:
+        """The step at which a group would shrink to `k` rows if the attributes were independent."""
+        taxonomy = plan.taxonomy
+        total = min(self.rows.get(root, 0) for root in taxonomy.roots)
+        rarest = dict.fromkeys(taxonomy.roots, 1.0)
+        for step, node in plan.steps:
+            children = [self.rows.get(child, 0) for child in taxonomy.children[node]]
+            parts = filter(None, [*children, self.rows.get(node, 0) - sum(children)])
+            root = taxonomy.paths[node][0]
+            rarest[root] = min([rarest[root], *(part / self.rows[root] for part in parts)])
+            if total * prod(rarest.values()) <= k:
+                return step
+        return plan.last_step

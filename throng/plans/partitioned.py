@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,7 +16,7 @@ from throng.operators.frames import aggregate, small_table
 from throng.operators.microdata import NODE, ROWS, Microdata
 from throng.operators.scoring import node_scores
 from throng.plans.criteria import KAnonymity
-from throng.plans.order import SplitPlan
+from throng.plans.order import NodeScores, SplitPlan
 from throng.plans.search import SEARCH, StepSearch, run_searches
 from throng.taxonomy import MAX_NODES
 
@@ -68,13 +67,13 @@ def specialize_parts(profiles: Microdata, parts: Sequence[Any], k: int) -> Parti
     """
     plans = {}
     for batch, rows in _batches(profiles, parts):
-        scores = defaultdict(dict)
-        for number, node, score in node_scores(rows).selectExpr(SEARCH, NODE, "score").collect():
-            scores[number][node] = score
-        searches = [
-            StepSearch(SplitPlan.best_first(rows.taxonomy, scores[number]), KAnonymity(k))
-            for number in range(len(batch))
-        ]
+        scored = [[] for _ in batch]
+        for row in node_scores(rows).select(SEARCH, NODE, "score", "row_count").collect():
+            scored[row[SEARCH]].append(row)
+        searches = []
+        for scores in map(NodeScores.of, scored):
+            plan = SplitPlan.best_first(rows.taxonomy, scores.score)
+            searches.append(StepSearch(plan, KAnonymity(k), scores.likely_stop(plan, k)))
         run_searches(rows.complete(), searches)
         plans.update((part, search.plan.until(search.chosen_step())) for part, search in zip(batch, searches))
     return PartitionedCuts(profiles, plans)

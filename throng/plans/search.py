@@ -13,7 +13,8 @@ from throng.plans.criteria import KAnonymity
 from throng.plans.order import SplitPlan
 from throng.taxonomy import Cut
 
-STEPS_PER_PASS = 16
+STEPS_PER_PASS = 12
+GUESS_MARGIN = 2
 
 # The key that says which of several side-by-side searches a row belongs to.
 SEARCH = "_search"
@@ -23,12 +24,14 @@ SEARCH = "_search"
 class StepSearch:
     """The state of one search: the steps measured so far.
 
-    Early cuts have few groups and are cheap, so the search works forward from the start with a
-    growing stride until it passes the stop, and then narrows down on it.
+    Cuts far beyond the stop have the most groups and cost the most. So the first pass measures the
+    steps up to just past `guess`. Further passes move on with a growing stride if that was too early,
+    or narrow down on the stop once it is passed. A bad guess costs passes and never changes the result.
     """
 
     plan: SplitPlan
     criterion: KAnonymity
+    guess: int = 0
     figures: dict[int, Row] = field(default_factory=dict)
 
     @property
@@ -43,8 +46,12 @@ class StepSearch:
 
     def next_steps(self) -> list[int]:
         """The steps to measure in the next pass; none once the stop is certain."""
-        first, stop = self.passed + 1, self.stop
-        end = min(max(STEPS_PER_PASS, 2 * first), self.plan.last_step + 1) if stop is None else stop
+        first, end = self.passed + 1, self.stop
+        if end is None:
+            overshoot = 2 * max(first - self.guess, 0) + GUESS_MARGIN
+            end = min(self.guess + overshoot, self.plan.last_step) + 1
+        if not self.figures:
+            first = max(end - STEPS_PER_PASS, 0)
         stride = max(1, -(-(end - first) // STEPS_PER_PASS))
         return sorted(range(end - 1, first - 1, -stride))
 
@@ -64,7 +71,7 @@ class StepSearch:
 
 
 def run_searches(
-    rows: Microdata, searches: Sequence[StepSearch], after_pass: Callable[[], None] | None = None
+    rows: Microdata, searches: Sequence[StepSearch], after_pass: Callable[[StepSearch], None] | None = None
 ) -> None:
     """Advance searches with one criterion side by side until all are settled.
 
@@ -75,7 +82,8 @@ def run_searches(
         for (number, variant), figures in measure_cuts(rows, cuts, searches[0].criterion).items():
             searches[number].figures[pending[number][variant]] = figures
         if after_pass:
-            after_pass()
+            for search in searches:
+                after_pass(search)
 
 
 def measure_cuts(

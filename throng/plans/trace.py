@@ -39,8 +39,8 @@ def trace(rows: Microdata, plan: SplitPlan) -> DataFrame:
     )
 
 
-def sweep(rows: Microdata, plan: SplitPlan, requests: Sequence[int]) -> DataFrame:
-    """What the search would release for each requested k; 'refused' if there are too few rows."""
+def outcomes(rows: Microdata, plan: SplitPlan, requests: Sequence[int]) -> DataFrame:
+    """The step of the plan at which a search for each requested k stops; 'refused' if there are too few rows."""
     steps = step_figures(rows, plan).selectExpr(
         "*",
         "struct(step_no AS splits, k AS final_k, group_count, mean_group_size) AS outcome",
@@ -60,8 +60,7 @@ def _group_lifetimes(rows: Microdata, plan: SplitPlan) -> DataFrame:
     steps alone, so the work grows with the depth of the trees and not with their size.
     """
     taxonomy = plan.taxonomy
-    step_of = dict.fromkeys(plan.cut_at(0).splits, 0)
-    step_of.update((split.node, step) for step, split in enumerate(plan.splits, start=1))
+    step_of = {node: step for step, node in plan.steps}
     steps_on_path = [[step_of[node] for node in path if node in step_of] for path in taxonomy.paths]
 
     def label(code: str, tree: list[int]) -> str:
@@ -70,17 +69,15 @@ def _group_lifetimes(rows: Microdata, plan: SplitPlan) -> DataFrame:
         depth = " + ".join(["0", *(f"IF(get({code}_steps, {level}) <= formed, 1, 0)" for level in levels)])
         return f"coalesce(get({lookup(taxonomy.paths, code, 'array<int>')}, {depth}), {code}) AS {code}"
 
+    own_steps = (f"{lookup(steps_on_path, code, 'array<int>')} AS {code}_steps" for code in rows.codes)
     all_steps = ", ".join(f"{code}_steps" for code in rows.codes)
     memberships = (
         spread(rows.under(plan.cut_at(plan.last_step)).grouped().df)
-        .selectExpr("*", *(f"{lookup(steps_on_path, code, 'array<int>')} AS {code}_steps" for code in rows.codes))
-        .selectExpr("*", f"sort_array(array_distinct(concat(array(0), {all_steps}))) AS changes")
-        .selectExpr("*", "posexplode(changes) AS (change_no, formed)")
-        .selectExpr(
-            ROWS,
-            "formed",
-            f"coalesce(get(changes, change_no + 1), {plan.last_step + 1}) AS dissolved",
-            *map(label, rows.codes, taxonomy.trees.values()),
-        )
+        .selectExpr("*", *own_steps)
+        .selectExpr("*", f"sort_array(concat(array(0), {all_steps})) AS changes")
+        .selectExpr("*", "posexplode_outer(changes) AS (change_no, formed)")
+        .selectExpr("*", f"coalesce(get(changes, change_no + 1), {plan.last_step + 1}) AS dissolved")
+        .where("formed < dissolved")
     )
-    return rows.with_df(memberships).grouped("formed", "dissolved").df
+    labels = map(label, rows.codes, taxonomy.trees.values())
+    return rows.with_df(memberships.selectExpr(*labels, "formed", "dissolved", ROWS)).grouped("formed", "dissolved").df

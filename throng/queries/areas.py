@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from throng.datasets.census import INCOME
-from throng.operators.hierarchy import anonymize_column, describe_nodes, score_nodes
+from throng.operators.hierarchy import ancestors_at, anonymize_column, describe_nodes, score_nodes
 from throng.queries.office import K, Office
 
 
@@ -12,6 +12,13 @@ def area_paths(spark: SparkSession, folder: str) -> DataFrame:
     return describe_nodes(_edges(Office(spark, folder))).withColumnRenamed("node_id", "area_id")
 
 
+def area_generalize_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """For each census row, the area two levels below the province that holds its home."""
+    office = Office(spark, folder)
+    homes = ancestors_at(office.census.select("record_id", "area_id"), "area_id", _edges(office), level=2)
+    return homes.selectExpr("record_id", "ancestor_id AS area_id_generalized")
+
+
 def area_split_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The score of splitting each area that has children."""
     office = Office(spark, folder)

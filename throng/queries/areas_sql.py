@@ -27,6 +27,11 @@ AREA_PATHS = statement(
     FROM areas a LEFT JOIN rooted USING (area_id)""",
 )
 
+AREA_GENERALIZE_BY_LEVEL = statement(
+    _ROOTED,
+    "SELECT record_id, coalesce(path[3], path[1]) AS area_id_generalized FROM census LEFT JOIN rooted USING (area_id)",
+)
+
 AREA_SPLIT_SCORES = statement(
     _LINEAGE,
     SCORES,

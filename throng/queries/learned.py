@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from throng.datasets.census import INCOME
-from throng.learning.clustering import merge_leaves
+from throng.learning.clustering import learned_taxonomy, merge_leaves
 from throng.learning.intervals import IntervalTrees
+from throng.plans.anonymize import anonymize
+from throng.plans.comparison import compare
 from throng.queries.office import K, Office
 
 INTERVAL_COLUMNS = ("age", "capital_gain", "capital_loss", "hours_per_week")
@@ -16,6 +18,13 @@ def learn_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
     return merge_leaves(Office(spark, folder).matched_rows())
 
 
+def learned_taxonomy_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether learned trees give a more informative release than the hand-written ones, at the same k."""
+    office = Office(spark, folder)
+    taxonomies = {"hand_written": office.taxonomy, "learned": learned_taxonomy(office.matched_rows())}
+    return compare({name: anonymize(office.census, taxonomy, INCOME, K) for name, taxonomy in taxonomies.items()})
+
+
 def learn_numeric_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Interval trees for the numeric columns, split where most is gained about income."""
     trees = IntervalTrees(Office(spark, folder).census, INTERVAL_COLUMNS, INCOME, min_rows=K)

@@ -119,7 +119,8 @@ SCORES = """
     child_sizes AS (
         SELECT part, attribute, node, child, count(*) AS child_n FROM lineage WHERE child IS NOT NULL GROUP BY ALL),
     entropies AS (
-        SELECT part, attribute, node, coalesce(sum(-m / n * log2(m / n)) FILTER (WHERE income IS NOT NULL), 0) AS entropy
+        SELECT part, attribute, node,
+               coalesce(sum(-m / n * log2(m / n)) FILTER (WHERE income IS NOT NULL), 0) AS entropy
         FROM (SELECT part, attribute, node, income, count(*) AS m FROM lineage GROUP BY ALL)
         JOIN node_sizes USING (part, attribute, node)
         GROUP BY ALL),

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from throng.datasets.census import INCOME
 from throng.operators.bands import Band
-from throng.plans.anonymize import Anonymization, Profiles, Strategy, anonymize
+from throng.plans.anonymize import Anonymization, Profiles, Strategy, anonymize, sweep
+from throng.plans.comparison import compare_strategies
 from throng.plans.criteria import DistinctUnits, Diversity, KAnonymity, OutlierBudget
 from throng.plans.numeric import anonymize_with_intervals
-from throng.plans.trace import sweep, trace
+from throng.plans.trace import trace
 from throng.queries.office import K, Office
 
 K_CHOICES = (2, 5, 10, 25, 50, 100, 250, 1_000, 10_000)
@@ -33,8 +34,12 @@ def specialization_trace(spark: SparkSession, folder: str) -> DataFrame:
 
 def k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How much detail survives at each of several values of k."""
-    profiles = Profiles.of(Office(spark, folder).matched_rows(), INCOME)
-    return sweep(profiles.eligible, profiles.plan(), K_CHOICES)
+    return sweep(Profiles.of(Office(spark, folder).matched_rows(), INCOME), K_CHOICES)
+
+
+def strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The anonymity that each search strategy reaches, and what its groups still tell about income."""
+    return compare_strategies(Profiles.of(Office(spark, folder).matched_rows(), INCOME), KAnonymity(K))
 
 
 def anonymize_skip_unsafe_splits(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +51,8 @@ def anonymize_skip_unsafe_splits(spark: SparkSession, folder: str) -> DataFrame:
 def anonymize_with_outlier_budget(spark: SparkSession, folder: str) -> DataFrame:
     """The groups when a few rows in undersized groups may be suppressed in exchange for detail."""
     result = _search(spark, folder, OutlierBudget(K, OUTLIER_BUDGET))
-    return result.groups().selectExpr("*", f"{result.splits} AS splits", f"{result.figures.outlier_rows}L AS outlier_rows")
+    outliers = result.figures.outlier_rows
+    return result.groups().selectExpr("*", f"{result.splits} AS splits", f"{outliers}L AS outlier_rows")
 
 
 def anonymize_diverse(spark: SparkSession, folder: str) -> DataFrame:

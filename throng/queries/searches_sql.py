@@ -6,7 +6,9 @@ from throng.datasets.census import QIDS
 from throng.queries.office_sql import DOCUMENTS, MATCHED, QID_LIST, SCORES, labelled, lineage, matched, statement
 
 
-def steps(qids: Sequence[str] = QIDS, part: str = "0", is_start: str = "depth = 0", is_candidate: str = "NOT is_leaf") -> str:
+def steps(
+    qids: Sequence[str] = QIDS, part: str = "0", is_start: str = "depth = 0", is_candidate: str = "NOT is_leaf"
+) -> str:
     """The search of each `part` of `matched`: its `steps`, and their rows, groups and figures."""
     rows = f"SELECT part, step_no, complete.* FROM steps JOIN complete ON part = {part}"
     return f"""{lineage(part, qids)}, {SCORES},

@@ -3,7 +3,9 @@
 from throng.datasets.census import QIDS
 from throng.queries.office_sql import CUT_GROUPS, NODES, QID_LIST, SCORES, lineage, matched, statement
 
-STREAM_GENERALIZE = statement(CUT_GROUPS, f"SELECT record_id, {QID_LIST}, income FROM cut_rows WHERE cut_name = 'standard'")
+STREAM_GENERALIZE = statement(
+    CUT_GROUPS, f"SELECT record_id, {QID_LIST}, income FROM cut_rows WHERE cut_name = 'standard'"
+)
 
 STREAM_GROUP_SIZES = statement(
     CUT_GROUPS,

@@ -1,5 +1,7 @@
 """What corrections, additions and withdrawals do to the census and to its releases."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from throng.datasets.census import INCOME
@@ -8,7 +10,8 @@ from throng.jobs.outputs import write_table
 from throng.jobs.republish import republish
 from throng.operators.changes import group_turnover
 from throng.operators.execution import run_together
-from throng.plans.anonymize import anonymize
+from throng.plans.anonymize import Profiles, specialize
+from throng.plans.criteria import KAnonymity
 from throng.queries.office import ROLES, SEED, K, Office
 from throng.sources.folders import fresh_folder
 
@@ -39,11 +42,9 @@ def republish_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     Both releases are written. Each of those three numbers is 0 or at least k.
     """
     office = Office(spark, folder)
-    first = anonymize(office.census.select("record_id", *ROLES).distinct(), office.taxonomy, INCOME, K)
+    first = specialize(Profiles.of(office.matched_rows().distinct("record_id"), INCOME), KAnonymity(K))
     second = republish(first, office.census, office.table("census_changes"), SEED)
     output = fresh_folder(spark, "republished")
-    run_together(
-        spark,
-        [lambda: write_table(first.release(), f"{output}/first"), lambda: write_table(second.release, f"{output}/second")],
-    )
+    releases = {"first": first.release(), "second": second.release}
+    run_together(spark, [partial(write_table, rows, f"{output}/{name}") for name, rows in releases.items()])
     return second.groups.where("row_count > 0")

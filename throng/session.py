@@ -2,8 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A search or a stream repeats its plans, and has more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(name: str, master: str | None = None, **settings: str) -> SparkSession:
-    """A session without the web UI. What is not given here comes from `spark-submit`."""
-    builder = SparkSession.builder.appName(name).config(map={"spark.ui.enabled": "false", **settings})
+    """What is not set here comes from `spark-submit` and Spark's configuration files."""
+    builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | settings)
     return (builder.master(master) if master else builder).getOrCreate()

@@ -33,7 +33,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         lines.where("line_no = 1 OR line_text != ''")
         .selectExpr("file_name", "line_no = 1 AS is_header", f"{csv_fields('line_text')} AS fields")
         .selectExpr("*", "size(fields) AS width")
-        .selectExpr("file_name", "is_header", "width", "posexplode(fields) AS (position, field)")
+        .selectExpr("file_name", "is_header", "width", "posexplode_outer(fields) AS (position, field)")
         .selectExpr("*", f"{unquoted('field')} AS text")
     )
     # No number starts with a character after '9', which settles most text without a pattern.
@@ -44,19 +44,16 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         WHEN {is_integer("text", "bigint")} THEN 1
         WHEN {is_decimal("text")} THEN 2
         ELSE 3 END"""
+    column = ["file_name", "width", "position"]
+    kinds = aggregate(fields, [*column, "IF(is_header, text, NULL) AS name", f"{type_no} AS type_no"], "count(*) AS n")
     columns = aggregate(
-        fields,
-        ["file_name", "width", "position"],
-        f"max({type_no}) AS type_no",
-        "collect_list(text) FILTER (WHERE is_header) AS names",
-        "count_if(NOT is_header AND text != '') AS value_count",
-        "count_if(NOT is_header AND text = '') AS null_count",
+        kinds,
+        column,
+        "max(name) AS column_name",
+        f"coalesce({lookup(_TYPES, 'max(type_no)', 'string')}, 'string') AS inferred_type",
+        "sum(IF(type_no IS NULL, 0, n)) AS value_count",
+        "sum(IF(type_no IS NULL AND name IS NULL, n, 0)) AS null_count",
     )
-    return columns.where("size(names) > 0").selectExpr(
-        "file_name",
-        "position + 1 AS column_no",
-        "names[0] AS column_name",
-        f"coalesce({lookup(_TYPES, 'type_no', 'string')}, 'string') AS inferred_type",
-        "value_count",
-        "null_count",
+    return columns.where("column_name IS NOT NULL").selectExpr(
+        "file_name", "position + 1 AS column_no", f"* EXCEPT ({', '.join(column)})"
     )

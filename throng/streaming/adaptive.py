@@ -63,7 +63,7 @@ def release_adaptively(
         held = current if fates.get(current) == "held" else None
         report = [(window, sizes[window], fates[window]) for window in sizes]
         outputs = {
-            RELEASE: release_rows(cuts.generalized().grouped(CLASS), sensitive),
+            RELEASE: release_rows(cuts.generalized().grouped(CLASS), sensitive, sum(sizes.values())),
             "cuts": cuts.cut_table(),
             "windows": small_table(spark, report, **{WINDOW: "date"}, complete_rows="bigint", status="string"),
         }

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from throng.functions.literals import quoted
+from throng.operators.execution import checkpoint, observed
 from throng.operators.frames import aggregate
 from throng.operators.joins import SizedTable, attach
 from throng.operators.microdata import CLASS, ROWS, Microdata
@@ -12,6 +13,7 @@ from throng.streaming.folder import StreamFolder
 from throng.taxonomy import Cut
 
 RELEASE = "release"
+BUCKETS_PER_PERSON = 2
 
 
 def hold_until_k(stream: DataFrame, cut: Cut, sensitive: str, k: int, key: str, folder: StreamFolder) -> StreamingQuery:
@@ -24,22 +26,32 @@ def hold_until_k(stream: DataFrame, cut: Cut, sensitive: str, k: int, key: str,
     rows = Microdata.of(stream, cut.taxonomy, sensitive).complete().under(cut)
     codes = rows.codes
 
+    def groups_of(df: DataFrame, members: str) -> DataFrame:
+        return aggregate(df, codes, f"count(DISTINCT {members}) >= {k:d} AS is_open").where("is_open")
+
     def advance(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        if folder.versions.latest() is None:
-            was_open = batch.selectExpr(*codes, "true AS is_open").limit(0)
-            arrived = batch
-        else:
-            was_open = folder.versions.read("open")
-            # In open groups nobody needs counting, so their rows collapse before they are shuffled.
-            arrived = attach(batch, was_open, codes).selectExpr(*codes, CLASS, "IF(is_open, NULL, person) AS person", ROWS)
-            arrived = arrived.unionByName(folder.versions.read("held"))
-        waiting = rows.with_df(arrived).grouped(CLASS, "person").checkpoint().df
-
-        opening = aggregate(waiting, codes, f"count(DISTINCT person) >= {k:d} AS is_open").where("is_open")
-        open_groups = SizedTable.of(was_open.unionByName(opening))
+        # Counting buckets of persons can only undercount them, and it combines on the map side.
+        surely_open = groups_of(batch, f"pmod(hash(person), {BUCKETS_PER_PERSON * k:d})")
+        held = batch.limit(0)
+        if folder.versions.latest() is not None:
+            surely_open = surely_open.unionByName(folder.versions.read("open")).distinct()
+            held = folder.versions.read("held")
+        surely_open = SizedTable.of(surely_open)
+
+        # Only in the other, small, groups does it matter who a row is.
+        arrived = attach(batch, surely_open, codes).selectExpr(
+            *codes, CLASS, "IF(is_open, NULL, person) AS person", ROWS
+        )
+        waiting, totals = observed(
+            rows.with_df(arrived.unionByName(held)).grouped(CLASS, "person").df,
+            checkpoint,
+            f"coalesce(sum({ROWS}), 0) AS all_rows",
+        )
+        open_groups = SizedTable.of(surely_open.df.unionByName(groups_of(waiting, "person")).distinct())
         decided = attach(waiting, open_groups, codes)
+        cells = rows.with_df(decided.where("is_open")).grouped(CLASS)
         return {
-            RELEASE: release_rows(rows.with_df(decided.where("is_open")).grouped(CLASS), sensitive),
+            RELEASE: release_rows(cells, sensitive, totals["all_rows"]),
             "held": decided.where("is_open IS NULL").drop("is_open"),
             "open": open_groups.df,
         }

@@ -31,7 +31,13 @@ def monitor_group_sizes(
 
 
 def monitor_weekly_k(
-    stream: DataFrame, cut: Cut, sensitive: str, event_time: str, arrival_time: str, grace_days: int, folder: StreamFolder
+    stream: DataFrame,
+    cut: Cut,
+    sensitive: str,
+    event_time: str,
+    arrival_time: str,
+    grace_days: int,
+    folder: StreamFolder,
 ) -> StreamingQuery:
     """The `k` that each week's release would have. Rows that take over `grace_days` to arrive miss it."""
     event, arrival = quoted(event_time), quoted(arrival_time)
@@ -86,7 +92,8 @@ def _root_scores(monthly_counts: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         ((month_no, root, 0) for month_no in range(len(months)) for root in taxonomy.roots),
         **{"month_no": "int", NODE: "int", ROWS: "bigint"},
     )
-    class_counts = class_counts_by_node(totals.unionByName(empty_roots, allowMissingColumns=True), taxonomy, ["month_no"])
+    all_counts = totals.unionByName(empty_roots, allowMissingColumns=True)
+    class_counts = class_counts_by_node(all_counts, taxonomy, ["month_no"])
     return (
         score_splits(class_counts, ["month_no"])
         .where(f"array_contains({literal(taxonomy.roots, 'array<int>')}, {NODE})")
