@@ -61,6 +61,16 @@ def test_an_unreachable_k_fails_without_output(run, delivery, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_mistakes_are_reported_in_one_line(run, delivery, tmp_path):
+    (tmp_path / "short.csv").write_text(f"{LAYOUT.header}\n1,2\n")
+    complaints = {
+        "PATH_NOT_FOUND": run("anonymize", tmp_path / "nowhere", 1, tmp_path / "out"),
+        "no sound record": run("anonymize", tmp_path / "short.csv", 1, tmp_path / "out"),
+        "shoe_size": run("measure", delivery, "--qids", "shoe_size"),
+    }
+    assert all(expected in complaint.splitlines()[-1] for expected, complaint in complaints.items())
+
+
 def test_any_table_can_be_anonymized_with_its_own_taxonomy(run, tmp_path):
     (tmp_path / "pets.csv").write_text("name,kind,is-ill\nA,cat,y\nB,cat,n\nC,dog,n\nD,dog,n\nE,eel,y\n")
     leaves = [{"parent": kind, "leaves": []} for kind in ("cat", "dog")]

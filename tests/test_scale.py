@@ -50,10 +50,9 @@ def test_a_table_is_broadcast_only_if_its_measured_size_allows(spark, session_se
 
 
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(frames, "COPIES_PER_CHUNK", 10)
     monkeypatch.setattr(frames, "MAX_ROWS_PER_TASK", 100)
-    copies = frames.repeat_rows(frames.small_table(spark, [(795,), (10,), (0,)], n="bigint"), "n", 805, "copy")
-    assert sorted(copies.collect()) == [(n, copy) for n in (10, 795) for copy in range(n)]
+    copies = frames.repeat_rows(frames.small_table(spark, [(795,), (10,), (0,)], n="bigint"), "n", 805)
+    assert bag(copies) == {(795,): 795, (10,): 10}
     assert largest_task(copies) <= 110
 
 

@@ -10,6 +10,7 @@ from tests.support.model import Model, census_model
 from tests.support.tables import assert_same_rows, bag, sample_folder
 from throng import DistinctUnits, Diversity, KAnonymity, OutlierBudget, Taxonomy, UnreachableAnonymity, anonymize
 from throng.datasets import adult
+from throng.operators.frequency import frequency_table
 from throng.plans import exhaustive, search
 from throng.plans.order import Split, SplitPlan
 from throng.queries.searches import anonymize_skip_unsafe_splits, strategy_comparison
@@ -71,6 +72,13 @@ def test_the_search_ends_at_the_leaves_if_the_raw_table_is_anonymous(spark):
     assert result.summary.final_k == 10
 
 
+def test_a_frequency_table_gives_the_release_of_its_rows(spark):
+    counts = frequency_table(schooling(spark), ["education", "income"])
+    weightless = table(spark, [{"education": "Preschool", "income": ">50K", "row_count": 0}], row_count="bigint")
+    weighted = anonymize(counts.union(weightless), EDUCATION, "income", 5, "skip_unsafe", weight="row_count")
+    assert bag(weighted.release()) == bag(anonymize(schooling(spark), EDUCATION, "income", 5, "skip_unsafe").release())
+
+
 def test_incomplete_rows_are_suppressed_and_nothing_else_is_released(spark):
     extra = tuple((value, "F", 1, ">50K") for value in (None, "?", "null"))
     result = anonymize(schooling(spark, extra=extra), EDUCATION, "income", 5)

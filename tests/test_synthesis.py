@@ -82,6 +82,5 @@ def test_fitted_rows_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch
 
     whole = fitted(1)
     assert_fits(Model(people, TREES, "pay"), whole, 100)
-    monkeypatch.setattr(frames, "COPIES_PER_CHUNK", 50)
     monkeypatch.setattr(frames, "MAX_ROWS_PER_TASK", 1000)
     assert fitted(5) == whole

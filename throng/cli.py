@@ -6,6 +6,7 @@ import sys
 from collections.abc import Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from throng.datasets import adult
@@ -28,8 +29,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         report = options.run(build_session(f"throng {options.command}"), options)
-    except (ThrongError, FileExistsError, ValueError) as error:
-        print(f"error: {error}", file=sys.stderr)
+    except (ThrongError, FileExistsError, ValueError, AnalysisException) as error:
+        # Spark appends the whole plan to its complaint about a path or a column.
+        print(f"error: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
     print(json.dumps(report))
     return 0

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from throng.datasets.census import INCOME, LAYOUT, Codebook, record_rules
+from throng.errors import RefusedDelivery
 from throng.jobs.outputs import JobResult
 from throng.jobs.publish import publish
 from throng.operators.synthesis import expand
@@ -36,7 +37,9 @@ def anonymize_files(
     """
     require_absent(spark, output_folder)
     deliveries = read_deliveries(spark, input_path, LAYOUT, all_or_nothing)
-    result = anonymize(deliveries.records, taxonomy, INCOME, k, strategy)
+    if deliveries.refused_files and not deliveries.record_count:
+        raise RefusedDelivery(f"no sound record in {input_path}: {deliveries.refused.first().asDict()}")
+    result = anonymize(deliveries.records, taxonomy, INCOME, k, strategy).collapsed()
     if deliveries.refused_files:
         deliveries.refused.write.json(f"{output_folder}/refused")
     publish(result, output_folder, "csv", with_trace=False)

@@ -14,8 +14,9 @@ from throng.operators.execution import checkpoint, collect_bounded, run_together
 from throng.operators.frames import small_table
 from throng.operators.frequency import frequency_table
 from throng.operators.microdata import Microdata
-from throng.plans.anonymize import Profiles, specialize
+from throng.plans.anonymize import Anonymization, Profiles
 from throng.plans.criteria import KAnonymity
+from throng.plans.order import SplitPlan
 from throng.sources.documents import load_taxonomies
 from throng.taxonomy import Taxonomy
 
@@ -90,15 +91,17 @@ def _serve_alike(
     counts: DataFrame, taxonomy: Taxonomy, sensitive: str, requests: Sequence[Request], folder: str
 ) -> Sequence[Outcome]:
     profiles = Profiles.of(Microdata.of(counts, taxonomy, sensitive, weight="row_count"), sensitive)
-    return run_together(counts.sparkSession, [partial(_serve, profiles, request, folder) for request in requests])
+    serve = partial(_serve, profiles, profiles.plan(), folder)
+    return run_together(counts.sparkSession, [partial(serve, request) for request in requests])
 
 
-def _serve(profiles: Profiles, request: Request, folder: str) -> Outcome:
+def _serve(profiles: Profiles, plan: SplitPlan, folder: str, request: Request) -> Outcome:
     sizes = profiles.eligible_rows, profiles.input_rows - profiles.eligible_rows
     if profiles.eligible_rows < request.requested_k:
         return Outcome(request.request_name, "refused", *sizes)
-    result = specialize(profiles, KAnonymity(request.requested_k))
+    criterion = KAnonymity(request.requested_k)
+    result = Anonymization(profiles, criterion, plan.until(profiles.search(plan, criterion).chosen_step()))
     # The name is data, and must not be able to lead out of the folder.
-    publish(result, f"{folder}/releases/request={quote(request.request_name, safe='')}", with_trace=False)
-    summary = result.summary
-    return Outcome(request.request_name, "released", *sizes, summary.splits, summary.group_count, summary.final_k)
+    output = f"{folder}/releases/request={quote(request.request_name, safe='')}"
+    report = publish(result, output, with_trace=False).report
+    return Outcome(request.request_name, "released", *sizes, report["splits"], report["group_count"], report["final_k"])

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from throng.functions.literals import literal, quoted
 
-# The most copies of one row that `repeat_rows` makes in one place.
-COPIES_PER_CHUNK = 100_000
-
 MIN_ROWS_PER_TASK = 30_000
 MAX_ROWS_PER_TASK = 10_000_000
+CHUNKS_PER_TASK = 16
 
 # One task merges the sketches of all the others, so their number must not grow with the input.
 MAX_SKETCHES = 8_000
@@ -65,20 +63,17 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(min(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK, 1)
 
 
-def repeat_rows(df: DataFrame, count: str, total: int, copy_no: str | None = None) -> DataFrame:
-    """Each row as often as the SQL `count` says, optionally numbering its copies from 0.
+def repeat_rows(df: DataFrame, count: str, total: int) -> DataFrame:
+    """Each row as often as the SQL `count` says.
 
     A large count is first divided into chunks that go to different tasks. `total` is roughly the sum
     of the counts, and only sets the number of those tasks.
     """
-    chunks = df.where(f"{count} > 0").selectExpr(
-        "*", f"explode(sequence(0L, {count} - 1, {COPIES_PER_CHUNK})) AS _first"
-    )
-    copies = chunks.repartition(tasks_for(df.sparkSession, total)).selectExpr(
-        "* EXCEPT (_first)",
-        f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK}, {count}) - 1)) AS _copy",
-    )
-    return copies.withColumnRenamed("_copy", copy_no) if copy_no else copies.drop("_copy")
+    tasks = tasks_for(df.sparkSession, total)
+    size = max(total // (tasks * CHUNKS_PER_TASK), 1)
+    chunks = df.where(f"{count} > 0").selectExpr("*", f"explode(sequence(0L, {count} - 1, {size}L)) AS _first")
+    copies = f"sequence(1L, least({size}L, {count} - _first))"
+    return chunks.repartition(tasks).selectExpr("* EXCEPT (_first)", f"explode({copies}) AS _copy").drop("_copy")
 
 
 def first_per_group(df: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from throng.errors import InvalidCut
 from throng.functions.literals import literal, lookup, quoted
 from throng.operators.execution import checkpoint
 from throng.operators.frames import aggregate
@@ -39,7 +40,7 @@ class Microdata:
         columns = [f"bigint({quoted(weight) if weight else 1}) AS {ROWS}"]
         if sensitive:
             columns.append(f"{quoted(sensitive)} AS {CLASS}")
-        return cls(encode(df.selectExpr("*", *columns), taxonomy), taxonomy)
+        return cls(encode(df.selectExpr("*", *columns).where(f"{ROWS} > 0"), taxonomy), taxonomy)
 
     @property
     def spark(self) -> SparkSession:
@@ -85,6 +86,8 @@ class Microdata:
 
     def under(self, cut: Cut) -> Microdata:
         """Replace each code by the node that `cut` publishes for it."""
+        if cut.taxonomy != self.taxonomy:
+            raise InvalidCut("the cut belongs to another taxonomy than the rows")
         return self.recoded(literal(cut.image, "array<int>"))
 
     def under_each(self, cuts: Sequence[Cut]) -> Microdata:

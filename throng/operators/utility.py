@@ -36,6 +36,7 @@ def detail_lost(rows: Microdata, cuts: Mapping[str, Cut]) -> DataFrame:
         ),
         **{"cut_name": "string", "attribute": "string", NODE: "int", "label": "int", "loss": "double"},
     )
+    # The counts have at most one row per taxonomy node.
     return aggregate(
         losses.join(F.broadcast(rows.value_counts()), NODE, "left"),
         ["cut_name", "attribute"],

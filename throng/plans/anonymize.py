@@ -107,6 +107,7 @@ class Anonymization:
     profiles: Profiles
     criterion: KAnonymity
     plan: SplitPlan
+    is_collapsed: bool = False
 
     @property
     def splits(self) -> int:
@@ -140,8 +141,10 @@ class Anonymization:
 
     def collapsed(self) -> Anonymization:
         """The same outcome on a checkpoint of its groups, from which all of its tables come cheaply."""
+        if self.is_collapsed:
+            return self
         cells = self.generalized.grouped(CLASS, *self.criterion.source_columns).checkpoint()
-        return replace(self, profiles=replace(self.profiles, data=cells, is_eligible="true"))
+        return replace(self, profiles=replace(self.profiles, data=cells, is_eligible="true"), is_collapsed=True)
 
     def groups(self) -> DataFrame:
         """One row per released group: its labels, `row_count` and the criterion's own measures."""

@@ -49,7 +49,7 @@ def read_deliveries(spark: SparkSession, path: str, layout: Layout, all_or_nothi
     if count := verdicts.figures["refused_files"]:
         if all_or_nothing:
             raise RefusedDelivery(f"{count} files in {path} are refused, such as {refused.first().file_name}")
-        log.warning("%d files in %s are refused", count, path)
+        log.warning("refused files in %s: %d", path, count)
 
     files = spark.read.options(**DIALECT, recursiveFileLookup=True).csv(path, schema=layout.file_schema)
     accepted = SizedTable(verdicts.df.where("is_accepted").select("_file", "file_name"), verdicts.size)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from throng.functions.literals import literal, quoted
 from throng.functions.text import csv_fields, is_integer, unquoted
 
-# Fields that are plainly in order: integers too short to overflow, and text without stray quotes.
-_PLAIN_FIELD = {"int": "(?:[+-]?[0-9]{1,9}+)?", "string": '(?:"[^"]*+"|[^,"]*+)'}
+# Fields that are plainly in order: digits too few to overflow, and text without stray quotes.
+_PLAIN_FIELD = {"int": "[0-9]{0,9}+", "string": '(?:[^,"]*|"[^"]*")'}
 
 
 class Field(NamedTuple):
