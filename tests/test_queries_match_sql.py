@@ -1,5 +1,6 @@
 """Every standing query whose result SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pkgutil import iter_modules
 
@@ -30,36 +31,59 @@ def stated_queries():
             functions = vars(import_module(module.name.removesuffix("_sql")))
             for name, sql in vars(import_module(module.name)).items():
                 if name.isupper() and name not in READS_FILES and callable(functions.get(name.lower())):
-                    yield pytest.param(functions[name.lower()], sql, id=name.lower())
+                    yield pytest.param((functions[name.lower()], sql), id=name.lower())
 
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+pytestmark = pytest.mark.parametrize("case", list(stated_queries()))
+
+
+def run_ahead(request, check):
+    """Run `check` on the selected cases that use the requesting fixture, a few at a time.
+
+    On small tables a query is mostly planning, which keeps one core busy. Each test reports its own case.
+    """
+    cases = [item.callspec.params["case"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(check, *case) for case in cases}
 
 
 @pytest.fixture(scope="module")
-def skewed_tables(tmp_path_factory):
-    return odd.write_tables(tmp_path_factory.mktemp("skewed"), odd.SKEWED)
+def sample_checks(request, spark):
+    folder = sample_folder("sf0.01")
+    return run_ahead(request, lambda query, sql: assert_matches_sql(query(spark, folder), sql, folder))
 
 
 @pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    return odd.write_tables(tmp_path_factory.mktemp("empty"), odd.EMPTY)
+def skewed_checks(request, spark, tmp_path_factory):
+    folder = odd.write_tables(tmp_path_factory.mktemp("skewed"), odd.SKEWED)
+    session = spark.newSession()
+    for name, value in UNFRIENDLY_SETTINGS.items():
+        session.conf.set(name, value)
+    return run_ahead(request, lambda query, sql: assert_matches_sql(query(session, folder), sql, folder))
 
 
-def test_on_the_sample_tables(spark, query, sql):
-    folder = sample_folder("sf0.01")
-    assert_matches_sql(query(spark, folder), sql, folder)
+@pytest.fixture(scope="module")
+def empty_checks(request, spark, tmp_path_factory):
+    folder = odd.write_tables(tmp_path_factory.mktemp("empty"), odd.EMPTY)
+
+    def check(query, sql):
+        name = query.__name__
+        if name == "specialization_cut" or (name.startswith("anonymize_") and name != "anonymize_per_quarter"):
+            with pytest.raises(UnreachableAnonymity):
+                query(spark, folder)
+        else:
+            assert_matches_sql(query(spark, folder), sql, folder)
+
+    return run_ahead(request, check)
+
+
+def test_on_the_sample_tables(sample_checks, case):
+    sample_checks[case].result()
 
 
-def test_on_skewed_tables_without_broadcasts(spark, session_settings, skewed_tables, query, sql):
-    with session_settings(UNFRIENDLY_SETTINGS):
-        assert_matches_sql(query(spark, skewed_tables), sql, skewed_tables)
+def test_on_skewed_tables_without_broadcasts(skewed_checks, case):
+    skewed_checks[case].result()
 
 
-def test_on_empty_tables(spark, empty_tables, query, sql):
-    name = query.__name__
-    if name == "specialization_cut" or name.startswith("anonymize_") and name != "anonymize_per_quarter":
-        with pytest.raises(UnreachableAnonymity):
-            query(spark, empty_tables)
-    else:
-        assert_matches_sql(query(spark, empty_tables), sql, empty_tables)
+def test_on_empty_tables(empty_checks, case):
+    empty_checks[case].result()

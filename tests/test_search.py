@@ -13,6 +13,7 @@ from throng.datasets import adult
 from throng.operators.frequency import frequency_table
 from throng.plans import exhaustive, search
 from throng.plans.order import Split, SplitPlan
+from throng.queries.releases import anonymize_orders
 from throng.queries.searches import anonymize_skip_unsafe_splits, strategy_comparison
 
 EDUCATION = adult.taxonomy().select(["education"])
@@ -112,6 +113,25 @@ def test_skipping_unsafe_splits_on_the_census(spark):
     assert bag(anonymize_skip_unsafe_splits(spark, folder)) == expected
 
 
+@pytest.mark.parametrize(("scale", "group_count", "k"), [("sf0.001", 3, 224), ("sf0.01", 50, 151)])
+def test_the_known_groups_of_the_sample_orders(spark, scale, group_count, k):
+    groups = Counter()
+    for row in anonymize_orders(spark, sample_folder(scale)).collect():
+        groups[row[:4]] += row.order_count
+    assert (len(groups), min(groups.values())) == (group_count, k)
+
+
+def test_a_tree_of_thousands_of_nodes_takes_one_pass(spark, monkeypatch):
+    passes, measure = [], search.measure_cuts
+    monkeypatch.setattr(search, "measure_cuts", lambda *arguments: passes.append(1) or measure(*arguments))
+    inner = (*range(10, 40), *range(100, 400))
+    prefixes = {str(prefix): [f"{prefix}{digit}" for digit in range(10)] for prefix in inner}
+    taxonomy = Taxonomy.from_children({"zip code": {"Any": list(prefixes)[:30], **prefixes}})
+    people = spark.range(9000).selectExpr("1000 + id % 3000 AS `zip code`", "hash(id) > 0 AS is_ill")
+    assert anonymize(people, taxonomy, "is_ill", 2).summary == (2, 9000, 3, 331, 3000, 9000, 0)
+    assert len(passes) == 1
+
+
 def test_comparing_the_strategies_on_the_census(spark):
     folder = sample_folder("sf0.001")
     model = census_model(folder)

@@ -35,7 +35,8 @@ def generate_fitted(rows: Microdata, sensitive: str, factor: int, seed: int) ->
     drawn = generate(rows.spark, factor * total, {}, seed)
     drawn = drawn.selectExpr("*", "0 AS class_no", f"{ticket(sensitive, max(total, 1))} AS class_no_ticket")
     drawn = _find_winners(drawn, literal(class_starts, "array<bigint>"), {"class_no": len(classes)})
-    name = lookup((row[CLASS] for row in classes), "class_no", models.df.schema[CLASS].dataType.simpleString())
+    names = [row[CLASS] for row in classes] or [None]
+    name = lookup(names, "class_no", models.df.schema[CLASS].dataType.simpleString())
     drawn = attach(drawn.selectExpr(ROW_NO, f"{name} AS {CLASS}"), models, [CLASS])
 
     # A class's tickets pass through the trees one after another, `class_rows` of them in each.

@@ -15,7 +15,7 @@ from throng.operators.execution import checkpoint, observed
 from throng.operators.frames import sketch
 
 BROADCAST_SETTING = "spark.throng.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # Once the heaviest thousand keys are set apart, no other has much over a thousandth of the rows.
 MAX_HOT_KEYS = 1_000

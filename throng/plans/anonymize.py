@@ -198,9 +198,9 @@ def specialize(profiles: Profiles, criterion: KAnonymity, strategy: Strategy = S
     """The search of `anonymize`, on profiles that several searches may share."""
     profiles.require(criterion.k)
     plan = profiles.plan(count_leaves=strategy is Strategy.LAGGED)
-    if strategy is Strategy.SKIP_UNSAFE:
-        return Anonymization(profiles, criterion, keep_safe_splits(profiles.eligible, plan, criterion))
     step = profiles.search(plan, criterion).chosen_step(rollback=2 if strategy is Strategy.LAGGED else 1)
+    if strategy is Strategy.SKIP_UNSAFE:
+        return Anonymization(profiles, criterion, keep_safe_splits(profiles.eligible, plan, criterion, step))
     return Anonymization(profiles, criterion, plan.until(step))
 
 

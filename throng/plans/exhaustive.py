@@ -14,16 +14,15 @@ from throng.taxonomy import Cut
 LOOKAHEAD_PER_PASS = 48
 
 
-def keep_safe_splits(rows: Microdata, plan: SplitPlan, criterion: KAnonymity) -> SplitPlan:
+def keep_safe_splits(rows: Microdata, plan: SplitPlan, criterion: KAnonymity, safe_steps: int = 0) -> SplitPlan:
     """The plan without the splits that would break the criterion, and without their descendants.
 
     A split that is unsafe now stays unsafe under every finer cut. Each pass therefore tries the next
     splits in sequence, to accept as many as it can, and the cut's other nodes one by one, to
-    reject as many as it can ahead of their turn.
+    reject as many as it can ahead of their turn. The first `safe_steps` are known to pass.
     """
-    accepted: list[Split] = []
-    pending = list(plan.splits)
-    cut = plan.cut_at(0)
+    accepted, pending = list(plan.splits[:safe_steps]), list(plan.splits[safe_steps:])
+    cut = plan.cut_at(safe_steps)
     while True:
         run = [split.node for split in pending[:STEPS_PER_PASS]]
         others = _in_cut(pending[1:], cut)[:LOOKAHEAD_PER_PASS]
