@@ -6,6 +6,8 @@ from throng.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +19,7 @@ def spark(tmp_path_factory):
     with pytest.MonkeyPatch.context() as environment:
         # Hundreds of tiny jobs end before the optimizing JIT compiler would pay for itself.
         environment.setenv("_JAVA_OPTIONS", "-Xmx4g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        session = build_session("throng-tests", "local[*]", **settings)
+        session = build_session("throng-tests", f"local[*, {TASK_ATTEMPTS}]", **settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import DataFrame, SparkSession
 
-from throng.operators.frames import small_table
+from throng.toolkit.frames import small_table
 
 # The worked example of top-down specialization from the literature, as
 # education, sex, weekly hours, persons with a low income, persons with a high income.

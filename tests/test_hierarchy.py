@@ -1,6 +1,6 @@
 from tests.support.tables import bag
 from throng.operators import hierarchy
-from throng.operators.frames import small_table
+from throng.toolkit.frames import small_table
 
 
 def edges(spark, parents):

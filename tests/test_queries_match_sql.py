@@ -10,7 +10,7 @@ import throng.queries
 from tests.support import odd
 from tests.support.tables import assert_matches_sql, sample_folder
 from throng import UnreachableAnonymity
-from throng.operators.joins import BROADCAST_SETTING
+from throng.toolkit.joins import BROADCAST_SETTING
 
 # It reads a folder of JSON files, not the tables, and is compared with its SQL among the document tests.
 READS_FILES = {"TAXONOMY_EDGES"}

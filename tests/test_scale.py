@@ -4,14 +4,16 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tests.support.examples import TREES, random_people, table
 from tests.support.tables import bag, sample_folder
-from throng import MissingSharedFolder, TooLarge
-from throng.operators import frames, joins
-from throng.operators.execution import collect_bounded
+from throng import MissingSharedFolder, Taxonomy, TooLarge, anonymize
 from throng.queries import labels, risks, scores, synthetic
-from throng.sources.folders import fresh_folder, shared_folder
+from throng.toolkit import frames, joins
+from throng.toolkit.execution import collect_bounded
+from throng.toolkit.folders import fresh_folder, shared_folder
 
 NO_HELP_FROM_SPARK = {joins.BROADCAST_SETTING: "0", "spark.sql.adaptive.enabled": "false"}
 
@@ -63,6 +65,19 @@ def test_the_first_rows_of_a_group_are_found_without_gathering_it(spark, plan_of
     assert re.search(r"WindowGroupLimit|pmod\(xxhash64", plan_of(first))
 
 
+def test_tasks_that_fail_midway_and_run_again_change_no_count(spark):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a lost executor, made up for the test")
+
+    people = table(spark, random_people(1, 500)).repartition(3)
+    flaky = people.mapInArrow(fail_first_attempt, people.schema)
+    steady, shaken = (anonymize(df, Taxonomy.from_children(TREES), "pay", 5) for df in (people, flaky))
+    assert (shaken.summary, bag(shaken.release())) == (steady.summary, bag(steady.release()))
+    assert joins.SizedTable.of(flaky, "count(*) AS n").figures == {"n": 500}
+
+
 def test_a_bounded_collect_fails_instead_of_cutting_off(spark):
     assert len(collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(TooLarge):

@@ -9,11 +9,11 @@ from tests.support.tables import bag, records, sample_folder
 from throng import Microdata, Taxonomy, expand, generate
 from throng.datasets import adult
 from throng.datasets.census import RANGES, broken_rules, record_rules
-from throng.operators import frames
 from throng.operators.fitted import generate_fitted
 from throng.operators.synthesis import Choice, Integer
 from throng.queries.office import Office
 from throng.queries.synthetic import expand_fitted, synthetic_census
+from throng.toolkit import frames
 
 RULES = record_rules(adult.codebook())
 

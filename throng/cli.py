@@ -20,9 +20,9 @@ from throng.plans.anonymize import Strategy, anonymize
 from throng.session import build_session
 from throng.sources.csv_files import read_csv
 from throng.sources.documents import read_taxonomy
-from throng.sources.folders import require_absent
 from throng.sources.settings import load_codebook
 from throng.taxonomy import Taxonomy
+from throng.toolkit.folders import require_absent
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

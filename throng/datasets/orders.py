@@ -7,9 +7,9 @@ protect customers needs `DistinctUnits` on `customer_key`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from throng.operators.joins import attach
 from throng.sources.settings import load_edges
 from throng.taxonomy import Taxonomy
+from throng.toolkit.joins import attach
 
 VALUE_BAND = "value_band"
 HIGH_VALUE = 250_000

@@ -1,7 +1,8 @@
 """Text expressions: the trimming behind all matching, and the fields of a CSV line."""
 
-# Every character up to U+0020. Spark's plain `trim` removes spaces only.
-_PADDING = "".join(f"\\u{point:04x}" for point in range(0x21))
+# Characters up to U+0020 at either end. Spark's `trim` removes spaces only, and given the control
+# characters as an argument it would print them in every plan.
+_PADDING = r"\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
 
 # A comma and the field after it. The quantifiers are possessive so that long fields need no stack.
 _FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
@@ -11,7 +12,8 @@ _DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 def trimmed(value: str) -> str:
     """The value as text, without spaces and control characters at either end."""
-    return f"btrim(CAST({value} AS string), '{_PADDING}')"
+    text = f"string({value})"
+    return f"IF({text} < '!' OR substr({text}, -1) < '!', regexp_replace({text}, r'{_PADDING}', ''), {text})"
 
 
 def csv_fields(line: str) -> str:

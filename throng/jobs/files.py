@@ -10,8 +10,8 @@ from throng.operators.synthesis import expand
 from throng.plans.anonymize import Anonymization, Strategy, anonymize
 from throng.sources.csv_files import read_csv, write_csv
 from throng.sources.deliveries import read_deliveries
-from throng.sources.folders import require_absent
 from throng.taxonomy import Taxonomy
+from throng.toolkit.folders import require_absent
 
 
 def load_files(spark: SparkSession, input_path: str, report_folder: str) -> DataFrame:

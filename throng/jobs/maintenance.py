@@ -15,9 +15,9 @@ from throng.operators.changes import (
     merge_changes,
     transitions,
 )
-from throng.operators.frames import aggregate
-from throng.operators.joins import SizedTable, attach
 from throng.sources.versions import Versions
+from throng.toolkit.frames import aggregate
+from throng.toolkit.joins import SizedTable, attach
 
 
 def write_merged(

@@ -6,8 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from throng.operators.frames import small_table
 from throng.sources.csv_files import read_csv, write_csv
+from throng.toolkit.frames import small_table
 
 FILE_FORMATS = ("parquet", "csv")
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from throng.operators.execution import run_together
 from throng.operators.microdata import CLASS, ROWS, Microdata
 from throng.operators.releases import release_rows
 from throng.plans.partitioned import collect_part_sizes, part_sizes, specialize_parts
 from throng.taxonomy import Taxonomy
+from throng.toolkit.execution import run_together
 
 
 def publish_per_period(

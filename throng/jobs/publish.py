@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from throng.errors import UnreachableAnonymity
 from throng.functions.literals import quoted
 from throng.jobs.outputs import JobResult, write_report, write_table
-from throng.operators.execution import checkpoint, observed, run_together
 from throng.operators.frequency import measure_k
 from throng.operators.microdata import CLASS, ROWS, Microdata
 from throng.operators.releases import release_rows
 from throng.plans.anonymize import Anonymization
 from throng.taxonomy import Cut, Taxonomy
+from throng.toolkit.execution import checkpoint, observed, run_together
 
 
 def publish(result: Anonymization, folder: str, file_format: str = "parquet", with_trace: bool = True) -> JobResult:

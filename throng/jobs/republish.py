@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame
 
 from throng.functions.draws import random_bits
 from throng.operators.changes import RECORD_ID, flows, history, transitions
-from throng.operators.frames import aggregate, first_per_group
-from throng.operators.joins import SizedTable, attach
 from throng.operators.microdata import CLASS, ROWS, VARIANT, Microdata
 from throng.operators.releases import release_rows
 from throng.plans.anonymize import Anonymization
 from throng.plans.order import SplitPlan
 from throng.plans.search import STEPS_PER_PASS
 from throng.taxonomy import Cut
+from throng.toolkit.frames import aggregate, first_per_group
+from throng.toolkit.joins import SizedTable, attach
 
 _AUDIT_COLUMNS = ("row_count", "kept_rows", "removed_rows", "added_rows", "withheld_rows")
 

@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 
 from throng.jobs.outputs import write_table
 from throng.jobs.publish import publish
-from throng.operators.execution import checkpoint, collect_bounded, run_together
-from throng.operators.frames import small_table
 from throng.operators.frequency import frequency_table
 from throng.operators.microdata import Microdata
 from throng.plans.anonymize import Anonymization, Profiles
@@ -19,6 +17,8 @@ from throng.plans.criteria import KAnonymity
 from throng.plans.order import SplitPlan
 from throng.sources.documents import load_taxonomies
 from throng.taxonomy import Taxonomy
+from throng.toolkit.execution import checkpoint, collect_bounded, run_together
+from throng.toolkit.frames import small_table
 
 MAX_REQUESTS = 10_000
 

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from throng.operators.execution import collect_bounded
-from throng.operators.frames import small_table
 from throng.operators.microdata import Microdata
 from throng.plans.anonymize import Anonymization, Profiles
 from throng.plans.criteria import KAnonymity
 from throng.plans.search import StepSearch
 from throng.sources.versions import Versions
 from throng.taxonomy import MAX_NODES, Cut, Taxonomy
+from throng.toolkit.execution import collect_bounded
+from throng.toolkit.frames import small_table
 
 log = logging.getLogger(__name__)
 

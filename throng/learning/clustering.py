@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from throng.functions.entropy import GAIN_DIGITS
 from throng.functions.literals import literal, lookup
-from throng.operators.execution import collect_bounded
 from throng.operators.matching import node_names
 from throng.operators.microdata import CLASS, NODE, ROWS, Microdata
 from throng.taxonomy import MAX_NODES, Taxonomy
+from throng.toolkit.execution import collect_bounded
 
 # This is the only Python that runs on executors. Sent by value, it needs no install there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

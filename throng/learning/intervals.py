@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from throng.functions.entropy import impurity, rounded_gain
 from throng.functions.literals import literal, lookup, quoted
 from throng.operators.bands import Band
-from throng.operators.execution import checkpoint, collect_bounded
-from throng.operators.frames import aggregate, running_totals, small_table
+from throng.toolkit.execution import checkpoint, collect_bounded
+from throng.toolkit.frames import aggregate, running_totals, small_table
 
 # Each class gets a column of running counts.
 MAX_CLASSES = 1_000

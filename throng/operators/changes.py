@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from throng.functions.literals import quoted
-from throng.operators.frames import aggregate
 from throng.operators.microdata import Microdata
 from throng.taxonomy import Cut
+from throng.toolkit.frames import aggregate
 
 RECORD_ID = "record_id"
 IS_APPLICABLE = "(change_kind IN ('upsert', 'delete')) IS TRUE"
@@ -26,17 +26,17 @@ def inapplicable_changes(changes: DataFrame) -> DataFrame:
 
 def merge_changes(records: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per remaining record: `record_id`, `columns`, and the winning `change_id` if there is one."""
-    names = [quoted(name) for name in columns]
-    return latest_states(history(records, changes, columns), columns).where("is_present").selectExpr(
-        RECORD_ID, *names, "change_id"
-    )
+    latest = latest_states(history(records, changes, columns), columns)
+    return latest.where("is_present").selectExpr(RECORD_ID, *map(quoted, columns), "change_id")
 
 
 def first_states(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records as they are before any change."""
     return records.selectExpr(RECORD_ID, "true AS is_present", *map(quoted, columns))
 
 
 def changed_states(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The state in which each applicable change leaves its record."""
     return changes.where(IS_APPLICABLE).selectExpr(
         RECORD_ID, "changed_at", "change_id", "change_kind = 'upsert' AS is_present", *map(quoted, columns)
     )

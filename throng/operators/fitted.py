@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from throng.functions.codegen import outlined
 from throng.functions.draws import random_bits, uniform
 from throng.functions.literals import literal, lookup, quoted
-from throng.operators.execution import collect_bounded
-from throng.operators.frames import aggregate
-from throng.operators.joins import SizedTable, attach
 from throng.operators.microdata import CLASS, NODE, ROWS, Microdata
 from throng.operators.synthesis import ROW_NO, generate
+from throng.toolkit.execution import collect_bounded
+from throng.toolkit.frames import aggregate
+from throng.toolkit.joins import SizedTable, attach
 
 MAX_CLASSES = 100_000
 

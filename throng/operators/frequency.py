@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from throng.functions.literals import quoted
-from throng.operators.frames import aggregate, spread
+from throng.toolkit.frames import aggregate, spread
 
 
 def project_roles(df: DataFrame, qids: Sequence[str], sensitive: str) -> DataFrame:

@@ -8,11 +8,11 @@ lookups go through `attach`.
 from pyspark.sql import DataFrame
 
 from throng.functions.literals import quoted
-from throng.operators.execution import checkpoint
-from throng.operators.frames import aggregate
-from throng.operators.joins import SizedTable, attach
 from throng.operators.microdata import CLASS, NODE, ROWS
 from throng.operators.scoring import PARENT, SCORE_COLUMNS, score_splits
+from throng.toolkit.execution import checkpoint
+from throng.toolkit.frames import aggregate
+from throng.toolkit.joins import SizedTable, attach
 
 _PENDING = "count_if(status IS NULL) AS pending"
 

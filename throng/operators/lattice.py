@@ -7,10 +7,10 @@ from math import prod
 from pyspark.sql import DataFrame
 
 from throng.functions.literals import literal, lookup, quoted
-from throng.operators.frames import aggregate, shuffle_width
 from throng.operators.matching import code_columns
 from throng.operators.microdata import ROWS, VARIANT, Microdata, per_variant, variant_name
 from throng.taxonomy import Cut, Taxonomy
+from throng.toolkit.frames import aggregate, shuffle_width
 
 MAX_FAN_OUT = 16
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from throng.functions.literals import quoted
-from throng.operators.frames import aggregate
-from throng.operators.joins import attach
 from throng.operators.matching import code_columns, encode
 from throng.taxonomy import Taxonomy
+from throng.toolkit.frames import aggregate
+from throng.toolkit.joins import attach
 
 
 def link_to_records(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from throng.functions.codegen import outlined
 from throng.functions.literals import literal, lookup, quoted
 from throng.functions.text import trimmed
-from throng.operators.frames import compute_once, small_table
 from throng.taxonomy import Taxonomy
+from throng.toolkit.frames import compute_once, small_table
 
 # A map constant is searched from end to end; beyond this many labels a hash join is faster.
 MAX_INLINE_LABELS = 256

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from throng.errors import InvalidCut
 from throng.functions.literals import literal, lookup, quoted
-from throng.operators.execution import checkpoint
-from throng.operators.frames import aggregate
 from throng.operators.matching import code_columns, encode, label_of
 from throng.taxonomy import Cut, Taxonomy
+from throng.toolkit.execution import checkpoint
+from throng.toolkit.frames import aggregate
 
 CLASS = "_class"
 ROWS = "_rows"

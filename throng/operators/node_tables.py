@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from throng.functions.literals import literal, quoted
 from throng.functions.text import trimmed
-from throng.operators.frames import aggregate
+from throng.toolkit.frames import aggregate, compute_once
 
 NODE_KEY = ["attribute", "node"]
 _PATH_TEXT = "array_join(path, ' > ')"
@@ -41,7 +41,8 @@ def label_counts(df: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """
     values = df.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in attributes))
     stored = aggregate(values.unpivot([], None, "attribute", "value"), ["attribute", "value"], "count(*) AS n")
-    return aggregate(stored, ["attribute", f"{trimmed('value')} AS node"], "sum(n) AS row_count")
+    named = compute_once(stored.selectExpr("*", f"{trimmed('value')} AS node"), ["node"])
+    return aggregate(named, NODE_KEY, "sum(n) AS row_count")
 
 
 def changed_nodes(old: DataFrame, new: DataFrame, counts: DataFrame) -> DataFrame:

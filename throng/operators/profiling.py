@@ -7,8 +7,8 @@ from pyspark.sql.types import IntegralType
 
 from throng.functions.literals import literal, lookup, quoted
 from throng.functions.text import trimmed
-from throng.operators.frames import aggregate
 from throng.operators.microdata import CLASS, ROWS, Microdata
+from throng.toolkit.frames import aggregate
 
 
 def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

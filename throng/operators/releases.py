@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from throng.functions.literals import lookup, quoted
-from throng.operators.frames import aggregate, repeat_rows, small_table
 from throng.operators.matching import node_names
 from throng.operators.microdata import CLASS, NODE, ROWS, Microdata
 from throng.taxonomy import Cut
+from throng.toolkit.frames import aggregate, repeat_rows, small_table
 
 
 def release_rows(cells: Microdata, sensitive: str, total: int) -> DataFrame:

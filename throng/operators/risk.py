@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 
 from throng.functions.entropy import impurity_agg
 from throng.functions.literals import literal, lookup, quoted
-from throng.operators.frames import aggregate
-from throng.operators.joins import SizedTable, attach
 from throng.operators.matching import node_names
 from throng.operators.microdata import CLASS, ROWS, VARIANT, Microdata, beside_baseline, per_variant, variant_name
 from throng.taxonomy import Cut
+from throng.toolkit.frames import aggregate
+from throng.toolkit.joins import SizedTable, attach
 
 # `percentile_approx` is off by at most one in this many ranks.
 QUANTILE_ACCURACY = 10_000

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from throng.functions.entropy import impurity_agg, rounded_gain
 from throng.functions.literals import literal, lookup, quoted
-from throng.operators.frames import aggregate
 from throng.operators.matching import label_of, node_names
 from throng.operators.microdata import CLASS, NODE, ROWS, Microdata
 from throng.taxonomy import Taxonomy
+from throng.toolkit.frames import aggregate
 
 PARENT = "_parent"
 SCORE_COLUMNS = ("row_count", "entropy", "child_entropy", "info_gain", "anonymity_loss", "score")

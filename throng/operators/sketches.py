@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from throng.functions.draws import chance, random_bits
 from throng.functions.literals import literal, lookup, quoted
-from throng.operators.frames import sketch
 from throng.operators.microdata import Microdata
 from throng.operators.scoring import split_scores
 from throng.taxonomy import Taxonomy
+from throng.toolkit.frames import sketch
 
 # 2^14 HyperLogLog registers have a standard error of 0.8%.
 HLL_REGISTER_BITS = 14

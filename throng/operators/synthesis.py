@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from throng.functions.draws import random_bits, uniform
 from throng.functions.literals import literal, lookup, quoted
-from throng.operators.frames import tasks_for
+from throng.toolkit.frames import tasks_for
 
 ROW_NO = "row_no"
 

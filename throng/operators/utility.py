@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from throng.functions.entropy import impurity_agg
 from throng.functions.literals import literal, lookup, quoted
-from throng.operators.frames import aggregate, small_table
 from throng.operators.matching import code_columns, label_of
 from throng.operators.microdata import (
     CLASS,
@@ -19,6 +18,7 @@ from throng.operators.microdata import (
     variant_name,
 )
 from throng.taxonomy import Cut
+from throng.toolkit.frames import aggregate, small_table
 
 TOTAL = "*"
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Row
 
 from throng.errors import UnreachableAnonymity
 from throng.functions.literals import quoted
-from throng.operators.execution import checkpoint, observed
 from throng.operators.microdata import CLASS, ROWS, Microdata
 from throng.operators.releases import cut_support, release_rows
 from throng.plans.criteria import KAnonymity
@@ -21,6 +20,7 @@ from throng.plans.order import NodeScores, SplitPlan
 from throng.plans.search import StepSearch, run_searches, summarize
 from throng.plans.trace import outcomes, trace
 from throng.taxonomy import Cut, Taxonomy
+from throng.toolkit.execution import checkpoint, observed
 
 
 class Strategy(StrEnum):

@@ -5,10 +5,10 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from throng.operators.execution import run_together
 from throng.operators.utility import class_information
 from throng.plans.anonymize import Anonymization, Profiles, Strategy, specialize
 from throng.plans.criteria import KAnonymity
+from throng.toolkit.execution import run_together
 
 
 def compare(results: Mapping[str, Anonymization]) -> DataFrame:

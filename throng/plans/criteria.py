@@ -9,8 +9,8 @@ from fractions import Fraction
 from pyspark.sql import Row
 
 from throng.functions.literals import quoted
-from throng.operators.frames import first_per_group
 from throng.operators.microdata import CLASS, ROWS, Microdata
+from throng.toolkit.frames import first_per_group
 
 
 @dataclass(frozen=True)

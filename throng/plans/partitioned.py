@@ -11,14 +11,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from throng.functions.literals import literal, lookup
-from throng.operators.execution import collect_bounded
-from throng.operators.frames import aggregate, small_table
 from throng.operators.microdata import NODE, ROWS, Microdata
 from throng.operators.scoring import node_scores
 from throng.plans.criteria import KAnonymity
 from throng.plans.order import NodeScores, SplitPlan
 from throng.plans.search import SEARCH, StepSearch, run_searches
 from throng.taxonomy import MAX_NODES
+from throng.toolkit.execution import collect_bounded
+from throng.toolkit.frames import aggregate, small_table
 
 MAX_PARTS = 50_000
 

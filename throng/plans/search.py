@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, Row
 
 from throng.errors import UnreachableAnonymity
 from throng.functions.literals import lookup
-from throng.operators.frames import aggregate
 from throng.operators.microdata import VARIANT, Microdata
 from throng.plans.criteria import KAnonymity
 from throng.plans.order import SplitPlan
 from throng.taxonomy import Cut
+from throng.toolkit.frames import aggregate
 
 STEPS_PER_PASS = 12
 GUESS_MARGIN = 2

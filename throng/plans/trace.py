@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from throng.functions.literals import literal, lookup
-from throng.operators.frames import aggregate, spread
 from throng.operators.matching import node_names
 from throng.operators.microdata import ROWS, VARIANT, Microdata, per_variant
 from throng.plans.order import SplitPlan
+from throng.toolkit.frames import aggregate, spread
 
 
 def step_figures(rows: Microdata, plan: SplitPlan) -> DataFrame:

@@ -6,8 +6,8 @@ from throng.datasets.census import LAYOUT
 from throng.jobs.files import export_census
 from throng.jobs.outputs import write_table
 from throng.queries.office import Office
-from throng.sources.folders import fresh_folder
 from throng.sources.lines import faulty_lines, infer_schemas
+from throng.toolkit.folders import fresh_folder
 
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from throng.datasets.census import INCOME, QIDS
 from throng.jobs.publish import set_aside_incomplete
 from throng.operators.generalize import generalize, generalize_to_level, generalize_to_levels
 from throng.queries.office import ROLES, Office
-from throng.sources.folders import fresh_folder
+from throng.toolkit.folders import fresh_folder
 
 
 def generalize_by_cut(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,9 @@ ROLES = (*QIDS, INCOME)
 # The quasi-identifiers that the public register has too.
 REGISTER_QIDS = ("education", "marital_status", "occupation", "native_country", "sex")
 
+# A backlog is read in batches of this size, so that a stop costs one batch and not the whole backlog.
+MAX_BATCH_BYTES = 2**39
+
 
 def _strings(names: Sequence[str]) -> str:
     return ", ".join(f"{name} string" for name in names)
@@ -55,8 +58,9 @@ class Office:
         return self.spark.read.load(f"{self.folder}/{name}.parquet", "parquet", SCHEMAS.get(name))
 
     def stream(self, name: str) -> DataFrame:
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         # As a pattern, the path may name a single file as well as a folder.
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     @cached_property
     def census(self) -> DataFrame:

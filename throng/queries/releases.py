@@ -11,7 +11,7 @@ from throng.jobs.requests import serve_requests
 from throng.jobs.resume import resume_search
 from throng.plans.anonymize import Strategy, anonymize
 from throng.queries.office import K, Office
-from throng.sources.folders import fresh_folder
+from throng.toolkit.folders import fresh_folder
 
 
 def anonymize_census_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from throng.datasets.census import HIGH_INCOME, INCOME
 from throng.queries.office import K, Office
-from throng.sources.folders import fresh_folder
 from throng.streaming import adaptive, holding, monitors
 from throng.streaming.folder import StreamFolder
 from throng.streaming.staging import stage_rows
+from throng.toolkit.folders import fresh_folder
 
 GRACE_DAYS = 7
 MAX_DELAY_DAYS = 56

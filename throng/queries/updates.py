@@ -9,11 +9,11 @@ from throng.jobs.maintenance import FrequencyStore, write_merged
 from throng.jobs.outputs import write_table
 from throng.jobs.republish import republish
 from throng.operators.changes import group_turnover
-from throng.operators.execution import run_together
 from throng.plans.anonymize import Profiles, specialize
 from throng.plans.criteria import KAnonymity
 from throng.queries.office import ROLES, SEED, K, Office
-from throng.sources.folders import fresh_folder
+from throng.toolkit.execution import run_together
+from throng.toolkit.folders import fresh_folder
 
 
 def merge_census_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from throng.operators.frames import compute_once
+from throng.toolkit.frames import compute_once
 
 # Quotes are doubled as in RFC 4180, so a backslash is an ordinary character, and padding is data.
 DIALECT = {

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from throng.errors import RefusedDelivery
 from throng.functions.literals import literal
-from throng.operators.frames import aggregate
-from throng.operators.joins import SizedTable, attach
 from throng.sources.csv_files import DIALECT
 from throng.sources.entries import entry_name
 from throng.sources.layout import Layout
+from throng.toolkit.frames import aggregate
+from throng.toolkit.joins import SizedTable, attach
 
 log = logging.getLogger(__name__)
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from throng.errors import InvalidTaxonomy
-from throng.operators.execution import collect_bounded
 from throng.sources.entries import entry_name
 from throng.taxonomy import MAX_NODES, Taxonomy
+from throng.toolkit.execution import collect_bounded
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from throng.sources.folders import path_depth
+from throng.toolkit.folders import path_depth
 
 
 def entry_name(spark: SparkSession, folder: str, file_uri: str) -> str:

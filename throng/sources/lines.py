@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from throng.functions.literals import lookup
 from throng.functions.text import csv_fields, is_decimal, is_integer, unquoted
-from throng.operators.frames import aggregate, compute_once
 from throng.sources.layout import Layout
+from throng.toolkit.frames import aggregate, compute_once
 
 # Each type holds all values of the types before it.
 _TYPES = ("int", "bigint", "double", "string")

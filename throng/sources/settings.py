@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from throng.operators.execution import collect_bounded
 from throng.taxonomy import MAX_NODES, Cut, Taxonomy
+from throng.toolkit.execution import collect_bounded
 
 MAX_SETTINGS_ROWS = 100_000
 

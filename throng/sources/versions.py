@@ -5,8 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from throng.operators.execution import run_together
-from throng.sources.folders import create_marker, matching_paths
+from throng.toolkit.execution import run_together
+from throng.toolkit.folders import create_marker, matching_paths
 
 _MARKER = "_COMMITTED"
 

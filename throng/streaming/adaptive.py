@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from throng.functions.literals import literal, quoted
-from throng.operators.frames import small_table
 from throng.operators.microdata import CLASS, ROWS, Microdata
 from throng.operators.releases import release_rows
 from throng.plans.partitioned import collect_part_sizes, specialize_parts
 from throng.streaming.folder import StreamFolder
 from throng.taxonomy import Taxonomy
+from throng.toolkit.frames import small_table
 
 RELEASE = "release"
 WINDOW = "window_start"

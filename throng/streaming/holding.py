@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from throng.functions.literals import quoted
-from throng.operators.execution import checkpoint, observed
-from throng.operators.frames import aggregate
-from throng.operators.joins import SizedTable, attach
 from throng.operators.microdata import CLASS, ROWS, Microdata
 from throng.operators.releases import release_rows
 from throng.streaming.folder import StreamFolder
 from throng.taxonomy import Cut
+from throng.toolkit.execution import checkpoint, observed
+from throng.toolkit.frames import aggregate
+from throng.toolkit.joins import SizedTable, attach
 
 RELEASE = "release"
 BUCKETS_PER_PERSON = 2
@@ -31,7 +31,7 @@ def hold_until_k(stream: DataFrame, cut: Cut, sensitive: str, k: int, key: str,
 
     def advance(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         # Counting buckets of persons can only undercount them, and it combines on the map side.
-        surely_open = groups_of(batch, f"pmod(hash(person), {BUCKETS_PER_PERSON * k:d})")
+        surely_open = groups_of(batch.dropna(subset="person"), f"pmod(hash(person), {BUCKETS_PER_PERSON * k:d})")
         held = batch.limit(0)
         if folder.versions.latest() is not None:
             surely_open = surely_open.unionByName(folder.versions.read("open")).distinct()

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from throng.functions.literals import literal, lookup, quoted
-from throng.operators.execution import checkpoint, observed
-from throng.operators.frames import aggregate, small_table
 from throng.operators.matching import node_names
 from throng.operators.microdata import CLASS, NODE, ROWS, Microdata
 from throng.operators.scoring import class_counts_by_node, score_splits
 from throng.streaming.folder import StreamFolder
 from throng.taxonomy import Cut, Taxonomy
+from throng.toolkit.execution import checkpoint, observed
+from throng.toolkit.frames import aggregate, small_table
 
 FIGURES = "figures"
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from throng.errors import TooLarge
-from throng.sources.folders import shared_folder
+from throng.toolkit.folders import shared_folder
 
 MAX_CONCURRENT_ACTIONS = 8
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
 from throng.functions.literals import quoted
-from throng.operators.execution import checkpoint, observed
-from throng.operators.frames import sketch
+from throng.toolkit.execution import checkpoint, observed
+from throng.toolkit.frames import sketch
 
 BROADCAST_SETTING = "spark.throng.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
