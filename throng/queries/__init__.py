@@ -1,7 +1,7 @@
 """The census office's standing queries.
 
-Each takes a session and the folder of the office's Parquet tables, and returns a DataFrame. They
-only bind the library to the office's columns and policies. Those that write files do so in a new
-folder below `spark.checkpoint.dir`. A module `<name>_sql` states the results of `<name>` in DuckDB's
-SQL, independently of the Spark code, and the tests compare the two.
+Each takes a session and the folder of the office's Parquet tables, or the path of the files it reads,
+and returns a DataFrame. They only bind the library to the office's columns and policies. Those that
+write files do so in a new folder below `spark.checkpoint.dir`. A module `<name>_sql` states the results
+of `<name>` in DuckDB's SQL, independently of the Spark code, and the tests compare the two.
 """

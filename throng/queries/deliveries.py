@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from throng.datasets.census import LAYOUT
-from throng.jobs.files import export_census
+from throng.jobs.files import anonymize_files, expand_files, export_census, load_files
 from throng.jobs.outputs import write_table
-from throng.queries.office import Office
+from throng.plans.anonymize import Summary
+from throng.queries.office import SEED, K, Office
 from throng.sources.lines import faulty_lines, infer_schemas
 from throng.toolkit.folders import fresh_folder
 
+# A trial at scale runs on this many times the delivered records.
+TRIAL_GROWTH = 3
+
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that make a delivered file fail, written to a quarantine for their senders to repair."""
@@ -24,3 +28,32 @@ def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The census, written as a CSV folder and read back."""
     return export_census(Office(spark, folder).census, fresh_folder(spark, "export"))
+
+
+def load_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
+    """The typed records of the sound CSV files in `inbox`. The refused files are reported."""
+    return load_files(spark, inbox, fresh_folder(spark, "load"))
+
+
+def anonymize_deliveries(spark: SparkSession, folder: str, inbox: str) -> DataFrame:
+    """The release of the CSV files in `inbox`, by group and income, with the anonymity reached."""
+    result = anonymize_files(spark, inbox, K, fresh_folder(spark, "anonymized"), Office(spark, folder).taxonomy)
+    return _with_figures(result.cells(), result.summary, "initial_k", "final_k", "suppressed_rows")
+
+
+def expand_deliveries(spark: SparkSession, folder: str, inbox: str) -> DataFrame:
+    """The records of the CSV files in `inbox`, and the synthetic ones that bring them to trial size."""
+    codebook = Office(spark, folder).codebook()
+    return expand_files(spark, inbox, fresh_folder(spark, "expanded"), codebook, SEED, factor=TRIAL_GROWTH).rows
+
+
+def trial_at_scale(spark: SparkSession, folder: str, inbox: str) -> DataFrame:
+    """The groups that result when the CSV files in `inbox` are expanded, written, read back and anonymized."""
+    office, output = Office(spark, folder), fresh_folder(spark, "trial")
+    expand_files(spark, inbox, f"{output}/input", office.codebook(), SEED, factor=TRIAL_GROWTH)
+    result = anonymize_files(spark, f"{output}/input", K, f"{output}/result", office.taxonomy, all_or_nothing=True)
+    return _with_figures(result.groups(), result.summary, "input_rows", "suppressed_rows")
+
+
+def _with_figures(df: DataFrame, summary: Summary, *names: str) -> DataFrame:
+    return df.selectExpr("*", *(f"{getattr(summary, name)}L AS {name}" for name in names))
