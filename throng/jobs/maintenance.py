@@ -16,8 +16,9 @@ from throng.operators.changes import (
     transitions,
 )
 from throng.sources.versions import Versions
+from throng.toolkit.execution import checkpoint
 from throng.toolkit.frames import aggregate
-from throng.toolkit.joins import SizedTable, attach
+from throng.toolkit.joins import attach
 
 
 def write_merged(
@@ -36,8 +37,8 @@ class FrequencyStore:
     """The number of distinct records per combination of `columns`, updated from changes.
 
     Beside the counts it keeps the last applied change of every changed record. A change that is not
-    newer than that moves nothing, so repeated and late changes are safe. An update shuffles the
-    changed records and the counts, and not the other records.
+    newer than that moves nothing, so repeated and late changes are safe. An update looks up the
+    old values of the changed records, and counts nothing else again.
     """
 
     def __init__(self, records: DataFrame, columns: Sequence[str], folder: str):
@@ -54,12 +55,13 @@ class FrequencyStore:
         return self._versions.read("counts")
 
     def apply(self, changes: DataFrame) -> None:
-        incoming = SizedTable.of(latest_states(changed_states(changes, self.columns), self.columns))
-        applied = self._versions.read("applied") if self._versions.latest() else incoming.df.limit(0)
+        """Commit a version in which each changed record has left its old combination and joined its new one."""
+        incoming = checkpoint(latest_states(changed_states(changes, self.columns), self.columns))
+        applied = self._versions.read("applied") if self._versions.latest() else incoming.limit(0)
 
         known = applied.unionByName(self._originals, allowMissingColumns=True)
-        touched = attach(known, SizedTable(incoming.df.select(RECORD_ID), incoming.size), [RECORD_ID], "inner")
-        states = touched.selectExpr("*", "true AS is_known").unionByName(incoming.df, allowMissingColumns=True)
+        touched = attach(known, incoming.select(RECORD_ID), [RECORD_ID], "inner")
+        states = touched.selectExpr("*", "true AS is_known").unionByName(incoming, allowMissingColumns=True)
         moves = flows(transitions(states, f"struct({', '.join(self._names)})", is_old="is_known"))
 
         deltas = moves.where("flow != 'stayed'").selectExpr(
@@ -71,5 +73,5 @@ class FrequencyStore:
         )
         self._versions.append(
             counts=counts.where("record_count > 0"),
-            applied=latest_states(applied.unionByName(incoming.df), self.columns),
+            applied=latest_states(applied.unionByName(incoming), self.columns),
         )

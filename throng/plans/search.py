@@ -13,6 +13,7 @@ from throng.plans.order import SplitPlan
 from throng.taxonomy import Cut
 from throng.toolkit.frames import aggregate
 
+# A pass copies each group of its finest cut once per step, and reaches this far beyond the guess.
 STEPS_PER_PASS = 12
 GUESS_MARGIN = 2
 

@@ -13,8 +13,9 @@ from throng.functions.literals import literal
 from throng.sources.csv_files import DIALECT
 from throng.sources.entries import entry_name
 from throng.sources.layout import Layout
+from throng.toolkit.execution import checkpoint, observed
 from throng.toolkit.frames import aggregate
-from throng.toolkit.joins import SizedTable, attach
+from throng.toolkit.joins import attach
 
 log = logging.getLogger(__name__)
 
@@ -32,29 +33,31 @@ class Deliveries:
 def read_deliveries(spark: SparkSession, path: str, layout: Layout, all_or_nothing: bool = False) -> Deliveries:
     """Check every file against `layout`, then read the deliveries that have no fault.
 
-    Both passes split large files across tasks, and only one verdict per file is shuffled. With
-    `all_or_nothing`, one refused delivery raises `RefusedDelivery`.
+    Both passes split large files across tasks. The first shuffles one verdict per file, and the second
+    looks up the refused files alone, which stay few however many are delivered. With `all_or_nothing`,
+    one refused delivery raises `RefusedDelivery`.
     """
-    verdicts = SizedTable.of(
+    # The files to read are listed first, so that one which arrives meanwhile cannot slip in unchecked.
+    files = spark.read.options(**DIALECT, recursiveFileLookup=True).csv(path, schema=layout.file_schema)
+    verdicts, totals = observed(
         _file_verdicts(spark, path, layout),
+        checkpoint,
         "coalesce(sum(IF(is_accepted, records, 0)), 0) AS record_count",
         "count_if(NOT is_accepted) AS refused_files",
     )
+    refused_files = verdicts.where("NOT is_accepted")
     refused = aggregate(
-        verdicts.df.where("NOT is_accepted"),
-        ["file_name"],
-        "bool_and(has_header) AS has_header",
-        "sum(malformed_records) AS malformed_records",
+        refused_files, ["file_name"], "bool_and(has_header) AS has_header", "sum(malformed) AS malformed_records"
     )
-    if count := verdicts.figures["refused_files"]:
+
+    records = files.selectExpr("_metadata.file_path AS _file", "*")
+    if count := totals["refused_files"]:
         if all_or_nothing:
             raise RefusedDelivery(f"{count} files in {path} are refused, such as {refused.first().file_name}")
         log.warning("refused files in %s: %d", path, count)
-
-    files = spark.read.options(**DIALECT, recursiveFileLookup=True).csv(path, schema=layout.file_schema)
-    accepted = SizedTable(verdicts.df.where("is_accepted").select("_file", "file_name"), verdicts.size)
-    records = attach(files.selectExpr("_metadata.file_path AS _file", "*"), accepted, ["_file"], "inner")
-    return Deliveries(layout.from_file_columns(records, "file_name"), refused, **verdicts.figures)
+        records = attach(records, refused_files.select("_file", "is_accepted"), ["_file"]).where("is_accepted IS NULL")
+    file_name = f"{entry_name(spark, path, '_file')} AS file_name"
+    return Deliveries(layout.from_file_columns(records, file_name), refused, **totals)
 
 
 def _file_verdicts(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -78,5 +81,5 @@ def _file_verdicts(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
         f"{entry_name(spark, path, '_file')} AS file_name",
         "has_header",
         "filled_lines - other_lines AS records",
-        "other_lines - int(has_header) AS malformed_records",
-    ).selectExpr("*", "bool_and(has_header AND malformed_records = 0) OVER (PARTITION BY file_name) AS is_accepted")
+        "other_lines - int(has_header) AS malformed",
+    ).selectExpr("*", "bool_and(has_header AND malformed = 0) OVER (PARTITION BY file_name) AS is_accepted")

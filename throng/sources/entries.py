@@ -7,9 +7,9 @@ from throng.toolkit.folders import path_depth
 
 def entry_name(spark: SparkSession, folder: str, file_uri: str) -> str:
     """SQL for the entry of `folder` that a file belongs to; the file's name if `folder` is the file."""
-    components = f"split(regexp_replace({file_uri}, '^[^/]*(//[^/]*)?/', ''), '/')"
-    entry = f"coalesce(get({components}, {path_depth(spark, folder)}), element_at({components}, -1))"
-    return percent_decoded(entry)
+    scheme_and_host = "[^/]*(?://[^/]*)?+"
+    pattern = f"^{scheme_and_host}(?:/[^/]+){{0,{path_depth(spark, folder)}}}/([^/]+)"
+    return percent_decoded(f"regexp_extract({file_uri}, '{pattern}', 1)")
 
 
 def percent_decoded(text: str) -> str:

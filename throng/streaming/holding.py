@@ -13,6 +13,8 @@ from throng.toolkit.frames import aggregate
 from throng.toolkit.joins import SizedTable, attach
 
 RELEASE = "release"
+
+# With twice as many buckets as persons needed, a group proves itself open from about 1.4 k persons on.
 BUCKETS_PER_PERSON = 2
 
 
@@ -26,12 +28,13 @@ def hold_until_k(stream: DataFrame, cut: Cut, sensitive: str, k: int, key: str,
     rows = Microdata.of(stream, cut.taxonomy, sensitive).complete().under(cut)
     codes = rows.codes
 
-    def groups_of(df: DataFrame, members: str) -> DataFrame:
+    def with_k_distinct(df: DataFrame, members: str) -> DataFrame:
         return aggregate(df, codes, f"count(DISTINCT {members}) >= {k:d} AS is_open").where("is_open")
 
     def advance(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         # Counting buckets of persons can only undercount them, and it combines on the map side.
-        surely_open = groups_of(batch.dropna(subset="person"), f"pmod(hash(person), {BUCKETS_PER_PERSON * k:d})")
+        bucket = f"pmod(hash(person), {BUCKETS_PER_PERSON * k:d})"
+        surely_open = with_k_distinct(batch.dropna(subset="person"), bucket)
         held = batch.limit(0)
         if folder.versions.latest() is not None:
             surely_open = surely_open.unionByName(folder.versions.read("open")).distinct()
@@ -47,7 +50,7 @@ def hold_until_k(stream: DataFrame, cut: Cut, sensitive: str, k: int, key: str,
             checkpoint,
             f"coalesce(sum({ROWS}), 0) AS all_rows",
         )
-        open_groups = SizedTable.of(surely_open.df.unionByName(groups_of(waiting, "person")).distinct())
+        open_groups = SizedTable.of(surely_open.df.unionByName(with_k_distinct(waiting, "person")).distinct())
         decided = attach(waiting, open_groups, codes)
         cells = rows.with_df(decided.where("is_open")).grouped(CLASS)
         return {
