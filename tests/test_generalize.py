@@ -4,7 +4,7 @@ import pytest
 
 from tests.support.examples import TREES, random_people, table
 from tests.support.tables import bag
-from throng import Cut, Taxonomy, generalize, generalize_to_level
+from throng import Cut, InvalidCut, Microdata, Taxonomy, generalize, generalize_to_level
 from throng.datasets import adult
 from throng.operators import matching
 
@@ -61,6 +61,11 @@ def test_a_value_above_the_cut_keeps_its_own_label(spark):
     assert labels(spark, expected, cut) == expected
 
 
+def test_a_cut_of_another_taxonomy_is_rejected(spark):
+    with pytest.raises(InvalidCut):
+        Microdata.of(table(spark, [{"education": "9th"}]), EDUCATION).under(Cut(adult.taxonomy()))
+
+
 def test_labels_are_never_read_as_sql(spark):
     hostile = [label for tree in TREES.values() for children in tree.values() for label in children if label != "Other"]
     hostile += ["'); --", "{x}", "%s", "😀", "r'", "\\"]

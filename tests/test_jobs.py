@@ -37,6 +37,13 @@ def test_publishing_writes_release_cut_trace_and_report(spark, tmp_path):
     assert published.report["suppressed_rows"] == len(PEOPLE) - len(MODEL.complete)
 
 
+def test_nothing_is_added_to_the_folder_of_an_earlier_release(spark, tmp_path):
+    (tmp_path / "release").mkdir()
+    with pytest.raises(FileExistsError):
+        publish(anonymize(table(spark, PEOPLE[:50]), TAXONOMY, "pay", 10), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["release"]
+
+
 def test_a_fixed_cut_reports_incomplete_rows_and_small_groups_separately(spark, tmp_path):
     cut = Cut.at_depth(TAXONOMY, 2)
     sizes = MODEL.groups([TAXONOMY.nodes[node][:2] for node in cut.splits]).values()

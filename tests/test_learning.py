@@ -9,9 +9,9 @@ import pytest
 from tests.support.examples import TREES, random_people, table
 from tests.support.model import Model, census_model, entropy
 from tests.support.tables import assert_same_rows, bag, records, sample_folder
-from throng import Cut, Microdata, Taxonomy, load_edges
+from throng import Cut, Microdata, Taxonomy, TooLarge, load_edges
 from throng.learning.bayes import Examples, predict_held_out
-from throng.learning.clustering import merge_leaves, merges_to_edges
+from throng.learning.clustering import MAX_LEAVES, merge_leaves, merges_to_edges
 from throng.learning.intervals import IntervalTrees
 from throng.plans.numeric import anonymize_with_intervals
 from throng.queries import learned, searches, usefulness
@@ -66,6 +66,12 @@ def test_tied_merges_go_by_name_and_a_single_leaf_has_none(spark):
     assert_same_rows(merges.collect(), merges_by_brute_force(Model(people, TREES, "pay")))
 
 
+def test_a_tree_with_too_many_leaves_to_merge_in_one_task_is_refused(spark):
+    wide = Taxonomy.from_children({"job": {"Any": [str(leaf) for leaf in range(MAX_LEAVES + 1)]}})
+    with pytest.raises(TooLarge):
+        merge_leaves(Microdata.of(table(spark, random_people(1, 1)), wide, "pay"))
+
+
 def test_merges_become_a_taxonomy_that_separates_unlike_values(spark):
     flat = Taxonomy.from_children({"kind": {"Any": list("abcd")}})
     rows = table(spark, [{"kind": kind, "pay": pay} for kind, pay in zip("abcd", ["low", "high"] * 2)])

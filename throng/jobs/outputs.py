@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from throng.sources.csv_files import read_csv, write_csv
+from throng.toolkit.folders import require_absent
 from throng.toolkit.frames import small_table
 
 FILE_FORMATS = ("parquet", "csv")
@@ -19,6 +20,12 @@ class JobResult(NamedTuple):
     report: dict[str, int | None]
 
 
+def require_unwritten(spark: SparkSession, folder: str) -> None:
+    """Fail if `folder` holds any part of an earlier release, so that two runs never mix their tables."""
+    for name in ("release", "cut", "trace", "report"):
+        require_absent(spark, f"{folder}/{name}")
+
+
 def write_table(df: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
     """Write the table, and return it as it reads back."""
     if file_format not in FILE_FORMATS:

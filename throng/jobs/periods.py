@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from throng.jobs.outputs import require_unwritten
 from throng.operators.microdata import CLASS, ROWS, Microdata
 from throng.operators.releases import release_rows
 from throng.plans.partitioned import collect_part_sizes, part_sizes, specialize_parts
@@ -17,6 +18,7 @@ def publish_per_period(
     `release` and `cut` below `folder` are partitioned by period, and `report` says which periods were
     'released' and which are 'too_small'. Returns the released groups with their period's `splits`.
     """
+    require_unwritten(df.sparkSession, folder)
     source = Microdata.of(df.dropna(subset=period), taxonomy, sensitive)
     profiles = Microdata(source.df, taxonomy, (period,)).grouped(CLASS).checkpoint()
     sizes = collect_part_sizes(profiles)

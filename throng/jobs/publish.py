@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from throng.errors import UnreachableAnonymity
 from throng.functions.literals import quoted
-from throng.jobs.outputs import JobResult, write_report, write_table
+from throng.jobs.outputs import JobResult, require_unwritten, write_report, write_table
 from throng.operators.frequency import measure_k
 from throng.operators.microdata import CLASS, ROWS, Microdata
 from throng.operators.releases import release_rows
@@ -15,8 +15,9 @@ from throng.toolkit.execution import checkpoint, observed, run_together
 
 def publish(result: Anonymization, folder: str, file_format: str = "parquet", with_trace: bool = True) -> JobResult:
     """Write `release`, `cut`, `trace` and `report` below `folder`. Only the release is for recipients."""
-    result = result.collapsed()
     spark = result.profiles.data.spark
+    require_unwritten(spark, folder)
+    result = result.collapsed()
     actions = [
         lambda: write_table(result.release(), f"{folder}/release", file_format),
         lambda: result.summary,
@@ -31,6 +32,7 @@ def publish(result: Anonymization, folder: str, file_format: str = "parquet", wi
 
 def publish_under_cut(df: DataFrame, cut: Cut, sensitive: str, k: int, folder: str) -> JobResult:
     """Write the `release` of a fixed cut without its groups below `k`, and measure k on what was written."""
+    require_unwritten(df.sparkSession, folder)
     counts = Microdata.of(df, cut.taxonomy, sensitive).under(cut).grouped(CLASS)
     cells, totals = observed(
         counts.df,

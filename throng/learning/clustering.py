@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from throng.errors import TooLarge
 from throng.functions.entropy import GAIN_DIGITS
 from throng.functions.literals import literal, lookup
 from throng.operators.matching import node_names
@@ -17,6 +18,9 @@ from throng.toolkit.execution import collect_bounded
 # This is the only Python that runs on executors. Sent by value, it needs no install there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A task holds the cost of merging any two leaves of its tree.
+MAX_LEAVES = 2_000
+
 _MERGE_TYPES = {
     "attribute": "string",
     "merge_no": "int",
@@ -34,6 +38,8 @@ def merge_leaves(data: Microdata) -> DataFrame:
     is named after its first leaf. Spark reduces the rows to counts per leaf and class; each tree's
     merges, which depend on one another, then run in one task on those counts.
     """
+    if any(len(data.taxonomy.leaves[root]) > MAX_LEAVES for root in data.taxonomy.roots):
+        raise TooLarge(f"a tree to be learned may have {MAX_LEAVES} leaves")
     is_leaf = lookup((not children for children in data.taxonomy.children), NODE, "boolean")
     counts = data.value_counts(CLASS).where(f"{is_leaf} AND {CLASS} IS NOT NULL")
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _MERGE_TYPES.items())

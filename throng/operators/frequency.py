@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from throng.functions.literals import quoted
-from throng.toolkit.frames import aggregate, spread
+from throng.toolkit.frames import aggregate, shuffle_width
 
 
 def project_roles(df: DataFrame, qids: Sequence[str], sensitive: str) -> DataFrame:
@@ -25,7 +25,9 @@ def tag_rows(df: DataFrame, name: str = "row_id", rebalance: bool = False) -> Da
     The id is given after the shuffle. Shuffling on it would lose or repeat rows whenever a task
     is run again and meets its rows in another order.
     """
-    return (spread(df) if rebalance else df).withColumn(name, F.monotonically_increasing_id())
+    if rebalance:
+        df = df.repartition(shuffle_width(df.sparkSession))
+    return df.withColumn(name, F.monotonically_increasing_id())
 
 
 def measure_k(

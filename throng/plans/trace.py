@@ -8,7 +8,7 @@ from throng.functions.literals import literal, lookup
 from throng.operators.matching import node_names
 from throng.operators.microdata import ROWS, VARIANT, Microdata, per_variant
 from throng.plans.order import SplitPlan
-from throng.toolkit.frames import aggregate, spread
+from throng.toolkit.frames import aggregate
 
 
 def step_figures(rows: Microdata, plan: SplitPlan) -> DataFrame:
@@ -71,10 +71,11 @@ def _group_lifetimes(rows: Microdata, plan: SplitPlan) -> DataFrame:
 
     own_steps = (f"{lookup(steps_on_path, code, 'array<int>')} AS {code}_steps" for code in rows.codes)
     all_steps = ", ".join(f"{code}_steps" for code in rows.codes)
+    finest = rows.under(plan.cut_at(plan.last_step)).grouped()
     memberships = (
-        spread(rows.under(plan.cut_at(plan.last_step)).grouped().df)
-        .selectExpr("*", *own_steps)
+        finest.df.selectExpr("*", *own_steps)
         .selectExpr("*", f"sort_array(concat(array(0), {all_steps})) AS changes")
+        # The array is never empty. The outer form keeps Catalyst from computing it again to check that.
         .selectExpr("*", "posexplode_outer(changes) AS (change_no, formed)")
         .selectExpr("*", f"coalesce(get(changes, change_no + 1), {plan.last_step + 1}) AS dissolved")
         .where("formed < dissolved")

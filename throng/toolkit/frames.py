@@ -45,14 +45,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows out evenly before a step that multiplies them.
-
-    Adaptive execution sizes tasks by their input, and would leave such a step to very few.
-    """
-    return df.repartition(shuffle_width(df.sparkSession))
-
-
 def sketch(df: DataFrame, *aggregates: str) -> DataFrame:
     """One row of SQL aggregates whose partial results are large."""
     return df.coalesce(MAX_SKETCHES).selectExpr(*aggregates)
