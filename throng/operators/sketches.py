@@ -4,22 +4,24 @@ from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from throng.functions.draws import chance, random_bits
 from throng.functions.literals import literal, lookup, quoted
 from throng.operators.microdata import Microdata
 from throng.operators.scoring import split_scores
 from throng.taxonomy import Taxonomy
-from throng.toolkit.frames import sketch
+from throng.toolkit.folders import path_depth
+from throng.toolkit.frames import aggregate, partial_sketches
 
 # 2^14 HyperLogLog registers have a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
 
-# `percentile_approx` is off by at most one in this many ranks.
-QUANTILE_ACCURACY = 1_000
+# A KLL sketch of this size is off by under a thousandth of the ranks.
+QUANTILE_SKETCH_SIZE = 4_096
 
-# Counters per profile that can be reported. A count is then off by under a fifth of the threshold.
-COUNTERS_PER_PROFILE = 16
+# Counters per profile that can reach the threshold. A count is then off by under a fifth of the threshold.
+COUNTERS_PER_PROFILE = 32
 
 
 def distinct_combinations(df: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFrame:
@@ -30,9 +32,11 @@ def distinct_combinations(df: DataFrame, column_sets: Sequence[Sequence[str]]) -
     hashed = df.selectExpr(*(f"xxhash64({quoted(name)}) AS {alias}" for name, alias in hashes.items()))
     keys = {f"set{no}": f"xxhash64({', '.join(map(hashes.get, names))})" for no, names in enumerate(column_sets)}
     keyed = hashed.selectExpr(*(f"{key} AS {alias}" for alias, key in keys.items()))
-    estimates = ", ".join(f"hll_sketch_estimate(hll_sketch_agg({alias}, {HLL_REGISTER_BITS}))" for alias in keys)
+    sketches = (f"hll_sketch_agg({alias}, {HLL_REGISTER_BITS}) AS {alias}" for alias in keys)
+    estimates = ", ".join(f"hll_sketch_estimate(hll_union_agg({alias}))" for alias in keys)
     return (
-        sketch(keyed, f"array({estimates}) AS estimates")
+        partial_sketches(keyed, *sketches)
+        .selectExpr(f"array({estimates}) AS estimates")
         .selectExpr("posexplode(estimates) AS (position, distinct_estimate)")
         .selectExpr(
             f"{lookup(map(','.join, column_sets), 'position', 'string')} AS column_set",
@@ -45,13 +49,22 @@ def distinct_combinations(df: DataFrame, column_sets: Sequence[Sequence[str]]) -
 def numeric_quantiles(df: DataFrame, columns: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
     """Per column and percentile, an occurring value near it as `boundary`, and the column's `value_count`."""
     shares = literal([percentile / 100 for percentile in percentiles], "array<double>")
+    value_type = df.selectExpr(f"array({', '.join(map(quoted, columns))})[0]").dtypes[0][1]
+    partial = (
+        f"struct(count({name}) AS n, kll_sketch_agg_double(double({name}), {QUANTILE_SKETCH_SIZE}) AS kll) AS part{no}"
+        for no, name in enumerate(map(quoted, columns))
+    )
     sketches = ", ".join(
-        f"""struct({literal(name)} AS column_name, count({quoted(name)}) AS value_count,
-                   percentile_approx({quoted(name)}, {shares}, {QUANTILE_ACCURACY}) AS boundaries)"""
-        for name in columns
+        f"""struct({literal(name)} AS column_name, nvl(sum(part{no}.n), 0) AS value_count,
+                   IF(sum(part{no}.n) > 0,
+                      CAST(kll_sketch_get_quantile_double(kll_merge_agg_double(part{no}.kll), {shares})
+                           AS array<{value_type}>),
+                      NULL) AS boundaries)"""
+        for no, name in enumerate(columns)
     )
     return (
-        sketch(df, f"array({sketches}) AS sketches")
+        partial_sketches(df, *partial)
+        .selectExpr(f"array({sketches}) AS sketches")
         .selectExpr("inline(sketches)")
         .selectExpr("*", f"posexplode({literal(list(percentiles), 'array<int>')}) AS (position, percentile)")
         .selectExpr("column_name", "percentile", "boundaries[position] AS boundary", "value_count")
@@ -61,24 +74,35 @@ def numeric_quantiles(df: DataFrame, columns: Sequence[str], percentiles: Sequen
 def frequent_profiles(df: DataFrame, taxonomy: Taxonomy, sensitive: str, min_share: float) -> DataFrame:
     """The combinations of values whose `row_estimate` reaches `min_share` of the complete rows."""
     rows = Microdata.of(df, taxonomy, sensitive).complete()
-    most = ceil(2 / min_share)
+    counters = ceil(COUNTERS_PER_PROFILE / min_share)
     profiles = rows.df.selectExpr(f"concat_ws(',', {', '.join(rows.codes)}) AS profile")
+    # The count of all rows goes along as that of the null profile.
+    all_rows = "named_struct('item', string(NULL), 'count', count(*))"
+    top = partial_sketches(profiles, f"array_append(approx_top_k(profile, {counters}, {counters}), {all_rows}) AS top")
     frequent = (
-        sketch(profiles, f"approx_top_k(profile, {most}, {most * COUNTERS_PER_PROFILE}) AS top", "count(*) AS n")
-        .selectExpr("n", "inline(top) AS (profile, row_estimate)")
-        .where(f"row_estimate >= {min_share!r}D * n")
+        aggregate(top.selectExpr("inline(top) AS (profile, n)"), ["profile"], "sum(n) AS row_estimate")
+        .orderBy(F.desc("row_estimate"), "profile")
+        .limit(counters)
+        .selectExpr("*", "max(IF(profile IS NULL, row_estimate, 0)) OVER () AS n")
+        .where(f"profile IS NOT NULL AND row_estimate >= {min_share!r}D * n")
     )
     codes = (f"int(split_part(profile, ',', {part})) AS {code}" for part, code in enumerate(rows.codes, start=1))
     return rows.with_df(frequent.selectExpr(*codes, "row_estimate")).labelled("row_estimate")
 
 
-def sampled_gains(df: DataFrame, taxonomy: Taxonomy, sensitive: str, fraction: float, seed: int) -> DataFrame:
-    """The information gain of every inner node on a random `fraction` of a Parquet table; null without rows.
+def sample_table(df: DataFrame, path: str, fraction: float, seed: int) -> DataFrame:
+    """Each row of the Parquet table `df`, read from `path`, with the probability `fraction`.
 
-    Rows are drawn by their place in their file, so the sample does not depend on how files are split.
+    Rows are drawn by their file's path below the table and their place in that file, so the sample depends
+    neither on how files are split nor on where the table lies.
     """
-    place = "xxhash64(_metadata.file_name, _metadata.row_index)"
-    sample = df.where(chance(random_bits(seed, "sample", place), fraction))
+    table = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{path_depth(df.sparkSession, path)}}}"
+    place = f"xxhash64(regexp_replace(_metadata.file_path, r'{table}', ''), _metadata.row_index)"
+    return df.where(chance(random_bits(seed, "sample", place), fraction))
+
+
+def sampled_gains(sample: DataFrame, taxonomy: Taxonomy, sensitive: str) -> DataFrame:
+    """The information gain of every inner node on a sample; null for a node without sampled rows."""
     return split_scores(Microdata.of(sample, taxonomy, sensitive), with_leaves=False).selectExpr(
         "attribute", "node", "row_count AS sample_rows", "IF(row_count > 0, info_gain, NULL) AS gain_estimate"
     )

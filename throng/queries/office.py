@@ -54,8 +54,11 @@ class Office:
         self.spark = spark
         self.folder = folder
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.load(f"{self.folder}/{name}.parquet", "parquet", SCHEMAS.get(name))
+        return self.spark.read.load(self.path(name), "parquet", SCHEMAS.get(name))
 
     def stream(self, name: str) -> DataFrame:
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from throng.datasets.census import HIGH_INCOME, INCOME, LOW_INCOME, QIDS
 from throng.operators import scoring
 from throng.operators.node_tables import best_splits
-from throng.operators.sketches import sampled_gains
+from throng.operators.sketches import sample_table, sampled_gains
 from throng.queries.office import SEED, Office
 
 PREVIEW_FRACTION = 0.1
@@ -36,4 +36,5 @@ def best_split(spark: SparkSession, folder: str) -> DataFrame:
 def approx_split_gains(spark: SparkSession, folder: str) -> DataFrame:
     """A preview of every split's gain from a random tenth of the rows."""
     office = Office(spark, folder)
-    return sampled_gains(office.census, office.taxonomy, INCOME, PREVIEW_FRACTION, SEED)
+    sample = sample_table(office.census, office.path("census"), PREVIEW_FRACTION, SEED)
+    return sampled_gains(sample, office.taxonomy, INCOME)

@@ -48,6 +48,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that must not exist yet, and return its full address, with the scheme of its file system."""
+    require_absent(spark, path)
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def path_depth(spark: SparkSession, path: str) -> int:
     """The number of components in the absolute form of `path`."""
     file_system, location = _resolve(spark, path)

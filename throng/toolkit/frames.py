@@ -12,8 +12,8 @@ MIN_ROWS_PER_TASK = 30_000
 MAX_ROWS_PER_TASK = 10_000_000
 CHUNKS_PER_TASK = 16
 
-# One task merges the sketches of all the others, so their number must not grow with the input.
-MAX_SKETCHES = 8_000
+# Sketches are merged in two levels, so that no task merges those of a whole scan.
+SKETCH_GROUPS = 512
 
 # Spark ranks within each input partition first, as long as no more rows per group are wanted than this.
 _RANK_PUSHDOWN_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -45,9 +45,10 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def sketch(df: DataFrame, *aggregates: str) -> DataFrame:
-    """One row of SQL aggregates whose partial results are large."""
-    return df.coalesce(MAX_SKETCHES).selectExpr(*aggregates)
+def partial_sketches(df: DataFrame, *aggregates: str) -> DataFrame:
+    """SQL aggregates whose partial results are large, as a bounded number of rows for the caller to merge."""
+    grouped = df.withColumn("_sketch_group", F.spark_partition_id() % SKETCH_GROUPS)
+    return aggregate(grouped, ["_sketch_group"], *aggregates).drop("_sketch_group")
 
 
 def tasks_for(spark: SparkSession, rows: int) -> int:

@@ -1,26 +1,32 @@
-"""A lookup join that holds up when the lookup table grows and when one key has most of the rows."""
+"""Lookup joins that hold up when the lookup table grows and when one key has most of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from math import ceil
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from throng.functions.literals import quoted
 from throng.toolkit.execution import checkpoint, observed
-from throng.toolkit.frames import sketch
+from throng.toolkit.frames import aggregate, partial_sketches, shuffle_width
 
 BROADCAST_SETTING = "spark.throng.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
-# Once the heaviest thousand keys are set apart, no other has much over a thousandth of the rows.
+# Once the heaviest thousand keys are spread out, no other has much over a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 COUNTERS_PER_HOT_KEY = 10
 
+# A join with hot keys runs in finer tasks than others, since several full-sized parts may hash to one task.
+TASKS_PER_PARTITION = 4
+
+_SALT = "_lookup_salt"
+
 
 @dataclass(frozen=True)
 class SizedTable:
@@ -36,35 +42,75 @@ class SizedTable:
         stored, measured = observed(df, checkpoint, f"coalesce(sum(8 + {row_size}), 0) AS _size", *figures)
         return cls(stored, measured.pop("_size"), measured)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within `spark.throng.broadcastBytes`."""
+        return self.size <= int(self.df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+    def select(self, *columns: str) -> SizedTable:
+        """Some of the columns, perhaps renamed, for which the size is still a bound."""
+        return SizedTable(self.df.selectExpr(*columns), self.size, self.figures)
+
+
+def join_sized(rows: DataFrame, table: SizedTable, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on keys of which none is hot, such as ids: by a broadcast if `table` is small, else by a shuffle."""
+    return rows.join(table.df.hint("broadcast" if table.is_small else "merge"), list(keys), how)
+
 
 def attach(rows: DataFrame, table: DataFrame | SizedTable, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key; `how` is 'left' or 'inner'.
 
-    The table is measured, and broadcast if it is within `spark.throng.broadcastBytes`. Otherwise only
-    its rows for the hot keys are broadcast, and the other rows, now free of skew, are shuffled.
+    The table is measured, and broadcast if it is small. Otherwise a pass over the key columns alone
+    finds the hot keys, and one shuffled join spreads each of them over as many tasks as it needs.
     """
-    keys = list(keys)
     if isinstance(table, DataFrame):
         table = SizedTable.of(table)
-    if table.size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-        return rows.join(F.broadcast(table.df), keys, how)
+    if table.is_small:
+        return join_sized(rows, table, keys, how)
 
-    # A null key has a hash like any other, so a flood of nulls is kept out of the shuffle as well.
-    typed_keys = (f"try_cast({quoted(key)} AS {table.df.schema[key].dataType.simpleString()})" for key in keys)
+    names = [quoted(key) for key in keys]
+    common_types = rows.select(names).union(table.df.select(names)).schema
+    typed_keys = [f"CAST({name} AS {common.dataType.simpleString()})" for name, common in zip(names, common_types)]
+    # A null key has a hash like any other, so a flood of nulls is spread as well.
     key_hash = f"xxhash64({', '.join(typed_keys)})"
-    heaviest = f"approx_top_k({key_hash}, {MAX_HOT_KEYS}, {MAX_HOT_KEYS * COUNTERS_PER_HOT_KEY}).item"
-    hot = ", ".join(f"{value}L" for value in sketch(rows, heaviest).first()[0])
-    is_hot = f"{key_hash} IN ({hot})" if hot else "false"
-    hot_rows = rows.where(is_hot).join(F.broadcast(table.df.where(is_hot)), keys, how)
-    other_rows = rows.where(f"NOT {is_hot}").join(table.df.hint("merge"), keys, how)
-    return hot_rows.unionByName(other_rows)
+    tasks = TASKS_PER_PARTITION * shuffle_width(rows.sparkSession)
+    hot = _parts_of_hot_keys(rows, key_hash, tasks)
+    if not hot:
+        return join_sized(rows, table, keys, how)
+
+    hashes = ", ".join(f"{value}L" for value in hot)
+    parts_by_hash = ", ".join(f"{value}L, {count}" for value, count in hot.items())
+    parts = f"IF({key_hash} IN ({hashes}), map({parts_by_hash})[{key_hash}], 1)"
+    # Unlike a hash of the row, the partition also spreads equal rows; unlike a draw, it survives a retry.
+    salted = rows.withColumn(_SALT, F.expr(f"spark_partition_id() % {parts}"))
+    copies = table.df.withColumn(_SALT, F.expr(f"explode(sequence(0, {parts} - 1))"))
+    salted, copies = (side.repartition(tasks, *map(F.expr, typed_keys), _SALT) for side in (salted, copies))
+    return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+
+def _parts_of_hot_keys(rows: DataFrame, key_hash: str, tasks: int) -> dict[int, int]:
+    """The hashes of the keys with more than one task's share of the rows, heaviest first, and their parts."""
+    heaviest = f"approx_top_k({key_hash}, {MAX_HOT_KEYS}, {MAX_HOT_KEYS * COUNTERS_PER_HOT_KEY})"
+    all_rows = "named_struct('item', bigint(NULL), 'count', count(*))"
+    counts = partial_sketches(rows, f"array_append({heaviest}, {all_rows}) AS top").selectExpr("inline(top)")
+    totals = aggregate(counts, ["item"], "sum(count) AS n").orderBy(F.desc("n"), "item")
+    sizes = dict(totals.take(MAX_HOT_KEYS + 1))
+    part = max(sizes.pop(None, 0) / tasks, 1)
+    return {value: ceil(size / part) for value, size in sizes.items() if size > part}
 
 
 def _size(value: str, data_type: DataType) -> str:
     """SQL for about the bytes that a value takes in a broadcast row."""
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, StructType):
+        return " + ".join(["16L", *(_size(f"{value}.{quoted(part.name)}", part.dataType) for part in data_type)])
+    if isinstance(data_type, MapType):
+        keys = _size(f"map_keys({value})", ArrayType(data_type.keyType))
+        return f"{keys} + {_size(f'map_values({value})', ArrayType(data_type.valueType))}"
     if isinstance(data_type, ArrayType):
         element = _size("element", data_type.elementType)
+        if "element" not in element:
+            return f"24L + ({element}) * coalesce(array_size({value}), 0)"
         return f"24L + coalesce(aggregate({value}, 0L, (size, element) -> size + {element}), 0)"
     return "8L"
