@@ -58,16 +58,20 @@ def join_sized(rows: DataFrame, table: SizedTable, keys: Sequence[str], how: str
 
 
 def attach(rows: DataFrame, table: DataFrame | SizedTable, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` that has at most one row per key; `how` is 'left' or 'inner'.
+    """Join `rows` to a `table` that has one row, or very few, per key; `how` is 'left' or 'inner'.
 
-    The table is measured, and broadcast if it is small. Otherwise a pass over the key columns alone
-    finds the hot keys, and one shuffled join spreads each of them over as many tasks as it needs.
+    The table is measured, and broadcast if it is small. Otherwise this is `join_salted`.
     """
     if isinstance(table, DataFrame):
         table = SizedTable.of(table)
-    if table.is_small:
-        return join_sized(rows, table, keys, how)
+    return (join_sized if table.is_small else join_salted)(rows, table, keys, how)
+
 
+def join_salted(rows: DataFrame, table: SizedTable, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A shuffled lookup that spreads each hot key over as many tasks as it needs.
+
+    The hot keys are found by a pass over the key columns alone.
+    """
     names = [quoted(key) for key in keys]
     common_types = rows.select(names).union(table.df.select(names)).schema
     typed_keys = [f"CAST({name} AS {common.dataType.simpleString()})" for name, common in zip(names, common_types)]
