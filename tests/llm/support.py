@@ -46,6 +46,15 @@ def flaky(df: DataFrame) -> DataFrame:
     return plain.mapInArrow(fail_first_attempt, plain.schema)
 
 
+def shingles(text: str | None, size: int = 5) -> set[tuple]:
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, min(len(words), 1)))}
+
+
+def is_link(one: set, other: set) -> bool:
+    return bool(one) and 100 * len(one & other) >= 80 * len(one | other)
+
+
 def classes_of(values: Mapping[int, object], is_link: Callable) -> dict[int, int]:
     """The smallest id that each id reaches, from all pairs."""
     classes = {each: each for each in values}

@@ -19,7 +19,8 @@ _RECORD_START = re.compile(_MEMBER_MAGIC + b"|" + _VERSION_LINE.pattern)
 # A header ends at a blank line. It is broken if a control character or the next record comes first.
 _HEADER_STOP = re.compile(BLANK_LINE + rb"|[\x00-\x08]|\n" + _VERSION_LINE.pattern)
 _LONGEST_SOUGHT = 16
-_REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_REQUIRED_NAMES = [b"content-length", b"warc-date", b"warc-record-id", b"warc-type"]
+_REQUIRED_FIELD = re.compile(rb"\n(%b):" % b"|".join(_REQUIRED_NAMES), re.IGNORECASE)
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _GZIP = 16 + zlib.MAX_WBITS
 _STEP = 16 * 1024
@@ -161,9 +162,12 @@ def _record_at(source: _Bytes, start: int) -> Record:
     header_end = source.find(_HEADER_STOP, start)
     if source.read(header_end, len(BLANK_LINE)) != BLANK_LINE:
         raise _Damaged("truncated" if header_end == source.size else "bad_header")
-    fields = parse_fields(source.read(start, header_end - start))
+    header = source.read(start, header_end - start)
+    fields = parse_fields(header)
     length = content_length(fields)
-    if length is None or not _REQUIRED_FIELDS <= fields.keys():
+    # A header that was cut off runs on into the next one, and then names a field twice or has a line without a name.
+    required = sorted(name.lower() for name in _REQUIRED_FIELD.findall(header))
+    if length is None or required != _REQUIRED_NAMES or any("/" in name for name in fields):
         raise _Damaged("bad_header")
     block_start = header_end + len(BLANK_LINE)
     end = block_start + length + len(BLANK_LINE)
