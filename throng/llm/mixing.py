@@ -20,7 +20,7 @@ from throng.llm.tasks import map_groups, scramble
 from throng.toolkit.joins import attach
 
 # A source is balanced in parts of about this many documents, and then what its parts left undecided.
-PART_SIZE = 4096
+PART_SIZE = 512
 
 # The flight stops at this many undecided documents; all ways to round those are then tried.
 LANDING_SIZE = 10
@@ -81,27 +81,36 @@ def mix_sources(
 def fly(chances: np.ndarray, sizes: np.ndarray, rows: np.ndarray, draws: np.ndarray, until: int) -> np.ndarray:
     """Round all but `until` (2 or more) of the chances, keeping their expectations and both weighted totals.
 
-    The totals are two constraints, so any three undecided units have a direction that changes neither. Each
-    triple moves along it, one way or the other, until a chance reaches 0 or 1. `sizes` is in descending order,
-    so that like is traded for like and the large are decided first. `draws` are 64 random bits per unit.
+    The totals are two constraints, so three or more undecided units have directions that change neither. Each
+    step goes along one, this way or that, until a chance reaches 0 or 1. `sizes` is in descending order, and
+    `draws` are 64 random bits per unit.
     """
-    chances = chances.copy()
+    chances, coins = chances.copy(), iter(scramble(draws) / 2.0**64)
     while len(undecided := np.flatnonzero((chances > 0) & (chances < 1))) > until:
-        triples = undecided[: 3 * min(len(undecided) // 3, len(undecided) - until)].reshape(-1, 3)
-        direction = np.roll(sizes[triples], 1, axis=1) - np.roll(sizes[triples], 2, axis=1)
-        direction[~direction.any(axis=1)] = (1, -1, 0)
-        direction = direction / rows[triples]
-        current = chances[triples]
+        current = chances[undecided]
+        direction = _null_direction(sizes[undecided], current * (1 - current)) / rows[undecided]
         with np.errstate(divide="ignore"):
-            forth = (np.where(direction > 0, 1 - current, current) / abs(direction)).min(axis=1)
-            back = (np.where(direction > 0, current, 1 - current) / abs(direction)).min(axis=1)
-        draws = scramble(draws + np.uint64(1))
-        step = np.where(draws[triples[:, 0]] / 2.0**64 < back / (forth + back), forth, -back)
-        moved = current + step[:, None] * direction
-        chances[triples] = np.where(abs(moved - moved.round()) < _DECIDED, abs(moved.round()), moved)
+            forth = (np.where(direction > 0, 1 - current, current) / abs(direction)).min()
+            back = (np.where(direction > 0, current, 1 - current) / abs(direction)).min()
+        moved = current + direction * (forth if next(coins) < back / (forth + back) else -back)
+        chances[undecided] = np.where(abs(moved - 0.5) > 0.5 - _DECIDED, moved > 0.5, moved)
     return chances
 
 
+def _null_direction(sizes: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """A vector that sums to 0, also when weighted by `sizes`.
+
+    It moves the largest unit and spreads the correction over all others, by their `room` to move. So the large
+    are decided while there is still something to balance them, and the landing is left with small ones.
+    """
+    if sizes[1] == sizes[-1]:
+        return np.append(np.zeros(len(sizes) - 2), (1, -1))
+    shares = room[1:] / room[1:].sum()
+    deviations = sizes - shares @ sizes[1:]
+    variance = shares @ deviations[1:] ** 2
+    return np.append(variance, -shares * (variance + deviations[0] * deviations[1:]))
+
+
 def land(chances: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Round the few undecided chances in the way that changes the totals least; `sizes` are relative to the mean."""
     undecided = np.flatnonzero((chances > 0) & (chances < 1))
