@@ -1,13 +1,17 @@
 """All records here, the corrupted ones included, are made up for the tests."""
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
 from tests.support.examples import table
 from tests.support.tables import bag
 from throng import RefusedDelivery, read_csv, write_csv
-from throng.sources.deliveries import read_deliveries
+from throng.datasets import adult, census
+from throng.jobs.files import expand_files
+from throng.sources.deliveries import read_by_name, read_deliveries
 from throng.sources.layout import Field, Layout
 from throng.sources.lines import faulty_lines, infer_schemas
 
@@ -19,6 +23,7 @@ SOUND = {
     '"+7","Notary, public",-2147483648': (7, "Notary, public", -2147483648),
     ',"",000000000002147483647': (None, None, 2147483647),
     "1, null\t,2": (1, " null\t", 2),
+    '40, "Korea, South",38': (40, ' "Korea, South"', 38),
     "1,#,": (1, "#", None),
     f'1,"{"long, " * 20_000}",2': (1, "long, " * 20_000, 2),
     ",,": (None, None, None),
@@ -62,6 +67,8 @@ def test_each_faulty_line_gets_its_reason(spark):
 
 def test_one_fault_refuses_its_delivery_and_no_other(spark, tmp_path):
     refused = {f"bad-{number}.csv": [HEADER, "1,a,2", line] for number, line in enumerate(FAULTY)} | {
+        "empty Ø.csv": [],
+        "marked.csv": [f"\N{BYTE ORDER MARK}{HEADER}", "1,a,2"],
         "headless.csv": ["1,a,2"],
         "late-header.csv": ["", HEADER, "1,a,2"],
         "swapped.csv": ["hours-worked,job,age", "1,a,2"],
@@ -78,6 +85,51 @@ def test_one_fault_refuses_its_delivery_and_no_other(spark, tmp_path):
         read_deliveries(spark, path, LAYOUT, all_or_nothing=True)
 
 
+def test_line_ends_do_not_matter(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(f"{HEADER}\r\n1,a,2\r\n\r\n3,b,4".encode())
+    assert sorted(row[1:] for row in read_deliveries(spark, str(tmp_path), LAYOUT).records.collect()) == [(1, "a", 2), (3, "b", 4)]
+
+
+FIELDS = st.lists(st.sampled_from(['"', ",", " ", "-", "7", "7", "é", '"7"', '"a,b"']), max_size=2).map("".join)
+LINES = st.tuples(st.just("1") | FIELDS, FIELDS, st.just("") | FIELDS).map(",".join)
+FILES = st.tuples(st.sampled_from([HEADER, HEADER, HEADER, f"\N{BYTE ORDER MARK}{HEADER}", f"{HEADER} "]), LINES)
+
+
+@settings(deadline=None, max_examples=4, phases=[Phase.generate])
+@given(st.lists(FILES, min_size=60, max_size=60))
+def test_a_file_is_loaded_exactly_if_the_quarantine_names_none_of_its_lines(spark, tmp_path_factory, contents):
+    files = {f"{number}.csv": lines for number, lines in enumerate(contents)}
+    deliveries = read_deliveries(spark, write_files(tmp_path_factory.mktemp("inbox"), files), LAYOUT)
+    quarantined = {row.file_name for row in faulty_lines(lines_table(spark, files), LAYOUT).collect()}
+    assert {row.file_name for row in deliveries.refused.collect()} == quarantined
+    assert {row.file_name for row in deliveries.records.collect()} == files.keys() - quarantined
+
+
+def test_columns_are_found_by_each_file_s_own_header(spark, tmp_path):
+    sound = {"a.csv": ["Job,n,sex", '"Notary, public",1.5,F', "", "Job,n,sex"], "b.csv": ['"sex",job', '"", ?']}
+    refused = {
+        "twice.csv": ["job,sex,JOB", "a,b,c"],
+        "padded.csv": ["job, sex", "a,b"],
+        "narrow.csv": ["job,sex,n", "a,b,c", "a,b"],
+        "late.csv": ["", "job,sex", "a,b"],
+        "empty.csv": [],
+    }
+    deliveries = read_by_name(spark, write_files(tmp_path, sound | refused), ["job", "sex"])
+    expected = {("a.csv", "Notary, public", "F"): 1, ("a.csv", "Job", "sex"): 1, ("b.csv", " ?", None): 1}
+    assert (bag(deliveries.records), deliveries.record_count) == (expected, 3)
+    assert {row.file_name for row in deliveries.refused.collect()} == refused.keys()
+
+
+def test_expanding_takes_another_spelling_and_fails_if_every_file_is_refused(spark, tmp_path):
+    header = census.LAYOUT.header.replace("-", "_").replace("income", "salary")
+    inbox = write_files(tmp_path / "inbox", {"a.csv": [header, "40" + "," * 14]})
+    with pytest.raises(RefusedDelivery):
+        expand_files(spark, inbox, f"{tmp_path}/out", adult.codebook(), 1, factor=5)
+    layout = census.LAYOUT.with_header(header)
+    expand_files(spark, inbox, f"{tmp_path}/out", adult.codebook(), 1, factor=5, layout=layout)
+    assert read_deliveries(spark, f"{tmp_path}/out", layout).record_count == 5
+
+
 def test_a_file_is_judged_whole_when_many_tasks_read_it(spark, session_settings, tmp_path):
     lines = [f"{number},Clerk,1" for number in range(400)]
     path = write_files(tmp_path, {"good.csv": [HEADER, *lines], "twice.csv": [HEADER, *lines, HEADER, *lines]})

@@ -25,7 +25,11 @@ STATUSES = {
     document(a=node("Any")) + " trailing": "bad_json",
     document(a=node("Any")) + ", {}": "bad_json",
     document(a=node("Any")) + "]": "bad_json",
+    document(a=node("Any")) + ", 1] junk": "bad_json",
+    document(a=node("Any") | {"note": float("nan")}): "bad_json",
     "{'a': 1}": "bad_json",
+    '{"a": {"note": 1, "parent": "Any", "note": 2, "leaves": []}}': "valid",
+    '{"a": {"parent": "\\ud800", "leaves": []}}': "bad_shape",
     "{}": "bad_shape",
     "null": "bad_shape",
     "7": "bad_shape",
@@ -67,10 +71,12 @@ def test_sizes_count_every_occurrence_and_each_repeated_label_once(spark):
 
 def test_a_deep_tree_is_read_to_its_end(spark):
     tree = node("0")
-    for level in range(1, 121):
+    for level in range(1, 521):
         tree = node(str(level), tree)
     body = document(a=tree)
-    assert load_taxonomy(documents(spark, [body]), body, ["a"]).labels == [str(n) for n in range(120, -1, -1)]
+    assert load_taxonomy(documents(spark, [body]), body, ["a"]).labels == [str(n) for n in range(520, -1, -1)]
+    assert flatten_documents(documents(spark, [body])).count() == 521
+    assert validate_documents(documents(spark, ["[" * 200_000 + "]" * 200_000])).first().status == "too_deep"
 
 
 def test_a_file_keeps_its_sibling_order(spark, tmp_path):

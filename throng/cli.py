@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from throng.datasets import adult
-from throng.datasets.census import INCOME, QIDS
+from throng.datasets.census import INCOME, LAYOUT, QIDS
 from throng.errors import ThrongError
 from throng.jobs.files import anonymize_files, expand_files
 from throng.jobs.outputs import FILE_FORMATS
@@ -66,6 +66,7 @@ def _expand(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
         options.seed,
         target_rows=options.target_rows,
         single_file=options.single_file,
+        layout=LAYOUT.with_header(options.header),
     )
     return expansion.report
 
@@ -114,5 +115,6 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--seed", type=int, default=42)
     command.add_argument("--codebook", help="a Parquet table of answers; by default those of the UCI Adult data")
     command.add_argument("--single-file", action="store_true", help="write one file, through one task")
+    command.add_argument("--header", default=LAYOUT.header, help="the files' first line, if it is spelt differently")
     command.set_defaults(run=_expand)
     return parser

@@ -28,6 +28,11 @@ def unquoted(field: str) -> str:
     return f"""IF({field} LIKE '"%"', replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
+def csv_value(field: str) -> str:
+    """The value of a CSV field, which is null if the field is empty, quoted or not."""
+    return f"nullif({unquoted(field)}, '')"
+
+
 def is_integer(text: str, data_type: str = "int") -> str:
     """Whether the text is an optional sign and ASCII digits, within the range of `data_type`."""
     return f"({text} RLIKE r'{_INTEGER}' AND try_cast({text} AS {data_type}) IS NOT NULL)"

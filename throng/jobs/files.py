@@ -1,15 +1,17 @@
 """The jobs on delivered census CSV files: load, anonymize and expand."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from throng.datasets.census import INCOME, LAYOUT, Codebook, record_rules
-from throng.errors import RefusedDelivery
 from throng.jobs.outputs import JobResult
 from throng.jobs.publish import publish
 from throng.operators.synthesis import expand
 from throng.plans.anonymize import Anonymization, Strategy, anonymize
 from throng.sources.csv_files import read_csv, write_csv
-from throng.sources.deliveries import read_deliveries
+from throng.sources.deliveries import read_by_name, read_deliveries
+from throng.sources.layout import Layout
 from throng.taxonomy import Taxonomy
 from throng.toolkit.folders import require_absent
 
@@ -21,6 +23,13 @@ def load_files(spark: SparkSession, input_path: str, report_folder: str) -> Data
     return deliveries.records
 
 
+def load_columns(spark: SparkSession, input_path: str, columns: Sequence[str], report_folder: str) -> DataFrame:
+    """The same for deliveries of any layout, from which only `columns` are taken, by their names."""
+    deliveries = read_by_name(spark, input_path, columns)
+    deliveries.refused.write.json(f"{report_folder}/refused")
+    return deliveries.records
+
+
 def anonymize_files(
     spark: SparkSession,
     input_path: str,
@@ -37,8 +46,7 @@ def anonymize_files(
     """
     require_absent(spark, output_folder)
     deliveries = read_deliveries(spark, input_path, LAYOUT, all_or_nothing)
-    if deliveries.refused_files and not deliveries.record_count:
-        raise RefusedDelivery(f"no sound record in {input_path}: {deliveries.refused.first().asDict()}")
+    deliveries.require_some()
     result = anonymize(deliveries.records, taxonomy, INCOME, k, strategy).collapsed()
     if deliveries.refused_files:
         deliveries.refused.write.json(f"{output_folder}/refused")
@@ -55,20 +63,26 @@ def expand_files(
     target_rows: int | None = None,
     factor: int | None = None,
     single_file: bool = False,
+    layout: Layout = LAYOUT,
 ) -> JobResult:
     """Write the sound deliveries and enough synthetic records to reach a target size, as CSV.
 
     The target is either `target_rows` or `factor` times the input; one at or below the input adds
-    nothing. The written rows are returned with their `origin`, which the files do not hold.
+    nothing. The written rows are returned with their `origin`, which the files do not hold. `layout` may
+    spell the census fields differently, and the output then does too. It fails if every delivery is refused.
     """
     if (target_rows is None) == (factor is None):
         raise ValueError("give either target_rows or factor")
+    if [field.type for field in layout.fields] != [field.type for field in LAYOUT.fields]:
+        raise ValueError("the layout must have the census fields in their order")
     require_absent(spark, output_folder)
-    deliveries = read_deliveries(spark, input_path, LAYOUT)
+    deliveries = read_deliveries(spark, input_path, layout)
+    deliveries.require_some()
     count = deliveries.record_count
     target = factor * count if target_rows is None else target_rows
-    expanded = expand(deliveries.records.drop("file_name"), target, record_rules(codebook), seed, count)
-    write_csv(LAYOUT.to_file_columns(expanded), output_folder, single_file)
+    records = deliveries.records.drop("file_name").toDF(*LAYOUT.names)
+    expanded = expand(records, target, record_rules(codebook), seed, count)
+    write_csv(layout.to_file_columns(expanded.select(LAYOUT.names).toDF(*layout.names)), output_folder, single_file)
     generated = max(target - count, 0)
     report = {"input_rows": count, "generated_rows": generated, "refused_files": deliveries.refused_files}
     return JobResult(expanded, report)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from throng.datasets.census import LAYOUT
-from throng.jobs.files import anonymize_files, expand_files, export_census, load_files
+from throng.jobs.files import anonymize_files, expand_files, export_census, load_columns, load_files
 from throng.jobs.outputs import write_table
 from throng.plans.anonymize import Summary
-from throng.queries.office import SEED, K, Office
+from throng.queries.office import ROLES, SEED, K, Office
 from throng.sources.lines import faulty_lines, infer_schemas
 from throng.toolkit.folders import fresh_folder
 
@@ -35,6 +35,11 @@ def load_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
     return load_files(spark, inbox, fresh_folder(spark, "load"))
 
 
+def load_roles(spark: SparkSession, inbox: str) -> DataFrame:
+    """The quasi-identifiers and income from the CSV files in `inbox`, whatever else they hold and in any order."""
+    return load_columns(spark, inbox, ROLES, fresh_folder(spark, "load"))
+
+
 def anonymize_deliveries(spark: SparkSession, folder: str, inbox: str) -> DataFrame:
     """The release of the CSV files in `inbox`, by group and income, with the anonymity reached."""
     result = anonymize_files(spark, inbox, K, fresh_folder(spark, "anonymized"), Office(spark, folder).taxonomy)

@@ -1,24 +1,34 @@
 """Reading delivered CSV files so that a faulty delivery is refused whole and the others go on.
 
 A delivery is an entry of the input folder: a file, or a folder of part files that each have a header.
+A first pass shuffles one verdict per file, and a second reads the records. Both split large files across
+tasks, and both take a line apart with the same expression, so what is loaded is exactly what was judged.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from throng.errors import RefusedDelivery
-from throng.functions.literals import literal
-from throng.sources.csv_files import DIALECT
+from throng.functions.literals import literal, quoted
+from throng.functions.text import csv_fields, csv_value, unquoted
 from throng.sources.entries import entry_name
 from throng.sources.layout import Layout
-from throng.toolkit.execution import checkpoint, observed
 from throng.toolkit.frames import aggregate
-from throng.toolkit.joins import attach
+from throng.toolkit.joins import SizedTable, attach
 
 log = logging.getLogger(__name__)
 
+# A task reads its block in order, so a file's first line has the lowest id in the first block.
+_POSITION = "IF(is_first_block, monotonically_increasing_id(), NULL) AS position"
+
+# Spark drops a byte-order mark unseen. Its three bytes are then missing from the lines, the last of which may lack its end.
+_HAS_MARK = "max(file_bytes) - sum(line_bytes) IN (2, 3)"
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -29,57 +39,130 @@ class Deliveries:
     record_count: int
     refused_files: int
 
+    def require_some(self) -> None:
+        """Fail if files were refused and no record is left."""
+        if self.refused_files and not self.record_count:
+            raise RefusedDelivery(f"no sound record was delivered: {self.refused.first().asDict()}")
+
 
 def read_deliveries(spark: SparkSession, path: str, layout: Layout, all_or_nothing: bool = False) -> Deliveries:
     """Check every file against `layout`, then read the deliveries that have no fault.
 
-    Both passes split large files across tasks. The first shuffles one verdict per file, and the second
+    An empty file has no header, and neither has one that starts with a byte-order mark. The second pass
     looks up the refused files alone, which stay few however many are delivered. With `all_or_nothing`,
     one refused delivery raises `RefusedDelivery`.
     """
-    # The files to read are listed first, so that one which arrives meanwhile cannot slip in unchecked.
-    files = spark.read.options(**DIALECT, recursiveFileLookup=True).csv(path, schema=layout.file_schema)
-    verdicts, totals = observed(
-        _file_verdicts(spark, path, layout),
-        checkpoint,
-        "coalesce(sum(IF(is_accepted, records, 0)), 0) AS record_count",
-        "count_if(NOT is_accepted) AS refused_files",
+    lines = _lines(spark, path)
+    is_header = f"line = {literal(layout.header)}"
+    judged = lines.selectExpr("*", _POSITION, f"{is_header} AS is_header", f"{layout.fault('line')} AS fault")
+    files = aggregate(
+        judged,
+        ["_file"],
+        f"min(position) <=> min(position) FILTER (WHERE is_header) AND NOT {_HAS_MARK} AS has_header",
+        "count_if(line != '') AS filled_lines",
+        "count_if(is_header OR fault IS NOT NULL) AS other_lines",
+    ).selectExpr(
+        "_file", "has_header", "filled_lines - other_lines AS records", "other_lines - int(has_header) AS malformed"
     )
-    refused_files = verdicts.where("NOT is_accepted")
-    refused = aggregate(
-        refused_files, ["file_name"], "bool_and(has_header) AS has_header", "sum(malformed) AS malformed_records"
+    verdicts = _verdicts(lines, files, path)
+
+    records = lines.where(f"line != '' AND NOT {is_header}")
+    if verdicts.figures["refused_files"]:
+        refused = verdicts.df.where("NOT is_accepted").select("_file", "is_accepted")
+        refused = SizedTable(refused, verdicts.size) if verdicts.is_small else refused
+        records = attach(records, refused, ["_file"]).where("is_accepted IS NULL")
+    fields = records.selectExpr(f"{entry_name(spark, path, '_file')} AS file_name", f"{csv_fields('line')} AS _fields")
+    return _deliveries(fields.selectExpr("file_name", *layout.values("_fields")), verdicts, path, all_or_nothing)
+
+
+def read_by_name(spark: SparkSession, path: str, columns: Sequence[str], all_or_nothing: bool = False) -> Deliveries:
+    """Read `columns`, as text, from files of any layout, finding them by each file's own header.
+
+    The header must name each exactly once, in any ASCII case, and every record must have as many fields
+    as the header. Other columns may hold anything, and a later line that repeats the header is a record.
+    """
+    lines = _lines(spark, path)
+    wanted = f"transform({literal(list(columns), 'array<string>')}, name -> {_folded('name')})"
+    # Only a line that mentions all the columns can be the header, so few lines take their text through the shuffle.
+    mentions = " AND ".join(f"contains(lower(line), lower({literal(name)}))" for name in columns)
+    kinds = aggregate(
+        lines.selectExpr("*", _POSITION),
+        ["_file", f"IF({mentions}, line, NULL) AS line", f"IF(line = '', NULL, size({csv_fields('line')})) AS width"],
+        "min(position) AS position",
+        "count(*) AS n",
+        "max(file_bytes) AS file_bytes",
+        "sum(line_bytes) AS line_bytes",
+    ).selectExpr("*", "min_by(struct(line, width, n), position) OVER (PARTITION BY _file) AS header")
+    header_fields = csv_fields(r"IF(has_mark, '\uFEFF', '') || header")
+    files = aggregate(
+        kinds,
+        ["_file", "header.line AS header", "header.n - 1 AS repeats"],
+        f"{_HAS_MARK} AS has_mark",
+        "sum(IF(width = header.width, n, 0)) - 1 AS records",
+        "sum(IF(width != header.width, n, 0)) AS malformed",
+    ).selectExpr(
+        "*",
+        f"transform({header_fields}, field -> {_folded(unquoted('field'))}) AS names",
+        f"transform({wanted}, name -> int(array_position(names, name)) - 1) AS places",
+        f"forall({wanted}, name -> array_size(filter(names, other -> other = name)) <=> 1) AS has_header",
     )
+    verdicts = _verdicts(lines, files.drop("names"), path)
 
-    records = files.selectExpr("_metadata.file_path AS _file", "*")
-    if count := totals["refused_files"]:
-        if all_or_nothing:
-            raise RefusedDelivery(f"{count} files in {path} are refused, such as {refused.first().file_name}")
-        log.warning("refused files in %s: %d", path, count)
-        records = attach(records, refused_files.select("_file", "is_accepted"), ["_file"]).where("is_accepted IS NULL")
-    file_name = f"{entry_name(spark, path, '_file')} AS file_name"
-    return Deliveries(layout.from_file_columns(records, file_name), refused, **totals)
+    accepted = SizedTable(verdicts.df.where("is_accepted"), verdicts.size)
+    records = attach(lines.where("line != ''"), accepted, ["_file"], "inner").where("line != header")
+    repeats = accepted.df.selectExpr("file_name", "places", "explode(array_repeat(header, int(repeats))) AS line")
+    fields = records.select(repeats.columns).union(repeats).selectExpr("*", f"{csv_fields('line')} AS _fields")
+    values = (f"{csv_value(f'get(_fields, places[{no}])')} AS {quoted(name)}" for no, name in enumerate(columns))
+    return _deliveries(fields.selectExpr("file_name", *values), verdicts, path, all_or_nothing)
 
 
-def _file_verdicts(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    # A task reads its block in order, so a file's first line has the lowest id in the first block.
-    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The files are listed once, here, so that one which arrives between the passes cannot slip in unchecked."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS _file",
-        "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS position",
-        "value != '' AS is_filled",
-        f"value = {literal(layout.header)} AS is_header",
-        f"{layout.fault('value')} IS NOT NULL AS is_faulty",
+        "_metadata.file_block_start = 0 AS is_first_block",
+        "_metadata.file_size AS file_bytes",
+        "octet_length(value) + 1 AS line_bytes",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
-    files = aggregate(
-        lines,
-        ["_file"],
-        "coalesce(min(position) = min(position) FILTER (WHERE is_header), false) AS has_header",
-        "count_if(is_filled) AS filled_lines",
-        "count_if(is_header OR is_faulty) AS other_lines",
+
+
+def _verdicts(lines: DataFrame, files: DataFrame, path: str) -> SizedTable:
+    """`files`, and the empty files that they lack, with their `file_name` and whether that delivery `is_accepted`."""
+    spark, listed = lines.sparkSession, lines.inputFiles()
+
+    def judged(files: DataFrame) -> SizedTable:
+        named = files.selectExpr("*", f"{entry_name(spark, path, '_file')} AS file_name")
+        return SizedTable.of(
+            named.selectExpr("*", "bool_and(has_header AND malformed = 0) OVER (PARTITION BY file_name) AS is_accepted"),
+            "coalesce(sum(IF(is_accepted, records, 0)), 0) AS record_count",
+            "count_if(NOT is_accepted) AS refused_files",
+            "count(*) AS files",
+        )
+
+    verdicts = judged(files)
+    if verdicts.figures["files"] == len(listed):
+        return verdicts
+    with_lines = verdicts.df.select(files.columns)
+    all_files = spark.createDataFrame(pa.table({"uri": listed})).selectExpr(
+        "replace(uri, ':///', ':/') AS _file", "false AS has_header", "0L AS malformed"
     )
-    return files.selectExpr(
-        "_file",
-        f"{entry_name(spark, path, '_file')} AS file_name",
-        "has_header",
-        "filled_lines - other_lines AS records",
-        "other_lines - int(has_header) AS malformed",
-    ).selectExpr("*", "bool_and(has_header AND malformed = 0) OVER (PARTITION BY file_name) AS is_accepted")
+    return judged(with_lines.unionByName(all_files.join(with_lines, "_file", "left_anti"), allowMissingColumns=True))
+
+
+def _deliveries(records: DataFrame, verdicts: SizedTable, path: str, all_or_nothing: bool) -> Deliveries:
+    refused = aggregate(
+        verdicts.df.where("NOT is_accepted"),
+        ["file_name"],
+        "bool_and(has_header) AS has_header",
+        "sum(malformed) AS malformed_records",
+    )
+    if count := verdicts.figures["refused_files"]:
+        if all_or_nothing:
+            raise RefusedDelivery(f"{count} files in {path} are refused, such as {refused.first().file_name}")
+        log.warning("refused files in %s: %d", path, count)
+    return Deliveries(records, refused, verdicts.figures["record_count"], count)
+
+
+def _folded(name: str) -> str:
+    return f"translate({name}, '{ascii_uppercase}', '{ascii_lowercase}')"

@@ -1,21 +1,48 @@
-"""Taxonomies as JSON documents, validated and flattened by Spark.
+"""Taxonomies as JSON documents, validated and flattened.
 
 A document maps each attribute to its root node. A node is an object whose "parent" is its own label
 and whose "leaves" are its direct children. Tables of documents have the columns `taxonomy` (the
 name) and `body`. Each document is handled within its row, so none of this shuffles.
+
+Spark's own JSON functions overlook text after a document, refuse repeated keys and stop at 500 levels
+of nodes. So a document's nodes are listed by Python's strict parser.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+import json
+import sys
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from throng.errors import InvalidTaxonomy
+from throng.errors import InvalidTaxonomy, TooLarge
 from throng.sources.entries import entry_name
-from throng.taxonomy import MAX_NODES, Taxonomy
+from throng.taxonomy import Taxonomy
 from throng.toolkit.execution import collect_bounded
 
+# Sent by value, the parser needs no install of this library on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Checked before a document is fetched as a `Taxonomy`. The tables of nodes and verdicts have no such bound.
+MAX_DOCUMENT_BYTES = 64 * 1024 * 1024
+
+_NODE = """struct<attribute: string, node: string, parent_node: string, ordinal: int, depth: int, is_leaf: boolean,
+                  path: array<string>, position: array<int>>"""
+
+
+class _Document(NamedTuple):
+    """`nodes` are in document order, with the fields of `_NODE`. Both are None unless the shape is right."""
+
+    status: str
+    nodes: list[tuple] | None = None
+    duplicate_labels: int | None = None
+
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read each JSON file whole. A document is named after its entry in `path`, less `.json`."""
@@ -27,20 +54,17 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def validate_documents(documents: DataFrame) -> DataFrame:
     """One row per document: its status and, if it has the right shape, the size of its trees.
 
-    The status is 'bad_json', 'bad_shape', 'duplicate_label' or 'valid'. An object that repeats a
-    key has no single meaning and counts as bad JSON.
+    The status is 'bad_json', 'bad_shape', 'duplicate_label' or 'valid'; or 'too_deep' for thousands of
+    levels, which exhaust the parser's stack. Of a key that an object repeats, the last value counts.
     """
-    sizes = {
-        "tree_count": "size(filter(nodes, n -> size(n.path) = 1))",
-        "node_count": "size(nodes)",
-        "leaf_count": "size(filter(nodes, n -> size(n.children) = 0))",
-        "max_depth": "array_max(transform(nodes, n -> size(n.position)))",
-        "duplicate_labels": "duplicate_labels",
-    }
     return _inspect(documents).selectExpr(
         "taxonomy",
         "status",
-        *(f"IF(status IN ('bad_json', 'bad_shape'), NULL, {size}) AS {name}" for name, size in sizes.items()),
+        "array_size(filter(nodes, n -> n.depth = 0)) AS tree_count",
+        "array_size(nodes) AS node_count",
+        "array_size(filter(nodes, n -> n.is_leaf)) AS leaf_count",
+        "array_max(nodes.depth) AS max_depth",
+        "duplicate_labels",
     )
 
 
@@ -50,44 +74,20 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
     `path` holds the labels from the root down to the node. `position` holds the sibling ordinals
     along that path, so sorting a tree by it gives document order.
     """
-    return (
-        _inspect(documents)
-        .selectExpr("taxonomy", "inline(IF(status = 'valid', nodes, NULL))")
-        .selectExpr(
-            "taxonomy",
-            "attribute",
-            "element_at(path, -1) AS node",
-            "try_element_at(path, -2) AS parent_node",
-            "coalesce(try_element_at(position, -1), 0) AS ordinal",
-            "size(position) AS depth",
-            "size(children) = 0 AS is_leaf",
-            "path",
-            "position",
-        )
-    )
+    return _inspect(documents).selectExpr("taxonomy", "inline(IF(status = 'valid', nodes, NULL))")
 
 
 def load_taxonomies(documents: DataFrame, names: Sequence[str]) -> dict[str, Taxonomy]:
     """The valid ones among the named documents, with their trees in order of attribute."""
-    nodes = flatten_documents(documents.where(F.col("taxonomy").isin(list(names))))
-    rows = collect_bounded(
-        nodes.selectExpr("taxonomy", "attribute", "position", "node", "parent_node"),
-        MAX_NODES * len(names),
-        "taxonomy nodes",
-    )
-    edges = defaultdict(list)
-    for row in sorted(rows, key=lambda row: (row.attribute, row.position)):
-        edges[row.taxonomy].append((row.attribute, row.node, row.parent_node))
-    return {name: Taxonomy.from_edges(edges[name]) for name in edges}
+    return {name: _taxonomy(found) for name, found in _fetch(documents, names).items() if found.status == "valid"}
 
 
 def load_taxonomy(documents: DataFrame, name: str, attributes: Sequence[str]) -> Taxonomy:
     """The trees of `attributes` in the document `name`, which must exist and be valid."""
-    taxonomy = load_taxonomies(documents, [name]).get(name)
-    if taxonomy is None:
-        verdict = validate_documents(documents.where(F.col("taxonomy") == name)).first()
-        raise InvalidTaxonomy(f"taxonomy {name!r} is unusable: {verdict.status if verdict else 'missing'}")
-    return taxonomy.select(attributes)
+    document = _fetch(documents, [name]).get(name, _Document("missing"))
+    if document.status != "valid":
+        raise InvalidTaxonomy(f"taxonomy {name!r} is unusable: {document.status}")
+    return _taxonomy(document).select(attributes)
 
 
 def read_taxonomy(spark: SparkSession, path: str, attributes: Sequence[str]) -> Taxonomy:
@@ -95,51 +95,57 @@ def read_taxonomy(spark: SparkSession, path: str, attributes: Sequence[str]) ->
     return load_taxonomy(read_documents(spark, path).withColumn("taxonomy", F.lit(path)), path, attributes)
 
 
-def _node(json: str, attribute: str, ancestors: str, position: str) -> str:
-    """A node as a struct. Its label or its children are null if they are missing or of another type."""
-    label = f"try_variant_get({json}, '$.parent')"
-    return f"""named_struct(
-        'attribute', {attribute},
-        'path', array_append({ancestors}, IF(schema_of_variant({label}) = 'STRING', string({label}), NULL)),
-        'position', {position},
-        'children', try_variant_get({json}, '$.leaves', 'array<variant>'))"""
-
-
-_ROOT = _node("tree.value", "tree.key", "CAST(array() AS array<string>)", "CAST(array() AS array<int>)")
-_CHILD = _node("child", "n.attribute", "n.path", "array_append(n.position, ordinal)")
-
-# The parser stops after the first value. The brackets make it stumble over any text that follows.
-_VALUES = "try_cast(try_parse_json('[' || body || ', 0]') AS array<variant>)"
-
-# A struct type cannot be recursive, so the trees are unfolded level by level until one is empty.
-# No document has more levels than opening brackets.
-_NODES = rf"""aggregate(
-    sequence(0, regexp_count(body, r'\[')),
-    array(transform(map_entries(try_cast(get(parsed, 0) AS map<string, variant>)), tree -> {_ROOT})),
-    (levels, unused) -> IF(
-        size(element_at(levels, -1)) > 0,
-        array_append(levels, flatten(transform(
-            element_at(levels, -1),
-            n -> transform(coalesce(n.children, array()), (child, ordinal) -> {_CHILD})))),
-        levels),
-    levels -> flatten(levels))"""
+def _inspect(documents: DataFrame) -> DataFrame:
+    schema = StructType.fromDDL(f"status string, nodes array<{_NODE}>, duplicate_labels int")
+    arrow_type = to_arrow_type(schema)
 
-_NAMES = "sort_array(transform(nodes, n -> struct(n.attribute, element_at(n.path, -1))))"
-_DUPLICATES = "size(array_distinct(filter(names, (name, i) -> name = get(names, i + 1))))"
+    @F.arrow_udf(schema)
+    def parsed(bodies: pa.Array) -> pa.Array:
+        return pa.array(map(_parse, bodies.to_pylist()), arrow_type)
 
-_STATUS = """CASE
-    WHEN parsed IS NULL OR size(parsed) != 2 THEN 'bad_json'
-    WHEN nodes IS NULL OR size(nodes) = 0
-        OR exists(nodes, n -> n.children IS NULL OR element_at(n.path, -1) IS NULL) THEN 'bad_shape'
-    WHEN duplicate_labels > 0 THEN 'duplicate_label'
-    ELSE 'valid' END"""
+    return documents.select("taxonomy", parsed("body").alias("parsed")).select("taxonomy", "parsed.*")
 
 
-def _inspect(documents: DataFrame) -> DataFrame:
-    return (
-        documents.selectExpr("taxonomy", "body", f"{_VALUES} AS parsed")
-        .selectExpr("*", f"{_NODES} AS nodes")
-        .selectExpr("*", f"{_NAMES} AS names")
-        .selectExpr("*", f"{_DUPLICATES} AS duplicate_labels")
-        .selectExpr("*", f"{_STATUS} AS status")
+def _fetch(documents: DataFrame, names: Sequence[str]) -> dict[str, _Document]:
+    named = documents.where(F.col("taxonomy").isin(list(names))).selectExpr(
+        "taxonomy", f"octet_length(body) > {MAX_DOCUMENT_BYTES} AS is_large", "IF(is_large, NULL, body) AS body"
     )
+    rows = collect_bounded(named, len(names), "taxonomy documents")
+    if large := [row.taxonomy for row in rows if row.is_large]:
+        raise TooLarge(f"the documents {large} have more than {MAX_DOCUMENT_BYTES} bytes")
+    return {row.taxonomy: _parse(row.body) for row in rows}
+
+
+def _taxonomy(document: _Document) -> Taxonomy:
+    return Taxonomy.from_edges(node[:3] for node in sorted(document.nodes, key=lambda node: node[0]))
+
+
+def _parse(body: str | None) -> _Document:
+    try:
+        # No number is used, so none is too long; and NaN and Infinity, which are no JSON, are no integers either.
+        nodes = list(_nodes(json.loads(body or "", parse_int=float, parse_constant=int)))
+    except RecursionError:
+        return _Document("too_deep")
+    except (TypeError, UnicodeError):
+        return _Document("bad_shape")
+    except ValueError:
+        return _Document("bad_json")
+    duplicates = sum(count > 1 for count in Counter(node[:2] for node in nodes).values())
+    return _Document("duplicate_label" if duplicates else "valid", nodes, duplicates)
+
+
+def _nodes(trees: object) -> Iterator[tuple]:
+    """Raises TypeError for anything that is no node, and UnicodeError for a name with half a surrogate pair."""
+    if not isinstance(trees, dict) or not trees:
+        raise TypeError("no trees")
+    waiting = [(attribute, root, [], []) for attribute, root in reversed(trees.items())]
+    while waiting:
+        match waiting.pop():
+            case attribute, {"parent": str(label), "leaves": list(children)}, above, position:
+                (attribute + label).encode()
+                parent, ordinal = (above[-1], position[-1]) if above else (None, 0)
+                path = [*above, label]
+                yield attribute, label, parent, ordinal, len(above), not children, path, position
+                waiting += reversed([(attribute, child, path, [*position, n]) for n, child in enumerate(children)])
+            case _:
+                raise TypeError("not a node")

@@ -1,12 +1,14 @@
 """The agreed layout of a delivered CSV file."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from throng.functions.literals import literal, quoted
-from throng.functions.text import csv_fields, is_integer, unquoted
+from throng.functions.text import csv_fields, csv_value, is_integer, unquoted
 
 # Fields that are plainly in order: digits too few to overflow, and text without stray quotes.
 _PLAIN_FIELD = {"int": "[0-9]{0,9}+", "string": '(?:[^,"]*|"[^"]*")'}
@@ -43,8 +45,22 @@ class Layout:
     def to_file_columns(self, df: DataFrame) -> DataFrame:
         return df.selectExpr(*(f"{quoted(field.name)} AS {quoted(field.header)}" for field in self.fields))
 
-    def from_file_columns(self, df: DataFrame, *leading: str) -> DataFrame:
-        return df.selectExpr(*leading, *(f"{quoted(field.header)} AS {quoted(field.name)}" for field in self.fields))
+    def from_file_columns(self, df: DataFrame) -> DataFrame:
+        return df.selectExpr(*(f"{quoted(field.header)} AS {quoted(field.name)}" for field in self.fields))
+
+    def with_header(self, header: str) -> Layout:
+        """The same fields in the same order, as a sender spells them."""
+        names = header.split(",")
+        if len(names) != len(self.fields):
+            raise ValueError(f"the header must name {len(self.fields)} fields, not {len(names)}")
+        return Layout(tuple(field._replace(header=name) for field, name in zip(self.fields, names)))
+
+    def values(self, fields: str) -> list[str]:
+        """SQL for the typed columns of a record without a fault, from the array of its fields."""
+        return [
+            f"try_cast({csv_value(f'get({fields}, {position})')} AS {field.type}) AS {quoted(field.name)}"
+            for position, field in enumerate(self.fields)
+        ]
 
     def fault(self, line: str) -> str:
         """SQL for what is wrong with a record: a struct of `reason` and `bad_column`, or null.
