@@ -1,14 +1,15 @@
 """The streaming jobs, fed in several batches and stopped at the worst moments."""
 
+import time
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.examples import TREES, random_people, table
-from tests.support.model import Model
+from tests.support.model import Model, census_model
 from tests.support.tables import assert_matches_sql, bag, connect, sample_folder
 from throng import Microdata, Taxonomy
 from throng.queries import streams, streams_sql
@@ -123,40 +124,93 @@ def test_held_rows_survive_stops_and_no_small_group_is_ever_published(spark, arr
     run_with_stops(lambda folder: holding.hold_until_k(arrivals.stream, cut, "income", k, "record_id", folder), check)
 
 
-def test_windows_are_published_early_or_when_due_and_expire_if_too_small(spark, tmp_path):
-    people = [person for person in random_people(1, 900) if Model([person], TREES, "pay").complete]
-    first, second, third, fourth = (date(1970, 1, day) for day in (1, 11, 21, 31))
+PEOPLE = [person for person in random_people(1, 900) if Model([person], TREES, "pay").complete]
+FIRST, SECOND, THIRD, FOURTH = (date(1970, 1, day) for day in (1, 11, 21, 31))
+
+
+class AdaptiveJob:
+    """Windows of ten days at k = 10."""
+
+    def __init__(self, spark, path):
+        self.spark, self.inbox, self.output = spark, f"{path}/inbox", f"{path}/output"
+        self.versions = StreamFolder(spark, self.output).versions
+
+    def deliver(self, batch):
+        rows = table(self.spark, [person | {"at": day} for day in batch for person in batch[day]], at="date")
+        rows.write.mode("append").parquet(self.inbox)
+        self.stream = self.spark.readStream.schema(rows.schema).parquet(self.inbox)
+
+    def start(self, interval=None, **options):
+        folder = StreamFolder(self.spark, self.output, interval)
+        return adaptive.release_adaptively(self.stream, Taxonomy.from_children(TREES), "pay", 10, "at", 10, folder, **options)
+
+    def totals(self):
+        """The released, suppressed and held rows."""
+        suppressed = sum(row.row_count for row in self.versions.read_all(adaptive.SUPPRESSED).collect())
+        held = sum(row["_rows"] for row in self.versions.read(adaptive.HELD).collect())
+        return self.versions.read_all(adaptive.RELEASE).count(), suppressed, held
+
+
+def test_small_windows_and_stragglers_join_the_next_release_and_no_row_is_lost(spark, tmp_path):
+    job = AdaptiveJob(spark, tmp_path)
     batches = [
-        {first: people[:8]},
-        {first: people[8:30], second: people[30:34]},
-        {first: people[34:36], third: people[36:600], fourth: people[600:620]},
-        {second: people[620:720]},
-    ]
-    for batch in batches:
-        rows = table(spark, [person | {"at": day} for day in batch for person in batch[day]], at="date")
-        rows.write.mode("append").parquet(f"{tmp_path}/inbox")
-        stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/inbox")
-        folder = StreamFolder(spark, f"{tmp_path}/output")
-        query = adaptive.release_adaptively(stream, Taxonomy.from_children(TREES), "pay", 10, "at", 10, folder)
-        query.awaitTermination()
-
-    assert sorted(folder.versions.read_all("windows").collect()) == [
-        (0, first, 8, "held"),
-        (1, first, 30, "released"),
-        (1, second, 4, "held"),
-        (2, second, 6, "expired"),
-        (2, third, 564, "released"),
-        (2, fourth, 20, "held"),
-        (3, fourth, 120, "released"),
+        ({FIRST: PEOPLE[:100]}, (100, 0, 0)),
+        ({FIRST: PEOPLE[100:108], date(2999, 1, 1): PEOPLE[108:109]}, (100, 0, 9)),
+        ({SECOND: PEOPLE[109:609], THIRD: PEOPLE[609:618], FOURTH: PEOPLE[618:627]}, (627, 0, 0)),
     ]
+    for batch, totals in batches:
+        job.deliver(batch)
+        job.start().awaitTermination()
+        assert job.totals() == totals
+
+    releases = {(0, FIRST): PEOPLE[:100], (2, FIRST): PEOPLE[100:108] + PEOPLE[109:609]}
+    releases[2, THIRD] = PEOPLE[609:627] + PEOPLE[108:109]
     expected = Counter()
-    for key, rows in {(1, first): people[:30], (2, third): people[36:600], (3, fourth): people[600:720]}.items():
+    for key, rows in releases.items():
         model = Model(rows, TREES, "pay")
         expected.update({(*key, *cell): size for cell, size in model.cells(model.search(10)).items()})
-    assert bag(folder.versions.read_all(adaptive.RELEASE)) == expected
+    assert bag(job.versions.read_all(adaptive.RELEASE)) == expected
+
+
+def test_rows_that_stay_too_few_until_their_deadline_are_written_to_the_suppressed_table(spark, tmp_path):
+    job = AdaptiveJob(spark, tmp_path)
+    job.deliver({FIRST: PEOPLE[:9]})
+    for totals in [(0, 0, 9), (0, 9, 0)]:
+        job.start(max_wait=timedelta(milliseconds=1)).awaitTermination()
+        assert job.totals() == totals
+
+
+def test_a_quiet_stream_publishes_what_it_holds_by_the_deadline(spark, tmp_path):
+    job = AdaptiveJob(spark, tmp_path)
+    job.deliver({FIRST: PEOPLE[:20], SECOND: PEOPLE[20:50], date(2999, 1, 1): PEOPLE[50:51]})
+    query, give_up = job.start("200 milliseconds", max_wait=timedelta(seconds=1)), time.monotonic() + 300
+    while not job.versions.latest() and not query.awaitTermination(0.2):
+        assert time.monotonic() < give_up
+    query.stop()
+    published = Counter((row.batch_no > 0, row.window_start) for row in job.versions.read_all(adaptive.RELEASE).collect())
+    assert published == {(False, FIRST): 20, (True, SECOND): 31}
 
 
-def test_every_window_of_the_census_is_anonymous_on_its_own(spark):
-    groups = Counter(row[:-1] for row in streams.stream_adaptive_release(spark, sample_folder("sf0.001")).collect())
+def test_every_complete_row_of_the_census_is_published_in_a_window_that_is_anonymous_on_its_own(spark):
+    folder = sample_folder("sf0.001")
+    groups = Counter(row[:-1] for row in streams.stream_adaptive_release(spark, folder).collect())
     assert len({group[1] for group in groups}) > 10
     assert min(groups.values()) >= 100
+    assert groups.total() == len(census_model(folder).complete)
+
+
+def test_a_long_run_lists_its_folder_only_at_first_and_retires_old_state_but_no_output(spark, tmp_path, monkeypatch):
+    listings, listings_before, matching_paths = [], [], versions.matching_paths
+    monkeypatch.setattr(versions, "matching_paths", lambda *given: listings.append(given) or matching_paths(*given))
+    spark.range(5, numPartitions=5).write.parquet(f"{tmp_path}/inbox")
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/inbox")
+    folder = StreamFolder(spark, f"{tmp_path}/output", state_versions=2)
+
+    def tables_of(batch, _):
+        listings_before.append(len(listings))
+        return {"state": batch, "output": batch}
+
+    folder.commit_batches(stream, "append", tables_of, state=["state"]).awaitTermination()
+    assert len(listings_before) == 5 and len(set(listings_before[1:])) == 1
+    assert len(list(tmp_path.glob("output/batches/*/state"))) == 2
+    assert (folder.versions.read("state").count(), folder.versions.read_all("output").count()) == (1, 5)

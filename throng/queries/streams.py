@@ -10,7 +10,7 @@ from throng.streaming.staging import stage_rows
 from throng.toolkit.folders import fresh_folder
 
 GRACE_DAYS = 7
-MAX_DELAY_DAYS = 56
+WINDOW_DAYS = 56
 
 
 def stream_generalize(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def stream_adaptive_release(spark: SparkSession, folder: str) -> DataFrame:
     """The rows published within eight weeks of their arrival, each window under a cut of its own."""
     office, output = Office(spark, folder), _output(spark, "adaptive")
     query = adaptive.release_adaptively(
-        office.stream("census"), office.taxonomy, INCOME, K, "received_at", MAX_DELAY_DAYS, output
+        office.stream("census"), office.taxonomy, INCOME, K, "received_at", WINDOW_DAYS, output
     )
     query.awaitTermination()
     return output.versions.read_all(adaptive.RELEASE)

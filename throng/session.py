@@ -6,6 +6,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # A search or a stream repeats its plans, and has more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Checkpoints hold unreleased data, and a stream makes some in every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

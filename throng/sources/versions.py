@@ -1,12 +1,15 @@
 """Numbered versions of a job's state, which make a repeated step harmless."""
 
 import uuid
+from collections import defaultdict, deque
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from throng.toolkit.buckets import Buckets
 from throng.toolkit.execution import run_together
-from throng.toolkit.folders import create_marker, matching_paths
+from throng.toolkit.folders import create_marker, matching_paths, remove_own_folder
 
 _MARKER = "_COMMITTED"
 
@@ -16,13 +19,17 @@ class Versions:
 
     Every attempt writes to a folder of its own and creates a marker last. Readers ignore attempts
     without a marker, so a stopped run leaves nothing to clean up and needs no atomic rename.
-    There is one writer at a time.
+    There is one writer at a time, which after its first commit need not list the folder again.
+    The tables named in `bucketed` are written and read in those buckets.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.bucketed: dict[str, Buckets] = {}
         self._schemas = {}
+        self._known: dict[int, str] | None = None
+        self._written = defaultdict(deque)
 
     def latest(self) -> int | None:
         return max(self._committed(), default=None)
@@ -33,25 +40,44 @@ class Versions:
     def commit(self, number: int, **tables: DataFrame) -> None:
         """Write the tables as version `number`, unless that version exists."""
         self._schemas |= {name: table.schema for name, table in tables.items()}
-        if self.has(number):
+        committed = self._committed()
+        if number in committed:
             return
         attempt = f"{self.folder}/{number:010d}-{uuid.uuid4().hex}"
-        writes = [partial(table.write.parquet, f"{attempt}/{name}") for name, table in tables.items()]
-        run_together(self.spark, writes)
+        run_together(self.spark, [partial(self._write, name, table, attempt) for name, table in tables.items()])
+        # Should creating the marker fail, only the folder can tell whether it is there.
+        self._known = None
         create_marker(self.spark, f"{attempt}/{_MARKER}")
+        committed[number] = attempt
+        self._known = committed
+        for name in tables:
+            self._written[name].append(f"{attempt}/{name}")
 
     def append(self, **tables: DataFrame) -> None:
         """Write the tables as the version after the latest."""
         self.commit(max(self._committed(), default=-1) + 1, **tables)
 
-    def read(self, name: str) -> DataFrame:
-        """The table as of the latest version."""
-        return self._reader(name).parquet(self._tables(name)[-1])
+    def retire(self, names: Iterable[str], keep: int) -> None:
+        """Remove all but the last `keep` versions of the named tables, as far as this very object wrote them."""
+        for name in names:
+            while len(self._written[name]) > keep:
+                remove_own_folder(self.spark, self._written[name].popleft())
+
+    def read(self, name: str, number: int | None = None) -> DataFrame:
+        """The table as of the given version, or else the latest."""
+        path = self._tables(name)[-1] if number is None else f"{self._committed()[number]}/{name}"
+        return self.bucketed[name].read(self.spark, path) if name in self.bucketed else self._reader(name).parquet(path)
 
     def read_all(self, name: str) -> DataFrame:
         """The table's rows from all versions together."""
         return self._reader(name).parquet(*self._tables(name))
 
+    def _write(self, name: str, table: DataFrame, attempt: str) -> None:
+        if name in self.bucketed:
+            self.bucketed[name].write(table, f"{attempt}/{name}")
+        else:
+            table.write.parquet(f"{attempt}/{name}")
+
     def _reader(self, name: str) -> DataFrameReader:
         """A known schema saves the job that would infer it."""
         return self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
@@ -63,6 +89,8 @@ class Versions:
         return [f"{attempts[number]}/{name}" for number in sorted(attempts)]
 
     def _committed(self) -> dict[int, str]:
+        if self._known is not None:
+            return self._known
         markers = matching_paths(self.spark, f"{self.folder}/*/{_MARKER}")
         attempts = [marker.rpartition("/")[0] for marker in markers]
         return {int(attempt.rpartition("/")[2].partition("-")[0]): attempt for attempt in attempts}

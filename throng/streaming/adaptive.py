@@ -1,6 +1,8 @@
 """Publishing a stream with a bounded delay, under a cut that follows the data."""
 
-from datetime import date
+import time
+from collections.abc import Mapping
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,11 +11,12 @@ from throng.functions.literals import literal, quoted
 from throng.operators.microdata import CLASS, ROWS, Microdata
 from throng.operators.releases import release_rows
 from throng.plans.partitioned import collect_part_sizes, specialize_parts
-from throng.streaming.folder import StreamFolder
+from throng.streaming.folder import StreamFolder, with_heartbeat
 from throng.taxonomy import Taxonomy
-from throng.toolkit.frames import small_table
 
 RELEASE = "release"
+SUPPRESSED = "suppressed"
+HELD = "held"
 WINDOW = "window_start"
 
 
@@ -23,53 +26,75 @@ def release_adaptively(
     sensitive: str,
     k: int,
     arrival_time: str,
-    max_delay_days: int,
+    window_days: int,
     folder: StreamFolder,
+    max_wait: timedelta | None = None,
     early_groups: int = 10,
 ) -> StreamingQuery:
-    """Gather rows in windows of `max_delay_days`, and publish each window under a cut searched for it alone.
+    """Gather rows in windows of `window_days`, and publish each window under a cut searched for it alone.
 
-    Busy windows thus get fine cuts and quiet ones coarse cuts. A window is published as soon as it has
-    rows for `early_groups` groups. At the latest, that happens when a row of a later window arrives:
-    if it has fewer than `k` complete rows by then, they expire unpublished. A row that comes after its
-    window has closed joins the current one. No row is published twice, so releases cannot be
-    intersected, and each (`batch_no`, `window_start`) is k-anonymous on its own.
+    Busy windows thus get fine cuts and quiet ones coarse cuts. A window with fewer than `k` complete rows
+    is published together with a neighbour, under the first one's `window_start`. No row is published twice,
+    so releases cannot be intersected, and each (`batch_no`, `window_start`) is k-anonymous on its own.
 
-    Each batch commits its part of the `release`, the `cuts` used, the fate of its `windows`, and the
-    state: the current window, and its `held` rows as counts.
-    """
-    rows = Microdata.of(stream.dropna(subset=arrival_time), taxonomy, sensitive)
-    day = f"date({quoted(arrival_time)})"
-    rows = rows.keyed(**{WINDOW: f"date_sub({day}, pmod(unix_date({day}), {max_delay_days:d}))"})
-    columns = [*rows.codes, CLASS, ROWS]
+    A job that keeps running holds back its newest release until that has rows for `early_groups` groups, or
+    until a row has waited for `max_wait`, by default the length of a window. The wait is measured by the
+    clock, also while nothing arrives, so no timestamp in the data can prolong it. A job that ends after the
+    available rows holds back nothing that it could publish.
 
-    def fate(window: date, size: int, current: date) -> str:
-        if window < current:
-            return "released" if size >= k else "expired"
-        return "released" if size >= k * max(early_groups, 1) else "held"
+    Only if fewer than `k` complete rows are waiting in all can none be published. Those whose time is up then
+    go to `suppressed`. Every complete row is thus in `release`, in `suppressed`, or in the latest `held`.
+    """
+    rows = Microdata.of(stream, taxonomy, sensitive)
+    day = f"nvl(date({quoted(arrival_time)}), current_date())"
+    rows = rows.keyed(**{WINDOW: f"date_sub({day}, pmod(unix_date({day}), {window_days:d}))"})
+    patience = (timedelta(window_days) if max_wait is None else max_wait).total_seconds()
 
     def advance(batch: DataFrame, batch_no: int) -> dict[str, DataFrame]:
-        spark, current = batch.sparkSession, None
+        now = time.time()
+        is_overdue = f"deadline <= {now!r}D"
+        waiting, has_overdue = batch.selectExpr("*", f"{now + patience!r}D AS deadline"), patience <= 0
         if folder.versions.latest() is not None:
-            current = folder.versions.read("clock").first()[WINDOW]
-            batch = batch.selectExpr(f"greatest({WINDOW}, {literal(current, 'date')}) AS {WINDOW}", *columns)
-            batch = batch.unionByName(folder.versions.read("held"))
-        waiting = rows.with_df(batch).grouped(CLASS).checkpoint()
+            held = folder.versions.read(HELD)
+            waiting, has_overdue = waiting.unionByName(held), has_overdue or not held.where(is_overdue).isEmpty()
+            if not has_overdue and batch.isEmpty():
+                return {}
+        waiting = rows.with_df(waiting).grouped(CLASS, "deadline").checkpoint()
 
         sizes = collect_part_sizes(waiting)
-        current = max(sizes, default=current)
-        fates = {window: fate(window, size, current) for window, size in sizes.items()}
-        cuts = specialize_parts(waiting, [window for window in fates if fates[window] == "released"], k)
-        held = current if fates.get(current) == "held" else None
-        report = [(window, sizes[window], fates[window]) for window in sizes]
+        releases = pool_windows(sizes, k)
+        if releases and folder.keeps_running and not has_overdue:
+            if sum(sizes[window] for window in releases[-1]) < k * early_groups:
+                releases.pop()
+        firsts = {str(window): windows[0] for windows in releases for window in windows}
+        first = f"{literal(firsts, 'map<string, date>')}[string({WINDOW})]"
+        released = waiting.df.selectExpr(f"{first} AS {WINDOW}", f"* EXCEPT ({WINDOW})")
+        cuts = specialize_parts(waiting.with_df(released), [windows[0] for windows in releases], k)
+
+        unreleased = waiting.where(f"{first} IS NULL")
         outputs = {
             RELEASE: release_rows(cuts.generalized().grouped(CLASS), sensitive, sum(sizes.values())),
             "cuts": cuts.cut_table(),
-            "windows": small_table(spark, report, **{WINDOW: "date"}, complete_rows="bigint", status="string"),
-        }
-        return {name: table.selectExpr(f"{batch_no}L AS batch_no", "*") for name, table in outputs.items()} | {
-            "held": waiting.df.where(f"{WINDOW} = {literal(held, 'date')}"),
-            "clock": small_table(spark, [(current,)], **{WINDOW: "date"}),
+            SUPPRESSED: unreleased.where(is_overdue)
+            .complete()
+            .labelled(f"{CLASS} AS {quoted(sensitive)}", f"{ROWS} AS row_count", leading=[WINDOW]),
         }
+        numbered = {name: table.selectExpr(f"{batch_no}L AS batch_no", "*") for name, table in outputs.items()}
+        return numbered | {HELD: unreleased.where(f"NOT {is_overdue}").df}
+
+    arrivals = with_heartbeat(rows.df.selectExpr(WINDOW, *rows.codes, CLASS, ROWS))
+    return folder.commit_batches(arrivals, "append", advance, state=[HELD])
+
 
-    return folder.commit_batches(rows.df.selectExpr(WINDOW, *columns), "append", advance)
+def pool_windows(sizes: Mapping[date, int], k: int) -> list[list[date]]:
+    """All windows, in runs of at least `k` rows that are as short as can be; none if there are too few rows."""
+    releases, run, rows = [], [], 0
+    for window in sorted(sizes):
+        run.append(window)
+        rows += sizes[window]
+        if rows >= k:
+            releases.append(run)
+            run, rows = [], 0
+    if releases:
+        releases[-1] += run
+    return releases

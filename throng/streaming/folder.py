@@ -1,6 +1,6 @@
 """Where a streaming job keeps its offsets, its state and its output."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,12 +12,17 @@ class StreamFolder:
     """The folder of one streaming job. Starting the job on it again neither loses nor repeats rows.
 
     With an `interval` such as '1 minute' the job keeps running; without, it reads what is there and ends.
+    Of the state that a run writes, it keeps the last `state_versions`, or all if that is None. Output stays.
     """
 
-    def __init__(self, spark: SparkSession, path: str, interval: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, interval: str | None = None, state_versions: int | None = 10):
+        if state_versions is not None and state_versions < 1:
+            raise ValueError("the latest state must be kept")
         self.spark = spark
         self.path = path
         self.versions = Versions(spark, f"{path}/batches")
+        self.keeps_running = bool(interval)
+        self._state_versions = state_versions
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def append(self, stream: DataFrame, name: str) -> StreamingQuery:
@@ -28,18 +33,33 @@ class StreamFolder:
         return self.spark.read.parquet(f"{self.path}/{name}")
 
     def commit_batches(
-        self, stream: DataFrame, output_mode: str, tables_of: Callable[[DataFrame, int], dict[str, DataFrame]]
+        self,
+        stream: DataFrame,
+        output_mode: str,
+        tables_of: Callable[[DataFrame, int], dict[str, DataFrame]],
+        state: Sequence[str],
     ) -> StreamingQuery:
-        """Turn each batch into named tables, which `versions` commits together under the batch's number."""
+        """Turn each batch into named tables, which `versions` commits together under the batch's number.
+
+        The tables named in `state` supersede their earlier versions. A batch without tables commits nothing.
+        """
 
         def commit(batch: DataFrame, batch_no: int) -> None:
             if self.versions.has(batch_no):
                 # A replayed batch must still be computed, or the operators before it save no state.
                 batch.write.format("noop").mode("append").save()
-            else:
-                self.versions.commit(batch_no, **tables_of(batch, batch_no))
+            elif tables := tables_of(batch, batch_no):
+                self.versions.commit(batch_no, **tables)
+                if self._state_versions:
+                    self.versions.retire(state, self._state_versions)
 
         return self._writer(stream, "batches").outputMode(output_mode).foreachBatch(commit).start()
 
     def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
         return stream.writeStream.trigger(**self._trigger).option("checkpointLocation", f"{self.path}/offsets/{name}")
+
+
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a batch at every trigger, even an empty one, so that a job can act on time alone."""
+    ticks = stream.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return stream.unionByName(ticks.where("value < 0").select(), allowMissingColumns=True)

@@ -59,4 +59,5 @@ def hold_until_k(stream: DataFrame, cut: Cut, sensitive: str, k: int, key: str,
             "open": open_groups.df,
         }
 
-    return folder.commit_batches(rows.df.selectExpr(*codes, CLASS, f"{quoted(key)} AS person", ROWS), "append", advance)
+    arrivals = rows.df.selectExpr(*codes, CLASS, f"{quoted(key)} AS person", ROWS)
+    return folder.commit_batches(arrivals, "append", advance, state=["held", "open"])

@@ -27,7 +27,7 @@ def monitor_group_sizes(
     rows = Microdata.of(stream, cut.taxonomy, sensitive).complete().under(cut)
     groups = rows.grouped(measures=[f"count_if({CLASS} = {literal(target)}) AS target_rows"])
     sizes = groups.labelled(f"{ROWS} AS row_count", "target_rows", f"{ROWS} >= {k:d} AS is_safe")
-    return folder.commit_batches(sizes, "complete", lambda batch, _: {FIGURES: batch})
+    return folder.commit_batches(sizes, "complete", lambda batch, _: {FIGURES: batch}, state=[FIGURES])
 
 
 def monitor_weekly_k(
@@ -58,7 +58,7 @@ def monitor_weekly_k(
         )
         return {FIGURES: figures}
 
-    return folder.commit_batches(groups.df, "complete", weeks)
+    return folder.commit_batches(groups.df, "complete", weeks, state=[FIGURES])
 
 
 def monitor_root_scores(
@@ -73,7 +73,9 @@ def monitor_root_scores(
         CLASS,
     )
     counts = aggregate(values, ["month_start", NODE, CLASS], f"count(*) AS {ROWS}")
-    return folder.commit_batches(counts, "complete", lambda batch, _: {FIGURES: _root_scores(batch, taxonomy)})
+    return folder.commit_batches(
+        counts, "complete", lambda batch, _: {FIGURES: _root_scores(batch, taxonomy)}, state=[FIGURES]
+    )
 
 
 def _root_scores(monthly_counts: DataFrame, taxonomy: Taxonomy) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Folders on whatever file system the cluster uses. Nothing here deletes or overwrites."""
+"""Folders on whatever file system the cluster uses. Nothing here overwrites."""
 
 import tempfile
 import uuid
@@ -56,6 +56,12 @@ def create_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def path_depth(spark: SparkSession, path: str) -> int:
     """The number of components in the absolute form of `path`."""
     file_system, location = _resolve(spark, path)
