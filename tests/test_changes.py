@@ -1,5 +1,7 @@
 import random
+import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -82,6 +84,45 @@ def test_the_frequency_store_takes_changes_in_any_order_and_counts_them_once(spa
         before = after
 
 
+def test_an_update_shuffles_no_stored_record_that_it_does_not_touch(spark, records, tmp_path, monkeypatch, capsys):
+    changes = random_changes(300)
+    store = FrequencyStore(records, COLUMNS, str(tmp_path))
+    store.apply(changes_table(spark, changes[:100]))
+    monkeypatch.setattr(versions.Versions, "append", lambda _, **tables: [df.explain() for df in tables.values()])
+    store.apply(changes_table(spark, changes[100:]))
+    steps = re.findall(r"Exchange|ShuffledHashJoin|Bucketed: \w+", capsys.readouterr().out)
+    above_scans = [(above, step) for above, step in zip(steps, steps[1:]) if step.startswith("Bucketed")]
+    assert above_scans == [("ShuffledHashJoin", "Bucketed: true")] * 4
+
+
+def moved_and_withdrawn(movers):
+    """Three groups of 400 in which every record has a pay of its own, so that releases show who is in them."""
+    jobs = ["Clerk", "Craft", "Other"]
+    people = [{"record_id": n, "job": jobs[n % 3], "pay": str(n)} for n in range(1200)]
+    change = {"changed_at": "2025-01-01T00:00:00", "change_kind": "upsert"}
+    changes = [change | people[n] | {"change_id": n, "job": jobs[(n + 1) % 3]} for n in range(3 * movers)]
+    return people, [*changes, change | people[-1] | {"change_id": -1, "change_kind": "delete"}]
+
+
+@pytest.mark.parametrize(("movers", "max_withheld"), [(34, 0.05), (100, 1.0)])
+def test_movers_do_not_count_as_cover_for_a_withdrawal(spark, movers, max_withheld):
+    k, (people, changes) = 100, moved_and_withdrawn(movers)
+    records, taxonomy = table(spark, people, record_id="bigint"), TAXONOMY.select(["job"])
+    first = anonymize(records, taxonomy, "pay", k)
+    second = republish(first, records, changes_table(spark, changes), seed=7, max_withheld=max_withheld)
+
+    coarser = {label: taxonomy.labels[node] for label, node in zip(taxonomy.labels, second.cut.image)}
+    before = {(coarser[job], pay) for job, pay in first.release().collect()}
+    after = set(bag(second.release))
+    groups = {job for job, _ in before}
+    # Whichever groups are added up, the persons who do not cancel are none or at least k.
+    for added_up in (chosen for size in (1, 2, 3) for chosen in combinations(groups, size)):
+        earlier, later = ({pay for job, pay in release if job in added_up} for release in (before, after))
+        assert len(earlier ^ later) == 0 or len(earlier ^ later) >= k
+    other = republish(first, records, changes_table(spark, changes), seed=8, max_withheld=max_withheld)
+    assert set(bag(other.release)) != after
+
+
 @pytest.mark.parametrize(("change_count", "max_withheld"), [(3, 0.05), (60, 1.0), (600, 0.05)])
 def test_two_releases_differ_by_no_rows_or_at_least_k_in_every_group(spark, records, change_count, max_withheld):
     k, changes = 12, random_changes(change_count)

@@ -16,9 +16,9 @@ from throng.operators.changes import (
     transitions,
 )
 from throng.sources.versions import Versions
+from throng.toolkit.buckets import Buckets
 from throng.toolkit.execution import checkpoint
-from throng.toolkit.frames import aggregate
-from throng.toolkit.joins import attach
+from throng.toolkit.frames import aggregate, shuffle_width, small_table
 
 
 def write_merged(
@@ -36,19 +36,26 @@ def write_merged(
 class FrequencyStore:
     """The number of distinct records per combination of `columns`, updated from changes.
 
-    Beside the counts it keeps the last applied change of every changed record. A change that is not
-    newer than that moves nothing, so repeated and late changes are safe. An update looks up the
-    old values of the changed records, and counts nothing else again.
+    Beside the counts it keeps the original records and the last applied change of every changed record. A
+    change that is not newer than that moves nothing, so repeated and late changes are safe. Both are stored
+    in buckets of the record's id. An update thus shuffles only the changes, and the records that they touch.
     """
 
     def __init__(self, records: DataFrame, columns: Sequence[str], folder: str):
-        """Open the store in `folder`, counting `records` first if it is new."""
+        """Open the store in `folder`. Only if it is new are the `records` read, stored and counted."""
+        spark = records.sparkSession
         self.columns = columns
         self._names = [quoted(name) for name in columns]
-        self._originals = first_states(records, columns)
-        self._versions = Versions(records.sparkSession, folder)
-        counts = aggregate(self._originals.distinct(), self._names, "count(*) AS record_count", "0L AS count_change")
-        self._versions.commit(0, counts=counts)
+        self._versions = versions = Versions(spark, folder)
+        count = versions.read("layout", 0).first().buckets if versions.has(0) else shuffle_width(spark)
+        self._buckets = Buckets(RECORD_ID, count)
+        versions.bucketed = dict.fromkeys(("originals", "applied"), self._buckets)
+
+        originals = first_states(records, columns).dropDuplicates([RECORD_ID])
+        versions.commit(0, originals=originals, layout=small_table(spark, [(count,)], buckets="int"))
+        self._originals = versions.read("originals", 0)
+        counts = aggregate(self._originals, self._names, "count(*) AS record_count", "0L AS count_change")
+        versions.commit(1, counts=counts)
 
     def counts(self) -> DataFrame:
         """Each combination's `record_count`, and its `count_change` in the last update."""
@@ -57,10 +64,11 @@ class FrequencyStore:
     def apply(self, changes: DataFrame) -> None:
         """Commit a version in which each changed record has left its old combination and joined its new one."""
         incoming = checkpoint(latest_states(changed_states(changes, self.columns), self.columns))
-        applied = self._versions.read("applied") if self._versions.latest() else incoming.limit(0)
+        changed = self._buckets.align(incoming.select(RECORD_ID)).hint("shuffle_hash")
+        applied = self._versions.read("applied") if self._versions.latest() > 1 else incoming.limit(0)
 
-        known = applied.unionByName(self._originals, allowMissingColumns=True)
-        touched = attach(known, incoming.select(RECORD_ID), [RECORD_ID], "inner")
+        superseded, originals = (table.join(changed, RECORD_ID, "left_semi") for table in (applied, self._originals))
+        touched = superseded.unionByName(originals, allowMissingColumns=True)
         states = touched.selectExpr("*", "true AS is_known").unionByName(incoming, allowMissingColumns=True)
         moves = flows(transitions(states, f"struct({', '.join(self._names)})", is_old="is_known"))
 
@@ -71,7 +79,8 @@ class FrequencyStore:
         counts = aggregate(
             stored.unionByName(deltas), self._names, "sum(stored + delta) AS record_count", "sum(delta) AS count_change"
         )
+        renewed = self._buckets.align(latest_states(superseded.unionByName(incoming), self.columns))
         self._versions.append(
             counts=counts.where("record_count > 0"),
-            applied=latest_states(applied.unionByName(incoming), self.columns),
+            applied=applied.join(changed, RECORD_ID, "left_anti").unionByName(renewed),
         )

@@ -8,25 +8,31 @@ so that, whichever way the two are compared, a person stays among at least k row
   intersecting groups tells nothing new.
 - In each second group, the rows in both releases, those only in the first and those only in the
   second each number 0 or at least k.
+- A group that loses any row loses at least k that are nowhere in the second release. Rows that merely
+  move would cancel when the groups they leave and join are added up, so they hide nobody.
 
-To that end, too few newcomers wait for a later release, and too few leavers are joined by unchanged
-rows picked at random. Coarser groups need less of this, so the cut is the finest on the first
+To that end, too few newcomers wait for a later release, and too few withdrawals are joined by
+unchanged rows picked at random. Coarser groups need less of this, so the cut is the finest on the first
 release's own order of splits that withholds no more than a given share of the rows.
 """
 
+from collections.abc import Sequence
 from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from throng.errors import UnreachableAnonymity
 from throng.functions.draws import random_bits
-from throng.operators.changes import RECORD_ID, flows, history, transitions
+from throng.functions.literals import literal
+from throng.operators.changes import RECORD_ID, history, transitions
 from throng.operators.microdata import CLASS, ROWS, VARIANT, Microdata
 from throng.operators.releases import release_rows
 from throng.plans.anonymize import Anonymization
 from throng.plans.order import SplitPlan
 from throng.plans.search import STEPS_PER_PASS
 from throng.taxonomy import Cut
+from throng.toolkit.execution import checkpoint
 from throng.toolkit.frames import aggregate, first_per_group
 from throng.toolkit.joins import SizedTable, attach
 
@@ -46,9 +52,9 @@ def republish(
 ) -> Republication:
     """The release that follows `first`, which was made from one row per record. Keep `seed` secret."""
     k, sensitive = first.criterion.k, first.profiles.sensitive
-    rows = _row_flows(records, changes, first.cut, sensitive)
-    cut = _finest_affordable_cut(rows, first.plan, k, max_withheld)
-    rows = rows.under(cut)
+    moves = _moves(records, changes, first.cut, sensitive)
+    cut = _finest_affordable_cut(moves, first.plan, k, max_withheld)
+    rows = Microdata(_flows(moves, [cut]).df, moves.taxonomy)
     quotas = SizedTable.of(_quotas(rows, k))
 
     decided = attach(rows.df, quotas, rows.codes, "inner")
@@ -62,34 +68,60 @@ def republish(
     return Republication(cut, release, rows.with_df(quotas.df).labelled(*_AUDIT_COLUMNS))
 
 
-def _row_flows(records: DataFrame, changes: DataFrame, cut: Cut, sensitive: str) -> Microdata:
-    """Each record's released row before and after. A row that changes both leaves and joins."""
+def _moves(records: DataFrame, changes: DataFrame, cut: Cut, sensitive: str) -> Microdata:
+    """Each record's row `before` and `after` the changes: its codes under `cut` and its class, or null."""
     states = history(records, changes, [*cut.taxonomy.attributes, sensitive])
     labelled = Microdata.of(states, cut.taxonomy, sensitive).under(cut)
     released_row = f"IF({labelled.is_complete}, struct({', '.join(labelled.codes)}, {CLASS}), NULL)"
-    return labelled.with_df(flows(transitions(labelled.df, released_row)).selectExpr("*", f"1L AS {ROWS}")).checkpoint()
+    return labelled.with_df(transitions(labelled.df, released_row).selectExpr("*", f"1L AS {ROWS}")).checkpoint()
+
+
+def _flows(moves: Microdata, cuts: Sequence[Cut]) -> Microdata:
+    """Under each cut, a row per record and group that it has 'stayed' in, 'withdrawn' or 'moved' from, or 'joined'.
+
+    A record that changes within what the cut publishes has stayed.
+    """
+
+    def recoded(side: str) -> str:
+        codes = ", ".join(f"_image[{side}.{code}] AS {code}" for code in moves.codes)
+        return f"IF({side} IS NULL, NULL, struct({codes}, {side}.{CLASS})) AS {side}"
+
+    images = literal([cut.image for cut in cuts], "array<array<int>>")
+    fate = "CASE WHEN after IS NULL THEN 'withdrawn' WHEN after = before THEN 'stayed' ELSE 'moved' END"
+    flows = (
+        moves.df.selectExpr("*", f"posexplode({images}) AS ({VARIANT}, _image)")
+        .selectExpr("* EXCEPT (before, after, _image)", recoded("before"), recoded("after"))
+        .selectExpr("*", f"stack(2, {fate}, before, 'joined', nullif(after, before)) AS (flow, cell)")
+        .where("cell IS NOT NULL")
+        .selectExpr("* EXCEPT (before, after, cell)", "cell.*")
+    )
+    return Microdata(flows, moves.taxonomy, (VARIANT,))
 
 
 def _quotas(rows: Microdata, k: int) -> DataFrame:
     """Per group, the rows to publish. `cover` counts the unchanged rows that leave to hide the leavers."""
-    counts = (f"sum(IF(flow = '{flow}', {ROWS}, 0)) AS {flow}_rows" for flow in ("stayed", "left", "joined"))
+    flows = ("stayed", "withdrawn", "moved", "joined")
+    counts = (f"sum(IF(flow = '{flow}', {ROWS}, 0)) AS {flow}_rows" for flow in flows)
     return aggregate(rows.df, rows.group_keys, *counts).selectExpr(
         *rows.group_keys,
-        f"IF(left_rows > 0, greatest({k:d} - left_rows, 0), 0) AS cover",
+        f"IF(withdrawn_rows + moved_rows > 0, greatest({k:d} - withdrawn_rows, 0), 0) AS cover",
         f"IF(stayed_rows - cover >= {k:d}, stayed_rows - cover, 0) AS kept_rows",
         f"IF(joined_rows >= {k:d}, joined_rows, 0) AS added_rows",
-        "stayed_rows + left_rows - kept_rows AS removed_rows",
+        "stayed_rows + withdrawn_rows + moved_rows - kept_rows AS removed_rows",
         "kept_rows + added_rows AS row_count",
         "stayed_rows + joined_rows - row_count AS withheld_rows",
+        "stayed_rows >= cover AS is_covered",
     )
 
 
-def _finest_affordable_cut(rows: Microdata, plan: SplitPlan, k: int, max_withheld: float) -> Cut:
-    """The roots are the last resort, whatever they withhold."""
-    for steps in batched(range(plan.last_step, 0, -1), STEPS_PER_PASS):
+def _finest_affordable_cut(moves: Microdata, plan: SplitPlan, k: int, max_withheld: float) -> Cut:
+    """Every group must have the unchanged rows for its cover. The roots are the last resort, whatever they withhold."""
+    counted = moves.with_df(checkpoint(aggregate(moves.df, ["before", "after"], f"sum({ROWS}) AS {ROWS}")))
+    for steps in batched(range(plan.last_step, -1, -1), STEPS_PER_PASS):
         cuts = [plan.cut_at(step) for step in steps]
-        share = "try_divide(sum(withheld_rows), sum(withheld_rows + row_count)) AS share"
-        shares = aggregate(_quotas(rows.grouped_under_each(cuts, "flow"), k), [VARIANT], share).collect()
-        if affordable := [variant for variant, share in shares if (share or 0) <= max_withheld]:
-            return cuts[min(affordable)]
-    return plan.cut_at(0)
+        withheld = "try_divide(sum(withheld_rows), sum(withheld_rows + row_count))"
+        verdicts = aggregate(_quotas(_flows(counted, cuts), k), [VARIANT], withheld, "bool_and(is_covered)")
+        for variant, share, is_covered in sorted(verdicts.collect()):
+            if is_covered and ((share or 0) <= max_withheld or steps[variant] == 0):
+                return cuts[variant]
+    raise UnreachableAnonymity(f"fewer than {k} rows are unchanged or withdrawn, so no second release is safe")

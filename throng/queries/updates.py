@@ -1,6 +1,7 @@
 """What corrections, additions and withdrawals do to the census and to its releases."""
 
 from functools import partial
+from secrets import randbits
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from throng.jobs.republish import republish
 from throng.operators.changes import group_turnover
 from throng.plans.anonymize import Profiles, specialize
 from throng.plans.criteria import KAnonymity
-from throng.queries.office import ROLES, SEED, K, Office
+from throng.queries.office import ROLES, K, Office
 from throng.toolkit.execution import run_together
 from throng.toolkit.folders import fresh_folder
 
@@ -36,14 +37,15 @@ def release_check_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     return group_turnover(office.census, office.table("census_changes"), office.cut("fine"), INCOME, K)
 
 
-def republish_after_changes(spark: SparkSession, folder: str) -> DataFrame:
+def republish_after_changes(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
     """The groups of a second release, with the rows that each has kept, lost and gained since the first.
 
-    Both releases are written. Each of those three numbers is 0 or at least k.
+    Both releases are written. Each of those three numbers is 0 or at least k. Whoever knows `seed` can tell
+    which rows were withheld as cover, so it is the caller's secret, or else drawn afresh and forgotten.
     """
     office = Office(spark, folder)
     first = specialize(Profiles.of(office.matched_rows().distinct("record_id"), INCOME), KAnonymity(K))
-    second = republish(first, office.census, office.table("census_changes"), SEED)
+    second = republish(first, office.census, office.table("census_changes"), randbits(63) if seed is None else seed)
     output = fresh_folder(spark, "republished")
     releases = {"first": first.release(), "second": second.release}
     run_together(spark, [partial(write_table, rows, f"{output}/{name}") for name, rows in releases.items()])
