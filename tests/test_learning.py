@@ -9,13 +9,16 @@ import pytest
 from tests.support.examples import TREES, random_people, table
 from tests.support.model import Model, census_model, entropy
 from tests.support.tables import assert_same_rows, bag, records, sample_folder
-from throng import Cut, Microdata, Taxonomy, TooLarge, load_edges
+from throng import Cut, Microdata, Taxonomy, load_edges
 from throng.learning.bayes import Examples, predict_held_out
-from throng.learning.clustering import MAX_LEAVES, merge_leaves, merges_to_edges
-from throng.learning.intervals import IntervalTrees
+from throng.learning.clustering import merge_leaves, merges_to_edges
+from throng.learning.intervals import learn_intervals
+from throng.plans import numeric
 from throng.plans.numeric import anonymize_with_intervals
 from throng.queries import learned, searches, usefulness
+from throng.queries.office import Office
 from throng.queries.usefulness_sql import INCOME_MODEL_BY_CUT
+from throng.toolkit import frames
 
 TAXONOMY = Taxonomy.from_children(TREES)
 
@@ -66,10 +69,14 @@ def test_tied_merges_go_by_name_and_a_single_leaf_has_none(spark):
     assert_same_rows(merges.collect(), merges_by_brute_force(Model(people, TREES, "pay")))
 
 
-def test_a_tree_with_too_many_leaves_to_merge_in_one_task_is_refused(spark):
-    wide = Taxonomy.from_children({"job": {"Any": [str(leaf) for leaf in range(MAX_LEAVES + 1)]}})
-    with pytest.raises(TooLarge):
-        merge_leaves(Microdata.of(table(spark, random_people(1, 1)), wide, "pay"))
+def test_a_tree_with_thousands_of_leaves_is_merged_like_with_like(spark):
+    leaves = 2_500
+    wide = Taxonomy.from_children({"job": {"Any": [str(leaf) for leaf in range(leaves)]}})
+    people = spark.range(leaves).selectExpr("string(id) AS job", "id % 2 AS pay")
+    *free, last = sorted(merge_leaves(Microdata.of(people, wide, "pay")).collect())
+    assert len(free) == leaves - 2
+    assert all(merge.cost == 0 and int(merge.left_name) % 2 == int(merge.right_name) % 2 for merge in free)
+    assert last[2:] == ("0", "1", leaves, 1.0)
 
 
 def test_merges_become_a_taxonomy_that_separates_unlike_values(spark):
@@ -101,18 +108,26 @@ def test_learned_intervals_agree_with_brute_force(spark):
     assert_same_rows(learned.learn_numeric_intervals(spark, folder).collect(), expected)
 
 
-def test_intervals_over_the_whole_integer_range_and_over_nothing(spark):
+def test_intervals_over_the_whole_integer_range_and_over_nothing(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_WINDOW_ROWS", 100)
     chance = random.Random(1)
     values = [-(2**31), 2**31 - 1, *(chance.randrange(-200_000, 200_000) for _ in range(150))]
     pairs = [(value, chance.choice("abc")) for value in values]
     rows = [{"wide": value, "none": None, "pay": name} for value, name in pairs]
-    trees = IntervalTrees(table(spark, rows, wide="int", none="int"), ["none", "wide"], "pay", min_rows=5)
-    trees.grow(trees.roots, 3)
-    assert_same_rows(trees.describe().collect(), intervals_by_brute_force("wide", pairs, 5))
+    trees = learn_intervals(table(spark, rows, wide="int", none="int"), ["none", "wide"], "pay", min_rows=5, levels=3)
+    assert_same_rows(trees.collect(), intervals_by_brute_force("wide", pairs, 5))
+
+
+def test_intervals_with_thousands_of_classes(spark):
+    chance = random.Random(1)
+    pairs = [(value, str(value * 150 + chance.randrange(400))) for value in chance.choices(range(12), k=4_000)]
+    rows = spark.createDataFrame(pairs, "size int, name string")
+    trees = learn_intervals(rows, ["size"], "name", min_rows=5, levels=3)
+    assert_same_rows(trees.collect(), intervals_by_brute_force("size", pairs, 5))
 
 
 def holds(label, value):
-    ends = [int(end) for end in re.findall(r"\d+", label)]
+    ends = [int(end) for end in re.findall(r"(?<!\d)-?\d+", label)]
     if label.startswith(("<=", ">=")):
         return value <= ends[0] if label[0] == "<" else value >= ends[0]
     return not ends or ends[0] <= value <= ends[-1]
@@ -127,7 +142,7 @@ def test_published_intervals_are_true_disjoint_and_split_where_the_class_changes
     df = table(spark, [*people, people[0] | {"age": None}], age="int")
     result = anonymize_with_intervals(df, Taxonomy.from_children(trees), ["age"], "pay", 25)
 
-    intervals = [label for attribute, label in result.cut.labels if attribute == "age"]
+    intervals = {row.age for row in result.groups().collect()}
     splits = [result.cut.taxonomy.nodes[node][:2] for node in result.cut.splits]
     expected = Counter()
     for person in people:
@@ -138,6 +153,49 @@ def test_published_intervals_are_true_disjoint_and_split_where_the_class_changes
     assert not any(holds(label, 44) and holds(label, 45) for label in intervals)
 
 
+def test_an_interval_whose_best_threshold_is_unsafe_takes_the_next_safe_one(spark):
+    # Sex gains most and is split first. The best threshold, 20, would then leave two women on their own.
+    counts = {("F", 20, "low"): 2, ("F", 30, "high"): 10, ("F", 40, "high"): 60, ("M", 20, "low"): 20}
+    counts |= {("M", 30, "low"): 5, ("M", 40, "low"): 40}
+    people = spark.createDataFrame(list(Counter(counts).elements()), "sex string, age int, pay string")
+    result = anonymize_with_intervals(people, TAXONOMY.select(["sex"]), ["age"], "pay", 10)
+    expected = [("F", "<=30", 12), ("F", ">=31", 60), ("M", "<=30", 25), ("M", ">=31", 40)]
+    assert sorted(result.groups().collect()) == expected
+
+
+def test_turns_follow_the_depth_of_the_intervals_and_no_taxonomy_bounds_their_number(spark, monkeypatch):
+    turns, safe_thresholds = [], numeric._safe_thresholds
+    monkeypatch.setattr(numeric, "_safe_thresholds", lambda *given: turns.append(given) or safe_thresholds(*given))
+    monkeypatch.setattr("throng.taxonomy.MAX_NODES", 10)
+    people = spark.range(64).selectExpr("'F' AS sex", "int(id DIV 2) AS age", "id DIV 2 AS pay")
+    groups = anonymize_with_intervals(people, TAXONOMY.select(["sex"]), ["age"], "pay", 2).groups().collect()
+    assert (len(groups), len(turns)) == (32, 6)
+
+
+def test_no_safe_and_gainful_threshold_is_left_in_the_census(spark):
+    folder, columns, k = sample_folder("sf0.001"), searches.NUMERIC_QIDS, 100
+    office, model = Office(spark, folder), census_model(folder)
+    result = anonymize_with_intervals(office.census, office.taxonomy, columns, "income", k)
+    groups, splits = result.groups().collect(), {office.taxonomy.nodes[node][:2] for node in result.cut.splits}
+    members = []
+    for record, (paths, income) in zip(records(folder, "FROM census"), model.rows):
+        if all(paths.values()) and None not in (income, *map(record.get, columns)):
+            labels = [next((n for n in path if (a, n) not in splits), path[-1]) for a, path in paths.items()]
+            labels += [next(group[c] for group in groups if holds(group[c], record[c])) for c in columns]
+            members.append((tuple(labels), record))
+    sizes = Counter(labels for labels, _ in members)
+    assert sizes == {group[:-1]: group.row_count for group in groups}
+
+    for place, column in enumerate(columns, start=8):
+        for interval in {group[column] for group in groups}:
+            inside = [(record[column], labels, record["income"]) for labels, record in members if labels[place] == interval]
+            for threshold in {value for value, _, _ in inside}:
+                left = Counter(labels for value, labels, _ in inside if value <= threshold)
+                if not any(0 < min(n, sizes[labels] - n) < k for labels, n in left.items()):
+                    sides = [[name for value, _, name in inside if (value <= threshold) == side] for side in (0, 1)]
+                    assert impurity(sides[0] + sides[1]) - sum(map(impurity, sides)) < 1e-8
+
+
 def test_the_census_is_anonymous_with_its_numeric_columns(spark):
     groups = searches.anonymize_numeric_intervals(spark, sample_folder("sf0.001")).collect()
     assert min(row.row_count for row in groups) >= 100

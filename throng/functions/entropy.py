@@ -14,10 +14,5 @@ def impurity_agg(count: str, counted: str = "true") -> str:
     return f"coalesce(sum({count}) {terms} * log2(sum({count})) - sum({count} * log2({count})) {terms}, 0)"
 
 
-def impurity(counts: str, total: str) -> str:
-    """The same measure for an array of class counts and their sum."""
-    return f"aggregate({counts}, 0D, (bits, n) -> bits + IF(n > 0, n * log2({total} / n), 0))"
-
-
 def rounded_gain(gain: str) -> str:
     return f"round({gain}, {GAIN_DIGITS})"

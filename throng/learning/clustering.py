@@ -7,7 +7,6 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from throng.errors import TooLarge
 from throng.functions.entropy import GAIN_DIGITS
 from throng.functions.literals import literal, lookup
 from throng.operators.matching import node_names
@@ -15,12 +14,9 @@ from throng.operators.microdata import CLASS, NODE, ROWS, Microdata
 from throng.taxonomy import MAX_NODES, Taxonomy
 from throng.toolkit.execution import collect_bounded
 
-# This is the only Python that runs on executors. Sent by value, it needs no install there.
+# Sent by value, the merging needs no install of this library on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task holds the cost of merging any two leaves of its tree.
-MAX_LEAVES = 2_000
-
 _MERGE_TYPES = {
     "attribute": "string",
     "merge_no": "int",
@@ -38,8 +34,6 @@ def merge_leaves(data: Microdata) -> DataFrame:
     is named after its first leaf. Spark reduces the rows to counts per leaf and class; each tree's
     merges, which depend on one another, then run in one task on those counts.
     """
-    if any(len(data.taxonomy.leaves[root]) > MAX_LEAVES for root in data.taxonomy.roots):
-        raise TooLarge(f"a tree to be learned may have {MAX_LEAVES} leaves")
     is_leaf = lookup((not children for children in data.taxonomy.children), NODE, "boolean")
     counts = data.value_counts(CLASS).where(f"{is_leaf} AND {CLASS} IS NOT NULL")
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _MERGE_TYPES.items())
@@ -83,25 +77,30 @@ def _merge_tree(counts: pd.DataFrame) -> pd.DataFrame:
     table = counts.pivot_table(ROWS, "node", CLASS, aggfunc="sum", fill_value=0).sort_index()
     names, clusters = list(table.index), table.to_numpy(dtype=np.int64, copy=True)
     total, is_open = clusters.sum(), np.ones(len(names), dtype=bool)
+    impurities = _impurity(clusters)
+    costs, partners = np.full(len(names), np.inf), np.zeros(len(names), dtype=int)
+
+    def costs_with(cluster: int, others: slice) -> np.ndarray:
+        lost = _impurity(clusters[others] + clusters[cluster]) - (impurities[others] + impurities[cluster])
+        return np.where(is_open[others], np.abs(np.round(lost / total, GAIN_DIGITS)), np.inf)
 
-    def costs_with(cluster: int) -> np.ndarray:
-        lost = _impurity(clusters + clusters[cluster]) - (_impurity(clusters) + _impurity(clusters[cluster]))
-        costs = np.where(is_open, np.abs(np.round(lost / total, GAIN_DIGITS)), np.inf)
-        costs[cluster] = np.inf
-        return costs
+    def choose_partner(cluster: int) -> None:
+        """Each cluster remembers only its cheapest merge with a later one. They are in order of names, for ties."""
+        later = np.append(costs_with(cluster, slice(cluster + 1, None)), np.inf)
+        costs[cluster], partners[cluster] = later.min(), cluster + 1 + later.argmin()
 
-    costs = np.array([costs_with(cluster) for cluster in range(len(names))])
-    merges = []
+    merges, unsure = [], range(len(names))
     for merge_no in range(1, len(names)):
-        # The matrix is symmetric and in order of names, so its first minimum settles ties.
-        left, right = divmod(costs.argmin(), len(names))
+        for cluster in unsure:
+            choose_partner(cluster)
+        left = costs.argmin()
+        right = partners[left]
         clusters[left] += clusters[right]
-        is_open[right] = False
-        merges.append(
-            (counts["attribute"][0], merge_no, names[left], names[right], clusters[left].sum(), costs[left, right])
-        )
-        costs[right] = costs[:, right] = np.inf
-        costs[left] = costs[:, left] = costs_with(left)
+        merges.append((counts["attribute"][0], merge_no, names[left], names[right], clusters[left].sum(), costs[left]))
+        impurities[left], is_open[right], costs[right] = _impurity(clusters[left]), False, np.inf
+        is_affected = np.isin(partners, (left, right))
+        is_affected[:left] |= costs_with(left, slice(left)) <= costs[:left]
+        unsure = np.flatnonzero(is_affected & is_open)
     return pd.DataFrame(merges, columns=list(_MERGE_TYPES))
 
 

@@ -1,148 +1,87 @@
-"""Learning interval trees for integer columns, by splitting where most is gained about the class."""
+"""Dividing integer columns into intervals, by splitting where most is gained about the class.
 
-from __future__ import annotations
+Intervals, values and classes are all rows of tables, so there may be any number of each.
+"""
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from throng.functions.entropy import impurity, rounded_gain
-from throng.functions.literals import literal, lookup, quoted
-from throng.operators.bands import Band
-from throng.toolkit.execution import checkpoint, collect_bounded
-from throng.toolkit.frames import aggregate, running_totals, small_table
-
-# Each class gets a column of running counts.
-MAX_CLASSES = 1_000
-
-
-@dataclass(eq=False)
-class Interval:
-    """A node of a growing tree. `before` and `through` count each class up to its start and its end."""
-
-    column: str
-    depth: int
-    before: list[int]
-    through: list[int]
-    low: int | None = None
-    high: int | None = None
-    is_examined: bool = False
-    gain: float | None = None
-    halves: tuple[Interval, ...] = ()
-
-    @property
-    def threshold(self) -> int | None:
-        return self.halves[0].high if self.halves else None
-
-    def band(self) -> Band:
-        return Band(self.low, self.high, tuple(half.band() for half in self.halves))
-
-    def walk(self) -> Iterator[Interval]:
-        yield self
-        for half in self.halves:
-            yield from half.walk()
-
-    def split(self, threshold: int, counts: list[int], gain: float) -> None:
-        self.gain = gain
-        self.halves = (
-            Interval(self.column, self.depth + 1, self.before, counts, self.low, threshold),
-            Interval(self.column, self.depth + 1, counts, self.through, threshold + 1, self.high),
-        )
-
-
-class IntervalTrees:
-    """One binary tree per 32-bit column, grown on demand. Every occurring value is tried as a threshold.
-
-    The source is read once, into running class counts per distinct value. The class counts on
-    either side of any threshold are then differences, so growing any number of intervals takes one
-    pass over that table and fetches one row per interval.
+
+from throng.functions.entropy import rounded_gain
+from throng.functions.literals import lookup, quoted
+from throng.toolkit.frames import aggregate, running_totals
+from throng.toolkit.joins import SizedTable, attach
+
+LOWEST, HIGHEST = -(2**31), 2**31 - 1
+
+# An interval is known by its column's number and its lower end.
+INTERVAL = ("column_no", "low")
+
+
+def learn_intervals(df: DataFrame, columns: Sequence[str], sensitive: str, min_rows: int, levels: int) -> DataFrame:
+    """A binary tree of intervals for each 32-bit column, from one scan of `df`.
+
+    There is a row per non-empty interval, with its `depth`, its extreme values, its rows, and its
+    `split_value` and `info_gain` if it is split. Both halves of a split keep at least `min_rows`.
+    """
+    values = df.selectExpr(
+        f"string({quoted(sensitive)}) AS class",
+        f"posexplode(array({', '.join(map(quoted, columns))})) AS (column_no, value)",
+    ).dropna()
+    stored = SizedTable.of(aggregate(values, ["column_no", "value", "class"], "count(*) AS n"), "count(*) AS rows")
+    counts, found = stored.df.selectExpr("*", f"{LOWEST} AS low", "'' AS group_id"), []
+    for depth in range(levels):
+        best = SizedTable.of(best_thresholds(counts, min_rows, stored.figures["rows"]))
+        found.append(best.df.selectExpr("*", f"{depth} AS depth"))
+        halved = attach(counts, best.select(*INTERVAL, "split_value"), INTERVAL).where("split_value IS NOT NULL")
+        counts = halved.selectExpr("* EXCEPT (low, split_value)", "IF(value > split_value, split_value + 1, low) AS low")
+    extremes = "min(value) AS low_value", "max(value) AS high_value"
+    deepest = aggregate(counts, INTERVAL, *extremes, "sum(n) AS row_count", f"{levels} AS depth")
+    deepest = deepest.selectExpr("*", "int(NULL) AS split_value", "double(NULL) AS info_gain")
+    return reduce(DataFrame.unionByName, found, deepest).selectExpr(
+        f"{lookup(columns, 'column_no', 'string')} AS column_name",
+        *("depth", "low_value", "high_value", "row_count", "split_value", "info_gain"),
+    )
+
+
+def best_thresholds(counts: DataFrame, min_rows: int, max_values: int) -> DataFrame:
+    """For each interval, the safe threshold with the highest gain; the smallest if several tie.
+
+    `counts` has `n` rows for an `INTERVAL`, a `value`, a `class` and a `group_id`, and a column has at most
+    `max_values` values. A threshold is safe if it leaves every group whole or in halves of `min_rows`. The
+    result has the interval's `low_value`, `high_value` and `row_count`, and its `split_value` and `info_gain`,
+    which are null unless a safe threshold gains something.
+
+    Moving the threshold past a value changes only the classes and groups that have this value. So both the
+    gain and the number of broken groups are running totals of such changes, and all thresholds are tried at once.
     """
 
-    def __init__(self, df: DataFrame, columns: Sequence[str], sensitive: str, min_rows: int, weight: str | None = None):
-        self.columns = list(columns)
-        self.min_rows = min_rows
-
-        values = df.selectExpr(
-            f"string({quoted(sensitive)}) AS class",
-            f"bigint({quoted(weight) if weight else 1}) AS n",
-            f"posexplode(array({', '.join(map(quoted, columns))})) AS (column_no, value)",
-        ).dropna()
-        counts = checkpoint(aggregate(values, ["column_no", "value", "class"], "sum(n) AS n"))
-        sums = aggregate(counts, ["column_no", "class"], "sum(n) AS n")
-        totals = {row[:2]: row.n for row in collect_bounded(sums, MAX_CLASSES * len(columns), "classes in all columns")}
-        classes = sorted({name for _, name in totals}) or [""]
-
-        aliases = [f"class{number}" for number in range(len(classes))]
-        side_by_side = (f"sum(IF(class = {literal(name)}, n, 0)) AS {alias}" for name, alias in zip(classes, aliases))
-        per_value = aggregate(counts, ["column_no", "value"], *side_by_side)
-        running = running_totals(per_value, ["column_no"], "value", aliases)
-        self._running = checkpoint(running.selectExpr("column_no", "value", f"array({', '.join(aliases)}) AS counts"))
-        self.roots = [
-            Interval(column, 0, [0] * len(classes), [totals.get((number, name), 0) for name in classes])
-            for number, column in enumerate(columns)
-        ]
-
-    def grow(self, intervals: Sequence[Interval], levels: int) -> None:
-        """Split the intervals, and their halves in turn, wherever something is gained.
-
-        Both halves keep at least `min_rows`, and ties go to the smallest threshold.
-        """
-        for _ in range(levels):
-            if not intervals:
-                return
-            for number, best in self._best_thresholds(intervals).collect():
-                intervals[number].split(best.value, best.counts, -best.rank)
-            for interval in intervals:
-                interval.is_examined = True
-            intervals = [half for interval in intervals for half in interval.halves]
-
-    def describe(self) -> DataFrame:
-        """One row per non-empty interval: its extreme values, its rows, and its split if it has one."""
-        intervals = [interval for root in self.roots for interval in root.walk()]
-        extremes = aggregate(
-            self._values_in(intervals), ["number"], "min(value) AS low_value", "max(value) AS high_value"
-        )
-        return extremes.selectExpr(
-            f"{lookup((i.column for i in intervals), 'number', 'string')} AS column_name",
-            f"{lookup((i.depth for i in intervals), 'number')} AS depth",
-            "low_value",
-            "high_value",
-            f"{lookup((sum(i.through) - sum(i.before) for i in intervals), 'number', 'bigint')} AS row_count",
-            f"{lookup((i.threshold for i in intervals), 'number')} AS split_value",
-            f"{lookup((i.gain for i in intervals), 'number', 'double')} AS info_gain",
-        )
-
-    def _best_thresholds(self, intervals: Sequence[Interval]) -> DataFrame:
-        def side(name: str, upper: str, lower: str) -> list[str]:
-            return [
-                f"zip_with({upper}, {lower}, (upper, lower) -> upper - lower) AS {name}_counts",
-                f"aggregate({name}_counts, 0L, (total, n) -> total + n) AS {name}_rows",
-                f"{impurity(f'{name}_counts', f'{name}_rows')} AS {name}_bits",
-            ]
-
-        sides = side("all", "through", "before") + side("left", "counts", "before") + side("right", "through", "counts")
-        gain = rounded_gain("(all_bits - (left_bits + right_bits)) / all_rows")
-        candidates = (
-            self._values_in(intervals)
-            .selectExpr("number", "value", "counts", *sides)
-            .selectExpr("*", f"IF(least(left_rows, right_rows) >= {self.min_rows:d}, -{gain}, 0) AS rank")
-        )
-        return aggregate(candidates, ["number"], "min(struct(rank, value, counts)) AS best").where("best.rank < 0")
-
-    def _values_in(self, intervals: Sequence[Interval]) -> DataFrame:
-        """The running counts of each interval's values, with the interval's `number` in the list."""
-        bounds = small_table(
-            self._running.sparkSession,
-            ((no, self.columns.index(i.column), i.low, i.high, i.before, i.through) for no, i in enumerate(intervals)),
-            number="int",
-            column_no="int",
-            low="bigint",
-            high="bigint",
-            before="array<bigint>",
-            through="array<bigint>",
-        )
-        return self._running.join(F.broadcast(bounds), "column_no").where(
-            "value BETWEEN nvl(low, value) AND nvl(high, value)"
-        )
+    def bits(left: str, total: str) -> str:
+        return " + ".join(f"({side}) * log2(greatest({side}, 1))" for side in (left, f"{total} - ({left})"))
+
+    def is_broken(left: str) -> str:
+        return f"int(least({left}, n_total - ({left})) BETWEEN 1 AND {min_rows - 1:d})"
+
+    part = [*INTERVAL, "is_class", "part"]
+    parts = counts.selectExpr(*INTERVAL, "value", "n", "stack(2, true, class, false, group_id) AS (is_class, part)")
+    parts = running_totals(aggregate(parts, [*part, "value"], "sum(n) AS n"), part, "value", ["n"], max_values)
+    changes = aggregate(
+        parts,
+        [*INTERVAL, "value"],
+        "sum(IF(is_class, n, 0)) AS n",
+        f"sum(IF(is_class, {bits('n_so_far', 'n_total')} - ({bits('n_so_far - n', 'n_total')}), 0)) AS bits",
+        f"sum(IF(is_class, 0, {is_broken('n_so_far')} - {is_broken('n_so_far - n')})) AS broken",
+    )
+    gain = rounded_gain(f"({bits('0', 'n_total')} - ({bits('n_so_far', 'n_total')}) + bits_so_far) / n_total")
+    thresholds = running_totals(changes, INTERVAL, "value", ["n", "bits", "broken"], max_values)
+    is_candidate = "broken_so_far = 0 AND n_so_far < n_total AND gain > 0"
+    return aggregate(
+        thresholds.selectExpr("*", f"{gain} AS gain"),
+        INTERVAL,
+        "min(value) AS low_value",
+        "max(value) AS high_value",
+        "sum(n) AS row_count",
+        f"min_by(value, struct(-gain, value)) FILTER (WHERE {is_candidate}) AS split_value",
+        f"max(gain) FILTER (WHERE {is_candidate}) AS info_gain",
+    )

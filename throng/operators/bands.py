@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from throng.functions.literals import literal
@@ -39,21 +39,21 @@ class Band:
         edges = (edge for part in self.parts or [self] for edge in part._edges(attribute, ROOT_LABEL))
         return Taxonomy.from_edges([(attribute, ROOT_LABEL, None), *edges])
 
-    def leaf(self, value: str, as_sql: Callable[[str], str] = literal) -> str:
-        """SQL for the label of the finest band that holds the value, or whatever `as_sql` makes of that label."""
+    def leaf(self, value: str) -> str:
+        """SQL for the label of the finest band that holds the value."""
         checks = [f"{value} IS NOT NULL"]
         checks += [f"{value} {sign} {end}" for sign, end in ((">=", self.low), ("<=", self.high)) if end is not None]
-        return f"IF({' AND '.join(checks)}, {self._descend(value, as_sql)}, NULL)"
+        return f"IF({' AND '.join(checks)}, {self._descend(value)}, NULL)"
 
     def _edges(self, attribute: str, parent: str) -> Iterator[tuple[str, str, str]]:
         yield attribute, self.label, parent
         for part in self.parts:
             yield from part._edges(attribute, self.label)
 
-    def _descend(self, value: str, as_sql: Callable[[str], str]) -> str:
+    def _descend(self, value: str) -> str:
         if not self.parts:
-            return as_sql(self.label)
-        found = self.parts[-1]._descend(value, as_sql)
+            return literal(self.label)
+        found = self.parts[-1]._descend(value)
         for part in reversed(self.parts[:-1]):
-            found = f"IF({value} <= {part.high}, {part._descend(value, as_sql)}, {found})"
+            found = f"IF({value} <= {part.high}, {part._descend(value)}, {found})"
         return found

@@ -1,22 +1,19 @@
 """Generating rows that keep a table's skew and each column's tie to the class."""
 
 from collections.abc import Mapping
-from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from throng.functions.codegen import outlined
 from throng.functions.draws import random_bits, uniform
-from throng.functions.literals import literal, lookup, quoted
+from throng.functions.literals import quoted
 from throng.operators.microdata import CLASS, NODE, ROWS, Microdata
 from throng.operators.synthesis import ROW_NO, generate
-from throng.toolkit.execution import collect_bounded
-from throng.toolkit.frames import aggregate
+from throng.toolkit.frames import aggregate, running_totals
 from throng.toolkit.joins import SizedTable, attach
 
-MAX_CLASSES = 100_000
-
 
 def generate_fitted(rows: Microdata, sensitive: str, factor: int, seed: int) -> DataFrame:
     """`factor` times as many rows as the complete `rows`, numbered by `row_no` from 0.
@@ -25,19 +22,20 @@ def generate_fitted(rows: Microdata, sensitive: str, factor: int, seed: int) ->
     class has, so no record is copied whole. A draw is a lottery: every source row holds one ticket,
     and the tickets of one value are consecutive.
     """
-    models = SizedTable.of(_class_models(rows))
-    classes = sorted(collect_bounded(models.df.select(CLASS, "class_rows"), MAX_CLASSES, "classes"))
-    *class_starts, total = accumulate((row.class_rows for row in classes), initial=0)
+    models = SizedTable.of(_class_models(rows), "count(*) AS classes", "nvl(sum(class_rows), 0) AS total")
+    classes, total = models.figures["classes"], models.figures["total"]
 
     def ticket(column: str, tickets: int | str) -> str:
         return uniform(random_bits(seed, column, ROW_NO), 0, f"{tickets} - 1")
 
+    # Tickets are sold in as many books as there are classes, so a book holds at most two classes on average.
+    book_size = max(ceil(total / max(classes, 1)), 1)
+    books = _with_first_tickets(models.df, classes).selectExpr(
+        "*", f"explode(sequence(first DIV {book_size}, (first + class_rows - 1) DIV {book_size})) AS book"
+    )
     drawn = generate(rows.spark, factor * total, {}, seed)
-    drawn = drawn.selectExpr("*", "0 AS class_no", f"{ticket(sensitive, max(total, 1))} AS class_no_ticket")
-    drawn = _find_winners(drawn, literal(class_starts, "array<bigint>"), {"class_no": len(classes)})
-    names = [row[CLASS] for row in classes] or [None]
-    name = lookup(names, "class_no", models.df.schema[CLASS].dataType.simpleString())
-    drawn = attach(drawn.selectExpr(ROW_NO, f"{name} AS {CLASS}"), models, [CLASS])
+    drawn = drawn.selectExpr(ROW_NO, f"{ticket(sensitive, max(total, 1))} AS ticket", f"ticket DIV {book_size} AS book")
+    drawn = attach(drawn, books, ["book"], "inner").where("ticket BETWEEN first AND first + class_rows - 1")
 
     # A class's tickets pass through the trees one after another, `class_rows` of them in each.
     trees = dict(zip(rows.codes, rows.taxonomy.trees.values()))
@@ -63,6 +61,15 @@ def _class_models(rows: Microdata) -> DataFrame:
     return counts.selectExpr(CLASS, "class_rows", f"{starts} AS starts")
 
 
+def _with_first_tickets(models: DataFrame, classes: int) -> DataFrame:
+    """Add each class's `first` ticket. The classes are lined up by their hashes, and by value within one hash."""
+    hashed = models.selectExpr("*", f"hash({CLASS}) AS place")
+    places = aggregate(hashed, ["place"], "sum(class_rows) AS n").selectExpr("*", "true AS everyone")
+    before = running_totals(places, ["everyone"], "place", ["n"], classes).selectExpr("place", "n_so_far - n AS before")
+    first = f"before + sum(class_rows) OVER (PARTITION BY place ORDER BY {CLASS}) - class_rows"
+    return hashed.join(before, "place").selectExpr(*models.columns, f"{first} AS first")
+
+
 def _find_winners(df: DataFrame, starts: str, spans: Mapping[str, int]) -> DataFrame:
     """Move each index column `x` on, within its span, to the last of `starts` at or before `x_ticket`.
 

@@ -17,11 +17,14 @@ from throng.operators.releases import cut_support, release_rows
 from throng.plans.criteria import KAnonymity
 from throng.plans.exhaustive import keep_safe_splits
 from throng.plans.order import NodeScores, SplitPlan
-from throng.plans.search import StepSearch, run_searches, summarize
+from throng.plans.search import GUESS_MARGIN, StepSearch, run_searches, summarize
 from throng.plans.trace import outcomes, trace
 from throng.taxonomy import Cut, Taxonomy
 from throng.toolkit.execution import checkpoint, observed
 
+# Counts that keep a further column, such as the household, are about as large as the source.
+EXACT_STEPS_PER_PASS = 3
+
 
 class Strategy(StrEnum):
     """What the search does about a split that breaks the criterion.
@@ -92,6 +95,12 @@ class Profiles:
         """Measure steps of the plan until its stop is certain."""
         self.require(criterion.k)
         search = StepSearch(plan, criterion, self.scores.likely_stop(plan, criterion.k))
+        if criterion.source_columns:
+            # Units never outnumber rows. So the cheap search by rows bounds the stop, and they are counted only near it.
+            by_rows = StepSearch(plan, KAnonymity(criterion.k), search.guess)
+            run_searches(self.eligible.grouped().checkpoint(), [by_rows])
+            bound = plan.last_step if by_rows.stop is None else by_rows.stop
+            search = StepSearch(plan, criterion, max(bound - GUESS_MARGIN, 0), steps_per_pass=EXACT_STEPS_PER_PASS)
         run_searches(self.eligible, [search], after_pass)
         return search
 

@@ -10,7 +10,6 @@ from pyspark.sql import Row
 
 from throng.functions.literals import quoted
 from throng.operators.microdata import CLASS, ROWS, Microdata
-from throng.toolkit.frames import first_per_group
 
 
 @dataclass(frozen=True)
@@ -51,6 +50,19 @@ class KAnonymity:
         return cells
 
 
+@dataclass(frozen=True)
+class KAnonymityWithin(KAnonymity):
+    """Every group has at least `k` rows, where the columns `beside` the codes are published too."""
+
+    beside: tuple[str, ...]
+
+    def condense(self, rows: Microdata) -> Microdata:
+        return rows.grouped(*self.beside)
+
+    def groups(self, rows: Microdata) -> Microdata:
+        return rows.grouped(*self.beside)
+
+
 @dataclass(frozen=True)
 class DistinctUnits(KAnonymity):
     """Every group spans at least `k` different values of `unit`, such as households."""
@@ -62,12 +74,7 @@ class DistinctUnits(KAnonymity):
         return [quoted(self.unit)]
 
     def condense(self, rows: Microdata) -> Microdata:
-        """Keep `k + 1` units per group, which proves that it, and any union with it, exceeds `k`.
-
-        Smaller groups keep all their units, so every count up to `k` stays exact.
-        """
-        units = rows.grouped(*self.source_columns)
-        return units.with_df(first_per_group(units.df, units.group_keys, quoted(self.unit), self.k + 1))
+        return rows.grouped(*self.source_columns)
 
     def groups(self, rows: Microdata) -> Microdata:
         return rows.grouped(*self.source_columns).grouped(measures=["count(*) AS unit_count"])

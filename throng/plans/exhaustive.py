@@ -15,16 +15,23 @@ LOOKAHEAD_PER_PASS = 48
 
 
 def keep_safe_splits(rows: Microdata, plan: SplitPlan, criterion: KAnonymity, safe_steps: int = 0) -> SplitPlan:
-    """The plan without the splits that would break the criterion, and without their descendants.
+    """The plan without the splits that would break the criterion, and without their descendants."""
+    return try_splits(rows, plan, criterion, safe_steps, plan.last_step)[0]
 
+
+def try_splits(
+    rows: Microdata, plan: SplitPlan, criterion: KAnonymity, safe_steps: int, count: int
+) -> tuple[SplitPlan, int]:
+    """Decide the `count` splits after the first `safe_steps`, which are known to pass.
+
+    Returns the plan without any split found unsafe or its descendants, and how many of its steps now pass.
     A split that is unsafe now stays unsafe under every finer cut. Each pass therefore tries the next
     splits in sequence, to accept as many as it can, and the cut's other nodes one by one, to
-    reject as many as it can ahead of their turn. The first `safe_steps` are known to pass.
+    reject as many as it can ahead of their turn.
     """
     accepted, pending = list(plan.splits[:safe_steps]), list(plan.splits[safe_steps:])
-    cut = plan.cut_at(safe_steps)
-    while True:
-        run = [split.node for split in pending[:STEPS_PER_PASS]]
+    cut, due = plan.cut_at(safe_steps), set(pending[:count])
+    while run := [split.node for split in pending[:STEPS_PER_PASS] if split in due]:
         others = _in_cut(pending[1:], cut)[:LOOKAHEAD_PER_PASS]
         trials = [cut.split(*run[:length]) for length in range(len(run) + 1)] + [*map(cut.split, others)]
         figures = measure_cuts(rows, [trials], criterion)
@@ -38,8 +45,7 @@ def keep_safe_splits(rows: Microdata, plan: SplitPlan, criterion: KAnonymity, sa
         accepted += pending[:taken]
         cut = trials[taken]
         pending = [split for split in pending[taken:] if rejected.isdisjoint(plan.taxonomy.paths[split.node])]
-        if not pending:
-            return replace(plan, splits=tuple(accepted))
+    return replace(plan, splits=(*accepted, *pending)), len(accepted)
 
 
 def _in_cut(splits: Sequence[Split], cut: Cut) -> list[int]:

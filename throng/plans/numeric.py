@@ -1,75 +1,125 @@
 """Anonymizing integer columns along with the categorical ones, without a taxonomy made beforehand."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
-from throng.functions.literals import quoted
-from throng.learning.intervals import Interval, IntervalTrees
-from throng.operators.bands import Band
-from throng.operators.matching import code_columns
+from throng.functions.literals import literal, quoted
+from throng.learning.intervals import HIGHEST, LOWEST, best_thresholds
+from throng.operators.bands import ROOT_LABEL
 from throng.operators.microdata import CLASS, ROWS, Microdata
-from throng.plans.anonymize import Anonymization, Profiles
-from throng.plans.criteria import KAnonymity
-from throng.plans.exhaustive import keep_safe_splits
-from throng.plans.order import NodeScores, Split, SplitPlan
+from throng.plans.anonymize import Profiles
+from throng.plans.criteria import KAnonymityWithin
+from throng.plans.exhaustive import try_splits
+from throng.plans.order import NodeScores, SplitPlan
 from throng.taxonomy import Cut, Taxonomy
-
-LEVELS_PER_GROWTH = 3
+from throng.toolkit.frames import repeat_rows
+from throng.toolkit.joins import SizedTable, attach
 
 # The usual score favours small nodes. Intervals can be divided almost without end, so it would spend
 # all the anonymity on slivers of one column. The gain summed over a node's rows puts broad splits first.
 TOTAL_GAIN = "info_gain * row_count"
 
 
-def anonymize_with_intervals(
-    df: DataFrame, taxonomy: Taxonomy, numeric: Sequence[str], sensitive: str, k: int
-) -> Anonymization:
-    """Specialize until no split is safe, with the `numeric` columns published as intervals.
-
-    Each interval splits at the threshold that tells most about the class, and competes with the
-    taxonomy's nodes by its total gain. Thresholds are looked for a few levels ahead of the search,
-    and further only where it arrives at that edge; it then carries on from the cut it has reached.
-    Rows with a null number are suppressed. `df` is read once.
-    """
-    criterion = KAnonymity(k)
-    counted = Profiles.of(Microdata.of(df, taxonomy, sensitive), sensitive, *map(quoted, numeric))
-    counted.require(k)
-    trees = IntervalTrees(counted.eligible.df, numeric, CLASS, min_rows=k, weight=ROWS)
-
-    kept, edge = SplitPlan(taxonomy, tuple(taxonomy.roots), ()), trees.roots
-    while edge:
-        trees.grow(edge, LEVELS_PER_GROWTH)
-        profiles = replace(counted, data=_with_bands(counted.data, {root.column: root.band() for root in trees.roots}))
-        kept = _carried_over(kept, profiles.data.taxonomy)
-        scores = NodeScores.collect(profiles.eligible, TOTAL_GAIN).score
-        plan = SplitPlan.best_first(kept.taxonomy, scores, kept.nodes_at(kept.last_step))
-        further = keep_safe_splits(profiles.eligible, plan, criterion)
-        kept = replace(kept, splits=kept.splits + further.splits)
-        edge = _reached_edge(trees, kept.cut_at(kept.last_step))
-    return Anonymization(profiles, criterion, kept)
+@dataclass(frozen=True)
+class IntervalRelease:
+    """The outcome of the search: the `cut`, and `cells` that count rows by its labels, intervals and class."""
 
+    cut: Cut
+    cells: Microdata
+    numeric: Sequence[str]
+    sensitive: str
+    row_count: int
 
-def _with_bands(data: Microdata, bands: Mapping[str, Band]) -> Microdata:
-    """Add a tree, and a column of codes, for each banded column."""
-    taxonomy = sum((band.taxonomy(column) for column, band in bands.items()), data.taxonomy)
+    def groups(self) -> DataFrame:
+        """One row per group: its labels, its intervals and its `row_count`."""
+        return self.cells.grouped(*_ends(len(self.numeric))).labelled(*self._intervals(), f"{ROWS} AS row_count")
 
-    def code(column: str) -> str:
-        leaf = bands[column].leaf(quoted(column), lambda label: str(taxonomy.codes[column, label]))
-        return f"{leaf} AS {code_columns(taxonomy)[column]}"
+    def release(self) -> DataFrame:
+        """One row per released row: its labels, its intervals and its sensitive value."""
+        rows = self.cells.with_df(repeat_rows(self.cells.df, ROWS, self.row_count))
+        return rows.labelled(*self._intervals(), f"{CLASS} AS {quoted(self.sensitive)}")
 
-    return Microdata(data.df.selectExpr("*", *map(code, bands)), taxonomy)
+    def _intervals(self) -> list[str]:
+        return [
+            f"""CASE WHEN _low{no} = {LOWEST} AND _high{no} = {HIGHEST} THEN {literal(ROOT_LABEL)}
+                     WHEN _low{no} = {LOWEST} THEN '<=' || _high{no}
+                     WHEN _high{no} = {HIGHEST} THEN '>=' || _low{no}
+                     WHEN _low{no} = _high{no} THEN string(_low{no})
+                     ELSE _low{no} || '-' || _high{no} END AS {quoted(column)}"""
+            for no, column in enumerate(self.numeric)
+        ]
 
 
-def _carried_over(plan: SplitPlan, grown: Taxonomy) -> SplitPlan:
-    """The same splits in the codes of the grown taxonomy."""
-    splits = (Split(grown.codes[plan.taxonomy.nodes[node][:2]], score) for node, score in plan.splits)
-    return SplitPlan(grown, tuple(grown.roots), tuple(splits))
-
-
-def _reached_edge(trees: IntervalTrees, cut: Cut) -> list[Interval]:
-    """The published intervals for which no threshold has been looked for yet."""
-    published = set(cut.labels)
-    unexamined = (interval for root in trees.roots for interval in root.walk() if not interval.is_examined)
-    return [interval for interval in unexamined if (interval.column, interval.band().label) in published]
+def anonymize_with_intervals(
+    df: DataFrame, taxonomy: Taxonomy, numeric: Sequence[str], sensitive: str, k: int
+) -> IntervalRelease:
+    """Specialize until no split is safe, with the 32-bit `numeric` columns published as intervals.
+
+    In each turn, every interval finds its best threshold among those that keep all current groups at `k`.
+    Nodes of the taxonomy that gain more in total than any such threshold go first. Otherwise the column with
+    the best one is divided. Its intervals share no rows, so all of them are split in that one turn, and turns
+    follow the depth of the intervals and not their number. The intervals are columns of the counted rows and
+    never leave the executors. Rows with a null number are suppressed. `df` is read once.
+    """
+    values = {no: f"_value{no}" for no in range(len(numeric))}
+    source = df.selectExpr("*", *(f"{quoted(numeric[no])} AS {value}" for no, value in values.items()))
+    counted = Profiles.of(Microdata.of(source, taxonomy, sensitive), sensitive, *values.values())
+    counted.require(k)
+    ends = _ends(len(numeric))
+    criterion = KAnonymityWithin(k, ends)
+    plan, steps = SplitPlan.best_first(taxonomy, NodeScores.collect(counted.eligible, TOTAL_GAIN).score), 0
+    max_values = max(counted.eligible.df.selectExpr(*(f"approx_count_distinct({v})" for v in values.values())).first())
+    whole_range = (f"{LOWEST if 'low' in end else HIGHEST} AS {end}" for end in ends)
+    rows = counted.eligible.with_df(counted.eligible.df.selectExpr("*", *whole_range))
+
+    while values:
+        thresholds = _safe_thresholds(rows.under(plan.cut_at(steps)), list(values), criterion, max_values)
+        gains = {no: gain for no in values if (gain := thresholds.figures[f"gain{no}"])}
+        # A column without a safe threshold has none under finer groups either, so its values can go.
+        values = {no: values[no] for no in gains}
+        if not gains:
+            break
+        best = max(gains, key=gains.get)
+        due = len(list(takewhile(lambda split: split.score > gains[best], plan.splits[steps:])))
+        plan, steps, steps_before = *try_splits(rows, plan, criterion, steps, due), steps
+        if steps == steps_before:
+            rows = _divided(rows, best, thresholds).grouped(CLASS, *ends, *values.values()).checkpoint()
+    plan, steps = try_splits(rows, plan, criterion, steps, plan.last_step)
+    cut = plan.cut_at(steps)
+    return IntervalRelease(cut, rows.under(cut).grouped(CLASS, *ends), numeric, sensitive, counted.eligible_rows)
+
+
+def _ends(columns: int) -> tuple[str, ...]:
+    return tuple(f"_{end}{no}" for no in range(columns) for end in ("low", "high"))
+
+
+def _safe_thresholds(
+    rows: Microdata, columns: Sequence[int], criterion: KAnonymityWithin, max_values: int
+) -> SizedTable:
+    """The intervals that can be split, with the highest total `gain` of each column as figures."""
+    each_column = ", ".join(f"{no}, _low{no}, _value{no}" for no in columns)
+    counts = rows.df.selectExpr(
+        "*", f"concat_ws(',', {', '.join(f'string({name})' for name in (*rows.codes, *criterion.beside))}) AS group_id"
+    ).selectExpr(
+        "group_id",
+        f"string({CLASS}) AS class",
+        f"{ROWS} AS n",
+        f"stack({len(columns)}, {each_column}) AS (column_no, low, value)",
+    )
+    best = best_thresholds(counts, criterion.k, max_values).where("split_value IS NOT NULL")
+    return SizedTable.of(best, *(f"max(IF(column_no = {no}, {TOTAL_GAIN}, NULL)) AS gain{no}" for no in columns))
+
+
+def _divided(rows: Microdata, no: int, thresholds: SizedTable) -> Microdata:
+    low, high, value = f"_low{no}", f"_high{no}", f"_value{no}"
+    own = thresholds.df.where(f"column_no = {no}").selectExpr(f"low AS {low}", "split_value")
+    return rows.with_df(
+        attach(rows.df, SizedTable(own, thresholds.size), [low]).selectExpr(
+            f"* EXCEPT ({low}, {high}, split_value)",
+            f"IF({value} > split_value, split_value + 1, {low}) AS {low}",
+            f"IF({value} <= split_value, split_value, {high}) AS {high}",
+        )
+    )

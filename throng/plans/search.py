@@ -34,6 +34,7 @@ class StepSearch:
     criterion: KAnonymity
     guess: int = 0
     figures: dict[int, Row] = field(default_factory=dict)
+    steps_per_pass: int = field(default_factory=lambda: STEPS_PER_PASS)
 
     @property
     def passed(self) -> int:
@@ -52,8 +53,8 @@ class StepSearch:
             overshoot = 2 * max(first - self.guess, 0) + GUESS_MARGIN
             end = min(self.guess + overshoot, self.plan.last_step) + 1
         if not self.figures:
-            first = max(end - STEPS_PER_PASS, 0)
-        stride = max(1, -(-(end - first) // STEPS_PER_PASS))
+            first = max(end - self.steps_per_pass, 0)
+        stride = max(1, -(-(end - first) // self.steps_per_pass))
         return sorted(range(end - 1, first - 1, -stride))
 
     def chosen_step(self, rollback: int = 1) -> int:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from throng.datasets.census import INCOME
 from throng.learning.clustering import learned_taxonomy, merge_leaves
-from throng.learning.intervals import IntervalTrees
+from throng.learning.intervals import learn_intervals
 from throng.plans.anonymize import anonymize
 from throng.plans.comparison import compare
 from throng.queries.office import K, Office
@@ -27,6 +27,4 @@ def learned_taxonomy_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def learn_numeric_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Interval trees for the numeric columns, split where most is gained about income."""
-    trees = IntervalTrees(Office(spark, folder).census, INTERVAL_COLUMNS, INCOME, min_rows=K)
-    trees.grow(trees.roots, INTERVAL_LEVELS)
-    return trees.describe()
+    return learn_intervals(Office(spark, folder).census, INTERVAL_COLUMNS, INCOME, min_rows=K, levels=INTERVAL_LEVELS)

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from throng.functions.literals import literal, quoted
+from throng.toolkit.execution import checkpoint
 
 MIN_ROWS_PER_TASK = 30_000
 MAX_ROWS_PER_TASK = 10_000_000
 CHUNKS_PER_TASK = 16
+MAX_WINDOW_ROWS = 1_000_000
 
 # Sketches are merged in two levels, so that no task merges those of a whole scan.
 SKETCH_GROUPS = 512
@@ -86,18 +88,27 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: str, count: int)
     return ranked(df)
 
 
-def running_totals(df: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str]) -> DataFrame:
-    """Replace `counts` by their running totals along the 32-bit column `order`, unique within `keys`.
+def running_totals(df: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str], max_rows: int) -> DataFrame:
+    """Add `x_so_far` and `x_total` for each x of `counts`, along the 32-bit column `order`, unique within `keys`.
 
-    The totals run within blocks of 2^16 values and then across the at most 2^16 blocks, which
-    bounds the rows of every window.
+    If a key may have too many rows for one task, going by `max_rows`, the totals run within blocks of 2^16
+    values and then across the at most 2^16 blocks, which bounds the rows of every window.
     """
+
+    def sums(partition: Sequence[str], along: str) -> dict[str, str]:
+        whole = f"PARTITION BY {', '.join(partition)} ORDER BY {along} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        frames = {"so_far": "CURRENT ROW", "total": "UNBOUNDED FOLLOWING"}
+        return {f"{n}_{name}": f"sum({n}) OVER ({whole} {end})" for n in counts for name, end in frames.items()}
+
+    def with_sums(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+        return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in columns.items()))
+
+    if max_rows <= MAX_WINDOW_ROWS:
+        return with_sums(df, sums(keys, order))
     blocks = [*keys, "_block"]
-    rows = df.selectExpr("*", f"shiftright({order}, 16) AS _block")
-    earlier = f"PARTITION BY {', '.join(keys)} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    offsets = aggregate(rows, blocks, *(f"sum({n}) AS {n}" for n in counts)).selectExpr(
-        *blocks, *(f"coalesce(sum({n}) OVER ({earlier}), 0) AS {n}_offset" for n in counts)
-    )
-    within = f"PARTITION BY {', '.join(blocks)} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
-    totals = {n: F.expr(f"{n}_offset + sum({n}) OVER ({within})") for n in counts}
-    return rows.join(offsets, blocks).withColumns(totals).select(df.columns)
+    rows = checkpoint(df).selectExpr("*", f"shiftright({order}, 16) AS _block")
+    across = with_sums(aggregate(rows, blocks, *(f"sum({n}) AS {n}" for n in counts)), sums(keys, "_block"))
+    before = across.selectExpr(*blocks, *(f"{n}_so_far - {n} AS {n}_before" for n in counts), *(f"{n}_total" for n in counts))
+    within = sums(blocks, order)
+    totals = with_sums(rows.join(before, blocks), {f"{n}_so_far": f"{n}_before + {within[f'{n}_so_far']}" for n in counts})
+    return totals.select(*df.columns, *within)
