@@ -13,6 +13,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample tables in {scale}")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 

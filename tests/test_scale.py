@@ -1,5 +1,6 @@
 """What keeps the jobs working on a large cluster: bounded tasks, bounded broadcasts and lean plans."""
 
+import math
 import re
 from types import SimpleNamespace
 
@@ -9,8 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.support.examples import TREES, random_people, table
 from tests.support.tables import bag, sample_folder
-from throng import MissingSharedFolder, Taxonomy, TooLarge, anonymize
-from throng.queries import labels, risks, scores, synthetic
+from throng import Microdata, MissingSharedFolder, Taxonomy, TooLarge, anonymize
+from throng.jobs.requests import shared_counts
+from throng.operators.fitted import generate_fitted
+from throng.plans.anonymize import Profiles
+from throng.plans.criteria import DistinctUnits
+from throng.queries import areas, labels, risks, scores, synthetic
 from throng.toolkit import frames, joins
 from throng.toolkit.execution import collect_bounded
 from throng.toolkit.folders import fresh_folder, shared_folder
@@ -116,3 +121,40 @@ def test_core_plans_scan_once_and_need_no_join_and_no_python(spark, plan_of, que
 def test_only_the_needed_columns_are_read(spark, plan_of):
     plan = plan_of(labels.subtree_lookup(spark, sample_folder("sf0.001")))
     assert "ReadSchema: struct<record_id:bigint,workclass:string>" in plan
+
+
+def test_beyond_the_broadcast_limit_a_join_still_scans_its_large_side_once(spark, session_settings, plan_of):
+    with session_settings(NO_HELP_FROM_SPARK):
+        for query in (areas.area_generalize_by_level, risks.register_linkage_raw):
+            plan = plan_of(query(spark, sample_folder("sf0.001")))
+            assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
+            assert "BroadcastExchange" not in plan
+
+
+def test_nested_and_binary_values_count_towards_a_table_s_size(spark):
+    for value in ("binary(text)", "struct(text)", "map(1, text)", "array(struct(array(text)))"):
+        table = spark.range(1).selectExpr("repeat('x', 5000) AS text").selectExpr(f"{value} AS value")
+        assert 5000 < joins.SizedTable.of(table).size < 5200
+
+
+def test_write_ins_add_no_rows_to_the_counts_that_requests_share(spark):
+    people = spark.range(1000).selectExpr("IF(id < 9, ' Clerk', 'write-in ' || id) AS job", "'F' AS sex", "' x' AS pay")
+    taxonomy = Taxonomy.from_children(TREES)
+    counts = shared_counts(people, [(taxonomy.select(["job"]), "sex"), (taxonomy.select(["sex"]), "pay")])
+    assert bag(counts) == {("Clerk", "F", " x", 9): 1, (None, "F", " x", 991): 1}
+
+
+def test_fitted_rows_are_drawn_from_more_classes_than_could_be_fetched(spark):
+    people = spark.range(120_000).selectExpr("IF(id % 2 = 0, 'F', 'M') AS sex", "id AS pay")
+    rows = generate_fitted(Microdata.of(people, Taxonomy.from_children(TREES).select(["sex"]), "pay"), "pay", 1, 1)
+    figures = rows.selectExpr("count(*)", "count_if((sex = 'F') != (pay % 2 = 0))", "count(DISTINCT pay)").first()
+    assert figures == (120_000, 0, pytest.approx(120_000 * (1 - math.exp(-1)), rel=0.01))
+
+
+def test_the_figures_of_a_search_by_units_are_exact(spark):
+    people = spark.range(600).selectExpr("IF(id < 200, 'F', 'M') AS sex", "'low' AS pay", "id DIV 2 AS home")
+    criterion = DistinctUnits(5, "home")
+    source = Microdata.of(people, Taxonomy.from_children(TREES).select(["sex"]), "pay")
+    profiles = Profiles.of(source, "pay", *criterion.source_columns)
+    figures = profiles.search(profiles.plan(), criterion).figures
+    assert {step: (row.k, row.released_rows) for step, row in figures.items()} == {0: (300, 600), 1: (100, 600)}

@@ -1,13 +1,14 @@
 """The estimates, against exact answers and the error that each may have."""
 
 import math
+import shutil
 from collections import defaultdict
 
 import pytest
 
 from tests.support.examples import table
 from tests.support.tables import records, sample_folder
-from throng.operators.sketches import distinct_combinations, numeric_quantiles
+from throng.operators.sketches import distinct_combinations, numeric_quantiles, sample_table
 from throng.queries import profiles, risks, scores
 from throng.queries.office_sql import CUT_GROUPS, MATCHED, QID_LIST, statement
 from throng.queries.scores_sql import SPLIT_SCORES
@@ -90,3 +91,14 @@ def test_sampled_gains(spark, session_settings, folder):
             assert abs(row.gain_estimate - whole["info_gain"]) <= 5 / math.sqrt(row.sample_rows)
         else:
             assert row.gain_estimate is None
+
+
+def test_files_of_one_name_in_different_folders_are_sampled_independently_wherever_the_table_lies(spark, tmp_path):
+    spark.range(2_000, numPartitions=1).selectExpr("id DIV 2 AS n", "id % 2 AS part").write.parquet(
+        f"{tmp_path}/here", partitionBy="part"
+    )
+    shutil.copytree(tmp_path / "here", tmp_path / "moved" / "there")
+    paths = f"{tmp_path}/here", f"{tmp_path}/moved/there"
+    here, there = (set(sample_table(spark.read.parquet(path), path, 0.1, 1).collect()) for path in paths)
+    assert here == there
+    assert len({n for n, part in here if (n, 1 - part) in here}) < 30 < len(here)

@@ -1,13 +1,15 @@
 """Serving a list of release requests from one scan of the table."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
+from throng.functions.literals import literal, quoted
+from throng.functions.text import trimmed
 from throng.jobs.outputs import write_table
 from throng.jobs.publish import publish
 from throng.operators.frequency import frequency_table
@@ -81,12 +83,31 @@ def serve_requests(
             outcomes.append(Outcome(request.request_name, "invalid"))
 
     if alike:
-        counts = checkpoint(frequency_table(df, [*qids, *sensitive]))
+        counts = checkpoint(shared_counts(df, alike))
         actions = [partial(_serve_alike, counts, *roles, members, folder) for roles, members in alike.items()]
         outcomes += [outcome for served in run_together(spark, actions) for outcome in served]
     return write_table(small_table(spark, outcomes, **_OUTCOME_TYPES), f"{folder}/outcomes")
 
 
+def shared_counts(df: DataFrame, roles: Collection[tuple[Taxonomy, str]]) -> DataFrame:
+    """A frequency table that serves each of the (taxonomy, sensitive column) as well as `df` would.
+
+    Only sensitive columns keep their text. In the others, all values that none of the taxonomies knows are
+    one null, so write-ins add no rows.
+    """
+    labels = defaultdict(set)
+    for taxonomy, _ in roles:
+        for node in taxonomy.nodes:
+            labels[node.attribute].add(node.label)
+    values = {name: _if_known(trimmed(quoted(name)), known) for name, known in labels.items()}
+    values |= {sensitive: quoted(sensitive) for _, sensitive in roles}
+    return frequency_table(df.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items())), [*values])
+
+
+def _if_known(value: str, labels: set[str]) -> str:
+    return f"IF({value} IN ({', '.join(map(literal, sorted(labels)))}), {value}, NULL)"
+
+
 def _serve_alike(
     counts: DataFrame, taxonomy: Taxonomy, sensitive: str, requests: Sequence[Request], folder: str
 ) -> Sequence[Outcome]:

@@ -25,10 +25,7 @@ def link_to_records(
     key_names, revealed_names = [quoted(name) for name in keys], [quoted(name) for name in revealed]
     own = [quoted(name) for name in register.columns if name not in (*exact, *taxonomy.attributes)]
     entries = encode(register, taxonomy).selectExpr(*own, *key_names)
-
-    # The register is the smaller side, so most records are dropped before they are compared for copies.
-    sought = entries.selectExpr(*key_names).dropna().distinct()
-    linkable = attach(encode(records, taxonomy).selectExpr(*key_names, *revealed_names), sought, keys, "inner")
+    linkable = encode(records, taxonomy).selectExpr(*key_names, *revealed_names).dropna(subset=key_names)
     candidates = aggregate(
         linkable.distinct(),
         key_names,
