@@ -1,16 +1,20 @@
 """Publishing a table, under a cut that was searched for or under one that was chosen by hand."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from throng.errors import UnreachableAnonymity
-from throng.functions.literals import quoted
+from throng.functions.literals import literal, quoted
 from throng.jobs.outputs import JobResult, require_unwritten, write_report, write_table
 from throng.operators.frequency import measure_k
 from throng.operators.microdata import CLASS, ROWS, Microdata
-from throng.operators.releases import release_rows
+from throng.operators.releases import cut_support, release_rows
 from throng.plans.anonymize import Anonymization
+from throng.plans.joint import PUBLISHED, JointCut
 from throng.taxonomy import Cut, Taxonomy
 from throng.toolkit.execution import checkpoint, observed, run_together
+from throng.toolkit.frames import aggregate, repeat_rows
 
 
 def publish(result: Anonymization, folder: str, file_format: str = "parquet", with_trace: bool = True) -> JobResult:
@@ -30,6 +34,26 @@ def publish(result: Anonymization, folder: str, file_format: str = "parquet", wi
     return JobResult(release, summary._asdict())
 
 
+def publish_jointly(result: JointCut, sensitive: str, column: str, folder: str) -> JobResult:
+    """Write `release`, `cut` and `report` of a joint search, with the hierarchy's nodes as the attribute `column`.
+
+    Of those nodes, `cut` lists the ones that have rows. The release is returned in short, with a `row_count`.
+    """
+    cells = result.cells
+    require_unwritten(cells.spark, folder)
+    sizes = cells.grouped(PUBLISHED).df.selectExpr(f"min({ROWS}) AS k", f"sum({ROWS}) AS released").first()
+    published = f"{PUBLISHED} AS {quoted(column)}", f"{CLASS} AS {quoted(sensitive)}"
+    nodes = aggregate(cells.df, [f"{literal(column)} AS attribute", f"string({PUBLISHED}) AS node"], f"sum({ROWS})")
+    tables = {
+        "release": cells.with_df(repeat_rows(cells.df, ROWS, sizes.released)).labelled(*published),
+        "cut": cut_support(cells, result.cut).union(nodes),
+    }
+    run_together(cells.spark, [partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()])
+    report = {"final_k": sizes.k, "input_rows": result.input_rows, "suppressed_rows": result.input_rows - sizes.released}
+    write_report(cells.spark, folder, report)
+    return JobResult(cells.labelled(*published, f"{ROWS} AS row_count"), report)
+
+
 def publish_under_cut(df: DataFrame, cut: Cut, sensitive: str, k: int, folder: str) -> JobResult:
     """Write the `release` of a fixed cut without its groups below `k`, and measure k on what was written."""
     require_unwritten(df.sparkSession, folder)

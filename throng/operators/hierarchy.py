@@ -73,7 +73,7 @@ def ancestors_at(df: DataFrame, column: str, edges: DataFrame, level: int, top:
     """
     if level < 0:
         raise ValueError("a level cannot be negative")
-    paths = _sound_paths(edges)
+    paths = sound_paths(edges)
     if top is not None:
         branch = f"slice(path, int(array_position(path, {top:d})), size(path))"
         paths = paths.where(f"array_contains(path, {top:d})").selectExpr("node_id", f"{branch} AS path")
@@ -84,9 +84,13 @@ def ancestors_at(df: DataFrame, column: str, edges: DataFrame, level: int, top:
 def score_nodes(df: DataFrame, column: str, sensitive: str, edges: DataFrame) -> DataFrame:
     """The split scores of every sound `node_id` that has children, over the rows whose `column` names one."""
     counts = aggregate(df, [f"{quoted(column)} AS node_id", f"{quoted(sensitive)} AS {CLASS}"], f"count(*) AS {ROWS}")
+    return score_counts(counts, sound_paths(edges))
+
+
+def score_counts(counts: DataFrame, paths: DataFrame) -> DataFrame:
+    """`score_nodes` for rows that are counted by `node_id` and class already."""
     lineage = (
-        _sound_paths(edges)
-        .join(counts, "node_id", "left")
+        paths.join(counts, "node_id", "left")
         .selectExpr("*", f"posexplode(path) AS (depth, {NODE})")
         .selectExpr(NODE, f"get(path, depth - 1) AS {PARENT}", CLASS, ROWS)
     )
@@ -102,7 +106,7 @@ def publishable_nodes(df: DataFrame, column: str, edges: DataFrame, k: int) -> D
     rows stop at the first node on their path that cannot be split. Too small trees give no rows.
     """
     counts = aggregate(df, [f"{quoted(column)} AS node_id"], "count(*) AS own_rows")
-    lineage = checkpoint(_sound_paths(edges).join(counts, "node_id")).selectExpr(
+    lineage = checkpoint(sound_paths(edges).join(counts, "node_id")).selectExpr(
         "*", "posexplode(path) AS (depth, published_id)"
     )
     parts = aggregate(lineage, ["published_id", "get(path, depth + 1) AS child_id"], "sum(own_rows) AS n")
@@ -121,5 +125,6 @@ def anonymize_column(df: DataFrame, column: str, edges: DataFrame, k: int) -> Da
     return attach(df, publishable_nodes(df, column, edges, k).withColumnRenamed("node_id", column), [column])
 
 
-def _sound_paths(edges: DataFrame) -> DataFrame:
+def sound_paths(edges: DataFrame) -> DataFrame:
+    """The `path` of each `node_id` that descends from a root."""
     return resolve_paths(edges).where("status = 'ok'").drop("status")

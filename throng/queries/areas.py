@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from throng.datasets.census import INCOME
+from throng.jobs.publish import publish_jointly
 from throng.operators.hierarchy import ancestors_at, anonymize_column, describe_nodes, score_nodes
+from throng.plans.joint import specialize_jointly
 from throng.queries.office import K, Office
+from throng.toolkit.folders import fresh_folder
 
 
 def area_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,5 +36,12 @@ def area_anonymize(spark: SparkSession, folder: str) -> DataFrame:
     return homes.selectExpr("record_id", "published_id AS published_area_id", "group_size")
 
 
+def anonymize_with_area(spark: SparkSession, folder: str) -> DataFrame:
+    """A release in which the home area is a ninth quasi-identifier, by group and income."""
+    office = Office(spark, folder)
+    result = specialize_jointly(office.census, office.taxonomy, INCOME, "area_id", _edges(office), K)
+    return publish_jointly(result, INCOME, "published_area_id", fresh_folder(spark, "with-area")).rows
+
+
 def _edges(office: Office) -> DataFrame:
     return office.table("areas").selectExpr("area_id AS node_id", "parent_id")
