@@ -33,7 +33,7 @@ def test_odd_sketches_estimate_high_similarities_and_the_screen_passes_every_pai
 
 
 def test_large_groups_around_the_threshold_lose_no_link_in_small_tiles_and_repeated_tasks(spark, monkeypatch):
-    for name, value in {"CHUNK_SIZE": 4, "FIRST_QUOTA": 1, "QUOTA_GROWTH": 12, "CONFIRM_PAIRS": 100}.items():
+    for name, value in {"CHUNK_SKETCHES": 4, "PROPOSALS": 1, "CHUNK_TEXTS": 4, "CONFIRM_PAIRS": 100}.items():
         monkeypatch.setattr(linking, name, value)
     generator = random.Random(5)
     tight, loose, chain = prose(generator, 300), prose(generator, 70), prose(generator, 400).split()

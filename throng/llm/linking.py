@@ -1,17 +1,18 @@
 """From locality-sensitive buckets to the classes of confirmed links, without listing a bucket's pairs.
 
 Any two texts that share a bucket and have close sketches are candidates. Few of them need confirming, because
-a link within a class adds nothing. So the work goes in passes. In each, a text proposes only its best few
-candidates outside its class; those are confirmed on the whole texts, and classes merge. A bucket that lies in
-one class is finished. The quota grows until nobody has a candidate left, so no link between classes is lost.
+a link within a class adds nothing. So there are two passes.
 
-Sketches are compared in tiles of a bounded size. The first pass only compares within chunks of a large bucket,
-which takes linear time and joins a large group of near copies. Later passes skip the pairs within that group.
+1. Each text proposes its best few candidates from its own chunk of each bucket, and those are confirmed. This
+   takes linear time, and joins nearly all of a group of near copies however large it is.
+2. Only buckets that still span several classes go on. Their texts that have a candidate in another class are
+   set against each other in tiles, where candidates are confirmed on the spot and only new links come out.
+   Pairs within a bucket's largest class are skipped, and no other is, so no link between classes is lost.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from math import ceil, sqrt
 from typing import Any
 
@@ -23,17 +24,26 @@ from pyspark.sql import functions as F
 from throng.llm.components import connected_components
 from throng.llm.tables import materialize
 from throng.llm.tasks import map_groups, map_rows
-from throng.toolkit.frames import first_per_group
+from throng.toolkit.frames import aggregate, first_per_group
 from throng.toolkit.joins import SizedTable, attach, join_sized
 
-CHUNK_SIZE = 256
-FIRST_QUOTA = 3
-QUOTA_GROWTH = 64
+PROPOSALS = 3
+
+# A tile holds one or two chunks. These are the sketches in a chunk, and the most texts in one.
+CHUNK_SKETCHES = 256
+CHUNK_TEXTS = 1024
+
+# Fewer texts are still dealt into up to this many chunks of the least size, so that more cores share the work.
+SPREAD_CHUNKS = 12
+MIN_CHUNK_TEXTS = 96
 
 # About the most that one task confirms at once: the bytes of its texts, and its pairs.
 CONFIRM_BYTES = 16 * 1024 * 1024
 CONFIRM_PAIRS = 50_000
 
+_LINKS = "low bigint, high bigint"
+_ROWS_AT_ONCE = 32
+
 
 @dataclass(frozen=True)
 class LinkTest:
@@ -67,93 +77,48 @@ def link_classes(signatures: DataFrame, texts: DataFrame, test: LinkTest) -> Dat
 
 
 def _search(nodes: DataFrame, texts: DataFrame, test: LinkTest) -> SizedTable:
-    members = nodes.select("id", "sketch", F.explode("buckets").alias("bucket"))
-    shared = materialize(members.groupBy("bucket").agg(F.count("*").alias("loose")).where("loose > 1"))
-    members = materialize(attach(members.drop("sketch"), shared, ["bucket"], "inner").distinct()).df
+    members = nodes.select("id", F.explode("buckets").alias("bucket"))
+    shared = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    members = materialize(attach(members, shared, ["bucket"], "inner").distinct()).df
     involved = materialize(members.select("id").distinct())
     sketches = materialize(join_sized(nodes.select("id", "sketch"), involved, ["id"], "left_semi").distinct())
-    texts = materialize(join_sized(texts, involved, ["id"], "left_semi"))
-
-    members = members.withColumns({"component": F.col("id"), "is_settled": F.lit(False), "settled": F.lit(0)})
-    classes = SizedTable(members.select("id", "component").limit(0), 0)
-    quota, is_first_pass = FIRST_QUOTA, True
-    while True:
-        proposals = _propose(join_sized(members, sketches, ["id"], "inner"), test, quota, is_first_pass)
-        links = _confirm(proposals, texts, test) if proposals.figures["rows"] else proposals
-        if links.figures["rows"]:
-            known = classes.df.selectExpr("component AS low", "id AS high")
-            classes = connected_components(links.df.unionByName(known))
-        if not (is_first_pass or proposals.figures["has_more"]):
-            return classes
-        unfinished = _unfinished(members.select("bucket", "id"), classes)
-        if not unfinished.figures["rows"]:
-            return classes
-        members, quota, is_first_pass = unfinished.df, quota * QUOTA_GROWTH, False
-
-
-def _unfinished(members: DataFrame, classes: SizedTable) -> SizedTable:
-    """The members of buckets that span several classes. Those of a bucket's largest class are settled."""
-    members = join_sized(members, classes, ["id"]).withColumn("component", F.coalesce("component", "id"))
-    buckets = (
-        members.groupBy("bucket", "component")
-        .agg(F.count("*").alias("size"))
-        .groupBy("bucket")
-        .agg(F.max_by("component", "size").alias("largest"), F.max("size").alias("settled"), F.sum("size").alias("all"))
-        .where("all > settled")
-        .selectExpr("bucket", "largest", "settled", "all - settled AS loose")
+    texts = materialize(join_sized(texts, sketches, ["id"], "inner"))
+
+    classes = connected_components(_confirm(_propose(join_sized(members, sketches, ["id"], "inner"), test), texts, test))
+    contenders = _contenders(join_sized(_unfinished(members, classes), sketches, ["id"], "inner"), test)
+    if not contenders.figures["rows"]:
+        return classes
+    links = _settle(contenders.df, texts, test)
+    known = classes.df.selectExpr("component AS low", "id AS high")
+    return connected_components(links.df.unionByName(known)) if links.figures["rows"] else classes
+
+
+def _propose(members: DataFrame, test: LinkTest) -> SizedTable:
+    """The pairs (`low`, `high`) of each member and its best candidates within its chunks."""
+    count = PROPOSALS
+
+    def best_candidates(chunks: Iterator[tuple]) -> Iterator[tuple]:
+        for ids, sketches in chunks:
+            ids, distances = np.array(ids), _distances(sketches)
+            ranks = np.where(ids[:, None] == ids, test.max_distance + 1, np.maximum(distances, test.sure_distance))
+            partners = np.argsort(ranks, kind="stable")[:, :count]
+            rows, places = np.nonzero(np.take_along_axis(ranks, partners, axis=1) <= test.max_distance)
+            yield ids[rows], ranks[rows, partners[rows, places]], ids[partners[rows, places]]
+
+    chunks = (
+        members.withColumn("chunk", F.pmod(F.xxhash64("bucket", "id"), F.ceil(F.col("size") / CHUNK_SKETCHES)))
+        .repartition("bucket", "chunk")
+        .groupBy("bucket", "chunk")
+        .agg(F.sort_array(F.collect_list(F.struct("id", "sketch"))).alias("members"))
+        .select("members.id", "members.sketch")
     )
-    members = attach(members, materialize(buckets), ["bucket"], "inner")
-    return materialize(members.withColumn("is_settled", F.col("component") == F.col("largest")).drop("largest"))
-
+    found = map_rows(chunks, best_candidates, "id array<bigint>, distance array<smallint>, partner array<bigint>")
+    candidates = found.select(F.inline(F.arrays_zip(*found.columns))).distinct()
+    best = first_per_group(candidates, ["id"], "distance, partner", count)
+    return materialize(best.selectExpr("least(id, partner) AS low", "greatest(id, partner) AS high"))
 
-def _propose(members: DataFrame, test: LinkTest, quota: int, within_chunks: bool) -> SizedTable:
-    """The pairs (`low`, `high`) of each member and its best `quota` candidates, and whether any perhaps `has_more`.
 
-    A bucket's loose members are dealt into chunks, and its settled ones into further chunks. A tile sets a
-    loose chunk against itself or a later chunk.
-    """
-    loose_chunks, settled_chunks = (F.ceil(F.col(name) / CHUNK_SIZE) for name in ("loose", "settled"))
-    draw, chunk, is_settled = F.xxhash64("bucket", "id"), F.col("chunk"), F.col("is_settled")
-    own_chunk = F.when(is_settled, loose_chunks + F.pmod(draw, settled_chunks)).otherwise(F.pmod(draw, loose_chunks))
-    last_opposite = loose_chunks + F.when(is_settled, 0).otherwise(settled_chunks) - 1
-    opposites = F.array(chunk) if within_chunks else F.sequence(F.lit(0), last_opposite)
-    member = F.struct("id", "component", "sketch", F.sign(chunk - F.col("opposite")).alias("side"))
-    tiles = (
-        members.withColumn("chunk", own_chunk)
-        .withColumn("opposite", F.explode(opposites))
-        .withColumn("tile", F.struct("bucket", F.least("chunk", "opposite"), F.greatest("chunk", "opposite")))
-        .repartition("tile")
-        .groupBy("tile")
-        .agg(F.collect_list(member).alias("members"))
-        .select("members.id", "members.component", "members.sketch", "members.side")
-    )
-    screen = partial(_best_candidates, test=test, count=quota)
-    candidates = map_rows(tiles, screen, "id bigint, distance array<smallint>, partner array<bigint>")
-    candidates = candidates.select("id", F.inline(F.arrays_zip("distance", "partner"))).distinct()
-    pairs = first_per_group(candidates, ["id"], "distance, partner", quota).selectExpr(
-        "least(id, partner) AS low", "greatest(id, partner) AS high", "_rank"
-    )
-    return materialize(pairs, f"count_if(_rank = {quota}) > 0 AS has_more")
-
-
-def _best_candidates(tiles: Iterator[tuple], test: LinkTest, count: int) -> Iterator[tuple]:
-    for ids, components, sketches, sides in tiles:
-        order = np.argsort(ids)
-        words = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(ids), -1)[order]
-        ids, components, sides = (np.array(values)[order] for values in (ids, components, sides))
-        distances = np.zeros((len(ids), len(ids)), np.int16)
-        for word in words.T:
-            distances += np.bitwise_count(word[:, None] ^ word)
-        is_candidate = (distances <= test.max_distance) & (components[:, None] != components)
-        is_candidate &= sides[:, None] == -sides
-        for row in np.flatnonzero(is_candidate.any(axis=1)):
-            partners = np.flatnonzero(is_candidate[row])
-            ranks = np.maximum(distances[row, partners], test.sure_distance)
-            best = np.argsort(ranks, kind="stable")[:count]
-            yield ids[row], ranks[best], ids[partners[best]]
-
-
-def _confirm(pairs: SizedTable, texts: SizedTable, test: LinkTest) -> SizedTable:
+def _confirm(pairs: SizedTable, texts: SizedTable, test: LinkTest) -> DataFrame:
     """The `pairs` that are links.
 
     Pairs are dealt to the cells of a square grid by the hashes of their two ids. A text travels once to each
@@ -172,12 +137,105 @@ def _confirm(pairs: SizedTable, texts: SizedTable, test: LinkTest) -> SizedTable
         .agg(F.collect_set("partner").alias("partners"))
     )
     cells = needed.join(texts.df.hint("merge"), "id").groupBy("cell")
-    return materialize(map_groups(cells, partial(_links_in, test=test), "low bigint, high bigint"))
+    return materialize(map_groups(cells, partial(_confirm_cell, test=test), _LINKS)).df
 
 
-def _links_in(cell: pa.Table, test: LinkTest) -> pa.Table:
+def _confirm_cell(cell: pa.Table, test: LinkTest) -> pa.Table:
     ids = cell["id"].to_pylist()
     prepared = {each: test.prepare(text.as_py()) for each, text in zip(ids, cell["text"])}
     pairs = ((low, high) for low, partners in zip(ids, cell["partners"].to_pylist()) for high in partners)
-    links = np.array([pair for pair in pairs if test.is_link(*map(prepared.get, pair))], np.int64).reshape(-1, 2)
-    return pa.table({"low": links[:, 0], "high": links[:, 1]})
+    return _link_table([pair for pair in pairs if test.is_link(*map(prepared.get, pair))])
+
+
+def _unfinished(members: DataFrame, classes: SizedTable) -> DataFrame:
+    """The members of buckets that span several classes. Those of the bucket's `largest` class are settled."""
+    members = join_sized(members, classes, ["id"]).withColumn("component", F.coalesce("component", "id"))
+    buckets = aggregate(
+        aggregate(members, ["bucket", "component"], "count(*) AS n"),
+        ["bucket"],
+        "max(struct(n, component)).component AS largest",
+        f"ceil(max(n) / {CHUNK_SKETCHES}) AS settled_chunks",
+        f"ceil((sum(n) - max(n)) / {CHUNK_SKETCHES}) AS loose_chunks",
+    )
+    return attach(members, materialize(buckets.where("loose_chunks > 0")), ["bucket"], "inner")
+
+
+def _contenders(members: DataFrame, test: LinkTest) -> SizedTable:
+    """The members that have a candidate in another class. Buckets with one `largest` class become one from here on."""
+
+    def with_candidates(tiles: Iterator[tuple]) -> Iterator[tuple]:
+        for largest, ids, components, sides, sketches in tiles:
+            has_candidate = _candidates(np.array(components), np.array(sides), sketches, test).any(axis=1)
+            yield largest, np.array(ids)[has_candidate], np.array(components)[has_candidate]
+
+    tiles = (
+        _tiled(members, "bucket")
+        .repartition("tile")
+        .groupBy("tile", "largest")
+        .agg(F.collect_list(F.struct("id", "component", "side", "sketch")).alias("members"))
+        .select("largest", "members.id", "members.component", "members.side", "members.sketch")
+    )
+    found = map_rows(tiles, with_candidates, "largest bigint, id array<bigint>, component array<bigint>")
+    return materialize(found.select("largest", F.inline(F.arrays_zip("id", "component"))).distinct())
+
+
+def _settle(contenders: DataFrame, texts: SizedTable, test: LinkTest) -> SizedTable:
+    """Enough links to join any two classes that have a link between their contenders."""
+
+    def chunks(condition: str) -> str:
+        count, size = f"count_if({condition})", f"sum(IF({condition}, size, 0))"
+        spread = f"least({count} / {MIN_CHUNK_TEXTS}, {SPREAD_CHUNKS})"
+        return f"ceil(greatest({count} / {CHUNK_TEXTS}, 2 * {size} / {CONFIRM_BYTES}, {spread}))"
+
+    sizes = aggregate(
+        contenders.join(texts.df.select("id", F.length("text").alias("size")), "id"),
+        ["largest"],
+        f"{chunks('component = largest')} AS settled_chunks",
+        f"{chunks('component != largest')} AS loose_chunks",
+    )
+    members = attach(contenders, materialize(sizes), ["largest"], "inner").join(texts.df.hint("merge"), "id")
+    return materialize(map_groups(_tiled(members, "largest").groupBy("tile"), partial(_settle_tile, test=test), _LINKS))
+
+
+def _settle_tile(tile: pa.Table, test: LinkTest) -> pa.Table:
+    ids, classes = tile["id"].to_pylist(), tile["component"].to_numpy().copy()
+    is_candidate = _candidates(classes, tile["side"].to_numpy(), tile["sketch"].to_pylist(), test)
+    prepared, links = cache(lambda row: test.prepare(tile["text"][row].as_py())), []
+    for one, partners in enumerate(np.triu(is_candidate)):
+        for other in np.flatnonzero(partners).tolist():
+            if classes[one] != classes[other] and test.is_link(prepared(one), prepared(other)):
+                links.append(sorted((ids[one], ids[other])))
+                classes[classes == classes[other]] = classes[one]
+    return _link_table(links)
+
+
+def _tiled(members: DataFrame, group: str) -> DataFrame:
+    """A copy of each member for every `tile` of its group that it is in, and its `side` there.
+
+    Loose members are dealt into `loose_chunks`, and settled ones into further `settled_chunks`. A tile sets
+    a loose chunk against itself, on side 0, or against a later chunk, on the sides -1 and 1.
+    """
+    draw, is_settled = f"xxhash64({group}, id)", "component = largest"
+    chunk = f"IF({is_settled}, loose_chunks + pmod({draw}, settled_chunks), pmod({draw}, loose_chunks))"
+    opposites = f"sequence(0, loose_chunks + IF({is_settled}, 0, settled_chunks) - 1)"
+    return members.selectExpr("*", f"{chunk} AS chunk", f"explode({opposites}) AS opposite").selectExpr(
+        "* EXCEPT (chunk, opposite, loose_chunks, settled_chunks)",
+        f"struct({group}, least(chunk, opposite), greatest(chunk, opposite)) AS tile",
+        "tinyint(sign(chunk - opposite)) AS side",
+    )
+
+
+def _candidates(classes: np.ndarray, sides: np.ndarray, sketches: list[bytes], test: LinkTest) -> np.ndarray:
+    """Which members of a tile are of different classes, on opposite sides, and close enough in their sketches."""
+    return (classes[:, None] != classes) & (sides[:, None] == -sides) & (_distances(sketches) <= test.max_distance)
+
+
+def _distances(sketches: list[bytes]) -> np.ndarray:
+    """The population count of the XOR of every two sketches."""
+    words = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1).T.copy()
+    strips = (words[:, first : first + _ROWS_AT_ONCE, None] for first in range(0, len(sketches), _ROWS_AT_ONCE))
+    return np.concatenate([np.bitwise_count(strip ^ words[:, None]).sum(axis=0, dtype=np.int16) for strip in strips])
+
+
+def _link_table(pairs: list) -> pa.Table:
+    return pa.table(list(np.array(pairs, np.int64).reshape(-1, 2).T), ["low", "high"])
