@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from functools import partial
 from math import sqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ MIN_LIKENESS = 0.2
 
 # All texts of a slice are walked together, so long texts cost less in large slices.
 _TEXT_BYTES_AT_ONCE = 16 * 1024 * 1024
+_PAIR_HASHES = 1021
 
 
 def fingerprint(text: Column, embedding: EditEmbedding = EditEmbedding()) -> Column:
@@ -40,8 +42,8 @@ def fingerprint(text: Column, embedding: EditEmbedding = EditEmbedding()) -> Col
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of samples in which two fingerprints agree: 1 for equal texts, under 0.1 for unrelated ones."""
-    places = F.sequence(F.lit(1), F.length(one))
-    return F.size(F.filter(places, lambda at: F.substring(one, at, 1) == F.substring(other, at, 1))) / F.length(one)
+    samples = (F.regexp_extract_all(F.hex(each), F.lit(".."), 0) for each in (one, other))
+    return F.array_size(F.array_remove(F.zip_with(*samples, lambda a, b: a == b), False)) / F.length(one)
 
 
 def edit_classes(
@@ -68,7 +70,7 @@ def edit_classes(
     bands = (F.xxhash64(F.lit(start), F.substring("sketch", start, embedding.band_size)) for start in starts)
     # Samples that differ do so in half their bits.
     max_distance = round(4 * embedding.size * (1 - MIN_LIKENESS))
-    test = LinkTest(max_distance, 0, _decoded, partial(_is_link, edits_per_root=edits_per_root))
+    test = LinkTest(max_distance, 0, _with_pair_counts, partial(_is_link, edits_per_root=edits_per_root))
     classes = link_classes(materialize(signatures).df.withColumn("buckets", F.array(*bands)), texts, test)
     return classes.selectExpr("id AS doc_id", "sketch AS fingerprint", "component AS class_id")
 
@@ -77,5 +79,14 @@ def _decoded(text: bytes) -> str:
     return text.decode(errors="replace")
 
 
-def _is_link(one: str, other: str, edits_per_root: float) -> bool:
-    return within_edits(one, other, int(edits_per_root * sqrt(max(len(one), len(other)))))
+def _with_pair_counts(text: bytes) -> tuple[str, np.ndarray]:
+    """The text, and how often its pairs of neighbouring characters hash to each value."""
+    decoded = _decoded(text)
+    characters = np.frombuffer(decoded.encode("utf-32-le"), np.int32)
+    return decoded, np.bincount((characters[:-1] * 31 + characters[1:]) % _PAIR_HASHES, minlength=_PAIR_HASHES)
+
+
+def _is_link(one: tuple[str, np.ndarray], other: tuple[str, np.ndarray], edits_per_root: float) -> bool:
+    """One edit removes at most two pairs and adds at most two, which rules out most candidates cheaply."""
+    edits = int(edits_per_root * sqrt(max(len(one[0]), len(other[0]))))
+    return abs(one[1] - other[1]).sum() <= 4 * edits and within_edits(one[0], other[0], edits)
