@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from throng.llm.columns import named, text_of
-from throng.llm.tables import materialize
 from throng.llm.tasks import arrow_schema, map_groups, map_rows, per_worker, slices, to_batches
 from throng.llm.tokens import Encoder
+from throng.toolkit.folders import fresh_folder
 
 OPEN_WINDOWS = 64
 
@@ -107,7 +107,10 @@ def pack_partitions(
 
 def merge_leftovers(pieces: DataFrame, capacity: int) -> DataFrame:
     """The second step: pack the leftover pieces again, longest first. Columns added in between are kept."""
-    pieces = materialize(pieces).df
+    # As compressed Parquet, token ids take half the room of a checkpoint, and the scan for leftovers skips most of them.
+    stored = fresh_folder(pieces.sparkSession, "pieces")
+    pieces.write.parquet(stored, compression="zstd")
+    pieces = pieces.sparkSession.read.schema(pieces.schema).parquet(stored)
     merge = F.floor(F.shiftright("sequence_id", _PARTITION_SHIFT) / PARTITIONS_PER_MERGE).alias("merge")
     merged = map_groups(pieces.where("is_leftover").groupBy(merge), partial(_repack, capacity=capacity), pieces.schema)
     return pieces.where("NOT is_leftover").unionByName(merged).drop("is_leftover")
