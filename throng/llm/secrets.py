@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from throng.functions.literals import literal, lookup, quoted
+from throng.llm.tables import unused_name
 
 
 @dataclass(frozen=True)
@@ -102,8 +103,13 @@ def scan_secrets(docs: DataFrame, scanner: Scanner = Scanner(), text: str = "tex
     return docs.withColumn("secrets", F.expr(scanner.spans(quoted(text))))
 
 
-def redact_secrets(docs: DataFrame, scanner: Scanner = Scanner(), text: str = "text", mask: str = MASK) -> DataFrame:
-    """Put `mask` in place of each secret, or of several that overlap. All else, null texts too, is unchanged."""
+def redact_secrets(
+    docs: DataFrame, scanner: Scanner = Scanner(), text: str = "text", mask: str = MASK, length: str | None = None
+) -> DataFrame:
+    """Put `mask` in place of each secret, or of several that overlap. All else, null texts too, is unchanged.
+
+    If a column `length` counts the text's characters, it changes by as many as the text does.
+    """
     # What lies before each span, and null if an earlier span reaches into it.
     before = _let(
         "IF(span.start >= done, substr(original, done + 1, span.start - done), NULL)", done="nvl(get(reach, i - 1), 0)"
@@ -111,7 +117,11 @@ def redact_secrets(docs: DataFrame, scanner: Scanner = Scanner(), text: str = "t
     parts = f"array_append(transform(spans, (span, i) -> {before}), substr(original, element_at(reach, -1) + 1))"
     masked = _let(f"array_join({parts}, {literal(mask)})", reach=_running("spans.end", "greatest({}, {})"))
     redacted = _let(f"IF(size(spans) > 0, {masked}, original)", original=quoted(text), spans=scanner.spans("original"))
-    return docs.withColumn(text, F.expr(redacted))
+    new = unused_name(docs, "redacted")
+    changes = {text: F.col(new)}
+    if length:
+        changes[length] = F.expr(f"{quoted(length)} + nvl(length({new}) - length({quoted(text)}), 0)")
+    return docs.withColumn(new, F.expr(redacted)).withColumns(changes).drop(new)
 
 
 def _rule_spans(text: str, rule: Rule) -> str:
