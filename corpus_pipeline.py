@@ -1,10 +1,14 @@
 """From raw documents to packed training sequences, in five stages of `throng.llm`.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of the tables.
+
+All stages take empty tables, nulls in any column and texts of any length, and all but the last pass further
+columns through whatever they are called. A null text counts as empty: it is not toxic, is no duplicate, has no
+words, and packs as the end token alone. Rows that repeat an id are cut to one among the near duplicates, where
+ties go to the smallest id. A row with a null id is nobody's duplicate, and otherwise treated like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from throng.llm import queries
 from throng.llm.mixing import mix_sources, weights_in_turn
@@ -28,7 +32,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret, and count the characters anew. No document is dropped."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return redact_secrets(docs, length="n_chars")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
