@@ -18,6 +18,8 @@ class Training:
 
     `penalty` is the L1 cost of a weight and `factor_penalty` that of the length of a feature's factors, both
     against the summed loss of all examples. They leave the features that explain nothing at exactly zero.
+    Each step hides the share `dropout` of the features, so that one which mostly comes with others learns to
+    count on its own.
     """
 
     factors: int = 8
@@ -25,7 +27,8 @@ class Training:
     batch_size: int = 1024
     rate: float = 1.0
     factor_rate: float = 0.1
-    penalty: float = 0.5
+    dropout: float = 0.3
+    penalty: float = 0.2
     factor_penalty: float = 2.0
     seed: int = 0
 
@@ -56,7 +59,9 @@ class FactorizationMachine:
         for _ in range(training.steps if size else 0):
             batch = random.choice(len(labels), size, replace=False)
             rows = np.repeat(np.arange(size), lengths[batch])
-            gradients = model._gradients(rows, features[firsts[batch][rows] + count_up(lengths[batch])], labels[batch])
+            present = features[firsts[batch][rows] + count_up(lengths[batch])]
+            is_shown = random.random(len(rows)) >= training.dropout
+            gradients = model._gradients(rows[is_shown], present[is_shown], labels[batch])
             share = size / len(labels)
             rates = training.factor_rate, training.rate, training.factor_rate
             penalties = 0.0, training.penalty * share, training.factor_penalty * share
@@ -75,8 +80,9 @@ class FactorizationMachine:
         probabilities, sums = self._forward(rows, features, len(labels))
         errors, width = probabilities - labels, len(self.weights)
         of_weights = np.bincount(features, errors[rows], width)
-        with_all = np.reshape([np.bincount(features, (errors * total)[rows], width) for total in sums], self.factors.shape)
-        return errors.sum(keepdims=True), of_weights, with_all - of_weights * self.factors
+        with_all = [np.bincount(features, (errors * total)[rows], width) for total in sums]
+        of_factors = np.reshape(with_all, self.factors.shape) - of_weights * self.factors
+        return errors.sum(keepdims=True), of_weights, of_factors
 
 
 def _descend(values: np.ndarray, gradient: np.ndarray, squares: np.ndarray, rate: float, penalty: float) -> None:
