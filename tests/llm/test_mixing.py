@@ -55,8 +55,9 @@ def test_a_hot_source_is_balanced_in_parts_and_reruns_agree(spark, session_setti
         own = [row for row in plan if row.source == source]
         assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
         assert sum(row.size * row.copies for row in own) == pytest.approx(target, rel=0.01)
-        assert sum(row.copies for row in own) == pytest.approx(len(own) * target / sizes[source], abs=mixing.LANDING_SIZE)
-        assert all(abs(row.copies - target / sizes[source]) < 1 for row in own)
+        rate = target / sizes[source]
+        assert sum(row.copies for row in own) == pytest.approx(len(own) * rate, abs=mixing.LANDING_SIZE)
+        assert all(abs(row.copies - rate) < 1 for row in own)
     with session_settings({"spark.throng.broadcastBytes": "0"}):
         assert sorted(plan_mix(flaky(docs.repartition(5)), weights_in_turn(3, 1, 2), 1.5).collect()) == sorted(plan)
 
@@ -66,7 +67,8 @@ def test_odd_rows_are_repeated_as_planned_with_all_their_columns(spark):
     docs = docs_table(spark, [*rows, (3, "wordless", ""), (4, "unwanted", "x y z")])
     weight = F.when(~F.col("source").eqNullSafe("unwanted"), 1)
     plan = plan_mix(docs, weight, budget=5).select("doc_id", "size", "copies")
-    assert bag(plan) == Counter([(1, 2, 2), (1, 2, 2), (None, 1, 2), (None, 100_000, 2), (2, 0, 2), (3, 0, 0), (4, 3, 0)])
+    doubled = [(1, 2, 2), (1, 2, 2), (None, 1, 2), (None, 100_000, 2), (2, 0, 2)]
+    assert bag(plan) == Counter([*doubled, (3, 0, 0), (4, 3, 0)])
     mixed = mix_sources(docs, weight, budget=5)
     assert mixed.columns == docs.columns
     assert Counter(row[:3] for row in mixed.collect()) == Counter(rows * 2)

@@ -13,7 +13,8 @@ from throng.llm.near_duplicates import Similarity, drop_near_duplicates, near_du
 
 def assert_exact(docs, texts):
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
-    expected = [(doc_id, len(sets[doc_id]), first, doc_id == first) for doc_id, first in classes_of(sets, is_link).items()]
+    classes = classes_of(sets, is_link)
+    expected = [(doc_id, len(sets[doc_id]), first, doc_id == first) for doc_id, first in classes.items()]
     assert sorted(near_duplicate_classes(docs).collect()) == sorted(expected)
 
 
@@ -48,7 +49,8 @@ def test_odd_texts_and_a_pair_exactly_at_the_threshold_without_a_broadcast(spark
     generator = random.Random(6)
     long = prose(generator, 200_000)
     texts = [None, None, "", " \t", "One two", "one\x0btwo ", "É", "é", "a\xa0b", "a b", "so " * 5, "so " * 50]
-    texts += ["a b c d e f g h", "a b c d e f g h i", "k l m n o p q", "k l m n o p q r", long, reworded(generator, long, 9)]
+    texts += ["a b c d e f g h", "a b c d e f g h i", "k l m n o p q", "k l m n o p q r"]
+    texts += [long, reworded(generator, long, 9)]
     with session_settings({"spark.throng.broadcastBytes": "0"}):
         assert_exact(documents(spark, enumerate(texts)), dict(enumerate(texts)))
 

@@ -60,7 +60,8 @@ def test_odd_rows_and_a_bounded_sample(spark):
     long = "kind words " * 100_000
     rows += [rows[0], (300, None), (301, ""), (302, long), (303, long + "Dolt!"), (None, "dolt"), (None, "kind")]
     docs = documents(spark, rows).selectExpr("*", "'mine' AS score")
-    labels = labels_table(spark, [*((n, int(n % 5 == 0)) for n in range(300)), (0, 0), (301, None), (None, 1), (302, 7)])
+    odd_labels = [(0, 0), (301, None), (None, 1), (302, 7)]
+    labels = labels_table(spark, [(n, int(n % 5 == 0)) for n in range(300)] + odd_labels)
     model, again = (fit_toxicity(each, labels, max_examples=200) for each in (docs, docs.repartition(3)))
     assert (model.machine.weights == again.machine.weights).all()
 
@@ -82,6 +83,6 @@ def test_the_query_on_held_out_labels(spark):
     for doc_id, row in scored.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
-    held_out = [label for label in records(folder, "FROM labels") if scored[label["doc_id"]].held_out]
-    flagged = [np.mean([scored[label["doc_id"]].predicted for label in held_out if label["toxic"] == y]) for y in (0, 1)]
+    labelled = [(scored[label["doc_id"]], label["toxic"]) for label in records(folder, "FROM labels")]
+    flagged = [np.mean([row.predicted for row, toxic in labelled if row.held_out and toxic == y]) for y in (0, 1)]
     assert flagged[0] < 0.01 and flagged[1] > 0.85

@@ -18,6 +18,7 @@ from throng.llm.warc import page_id_of, read_warc, salvage_archives, write_warc
 from throng.llm.warc_records import Gap, Record, gzip_member, record_bytes, salvage
 
 BLOCKS = [prose(random.Random(seed), 20 * seed).encode() for seed in range(6)]
+JUNK = st.binary(max_size=40) | st.just(b"\x1f\x8b\x08WARC/1.0\r\n")
 
 
 def record(block, number=0):
@@ -36,7 +37,7 @@ def pages_table(spark, rows):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.booleans(), st.floats(0, 1), st.integers(0, 300), st.binary(max_size=40) | st.just(b"\x1f\x8b\x08WARC/1.0\r\n"))
+@given(st.booleans(), st.floats(0, 1), st.integers(0, 300), JUNK)
 def test_every_record_that_the_damage_does_not_touch_is_recovered(is_zipped, where, lost, junk):
     records = [gzip_member(record(block), 6) if is_zipped else record(block) for block in BLOCKS]
     data = b"".join(records)
@@ -71,7 +72,8 @@ def test_a_gap_names_the_check_that_failed(monkeypatch, damaged, fault):
 def test_odd_pages_come_back_whole_from_repeated_tasks(spark, session_settings, tmp_path, gzip_level):
     large, small, nested = "é" * 500, "x" * 999, record(b"inner").decode()
     rows = [(n, "http://a/", large) for n in [1, 2, 2, 9, 9, None]] + [(3, None, small), (4, "", small), (5, "", None)]
-    rows += [(6, "http://a/\r\n\r\nWARC-Type: é>", nested), (-7, "u" * 100_000, "long " * 1_000_000), (8, "x://WARC/1.1", "")]
+    rows += [(6, "http://a/\r\n\r\nWARC-Type: é>", nested), (-7, "u" * 100_000, "long " * 1_000_000)]
+    rows += [(8, "x://WARC/1.1", "")]
     folder = f"{tmp_path}/archives 100%"
     with session_settings({"spark.throng.broadcastBytes": "0"} if gzip_level else {}):
         pages = pages_table(spark, rows)

@@ -84,7 +84,8 @@ def _search(nodes: DataFrame, texts: DataFrame, test: LinkTest) -> SizedTable:
     sketches = materialize(join_sized(nodes.select("id", "sketch"), involved, ["id"], "left_semi").distinct())
     texts = materialize(join_sized(texts, sketches, ["id"], "inner"))
 
-    classes = connected_components(_confirm(_propose(join_sized(members, sketches, ["id"], "inner"), test), texts, test))
+    proposals = _propose(join_sized(members, sketches, ["id"], "inner"), test)
+    classes = connected_components(_confirm(proposals, texts, test))
     contenders = _contenders(join_sized(_unfinished(members, classes), sketches, ["id"], "inner"), test)
     if not contenders.figures["rows"]:
         return classes

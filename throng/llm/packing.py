@@ -107,7 +107,7 @@ def pack_partitions(
 
 def merge_leftovers(pieces: DataFrame, capacity: int) -> DataFrame:
     """The second step: pack the leftover pieces again, longest first. Columns added in between are kept."""
-    # As compressed Parquet, token ids take half the room of a checkpoint, and the scan for leftovers skips most of them.
+    # As Parquet, token ids take less room than in a checkpoint, and the scan for leftovers skips most of them.
     stored = fresh_folder(pieces.sparkSession, "pieces")
     pieces.write.parquet(stored, compression="zstd")
     pieces = pieces.sparkSession.read.schema(pieces.schema).parquet(stored)

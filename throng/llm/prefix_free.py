@@ -89,7 +89,7 @@ class Parsing:
         return owners, offsets, starts_run(heads[order], classes[parse_ranks[owners], beyond_phrase])
 
     def _rank_dictionary(self, phrases: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The inverse suffix array of the dictionary, with one rank for equal suffixes; and each phrase's part of it."""
+        """The dictionary's inverse suffix array, with one rank for equal suffixes; and where each phrase starts."""
         counts = np.array([len(phrase) for phrase in phrases]) - self.width + 1
         suffixes = sliding_window_view(_padded(phrases, self.gap - 1 + self.depth), self.depth, axis=1)
         _, ranks = _rank_rows(suffixes[np.repeat(np.arange(len(phrases)), counts), count_up(counts)])

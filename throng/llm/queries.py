@@ -135,4 +135,5 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
     pieces = pack_partitions(read_table(spark, folder, "documents"), corpus_encoder(), SEQUENCE_TOKENS)
-    return merge_leftovers(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"), SEQUENCE_TOKENS)
+    checksums = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return merge_leftovers(checksums, SEQUENCE_TOKENS)

@@ -68,7 +68,8 @@ def top_inner_products(
     while visited < shards:
         reached = min(max(visited * WAVE_GROWTH, 1), shards)
         floors = best.where(F.col("_rank") == k).selectExpr("query_id AS id", "-loss AS floor", "vec_id AS floor_id")
-        bundles = map_groups(sought.join(floors, "id", "left").groupBy("block"), _bundle, "block bigint, queries binary")
+        by_block = sought.join(floors, "id", "left").groupBy("block")
+        bundles = map_groups(by_block, _bundle, "block bigint, queries binary")
         # Blocks start at different shards, so that the first wave is spread over all of them.
         visits = (
             bundles.withColumn("turn", F.explode(F.sequence(F.lit(visited), F.lit(reached - 1))))
