@@ -87,7 +87,8 @@ def test_one_fault_refuses_its_delivery_and_no_other(spark, tmp_path):
 
 def test_line_ends_do_not_matter(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(f"{HEADER}\r\n1,a,2\r\n\r\n3,b,4".encode())
-    assert sorted(row[1:] for row in read_deliveries(spark, str(tmp_path), LAYOUT).records.collect()) == [(1, "a", 2), (3, "b", 4)]
+    loaded = read_deliveries(spark, str(tmp_path), LAYOUT).records
+    assert sorted(row[1:] for row in loaded.collect()) == [(1, "a", 2), (3, "b", 4)]
 
 
 FIELDS = st.lists(st.sampled_from(['"', ",", " ", "-", "7", "7", "é", '"7"', '"a,b"']), max_size=2).map("".join)

@@ -39,12 +39,13 @@ def test_random_hierarchies(spark, tmp_path, seed, pay):
     chance, trees = random.Random(seed), {name: TREES[name] for name in ("home", "sex")}
     parents = {0: None, 1: None, 20: None, 21: 99} | {area: (area - 2) // 2 for area in range(2, 14)}
     homes = [*range(6, 14)] * 60 + [5, 20, 21, 77, None]
-    people = [person | {"area_id": chance.choice(homes), "pay": pay or person["pay"]} for person in random_people(seed, 1500)]
-    people = [person for person in people if person["home"] not in ("North", "South")]
+    people = [person for person in random_people(seed, 1500) if person["home"] not in ("North", "South")]
+    people = [person | {"area_id": chance.choice(homes), "pay": pay or person["pay"]} for person in people]
     edges = spark.createDataFrame(list(parents.items()), "node_id long, parent_id long")
     df, taxonomy = table(spark, people, area_id="bigint"), Taxonomy.from_children(trees)
 
-    result = publish_jointly(specialize_jointly(df, taxonomy, "pay", "area_id", edges, 25), "pay", "area", str(tmp_path))
+    found = specialize_jointly(df, taxonomy, "pay", "area_id", edges, 25)
+    result = publish_jointly(found, "pay", "area", str(tmp_path))
     expected = cells_by_brute_force(people, trees, "pay", parents, 25)
     assert bag(spark.read.parquet(f"{tmp_path}/release")) == expected
     assert result.report["suppressed_rows"] == len(people) - sum(expected.values())

@@ -188,7 +188,7 @@ def test_no_safe_and_gainful_threshold_is_left_in_the_census(spark):
 
     for place, column in enumerate(columns, start=8):
         for interval in {group[column] for group in groups}:
-            inside = [(record[column], labels, record["income"]) for labels, record in members if labels[place] == interval]
+            inside = [(row[column], labels, row["income"]) for labels, row in members if labels[place] == interval]
             for threshold in {value for value, _, _ in inside}:
                 left = Counter(labels for value, labels, _ in inside if value <= threshold)
                 if not any(0 < min(n, sizes[labels] - n) < k for labels, n in left.items()):

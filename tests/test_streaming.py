@@ -141,8 +141,8 @@ class AdaptiveJob:
         self.stream = self.spark.readStream.schema(rows.schema).parquet(self.inbox)
 
     def start(self, interval=None, **options):
-        folder = StreamFolder(self.spark, self.output, interval)
-        return adaptive.release_adaptively(self.stream, Taxonomy.from_children(TREES), "pay", 10, "at", 10, folder, **options)
+        folder, taxonomy = StreamFolder(self.spark, self.output, interval), Taxonomy.from_children(TREES)
+        return adaptive.release_adaptively(self.stream, taxonomy, "pay", 10, "at", 10, folder, **options)
 
     def totals(self):
         """The released, suppressed and held rows."""
@@ -187,7 +187,7 @@ def test_a_quiet_stream_publishes_what_it_holds_by_the_deadline(spark, tmp_path)
     while not job.versions.latest() and not query.awaitTermination(0.2):
         assert time.monotonic() < give_up
     query.stop()
-    published = Counter((row.batch_no > 0, row.window_start) for row in job.versions.read_all(adaptive.RELEASE).collect())
+    published = bag(job.versions.read_all(adaptive.RELEASE).selectExpr("batch_no > 0", "window_start"))
     assert published == {(False, FIRST): 20, (True, SECOND): 31}
 
 

@@ -125,8 +125,8 @@ def test_the_best_split_gains_most_per_row_lost_and_ties_go_to_the_last(office):
 
 
 def test_only_a_unique_record_is_singled_out_even_if_it_was_sent_twice(office):
-    unlinked = [(entry, 0, None, None) for entry in (3, 4, 5)]
-    assert sorted(risks.register_linkage_raw(*office).collect()) == [(1, 1, -1, ">50K"), (2, 100, None, None), *unlinked]
+    expected = [(1, 1, -1, ">50K"), (2, 100, None, None), *((entry, 0, None, None) for entry in (3, 4, 5))]
+    assert sorted(risks.register_linkage_raw(*office).collect()) == expected
 
 
 def test_a_release_offers_no_candidates_or_at_least_k(office):

@@ -49,7 +49,7 @@ def publish_jointly(result: JointCut, sensitive: str, column: str, folder: str)
         "cut": cut_support(cells, result.cut).union(nodes),
     }
     run_together(cells.spark, [partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()])
-    report = {"final_k": sizes.k, "input_rows": result.input_rows, "suppressed_rows": result.input_rows - sizes.released}
+    report = {"final_k": sizes.k, "suppressed_rows": result.input_rows - sizes.released}
     write_report(cells.spark, folder, report)
     return JobResult(cells.labelled(*published, f"{ROWS} AS row_count"), report)
 

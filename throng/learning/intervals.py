@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from throng.functions.entropy import rounded_gain
 from throng.functions.literals import lookup, quoted
@@ -35,7 +36,7 @@ def learn_intervals(df: DataFrame, columns: Sequence[str], sensitive: str, min_r
         best = SizedTable.of(best_thresholds(counts, min_rows, stored.figures["rows"]))
         found.append(best.df.selectExpr("*", f"{depth} AS depth"))
         halved = attach(counts, best.select(*INTERVAL, "split_value"), INTERVAL).where("split_value IS NOT NULL")
-        counts = halved.selectExpr("* EXCEPT (low, split_value)", "IF(value > split_value, split_value + 1, low) AS low")
+        counts = halved.withColumn("low", F.expr("IF(value > split_value, split_value + 1, low)")).drop("split_value")
     extremes = "min(value) AS low_value", "max(value) AS high_value"
     deepest = aggregate(counts, INTERVAL, *extremes, "sum(n) AS row_count", f"{levels} AS depth")
     deepest = deepest.selectExpr("*", "int(NULL) AS split_value", "double(NULL) AS info_gain")

@@ -96,7 +96,7 @@ class Profiles:
         self.require(criterion.k)
         search = StepSearch(plan, criterion, self.scores.likely_stop(plan, criterion.k))
         if criterion.source_columns:
-            # Units never outnumber rows. So the cheap search by rows bounds the stop, and they are counted only near it.
+            # Units never outnumber rows, so a cheap search by rows bounds the stop. They are counted only near it.
             by_rows = StepSearch(plan, KAnonymity(criterion.k), search.guess)
             run_searches(self.eligible.grouped().checkpoint(), [by_rows])
             bound = plan.last_step if by_rows.stop is None else by_rows.stop

@@ -26,9 +26,12 @@ log = logging.getLogger(__name__)
 # A task reads its block in order, so a file's first line has the lowest id in the first block.
 _POSITION = "IF(is_first_block, monotonically_increasing_id(), NULL) AS position"
 
-# Spark drops a byte-order mark unseen. Its three bytes are then missing from the lines, the last of which may lack its end.
+# Spark drops a byte-order mark unseen. Its three bytes are then missing from the lines,
+# of which the last may lack its line end.
 _HAS_MARK = "max(file_bytes) - sum(line_bytes) IN (2, 3)"
 
+_IS_SOUND = "has_header AND malformed = 0"
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -134,7 +137,7 @@ def _verdicts(lines: DataFrame, files: DataFrame, path: str) -> SizedTable:
     def judged(files: DataFrame) -> SizedTable:
         named = files.selectExpr("*", f"{entry_name(spark, path, '_file')} AS file_name")
         return SizedTable.of(
-            named.selectExpr("*", "bool_and(has_header AND malformed = 0) OVER (PARTITION BY file_name) AS is_accepted"),
+            named.selectExpr("*", f"bool_and({_IS_SOUND}) OVER (PARTITION BY file_name) AS is_accepted"),
             "coalesce(sum(IF(is_accepted, records, 0)), 0) AS record_count",
             "count_if(NOT is_accepted) AS refused_files",
             "count(*) AS files",

@@ -108,7 +108,8 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, counts: Seque
     blocks = [*keys, "_block"]
     rows = checkpoint(df).selectExpr("*", f"shiftright({order}, 16) AS _block")
     across = with_sums(aggregate(rows, blocks, *(f"sum({n}) AS {n}" for n in counts)), sums(keys, "_block"))
-    before = across.selectExpr(*blocks, *(f"{n}_so_far - {n} AS {n}_before" for n in counts), *(f"{n}_total" for n in counts))
+    earlier = (f"{n}_so_far - {n} AS {n}_before" for n in counts)
+    offsets = across.selectExpr(*blocks, *earlier, *(f"{n}_total" for n in counts))
     within = sums(blocks, order)
-    totals = with_sums(rows.join(before, blocks), {f"{n}_so_far": f"{n}_before + {within[f'{n}_so_far']}" for n in counts})
-    return totals.select(*df.columns, *within)
+    so_far = {f"{n}_so_far": f"{n}_before + {within[f'{n}_so_far']}" for n in counts}
+    return with_sums(rows.join(offsets, blocks), so_far).select(*df.columns, *within)
