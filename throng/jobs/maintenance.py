@@ -53,7 +53,7 @@ class FrequencyStore:
 
         originals = first_states(records, columns).dropDuplicates([RECORD_ID])
         versions.commit(0, originals=originals, layout=small_table(spark, [(count,)], buckets="int"))
-        self._originals = versions.read("originals", 0)
+        self._originals = versions.read_bucketed("originals", originals.schema, 0)
         counts = aggregate(self._originals, self._names, "count(*) AS record_count", "0L AS count_change")
         versions.commit(1, counts=counts)
 
@@ -65,7 +65,8 @@ class FrequencyStore:
         """Commit a version in which each changed record has left its old combination and joined its new one."""
         incoming = checkpoint(latest_states(changed_states(changes, self.columns), self.columns))
         changed = self._buckets.align(incoming.select(RECORD_ID)).hint("shuffle_hash")
-        applied = self._versions.read("applied") if self._versions.latest() > 1 else incoming.limit(0)
+        is_first = self._versions.latest() == 1
+        applied = incoming.limit(0) if is_first else self._versions.read_bucketed("applied", incoming.schema)
 
         superseded, originals = (table.join(changed, RECORD_ID, "left_semi") for table in (applied, self._originals))
         touched = superseded.unionByName(originals, allowMissingColumns=True)

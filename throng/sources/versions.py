@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
 from throng.toolkit.buckets import Buckets
 from throng.toolkit.execution import run_together
@@ -20,7 +21,7 @@ class Versions:
     Every attempt writes to a folder of its own and creates a marker last. Readers ignore attempts
     without a marker, so a stopped run leaves nothing to clean up and needs no atomic rename.
     There is one writer at a time, which after its first commit need not list the folder again.
-    The tables named in `bucketed` are written and read in those buckets.
+    The tables named in `bucketed` are written in those buckets.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -65,8 +66,11 @@ class Versions:
 
     def read(self, name: str, number: int | None = None) -> DataFrame:
         """The table as of the given version, or else the latest."""
-        path = self._tables(name)[-1] if number is None else f"{self._committed()[number]}/{name}"
-        return self.bucketed[name].read(self.spark, path) if name in self.bucketed else self._reader(name).parquet(path)
+        return self._reader(name).parquet(self._table(name, number))
+
+    def read_bucketed(self, name: str, schema: StructType, number: int | None = None) -> DataFrame:
+        """The same, such that Spark makes use of the table's buckets."""
+        return self.bucketed[name].read(self.spark, self._table(name, number), schema)
 
     def read_all(self, name: str) -> DataFrame:
         """The table's rows from all versions together."""
@@ -82,6 +86,9 @@ class Versions:
         """A known schema saves the job that would infer it."""
         return self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
 
+    def _table(self, name: str, number: int | None) -> str:
+        return self._tables(name)[-1] if number is None else f"{self._committed()[number]}/{name}"
+
     def _tables(self, name: str) -> list[str]:
         attempts = self._committed()
         if not attempts:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -22,12 +23,12 @@ class Buckets:
         with _table_name(df.sparkSession) as name:
             df.write.bucketBy(self.count, self.key).saveAsTable(name, "parquet", path=path)
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        columns = spark.read.parquet(path).schema.toDDL()
+    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        """The schema must be given, since a table without rows has no files."""
         location = path.replace("\\", "\\\\").replace("'", "\\'")
         with _table_name(spark) as name:
             layout = f"CLUSTERED BY ({self.key}) INTO {self.count:d} BUCKETS"
-            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{location}'")
+            spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION '{location}'")
             return spark.table(name)
 
 
