@@ -43,6 +43,14 @@ def compute_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.selectExpr(f"* EXCEPT ({names})", f"stack(1, {names}) AS ({names})")
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """`name`, changed if need be so that it clashes with no column of the tables."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from throng.functions.literals import quoted
 from throng.toolkit.execution import checkpoint, observed
-from throng.toolkit.frames import aggregate, partial_sketches, shuffle_width
+from throng.toolkit.frames import aggregate, partial_sketches, shuffle_width, unused_name
 
 BROADCAST_SETTING = "spark.throng.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -25,8 +25,6 @@ COUNTERS_PER_HOT_KEY = 10
 # A join with hot keys runs in finer tasks than others, since several full-sized parts may hash to one task.
 TASKS_PER_PARTITION = 4
 
-_SALT = "_lookup_salt"
-
 
 @dataclass(frozen=True)
 class SizedTable:
@@ -85,11 +83,12 @@ def join_salted(rows: DataFrame, table: SizedTable, keys: Sequence[str], how: st
     hashes = ", ".join(f"{value}L" for value in hot)
     parts_by_hash = ", ".join(f"{value}L, {count}" for value, count in hot.items())
     parts = f"IF({key_hash} IN ({hashes}), map({parts_by_hash})[{key_hash}], 1)"
+    salt = unused_name("_salt", rows, table.df)
     # Unlike a hash of the row, the partition also spreads equal rows; unlike a draw, it survives a retry.
-    salted = rows.withColumn(_SALT, F.expr(f"spark_partition_id() % {parts}"))
-    copies = table.df.withColumn(_SALT, F.expr(f"explode(sequence(0, {parts} - 1))"))
-    salted, copies = (side.repartition(tasks, *map(F.expr, typed_keys), _SALT) for side in (salted, copies))
-    return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+    salted = rows.withColumn(salt, F.expr(f"spark_partition_id() % {parts}"))
+    copies = table.df.withColumn(salt, F.expr(f"explode(sequence(0, {parts} - 1))"))
+    salted, copies = (side.repartition(tasks, *map(F.expr, typed_keys), salt) for side in (salted, copies))
+    return salted.join(copies.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def _parts_of_hot_keys(rows: DataFrame, key_hash: str, tasks: int) -> dict[int, int]:
