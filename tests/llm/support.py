@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
-CLASHING = ("id", "digest", "size", "rows", "key", "copies", "unit", "is_kept", "content", "first", "label", "a.b")
+CLASHING = "id digest size rows key copies unit is_kept content first label body state spans redacted _salt a.b".split()
 
 
 def prose(generator: random.Random, words: int) -> str:
@@ -52,7 +52,7 @@ def shingles(text: str | None, size: int = 5) -> set[tuple]:
 
 
 def is_link(one: set, other: set) -> bool:
-    return bool(one) and 100 * len(one & other) >= 80 * len(one | other)
+    return not one.isdisjoint(other) and 100 * len(one & other) >= 80 * len(one | other)
 
 
 def classes_of(values: Mapping[int, object], is_link: Callable) -> dict[int, int]:

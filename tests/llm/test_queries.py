@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import classes_of, is_link, shingles
+from tests.llm.support import classes_of, is_link, shingles, with_clashes
 from tests.support.tables import assert_matches_sql, records, sample_folder
 from throng.llm import queries, queries_sql
 
@@ -27,7 +27,7 @@ def test_a_query_matches_its_sql(spark, query, sql):
 
 
 def test_the_pipeline(spark, tmp_path):
-    folder = sample_folder("sf0.001")
+    folder = sample_folder("sf0.01")
     pieces = corpus_pipeline.run(spark, folder, str(tmp_path)).collect()
     tables = [queries.read_table(spark, folder, "documents")]
     tables += [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
@@ -51,3 +51,24 @@ def test_the_pipeline(spark, tmp_path):
     assert taken == pytest.approx(1.5 * words, rel=0.02)
 
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(row.doc_id for row in mixed)
+
+
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_the_stages_on_odd_rows_and_on_none(spark, tmp_path, is_empty):
+    # The insult and the password are made up for the test.
+    rows = [(n, f"item{n} {'dolt' * (n % 5 == 0)}", "en", "web", None) for n in range(100)]
+    rows += [rows[1], (100, None, None, None, None), (101, "", "", "", 0), (None, "no id", "en", "web", 5)]
+    rows += [(102, "long " * 100_000 + "password=hunter22", "en", "web", 500_017), (103, "ITEM1", "en", None, 5)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(100)], "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = with_clashes(spark.createDataFrame([] if is_empty else rows, schema))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    masked, mixed = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("secrets", "mixing"))
+    kept = {row for row in rows if "dolt" not in (row[1] or "") and row[0] not in (102, 103)}
+    kept.add((102, "long " * 100_000 + "[REDACTED]", "en", "web", 500_010))
+    assert Counter(row[:5] for row in masked.collect()) == Counter(() if is_empty else kept)
+    assert mixed.dtypes == docs.dtypes
+    assert sum(piece.start == 0 for piece in pieces) == mixed.count()

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from throng.llm.columns import WORD, named, text_of
-from throng.llm.tables import materialize, unused_name
+from throng.llm.tables import materialize
 from throng.llm.tasks import map_groups, scramble
+from throng.toolkit.frames import unused_name
 from throng.toolkit.joins import attach
 
 # A source is balanced in parts of about this many documents, and then what its parts left undecided.
@@ -54,6 +55,7 @@ def plan_mix(
     Null is a source like any other, and one without a positive weight or without words gives nothing. A null
     text has no words. There is one row per row of `docs`, and rows that agree in id (null or not), source
     and text get the same number of copies. The result depends on the seed, and not on order or partitions.
+    A long document is taken whole or not at all, other columns are not read, and an empty table gives no rows.
     """
     units = _draw(docs, weight, budget, max_repeats, seed, doc_id, source, text)
     every_row = units.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
@@ -71,7 +73,7 @@ def mix_sources(
     text: str = "text",
 ) -> DataFrame:
     """Each row of `docs`, with all its columns, as often as `plan_mix` says."""
-    unit, copies = unused_name(docs, "unit"), unused_name(docs, "copies")
+    unit, copies = unused_name("unit", docs), unused_name("copies", docs)
     units = _draw(docs, weight, budget, max_repeats, seed, doc_id, source, text).where("copies > 0")
     taken = materialize(units.select(F.col("unit").alias(unit), F.col("copies").alias(copies)))
     rows = attach(docs.withColumn(unit, _unit(doc_id, source, text)), taken, [unit], "inner")

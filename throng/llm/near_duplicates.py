@@ -18,8 +18,9 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from throng.llm.columns import named, utf8_of
 from throng.llm.linking import LinkTest, link_classes
-from throng.llm.tables import materialize, unused_name
+from throng.llm.tables import materialize
 from throng.llm.tasks import map_rows, random_words, scramble, starts_run
+from throng.toolkit.frames import unused_name
 from throng.toolkit.joins import join_sized
 
 SKETCH_BITS = 512
@@ -112,7 +113,8 @@ def near_duplicate_classes(
 
     Words are separated by ASCII white space, and A-Z count as lower case. A null text, or one without words,
     has no shingles and is linked with nothing. Rows with one id are one document and get the same class. A row
-    with a null id is linked with nothing, has a null class and is kept. Other columns are not read.
+    with a null id is linked with nothing, has a null class and is kept. Texts of any length are compared whole,
+    other columns are not read, and an empty table gives no rows.
     """
 
     def sign(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -135,7 +137,7 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row of each of the `near_duplicate_classes`, with all its columns: that with the smallest id, once."""
-    key, is_kept = unused_name(docs, "id"), unused_name(docs, "is_kept")
+    key, is_kept = unused_name("id", docs), unused_name("is_kept", docs)
     exceptions = materialize(
         near_duplicate_classes(docs, similarity, doc_id, text)
         .groupBy(F.col("doc_id").alias(key))

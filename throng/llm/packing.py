@@ -82,7 +82,8 @@ def pack_documents(
 
     `ids` holds little-endian 32-bit token ids. `start` counts the document's ids before the piece, and `offset`
     the sequence's. Every row of `docs` is packed whole, repeated rows and those with a null id too. A null or
-    empty text is just the id that ends a document. Sequence ids are unique but not consecutive.
+    empty text is just the id that ends a document. Sequence ids are unique but not consecutive. Of windows that fit
+    equally well, the one used last is taken. Other columns are not read, and an empty table gives no rows.
     """
     return merge_leftovers(pack_partitions(docs, encoder, capacity, open_windows, doc_id, text), capacity)
 

@@ -20,8 +20,9 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from throng.llm.columns import bind, named, utf8_of
 from throng.llm.prefix_free import Parsing
-from throng.llm.tables import materialize, unused_name
+from throng.llm.tables import materialize
 from throng.llm.tasks import arrow_schema, map_groups, map_rows, starts_run
+from throng.toolkit.frames import unused_name
 from throng.toolkit.joins import SizedTable, attach, join_sized
 
 MIN_REPEAT_BYTES = 200
@@ -54,7 +55,7 @@ def remove_repeats(
     found = _repeats_of_phrases(rows, _shared_phrases(texts), parsing)
     spans = _merge_spans(found.unionByName(texts.select("text_no", F.inline("sure_repeats"))))
 
-    key = unused_name(docs, "digest")
+    key = unused_name("digest", docs)
     by_digest = spans.join(texts.select("text_no", F.col("digest").alias(key)), "text_no").drop("text_no")
     marked = attach(docs.drop("repeats").withColumn(key, digest), materialize(by_digest), [key]).drop(key)
     marked = marked.withColumn("repeats", F.coalesce("repeats", F.array()))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from throng.functions.literals import literal, lookup, quoted
-from throng.llm.tables import unused_name
+from throng.toolkit.frames import unused_name
 
 
 @dataclass(frozen=True)
@@ -97,8 +97,9 @@ class Scanner:
 def scan_secrets(docs: DataFrame, scanner: Scanner = Scanner(), text: str = "text") -> DataFrame:
     """Add `secrets`: the array of (`kind`, `start`, `end`), in code points from 0 with the end left out.
 
-    Every row is scanned whole and on its own, so repeated rows stay repeated and nulls in other columns
-    play no part. A null or empty text has no secrets. A column that is called `secrets` is replaced.
+    Every row is scanned on its own and whole, however long, so repeated rows stay repeated, an empty table stays
+    empty, and nulls in other columns play no part. A null or empty text has no secrets. Spans with one start come
+    in the order of their kinds. A column that is called `secrets` is replaced.
     """
     return docs.withColumn("secrets", F.expr(scanner.spans(quoted(text))))
 
@@ -117,7 +118,7 @@ def redact_secrets(
     parts = f"array_append(transform(spans, (span, i) -> {before}), substr(original, element_at(reach, -1) + 1))"
     masked = _let(f"array_join({parts}, {literal(mask)})", reach=_running("spans.end", "greatest({}, {})"))
     redacted = _let(f"IF(size(spans) > 0, {masked}, original)", original=quoted(text), spans=scanner.spans("original"))
-    new = unused_name(docs, "redacted")
+    new = unused_name("redacted", docs)
     changes = {text: F.col(new)}
     if length:
         changes[length] = F.expr(f"{quoted(length)} + nvl(length({new}) - length({quoted(text)}), 0)")

@@ -27,11 +27,3 @@ def materialize(df: DataFrame, *figures: str) -> SizedTable:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
     tasks = max(spark.sparkContext.defaultParallelism, ceil(table.size / BYTES_PER_TASK))
     return replace(table, df=table.df.coalesce(tasks))
-
-
-def unused_name(df: DataFrame, name: str) -> str:
-    """`name`, changed if need be so that it clashes with no column of `df`."""
-    taken = {column.lower() for column in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name

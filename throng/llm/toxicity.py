@@ -60,8 +60,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most `max_examples` labelled ids, drawn by a hash. Only texts are features.
 
-    Labels other than 0 and 1, and null ids, are ignored; an id with both labels is toxic. A repeated row is one
-    example. Without any toxic example, every text scores near 0. The model does not depend on partitioning.
+    Labels other than 0 and 1, and null ids, are ignored; an id with both labels is toxic. A repeated row is fitted
+    once. Without any toxic example, every text scores near 0. The model does not depend on partitioning.
     """
     known = (
         labels.select(named(doc_id).alias("id"), named(label).try_cast("int").alias("label"))
@@ -85,7 +85,11 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add or replace `score`. Each row is scored by its whole text alone; null and empty texts get the base rate."""
+    """Add or replace `score`.
+
+    Each row is scored by its text alone and whole, however long, so repeated rows score alike and an empty table
+    stays empty. Null and empty texts score like any text without a known term.
+    """
     return docs.withColumn("score", model.score(utf8_of(text)))
 
 

@@ -29,9 +29,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url: st
     ignored, and a null path is empty. Where no rule fits, `rule` is null and the verdict is `default`.
 
     The host is what follows the first '://', with A-Z in lower case. A null URL, or one without '://', has
-    an empty host and path. Rows are judged one by one, so repeated rows stay repeated and a hot host costs
-    nothing. Columns with one of the four names are replaced. `pages` is read three times, and the result
-    is exact as long as it holds the same URLs each time.
+    an empty host and path. URLs of any length are judged one by one, so repeated rows stay repeated, an empty
+    table stays empty, and a hot host costs nothing. Columns with one of the four names are replaced. `pages`
+    is read three times, and the result is exact as long as it holds the same URLs each time.
     """
     rules = rules.where((text_of("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
     depths, lengths = rules.agg(

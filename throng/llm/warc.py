@@ -71,6 +71,7 @@ def write_warc(
     response and the others revisit it; rows that repeat that id are responses too. A null `html` is an
     empty payload, a null URL is left out, and a page with a null id is never revisited. Each record is a
     gzip member of its own, or plain if `gzip_level` is None. No rows give a folder without archives.
+    Pages may have any length, and other columns are not read.
 
     Every partition becomes one file, under a name that it only gets when it is whole, so a repeated task
     replaces its own file and no record comes twice. `_SUCCESS` marks the folder as finished.
