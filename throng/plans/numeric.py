@@ -62,7 +62,10 @@ def anonymize_with_intervals(
     Nodes of the taxonomy that gain more in total than any such threshold go first. Otherwise the column with
     the best one is divided. Its intervals share no rows, so all of them are split in that one turn, and turns
     follow the depth of the intervals and not their number. The intervals are columns of the counted rows and
-    never leave the executors. Rows with a null number are suppressed. `df` is read once.
+    never leave the executors.
+
+    Once one column has been divided, the others get their first split next, or the strongest columns would
+    use up all the anonymity before them. Rows with a null number are suppressed. `df` is read once.
     """
     values = {no: f"_value{no}" for no in range(len(numeric))}
     source = df.selectExpr("*", *(f"{quoted(numeric[no])} AS {value}" for no, value in values.items()))
@@ -75,6 +78,7 @@ def anonymize_with_intervals(
     whole_range = (f"{LOWEST if 'low' in end else HIGHEST} AS {end}" for end in ends)
     rows = counted.eligible.with_df(counted.eligible.df.selectExpr("*", *whole_range))
 
+    divided = set()
     while values:
         thresholds = _safe_thresholds(rows.under(plan.cut_at(steps)), list(values), criterion, max_values)
         gains = {no: gain for no in values if (gain := thresholds.figures[f"gain{no}"])}
@@ -82,11 +86,13 @@ def anonymize_with_intervals(
         values = {no: values[no] for no in gains}
         if not gains:
             break
-        best = max(gains, key=gains.get)
-        due = len(list(takewhile(lambda split: split.score > gains[best], plan.splits[steps:])))
-        plan, steps, steps_before = *try_splits(rows, plan, criterion, steps, due), steps
+        undivided = [no for no in gains if no not in divided]
+        best = max(undivided or gains, key=gains.get)
+        ahead = [] if divided and undivided else takewhile(lambda split: split.score > gains[best], plan.splits[steps:])
+        plan, steps, steps_before = *try_splits(rows, plan, criterion, steps, len(list(ahead))), steps
         if steps == steps_before:
             rows = _divided(rows, best, thresholds).grouped(CLASS, *ends, *values.values()).checkpoint()
+            divided.add(best)
     plan, steps = try_splits(rows, plan, criterion, steps, plan.last_step)
     cut = plan.cut_at(steps)
     return IntervalRelease(cut, rows.under(cut).grouped(CLASS, *ends), numeric, sensitive, counted.eligible_rows)
