@@ -5,7 +5,7 @@ which depend on the step and the character. So walks over equal text keep in ste
 until they meet again: k edits spoil about k² steps. A fingerprint is a sample of the steps of a few such walks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -45,20 +45,18 @@ class EditEmbedding:
     def size(self) -> int:
         return self.walks * self.samples
 
-    def fingerprints(self, texts: Sequence[str]) -> np.ndarray:
-        """A row of bytes per text. Each hashes one step of a walk and the symbol written there.
+    def fingerprints(self, texts: Iterable[str]) -> np.ndarray:
+        """A row of bytes for each of at least one text. Each hashes one step of a walk and the symbol written there.
 
         A slot takes its step by reservoir sampling with shared randomness. The step is thus uniform over the
         whole walk, and two texts agree in a slot as often as their padded embeddings agree in a place.
         """
-        lengths = np.array([len(text) for text in texts], np.int64)
-        ends = np.cumsum(lengths + 1) - 1
-        symbols = (np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), np.uint32) % _END).astype(np.uint8)
-        symbols[ends] = _END
+        folded = [np.append(_symbols(text), np.uint8(_END)) for text in texts]
+        symbols, starts = np.concatenate(folded), np.cumsum([0, *map(len, folded[:-1])])
 
         # Walkers are numbered by text, then by walk.
-        walkers = np.arange(len(texts) * self.walks)
-        places = np.repeat(ends - lengths, self.walks)
+        walkers = np.arange(len(starts) * self.walks)
+        places = np.repeat(starts, self.walks)
         prints = np.zeros((len(walkers), self.samples), np.uint8)
         sampled_steps, slots = self._jumps
         first = 0
@@ -70,7 +68,7 @@ class EditEmbedding:
                 prints[walkers[is_walking], slots[jump]] = self._sample_values[jump, seen[is_walking]]
             is_walking = symbols[places] != _END
             walkers, places, first = walkers[is_walking], places[is_walking], first + _STEPS_AT_ONCE
-        return prints.reshape(len(texts), self.size)
+        return prints.reshape(len(starts), self.size)
 
     def _advance(self, symbols: np.ndarray, places: np.ndarray, walks: np.ndarray, first: int) -> np.ndarray:
         """Move the walkers at `places` on by some steps, and return the symbols written, by step and walker."""
@@ -118,6 +116,10 @@ class EditEmbedding:
         return scramble(random_words(self.seed + 2, _JUMPS * self.samples, 256)).astype(np.uint8)
 
 
+def _symbols(text: str) -> np.ndarray:
+    return (np.frombuffer(text.encode("utf-32-le"), np.uint32) % _END).astype(np.uint8)
+
+
 def within_edits(one: str, other: str, edits: int) -> bool:
     """Whether that many insertions, deletions and substitutions of characters turn one text into the other.
 

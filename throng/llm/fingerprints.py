@@ -34,7 +34,7 @@ def fingerprint(text: Column, embedding: EditEmbedding = EditEmbedding()) -> Col
         for texts in batches:
             prints = []
             for part in slices(texts, _TEXT_BYTES_AT_ONCE):
-                prints += map(bytes, embedding.fingerprints([_decoded(text.as_py()) for text in texts[part]]))
+                prints += map(bytes, embedding.fingerprints(_decoded(text.as_py()) for text in texts[part]))
             yield pa.array(prints, pa.binary())
 
     return walk(F.coalesce(text.cast("binary"), F.lit(b"")))
@@ -60,7 +60,8 @@ def edit_classes(
     equal texts are always linked, and other links are found with a probability that falls with their distance.
 
     Null and empty texts are equal. Rows with one id are one document. A row with a null id has a fingerprint,
-    but no link and a null class. Other columns are not read.
+    but no link and a null class. Long texts are walked to their end, other columns are not read, and an empty
+    table gives no rows.
     """
     texts = docs.select(named(doc_id).cast("long").alias("id"), utf8_of(text).alias("text"))
     signatures = texts.select(
