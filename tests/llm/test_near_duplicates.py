@@ -57,10 +57,11 @@ def test_odd_texts_and_a_pair_exactly_at_the_threshold_without_a_broadcast(spark
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows = [(3, "a copy"), (3, "a copy"), (4, "A copy"), (5, None), (6, None), (None, "a copy"), (None, "a copy")]
-    docs = documents(spark, rows)
+    text = prose(random.Random(8), 100)
+    docs = documents(spark, [*rows, (7, text), (7, text), (8, f"{text} more"), (8, f"{text} more")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 0, 3, 5, 6]
+    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 0, 3, 5, 6, 7]
     assert drop_near_duplicates(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
         Similarity(percent=0)

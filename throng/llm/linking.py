@@ -83,6 +83,8 @@ def _search(nodes: DataFrame, texts: DataFrame, test: LinkTest) -> SizedTable:
     involved = materialize(members.select("id").distinct())
     sketches = materialize(join_sized(nodes.select("id", "sketch"), involved, ["id"], "left_semi").distinct())
     texts = materialize(join_sized(texts, sketches, ["id"], "inner"))
+    if texts.figures["rows"] > involved.figures["rows"]:
+        texts = materialize(texts.df.dropDuplicates(["id"]))
 
     proposals = _propose(join_sized(members, sketches, ["id"], "inner"), test)
     classes = connected_components(_confirm(proposals, texts, test))
