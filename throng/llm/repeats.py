@@ -23,7 +23,7 @@ from throng.llm.prefix_free import Parsing
 from throng.llm.tables import materialize
 from throng.llm.tasks import arrow_schema, map_groups, map_rows, starts_run
 from throng.toolkit.frames import unused_name
-from throng.toolkit.joins import SizedTable, attach, join_sized
+from throng.toolkit.joins import SizedTable, attach, join_salted
 
 MIN_REPEAT_BYTES = 200
 
@@ -47,7 +47,8 @@ def remove_repeats(
 
     A null text is empty. Repeated rows are copies of each other, so they lose everything if they are long enough.
     Ids may be null or repeat: they only choose which copy of a text is read. Columns with one of the two names are
-    replaced. `docs` is read three times, or four if the spans are too many to broadcast.
+    replaced. Texts may have any length, and an empty table gives no rows. `docs` is read three times, or four if
+    the spans are too many to broadcast.
     """
     parsing, digest = Parsing(min_bytes), F.unhex(F.sha2(utf8_of(text), 256))
     rows = docs.select(digest.alias("digest"), F.xxhash64(named(doc_id)).alias("copy"), utf8_of(text).alias("text"))
@@ -106,7 +107,7 @@ def _shared_phrases(texts: DataFrame) -> SizedTable:
     counts = texts.select(F.explode("trigger").alias("trigger")).groupBy("trigger").count()
     shared = counts.where("count > 1").select("trigger", F.ceil(F.col("count") / SHARD_PHRASES).alias("parts"))
     by_text = (
-        attach(phrases, materialize(shared), ["trigger"], "inner")
+        join_salted(phrases, materialize(shared), ["trigger"], "inner")
         .groupBy("text_no")
         .agg(F.collect_list(F.struct("first", "lead", "parts")).alias("phrases"))
         .join(texts.select("text_no", "digest", "copy"), "text_no")
@@ -125,7 +126,7 @@ def _repeats_of_phrases(rows: DataFrame, phrases: SizedTable, parsing: Parsing)
                 context = parsing.context(text, first, lead)
                 yield xxh3_64_intdigest(context[lead : lead + width]) >> 1, parts, text_no, first, lead, context
 
-    texts = join_sized(rows, phrases, ["digest", "copy"], "inner").select("text", "text_no", "first", "lead", "parts")
+    texts = rows.join(phrases.df.hint("merge"), ["digest", "copy"]).select("text", "text_no", "first", "lead", "parts")
     contexts = map_rows(texts, cut, "trigger bigint, parts int, text_no bigint, first int, lead int, context binary")
     part = F.pmod(F.xxhash64("text_no", "first"), "parts")
     shard = F.pmod(F.xxhash64("trigger", part), max(ceil(phrases.figures["phrases"] / SHARD_PHRASES), 1))
