@@ -30,6 +30,9 @@ MIN_REPEAT_BYTES = 200
 # About the phrase occurrences that are sorted together.
 SHARD_PHRASES = 2048
 
+# A shard's witnesses outweigh its phrases, so they are compared in this many more parts.
+WITNESS_FAN_OUT = 16
+
 _SPANS = "array<struct<start: int, end: int>>"
 _SPAN_ROWS = "text_no bigint, start int, end int"
 _SHARD_ROWS = f"{_SPAN_ROWS}, trigger bigint, part bigint, witnesses binary"
@@ -152,7 +155,7 @@ def _search_shard(shard: pa.Table, parsing: Parsing, schema: pa.Schema) -> pa.Ta
     digests = np.frombuffer(b"".join(map(xxh3_128_digest, strings)), np.int64).reshape(-1, 2)
     witnesses = np.rec.fromarrays([digests[:, 0], text_nos[owners], starts[is_witness]], _WITNESS)
     # Half of a digest chooses where the string is compared, and the other half is compared there.
-    triggers, parts = triggers[owners], digests[:, 1] % parts[owners]
+    triggers, parts = triggers[owners], digests[:, 1] % (parts[owners] * WITNESS_FAN_OUT)
     order = np.lexsort((parts, triggers))
     cuts = np.flatnonzero(starts_run(triggers[order], parts[order]))
     bundles = [bundle.tobytes() for bundle in np.split(witnesses[order], cuts)[1:]]
