@@ -78,7 +78,7 @@ def join_salted(rows: DataFrame, table: SizedTable, keys: Sequence[str], how: st
     tasks = TASKS_PER_PARTITION * shuffle_width(rows.sparkSession)
     hot = _parts_of_hot_keys(rows, key_hash, tasks)
     if not hot:
-        return join_sized(rows, table, keys, how)
+        return rows.join(table.df.hint("merge"), list(keys), how)
 
     hashes = ", ".join(f"{value}L" for value in hot)
     parts_by_hash = ", ".join(f"{value}L, {count}" for value, count in hot.items())
