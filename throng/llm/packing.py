@@ -154,6 +154,8 @@ def _pieces(batches: Iterator[pa.RecordBatch], encoder: Encoder, capacity: int)
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity].astype(ID_TYPE, copy=False)
                     yield (doc_id, start, len(piece), piece.tobytes(), len(ids)), len(piece)
+            # A worker outlives its task, and Arrow would otherwise hold on to the peak of every slice.
+            pa.default_memory_pool().release_unused()
 
 
 def _repack(pieces: pa.Table, capacity: int) -> pa.Table:
