@@ -27,7 +27,7 @@ from throng.toolkit.folders import fresh_folder
 OPEN_WINDOWS = 64
 
 # One task merges the open windows of this many partitions.
-PARTITIONS_PER_MERGE = 32
+PARTITIONS_PER_MERGE = 16
 
 ID_TYPE = "<u4"
 
