@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import documents, prose, with_clashes
 from tests.support.tables import records, sample_folder
-from throng.llm import queries
+from throng.llm import queries, toxicity
 from throng.llm.factorization import FactorizationMachine, Training
 from throng.llm.terms import hashed_terms
 from throng.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -71,6 +71,16 @@ def test_odd_rows_and_a_bounded_sample(spark):
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
+def test_a_flood_of_one_labelled_row_leaves_the_model_as_it_is(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_ENTRIES", 2_000)
+    generator = random.Random(3)
+    rows = [(n, f"{prose(generator, 3)} {'dolt' * (n % 5 == 0)}") for n in range(100)]
+    labels = labels_table(spark, ((n, int(n % 5 == 0)) for n in range(100)))
+    model, flooded = (fit_toxicity(documents(spark, rows + rows[:1] * copies), labels) for copies in (0, 3_000))
+    assert flooded.terms.tolist() == model.terms.tolist() != []
+    assert (flooded.machine.weights == model.machine.weights).all()
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), labels_table(spark, []))
     assert 0 < score_toxicity(documents(spark, [(1, "dolt")]), model).first().score < 0.05

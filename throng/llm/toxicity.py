@@ -20,7 +20,7 @@ from throng.llm.factorization import FactorizationMachine, Training
 from throng.llm.tables import materialize
 from throng.llm.tasks import starts_run
 from throng.llm.terms import TERM_BITS, hashed_terms
-from throng.toolkit.joins import join_sized
+from throng.toolkit.joins import SizedTable, join_sized
 
 THRESHOLD = 0.3
 
@@ -60,8 +60,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most `max_examples` labelled ids, drawn by a hash. Only texts are features.
 
-    Labels other than 0 and 1, and null ids, are ignored; an id with both labels is toxic. A repeated row is fitted
-    once. Without any toxic example, every text scores near 0. The model does not depend on partitioning.
+    Labels other than 0 and 1, and null ids, are ignored; an id with both labels is toxic. Rows with one id are one
+    example, with the greatest of their texts, however many they are. Without any toxic example, every text scores
+    near 0. `docs` is read once, and the model does not depend on its partitioning.
     """
     known = (
         labels.select(named(doc_id).alias("id"), named(label).try_cast("int").alias("label"))
@@ -70,7 +71,8 @@ def fit_toxicity(
         .agg(F.max("label").alias("label"))
     )
     sample = materialize(known.orderBy(F.xxhash64(F.lit(training.seed), "id"), "id").limit(max_examples))
-    examples = join_sized(docs.select(named(doc_id).alias("id"), utf8_of(text).alias("text")), sample, ["id"], "inner")
+    texts = join_sized(docs.select(named(doc_id).alias("id"), utf8_of(text).alias("text")), sample, ["id"], "inner")
+    examples = materialize(texts.groupBy("id", "label").agg(F.max("text").alias("text")), "nvl(sum(label), 0) AS toxic")
     terms = _telling_terms(examples)
 
     @F.arrow_udf("array<int>")
@@ -78,7 +80,7 @@ def fit_toxicity(
         rows, features = _features(texts, terms)
         return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), features.astype(np.int32))
 
-    table = examples.select("id", "label", features_of("text").alias("features")).distinct().toArrow().sort_by("id")
+    table = examples.df.select("id", "label", features_of("text").alias("features")).toArrow().sort_by("id")
     features = table["features"].combine_chunks()
     arrays = (each.to_numpy() for each in (features.value_lengths(), features.flatten(), table["label"]))
     return ToxicityModel(terms, FactorizationMachine.fit(*arrays, len(terms), training))
@@ -98,11 +100,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(utf8_of(text)) < threshold)
 
 
-def _telling_terms(examples: DataFrame) -> np.ndarray:
+def _telling_terms(examples: SizedTable) -> np.ndarray:
     """The terms of more than one example that depend most on the label by a G-test, as many as the bounds allow."""
-    everyone, toxic = examples.selectExpr("count(*)", "nvl(sum(label), 0)").first()
+    everyone, toxic = examples.figures["rows"], examples.figures["toxic"]
     counts = (
-        examples.select("text", "label")
+        examples.df.select("text", "label")
         .mapInArrow(_count_terms, "term bigint, label bigint, n bigint")
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("toxic"))
