@@ -33,6 +33,17 @@ def test_odd_sketches_estimate_high_similarities_and_the_screen_passes_every_pai
         assert max(distances) <= similarity.link_test().max_distance
 
 
+@pytest.mark.parametrize(("words", "count"), [(13, 150), (300, 150), (40_000, 10)])
+def test_sketches_of_whole_sets_rule_out_most_near_misses_and_never_a_link(words, count):
+    similarity, generator = Similarity(), random.Random(4)
+    original = prose(generator, words)
+    texts = (reworded(generator, original, generator.randint(0, words // 40 + 1)) for _ in range(count))
+    sets = [similarity.shingles(text.encode()) for text in texts]
+    links = np.array([[similarity.is_link(one, other) for other in sets] for one in sets])
+    possible = similarity.may_link(sets)
+    assert possible[links].all() and possible[~links].mean() < 0.2
+
+
 def test_large_groups_around_the_threshold_lose_no_link_in_small_tiles_and_repeated_tasks(spark, monkeypatch):
     for name, value in {"CHUNK_SKETCHES": 4, "PROPOSALS": 1, "CHUNK_TEXTS": 4, "CONFIRM_PAIRS": 100}.items():
         monkeypatch.setattr(linking, name, value)

@@ -51,13 +51,15 @@ class LinkTest:
 
     Sketches that differ in more than `max_distance` bits are no candidates. All within `sure_distance` are taken
     to be equally good, and the smallest id among them is tried first. `prepare` turns the UTF-8 of a text into
-    what `is_link` compares.
+    what `is_link` compares. `may_link`, if given, takes many prepared texts and returns a square matrix that is
+    false only for pairs that are surely no links.
     """
 
     max_distance: int
     sure_distance: int
     prepare: Callable[[bytes], Any]
     is_link: Callable[[Any, Any], bool]
+    may_link: Callable[[list], np.ndarray] | None = None
 
 
 def link_classes(signatures: DataFrame, texts: DataFrame, test: LinkTest) -> DataFrame:
@@ -76,6 +78,13 @@ def link_classes(signatures: DataFrame, texts: DataFrame, test: LinkTest) -> Dat
     return labelled.withColumn("component", F.coalesce("component", "first")).drop("first")
 
 
+def hamming_distances(sketches: list[bytes], dtype: type = np.int16) -> np.ndarray:
+    """The population count of the XOR of every two sketches, in a type that must hold their number of bits."""
+    words = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1).T.copy()
+    strips = (words[:, first : first + _ROWS_AT_ONCE, None] for first in range(0, len(sketches), _ROWS_AT_ONCE))
+    return np.concatenate([np.bitwise_count(strip ^ words[:, None]).sum(axis=0, dtype=dtype) for strip in strips])
+
+
 def _search(nodes: DataFrame, texts: DataFrame, test: LinkTest) -> SizedTable:
     members = nodes.select("id", F.explode("buckets").alias("bucket"))
     shared = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
@@ -102,7 +111,7 @@ def _propose(members: DataFrame, test: LinkTest) -> SizedTable:
 
     def best_candidates(chunks: Iterator[tuple]) -> Iterator[tuple]:
         for ids, sketches in chunks:
-            ids, distances = np.array(ids), _distances(sketches)
+            ids, distances = np.array(ids), hamming_distances(sketches)
             ranks = np.where(ids[:, None] == ids, test.max_distance + 1, np.maximum(distances, test.sure_distance))
             partners = np.argsort(ranks, kind="stable")[:, :count]
             rows, places = np.nonzero(np.take_along_axis(ranks, partners, axis=1) <= test.max_distance)
@@ -204,6 +213,8 @@ def _settle_tile(tile: pa.Table, test: LinkTest) -> pa.Table:
     ids, classes = tile["id"].to_pylist(), tile["component"].to_numpy().copy()
     is_candidate = _candidates(classes, tile["side"].to_numpy(), tile["sketch"].to_pylist(), test)
     prepared, links = cache(lambda row: test.prepare(tile["text"][row].as_py())), []
+    if test.may_link and (rows := np.flatnonzero(is_candidate.any(axis=1)).tolist()):
+        is_candidate[np.ix_(rows, rows)] &= test.may_link(list(map(prepared, rows)))
     for one, partners in enumerate(np.triu(is_candidate)):
         for other in np.flatnonzero(partners).tolist():
             if classes[one] != classes[other] and test.is_link(prepared(one), prepared(other)):
@@ -230,14 +241,8 @@ def _tiled(members: DataFrame, group: str) -> DataFrame:
 
 def _candidates(classes: np.ndarray, sides: np.ndarray, sketches: list[bytes], test: LinkTest) -> np.ndarray:
     """Which members of a tile are of different classes, on opposite sides, and close enough in their sketches."""
-    return (classes[:, None] != classes) & (sides[:, None] == -sides) & (_distances(sketches) <= test.max_distance)
-
-
-def _distances(sketches: list[bytes]) -> np.ndarray:
-    """The population count of the XOR of every two sketches."""
-    words = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1).T.copy()
-    strips = (words[:, first : first + _ROWS_AT_ONCE, None] for first in range(0, len(sketches), _ROWS_AT_ONCE))
-    return np.concatenate([np.bitwise_count(strip ^ words[:, None]).sum(axis=0, dtype=np.int16) for strip in strips])
+    is_close = hamming_distances(sketches) <= test.max_distance
+    return (classes[:, None] != classes) & (sides[:, None] == -sides) & is_close
 
 
 def _link_table(pairs: list) -> pa.Table:

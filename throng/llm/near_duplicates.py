@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from throng.llm.columns import named, utf8_of
-from throng.llm.linking import LinkTest, link_classes
+from throng.llm.linking import LinkTest, hamming_distances, link_classes
 from throng.llm.tables import materialize
 from throng.llm.tasks import map_rows, random_words, scramble, starts_run
 from throng.toolkit.frames import unused_name
@@ -29,6 +29,7 @@ SKETCH_BITS = 512
 SCREEN_DEVIATIONS = 5
 
 _SHINGLES_AT_ONCE = 512
+_BITS_PER_SHINGLE = 4
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,8 @@ class Similarity:
     def buckets(self, samples: np.ndarray) -> np.ndarray:
         return samples.reshape(-1, self.band_size).sum(axis=1).view(np.int64)
 
-    def odd_sketch(self, samples: np.ndarray) -> bytes:
-        flips = np.bincount((samples % SKETCH_BITS).astype(np.intp), minlength=SKETCH_BITS)
+    def odd_sketch(self, samples: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
+        flips = np.bincount((samples % bits).astype(np.intp), minlength=bits)
         return np.packbits(flips % 2 == 1).tobytes()
 
     def estimate(self, distance: int) -> float:
@@ -89,6 +90,17 @@ class Similarity:
         shared = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one) if len(other) else 0
         return shared > 0 and 100 * shared >= self.percent * (len(one) + len(other) - shared)
 
+    def may_link(self, sets: list[np.ndarray]) -> np.ndarray:
+        """For every two of some non-empty sets, false if they are surely no link.
+
+        The odd sketches of two whole sets differ in no more bits than the sets do in shingles. With a few bits
+        per shingle that bound is nearly tight, so the near misses of a large group cost a few machine words each.
+        """
+        sizes = np.array([len(each) for each in sets])
+        bits = 64 * ceil(sizes.mean() * _BITS_PER_SHINGLE / 64)
+        differing = hamming_distances([self.odd_sketch(each, bits) for each in sets], np.int32)
+        return differing <= (100 - self.percent) * (sizes[:, None] + sizes) // (100 + self.percent)
+
     def link_test(self) -> LinkTest:
         """The distance of sketches at the threshold varies with the samples that differ, and with flips that cancel."""
         threshold, samples = self.percent / 100, self.bands * self.band_size
@@ -98,7 +110,8 @@ class Similarity:
         deviation = sqrt(2 * flips * threshold * even**2 + SKETCH_BITS / 4 * (1 - even**2) - flips * even**2)
         surely = threshold + (1 - threshold) / 4
         sure_distance = max(distance for distance in range(SKETCH_BITS) if self.estimate(distance) >= surely)
-        return LinkTest(ceil(mean + SCREEN_DEVIATIONS * deviation), sure_distance, self.shingles, self.is_link)
+        max_distance = ceil(mean + SCREEN_DEVIATIONS * deviation)
+        return LinkTest(max_distance, sure_distance, self.shingles, self.is_link, self.may_link)
 
     @cached_property
     def _multipliers(self) -> np.ndarray:
