@@ -10,7 +10,7 @@ from tests.llm.support import plan_of, with_clashes
 from throng import TooLarge
 from throng.llm.bloom_cascade import build_cascade
 from throng.llm.queries import URL_RULES
-from throng.llm.url_filter import judge_urls
+from throng.llm.url_filter import RULES_PER_PASS, judge_urls
 
 
 def judged(spark, urls, rules, **options):
@@ -51,7 +51,8 @@ def test_odd_urls_and_rules_need_neither_python_nor_a_join(spark, capsys):
     assert not re.search("Python|Arrow|Join|Exchange", plan_of(result, capsys))
 
 
-def test_hundreds_of_rules_against_a_plain_loop(spark):
+@pytest.mark.parametrize("rules_per_pass", [RULES_PER_PASS, 120])
+def test_hundreds_of_rules_against_a_plain_loop(spark, rules_per_pass):
     generator = random.Random(1)
 
     def address():
@@ -60,7 +61,8 @@ def test_hundreds_of_rules_against_a_plain_loop(spark):
 
     rules = {address(): generator.choice(["allow", "block"]) for _ in range(300)}
     listed = ((verdict, *rule) for rule, verdict in rules.items())
-    for row in judged(spark, ("x://" + "".join(address()) for _ in range(2_000)), listed, default="unknown").collect():
+    urls = ("x://" + "".join(address()) for _ in range(2_000))
+    for row in judged(spark, urls, listed, default="unknown", rules_per_pass=rules_per_pass).collect():
         fitting = [rule for rule in rules if f".{row.host}".endswith(f".{rule[0]}") and row.path.startswith(rule[1])]
         best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
         assert (row.rule, row.verdict) == (("".join(best), rules[best]) if best else (None, "unknown"))

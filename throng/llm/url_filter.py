@@ -6,6 +6,7 @@ A second cascade, whose universe is the rules, knows which of them block.
 """
 
 from collections.abc import Sequence
+from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -13,14 +14,21 @@ from pyspark.sql import functions as F
 
 from throng.llm.bloom_cascade import build_cascade
 from throng.llm.columns import bind, text_of
+from throng.toolkit.execution import checkpoint
+from throng.toolkit.frames import unused_name
 
 ALLOW = "allow"
 BLOCK = "block"
 
+# The cascade of this many rules keeps within its bound in bytes, even among trillions of URLs.
+RULES_PER_PASS = 2_500_000
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, url: str = "url", rules_per_pass: int = RULES_PER_PASS
+) -> DataFrame:
     """Add each URL's `host` and `path`, the longest `rule` that fits it, and its `verdict`.
 
     `rules` has `host`, `path` (empty, or starting with '/') and `verdict`. A rule fits its host and all
@@ -32,27 +40,42 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url: st
     an empty host and path. URLs of any length are judged one by one, so repeated rows stay repeated, an empty
     table stays empty, and a hot host costs nothing. Columns with one of the four names are replaced. `pages`
     is read three times, and the result is exact as long as it holds the same URLs each time.
+
+    A longer list than `rules_per_pass` is dealt by hash over several passes, which give the same result. `pages`
+    is stored between them, so give it only the columns that are needed.
     """
     rules = rules.where((text_of("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
-    depths, lengths = rules.agg(
-        F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length(text_of("path")))
+    count, depths, lengths = rules.agg(
+        F.count("*"), F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length(text_of("path")))
     ).first()
     listed = rules.select(F.concat(_lower(F.col("host")), text_of("path")).alias("key"), "verdict")
 
     host, path = (F.regexp_extract(text_of(url), _HOST_AND_PATH, group) for group in (1, 2))
     parsed = pages.withColumns({"host": _lower(host), "path": path})
     keys = _possible_rules(F.col("host"), F.col("path"), sorted(depths), sorted(lengths))
-    is_rule = build_cascade(listed.select("key"), parsed.select(F.explode(keys).alias("key")))
-    blocks = build_cascade(listed.where(F.col("verdict") == BLOCK).select("key"), listed.select("key"))
+    universe = parsed.select(F.explode(keys).alias("key"))
 
+    judged = parsed.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
+    passes = ceil(count / rules_per_pass)
+    for turn in range(passes):
+        share = listed.where(F.pmod(F.xxhash64("key"), passes) == turn)
+        judged = _apply_rules(checkpoint(judged) if turn else judged, keys, share, universe)
+    return judged
+
+
+def _apply_rules(judged: DataFrame, keys: Column, listed: DataFrame, universe: DataFrame) -> DataFrame:
+    """Replace `rule` and `verdict` where one of the row's `keys` is listed and beats the rule that it has."""
+    is_rule = build_cascade(listed.select("key"), universe)
+    blocks = build_cascade(listed.where(F.col("verdict") == BLOCK).select("key"), listed.select("key"))
     longest = F.aggregate(
-        F.filter(keys, lambda key: is_rule.contains(key)),
+        F.filter(keys, lambda key: key.eqNullSafe(F.col("rule")) | is_rule.contains(key)),
         F.lit(None).cast("string"),
         lambda best, key: F.when(F.length(best) > F.length(key), best).otherwise(key),
     )
-    rule = F.col("rule")
-    verdict = F.when(rule.isNull(), default).when(blocks.contains(rule), BLOCK).otherwise(ALLOW)
-    return parsed.withColumn("rule", longest).withColumn("verdict", verdict)
+    name = unused_name("longest", judged)
+    rule = F.col(name)
+    verdict = F.when(rule.eqNullSafe(F.col("rule")), F.col("verdict")).when(blocks.contains(rule), BLOCK)
+    return judged.withColumn(name, longest).withColumns({"rule": rule, "verdict": verdict.otherwise(ALLOW)}).drop(name)
 
 
 def _possible_rules(host: Column, path: Column, depths: Sequence[int], lengths: Sequence[int]) -> Column:
