@@ -62,6 +62,15 @@ def test_a_hot_source_is_balanced_in_parts_and_reruns_agree(spark, session_setti
         assert sorted(plan_mix(flaky(docs.repartition(5)), weights_in_turn(3, 1, 2), 1.5).collect()) == sorted(plan)
 
 
+def test_many_sources_are_ranked_and_capped_across_partitions(spark, session_settings):
+    generator = random.Random(2)
+    sizes = {source: int(generator.lognormvariate(3, 1.5)) for source in [None, *map(str, range(400))]}
+    docs = docs_table(spark, [(n, source, "w " * size) for n, (source, size) in enumerate(sizes.items())])
+    with session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan = plan_mix(docs, weights_in_turn(3, 1, 2), 1.5).collect()
+    assert {row.source: row.target for row in plan} == pytest.approx(targets_of(sizes), rel=1e-12)
+
+
 def test_odd_rows_are_repeated_as_planned_with_all_their_columns(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "x"), (None, None, "w " * 100_000), (2, "a", None)]
     docs = docs_table(spark, [*rows, (3, "wordless", ""), (4, "unwanted", "x y z")])

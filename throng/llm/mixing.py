@@ -11,11 +11,11 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from throng.llm.columns import WORD, named, text_of
-from throng.llm.tables import materialize
+from throng.llm.tables import materialize, with_rank
 from throng.llm.tasks import map_groups, scramble
 from throng.toolkit.frames import unused_name
 from throng.toolkit.joins import attach
@@ -31,11 +31,13 @@ WORD_PRIORITY = 10
 
 _DECIDED = 1e-9
 
+# Unlike doubles, decimals have the same sum in any order.
+_WEIGHT_TYPE = "decimal(38, 18)"
+
 
 def weights_in_turn(*weights: float) -> Column:
     """The given weights, over and over, for the sources in the order of their code points with null last."""
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.lit(list(weights))[turn % len(weights)]
+    return F.lit(list(weights))[(F.col("source_rank") % len(weights)).cast("int")]
 
 
 def plan_mix(
@@ -50,8 +52,9 @@ def plan_mix(
 ) -> DataFrame:
     """How often the mix takes each document: `doc_id`, `source`, `size`, `source_size`, `target` and `copies`.
 
-    Sizes are words. The sources share `budget` times all words by `weight`, an expression over `source` and
-    `source_size`. No target exceeds `max_repeats` times its source; the excess is shared among the others.
+    Sizes are words. The sources share `budget` times all words by `weight`, which counts to 18 decimal places.
+    It is an expression over `source`, `source_size` and `source_rank` (from 0, by code points, with null last).
+    No target exceeds `max_repeats` times its source; the excess is shared among the others.
     Null is a source like any other, and one without a positive weight or without words gives nothing. A null
     text has no words. There is one row per row of `docs`, and rows that agree in id (null or not), source
     and text get the same number of copies. The result depends on the seed, and not on order or partitions.
@@ -169,20 +172,28 @@ def _draw(
 
 
 def _with_targets(sources: DataFrame, weight: Column, budget: float, max_repeats: int) -> DataFrame:
-    """Add each source's `target`: its weight times a common level, or its cap if that is lower.
+    """Add each source's `target`: its weight times a common level, or its cap if that is lower."""
+    sources = with_rank(sources.select("*", "stratum.source"), F.asc_nulls_last("source"), "source_rank")
+    weight = weight.try_cast(_WEIGHT_TYPE)
+    sources = sources.withColumns({"weight": F.when(weight > 0, weight), "cap": F.col("source_size") * max_repeats})
+    share = F.coalesce(F.col("weight") * _common_level(sources, budget), F.lit(0.0))
+    return sources.withColumn("target", F.least("cap", share)).drop("source", "source_rank", "weight", "cap")
+
 
-    Sources reach their caps in the order of cap per weight. The level is the highest that results from
-    capping some first ones in that order, and sharing the remaining words among the rest.
+def _common_level(sources: DataFrame, budget: float) -> float:
+    """The words per unit of weight that use up the budget, or that take every source to its cap.
+
+    Each pass is one aggregate, which shares out what the sources capped so far leave over. That is Newton's method
+    on a concave function with straight pieces, so a few passes do for any number of sources.
     """
-    sources = sources.select("*", "stratum.source").withColumn("weight", weight.cast("double"))
-    weight = F.when(F.col("weight") > 0, F.col("weight"))
-    cap = F.when(weight.isNotNull(), F.col("source_size") * float(max_repeats)).otherwise(0.0)
-    everything, in_order = Window.partitionBy(), Window.orderBy(cap / weight, "source")
-    words = budget * F.sum("source_size").over(everything) - (F.sum(cap).over(in_order) - cap)
-    weights = F.sum(weight).over(Window.orderBy((cap / weight).desc(), F.desc("source")))
-    levels = sources.withColumn("level", F.when(weight.isNotNull(), words / weights))
-    target = F.least(cap, weight * F.max("level").over(everything))
-    return levels.withColumn("target", target).drop("source", "weight", "level")
+    level = 0.0
+    while True:
+        is_capped = F.col("cap") <= F.col("weight") * level
+        left_over = budget * F.sum("source_size") - F.sum(F.when(is_capped, F.col("cap")).otherwise(0))
+        higher = sources.agg(left_over / F.sum(F.when(~is_capped, F.col("weight")))).first()[0]
+        if higher is None or higher <= level:
+            return level
+        level = higher
 
 
 def _balance(part: pa.Table, landing_size: int) -> pa.Table:

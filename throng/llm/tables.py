@@ -1,16 +1,22 @@
 """Intermediate tables of the corpus jobs."""
 
 from dataclasses import replace
+from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from throng.functions.literals import lookup, quoted
 from throng.toolkit.joins import SizedTable
 
 BYTES_PER_TASK = 16 * 1024 * 1024
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Spark's increasing ids are the partition, followed by this many bits for the place within it.
+_PLACE_BITS = 33
+
 
 def materialize(df: DataFrame, *figures: str) -> SizedTable:
     """Checkpoint `df` in the shared folder, and measure its `rows` and the named SQL aggregates `figures`.
@@ -27,3 +33,15 @@ def materialize(df: DataFrame, *figures: str) -> SizedTable:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
     tasks = max(spark.sparkContext.defaultParallelism, ceil(table.size / BYTES_PER_TASK))
     return replace(table, df=table.df.coalesce(tasks))
+
+
+def with_rank(df: DataFrame, order: Column, name: str) -> DataFrame:
+    """Number the rows from 0 along an `order` without ties, as column `name`.
+
+    Unlike a window over all rows, this sorts in parallel. Only the size of each sorted partition is fetched.
+    """
+    ordered = materialize(df.orderBy(order).withColumn(name, F.monotonically_increasing_id())).df
+    partition, place = f"int(shiftright({quoted(name)}, {_PLACE_BITS}))", f"{quoted(name)} % {2**_PLACE_BITS}"
+    sizes = dict(ordered.groupBy(F.expr(partition)).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return ordered.withColumn(name, F.expr(f"{lookup(firsts, partition, 'bigint')} + {place}"))
