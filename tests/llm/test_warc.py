@@ -105,6 +105,20 @@ def test_salvaging_logs_the_gaps_beside_the_records(spark, tmp_path):
     assert sorted(gaps.select("offset", "length").collect()) == [(len(members[0]), 50), (last, len(members[3]) - 1)]
 
 
+@pytest.mark.parametrize("split_bytes", [700, 5_000])
+def test_several_tasks_find_the_same_records_and_gaps_in_a_file_as_one(spark, tmp_path, split_bytes):
+    generator = random.Random(1)
+    plain = [record(block) for block in BLOCKS]
+    nested, junk = record(record(b"inner") * 10), b"junk" * 600
+    parts = [*plain, *(gzip_member(each, 6) for each in plain), nested, gzip_member(nested, 0), junk, plain[3][:300]]
+    for name in "ab":
+        (tmp_path / f"{name}.warc").write_bytes(b"".join([junk, *generator.sample(parts * 3, 3 * len(parts)), junk]))
+    (tmp_path / "small.warc").write_bytes(plain[0])
+    whole, split = read_warc(spark, str(tmp_path)), read_warc(spark, str(tmp_path), split_bytes=split_bytes)
+    assert bag(split) == bag(whole)
+    assert split.where("file LIKE '%/a.warc'").select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_no_pages(spark, tmp_path):
     assert write_warc(pages_table(spark, []), f"{tmp_path}/none").collect() == []
     assert [table.collect() for table in salvage_archives(spark, f"{tmp_path}/none", f"{tmp_path}/out")] == [[], []]

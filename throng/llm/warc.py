@@ -36,6 +36,9 @@ from throng.toolkit.joins import attach
 
 MIN_REVISIT_BYTES = 1000
 
+# Dividing a file among tasks takes a pass of its own, which archives of the usual gigabyte are spared.
+SPLIT_BYTES = 2 * 1024**3
+
 _PLACE_COLUMNS = ("file string", "offset bigint", "length bigint", "fault string")
 _RECORD_COLUMNS = (
     "record_type string",
@@ -97,19 +100,24 @@ def write_warc(
     return files.df
 
 
-def read_warc(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, with_payloads: bool = True, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """A row for every sound record in the files at `path`, and one for every gap between them.
 
     All rows have `file`, `offset` and `length`. A gap has the `fault` that was met at its start, and nulls
     otherwise. A record has no fault, and `record_type`, `record_id`, `refers_to`, `url`, `captured_at`,
     `payload_bytes`, `payload_digest` (SHA-1 in hexadecimal) and, if wanted, `payload`. A revisit has no
-    payload, and the size and digest that it declares. Empty files give no rows. Each file is read by one task.
+    payload, and the size and digest that it declares. Empty files give no rows. A file of more than `split_bytes`
+    is read by several tasks, which find the same records and gaps as one would.
 
     If a damaged record holds an uncompressed archive, the records of that archive are salvaged like any others.
     """
-    files = spark.read.format("binaryFile").load(path).select("path")
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
+    is_large = F.col("length") > split_bytes
+    stretches = files.where(~is_large).selectExpr("path", "0L AS start", "length AS stop")
+    if not files.where(is_large).isEmpty():
+        stretches = stretches.union(_cut_at_records(files.where(is_large), split_bytes))
     schema = ", ".join(_PLACE_COLUMNS + _RECORD_COLUMNS)
-    return map_rows(files, partial(_read_archives, with_payloads=with_payloads), schema)
+    return map_rows(stretches, partial(_read_archives, with_payloads=with_payloads), schema)
 
 
 def salvage_archives(spark: SparkSession, path: str, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -161,11 +169,49 @@ def _page_record(page_id: int | None, url: bytes | None, body: bytes, refers_to:
     return record_bytes(fields, _HTTP_HEADER % len(body) + (b"" if is_revisit else body))
 
 
-def _read_archives(files: Iterator[tuple], with_payloads: bool) -> Iterator[tuple]:
-    for (path,) in files:
+def _cut_at_records(files: DataFrame, split_bytes: int) -> DataFrame:
+    """Divide files into stretches (`path`, `start`, `stop`) that meet where a reader from the top finds a record.
+
+    Each range of bytes is first surveyed on the guess that its first sound record is such a one. The guess is wrong
+    if the last record of the range before reaches past it, as when a payload holds an archive. Those ranges are
+    surveyed again from where that record ends, until all agree with their predecessors.
+    """
+    starts = f"explode(sequence(0L, length - 1, {split_bytes:d}L)) AS start"
+    ranges = files.selectExpr("*", starts).selectExpr(
+        "path", "start", f"least(start + {split_bytes:d}L, length) AS stop", "true AS is_stale"
+    )
+    while count := (table := materialize(ranges, "count_if(is_stale) AS stale")).figures["stale"]:
+        stale = table.df.where("is_stale").select("path", "start", "stop").repartitionByRange(count, "path", "stop")
+        ranges = (
+            map_rows(stale, _survey, "path string, start bigint, stop bigint, first bigint, resume bigint")
+            .unionByName(table.df.where("NOT is_stale"), allowMissingColumns=True)
+            .withColumn("arrival", F.expr("lag(resume, 1, 0) OVER (PARTITION BY path ORDER BY stop)"))
+            .withColumn("is_stale", F.expr("arrival NOT BETWEEN start AND nvl(first, resume)"))
+            .selectExpr("path", "arrival AS start", "stop", "first", "resume", "is_stale")
+        )
+    cuts = table.df.selectExpr("path", "IF(start = 0, 0, first) AS start").dropna()
+    stretches = cuts.withColumn("stop", F.expr("lead(start) OVER (PARTITION BY path ORDER BY start)"))
+    return stretches.repartitionByRange(table.figures["rows"], "path", "start")
+
+
+def _survey(ranges: Iterator[tuple]) -> Iterator[tuple]:
+    """Add where each range's first record begins, if it has one, and where a reader goes on after the range."""
+    for path, start, stop in ranges:
+        file_system, location = _locate(path)
+        first, resume = None, max(start, stop)
+        with file_system.open_input_file(location) as archive:
+            for part in salvage(archive, start, stop):
+                resume = max(resume, part.end)
+                if first is None and isinstance(part, Record):
+                    first = part.start
+        yield path, start, stop, first, resume
+
+
+def _read_archives(stretches: Iterator[tuple], with_payloads: bool) -> Iterator[tuple]:
+    for path, start, stop in stretches:
         file_system, location = _locate(path)
         with file_system.open_input_file(location) as archive:
-            for part in salvage(archive):
+            for part in salvage(archive, start, stop):
                 place = path, part.start, part.end - part.start
                 if isinstance(part, Gap):
                     yield *place, part.fault, *[None] * len(_RECORD_COLUMNS)

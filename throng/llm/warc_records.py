@@ -65,13 +65,13 @@ class _Bytes:
             self._start, self._buffer = offset, self.file.read_at(wanted, offset)
         return self._buffer[offset - self._start : offset - self._start + count]
 
-    def find(self, pattern: re.Pattern, offset: int) -> int:
-        """Where the next match starts, or else the end of the file."""
-        for start in range(offset, self.size, _STEP):
+    def find(self, pattern: re.Pattern, offset: int, stop: int) -> int:
+        """Where the next match starts, or `stop` if none does before that."""
+        for start in range(offset, stop, _STEP):
             found = pattern.search(self.read(start, _STEP + _LONGEST_SOUGHT))
             if found and found.start() < _STEP:
-                return start + found.start()
-        return self.size
+                return min(start + found.start(), stop)
+        return stop
 
 
 def record_bytes(fields: Mapping[str, str | None], block: bytes) -> bytes:
@@ -114,20 +114,22 @@ def content_length(fields: Mapping[str, str]) -> int | None:
     return int(length) if re.fullmatch(r"[0-9]{1,18}", length) else None
 
 
-def salvage(file: pa.NativeFile) -> Iterator[Record | Gap]:
+def salvage(file: pa.NativeFile, start: int = 0, stop: int | None = None) -> Iterator[Record | Gap]:
     """The sound records of a plain or member-wise gzipped file and the gaps between them, which cover it all.
 
     After a failed check, reading resumes at the next gzip magic or version line that starts a sound record.
+    Only records that begin from `start` and before `stop` are read, each to its end.
     """
-    source, offset = _Bytes(file), 0
-    gap_start, fault = 0, None
-    while offset < source.size:
+    source, offset = _Bytes(file), start
+    stop = source.size if stop is None else stop
+    gap_start, fault = start, None
+    while offset < stop:
         try:
             is_member = source.read(offset, len(_MEMBER_MAGIC)) == _MEMBER_MAGIC
             records = _member_at(source, offset) if is_member else [_record_at(source, offset)]
         except _Damaged as damage:
             fault = fault or str(damage)
-            offset = source.find(_RECORD_START, offset + 1)
+            offset = source.find(_RECORD_START, offset + 1, stop)
             continue
         if fault:
             yield Gap(gap_start, offset, fault)
@@ -135,7 +137,7 @@ def salvage(file: pa.NativeFile) -> Iterator[Record | Gap]:
         offset = records[-1].end
         gap_start, fault = offset, None
     if fault:
-        yield Gap(gap_start, source.size, fault)
+        yield Gap(gap_start, stop, fault)
 
 
 def _member_at(source: _Bytes, start: int) -> list[Record]:
@@ -159,7 +161,7 @@ def _member_at(source: _Bytes, start: int) -> list[Record]:
 def _record_at(source: _Bytes, start: int) -> Record:
     if not _VERSION_LINE.match(source.read(start, _VERSION_LINE_BYTES)):
         raise _Damaged("no_version_line")
-    header_end = source.find(_HEADER_STOP, start)
+    header_end = source.find(_HEADER_STOP, start, source.size)
     if source.read(header_end, len(BLANK_LINE)) != BLANK_LINE:
         raise _Damaged("truncated" if header_end == source.size else "bad_header")
     header = source.read(start, header_end - start)
