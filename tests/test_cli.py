@@ -66,6 +66,7 @@ def test_mistakes_are_reported_in_one_line(run, delivery, tmp_path):
     complaints = {
         "PATH_NOT_FOUND": run("anonymize", tmp_path / "nowhere", 1, tmp_path / "out"),
         "no sound record": run("anonymize", tmp_path / "short.csv", 1, tmp_path / "out"),
+        "short.csv has a malformed record": run("measure", tmp_path / "short.csv"),
         "shoe_size": run("measure", delivery, "--qids", "shoe_size"),
     }
     assert all(expected in complaint.splitlines()[-1] for expected, complaint in complaints.items())

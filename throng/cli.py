@@ -2,10 +2,12 @@
 
 import argparse
 import json
+import re
 import sys
 from collections.abc import Sequence
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,8 @@ from throng.sources.settings import load_codebook
 from throng.taxonomy import Taxonomy
 from throng.toolkit.folders import require_absent
 
+_MALFORMED_FILE = re.compile(r"while reading file (\S+)\.\s.*MALFORMED_RECORD_IN_PARSING", re.DOTALL)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
@@ -33,6 +37,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         # Spark appends the whole plan to its complaint about a path or a column.
         print(f"error: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
+    except Py4JJavaError as error:
+        if not (malformed := _MALFORMED_FILE.search(str(error))):
+            raise
+        print(f"error: {malformed[1]} has a malformed record", file=sys.stderr)
+        return 1
     print(json.dumps(report))
     return 0
 
