@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import documents, prose, with_clashes
+from tests.llm.support import documents, prose, reworded, with_clashes
 from tests.support.tables import records, sample_folder
 from throng.llm import queries, toxicity
 from throng.llm.factorization import FactorizationMachine, Training
@@ -81,6 +81,22 @@ def test_a_flood_of_one_labelled_row_leaves_the_model_as_it_is(spark, monkeypatc
     assert (flooded.machine.weights == model.machine.weights).all()
 
 
+def test_a_third_of_the_ids_being_copies_and_little_memory_lose_no_toxic_text(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_ENTRIES", 4_000)
+    generator = random.Random(4)
+    insults = [f"{letter}dolt" for letter in "bcdfghjk"]
+    rows = [(n, f"{prose(generator, 5)} {insults[n // 5 % 8] * (n % 5 == 0)}") for n in range(500)]
+    hot = prose(generator, 200)
+    copies = [(1_000 + n, reworded(generator, hot, n % 2)) for n in range(200)]
+    labels = labels_table(spark, ((n, int("dolt" in text)) for n, text in rows[:400] + copies))
+    fit, counts = FactorizationMachine.fit, []
+    monkeypatch.setattr(FactorizationMachine, "fit", lambda *given: counts.append(given[1:3]) or fit(*given))
+    docs = documents(spark, rows + copies)
+    kept = drop_toxic(docs, fit_toxicity(docs, labels, max_examples=450))
+    assert {row.doc_id for row in kept.collect()} == {n for n, text in rows + copies if "dolt" not in text}
+    assert counts == [(401, 80)]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), labels_table(spark, []))
     assert 0 < score_toxicity(documents(spark, [(1, "dolt")]), model).first().score < 0.05

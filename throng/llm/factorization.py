@@ -5,12 +5,19 @@ product of theirs, so the model can learn that a pair means something that neith
 pairs is half of (the square of the sum minus the sum of the squares), which takes linear time.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from math import ceil
+from operator import call
 
 import numpy as np
 
 from throng.llm.tasks import count_up
 
+# The least number of times that all features are looked at. Every part of the examples has equally many turns.
+_SWEEPS = 8
+
 
 @dataclass(frozen=True)
 class Training:
@@ -33,6 +40,40 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Examples:
+    """Labelled examples that have `lengths` features each, all listed in `features`."""
+
+    lengths: np.ndarray
+    features: np.ndarray
+    labels: np.ndarray
+
+    @property
+    def rows(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.labels)), self.lengths)
+
+    def sample(self, random: np.random.Generator, size: int) -> "Examples":
+        batch = random.choice(len(self.labels), min(size, len(self.labels)), replace=False)
+        lengths, ends = self.lengths[batch], np.cumsum(self.lengths)[batch]
+        entries = np.repeat(ends - lengths, lengths) + count_up(lengths)
+        return Examples(lengths, self.features[entries], self.labels[batch])
+
+    def thinned(self, random: np.random.Generator, dropout: float) -> "Examples":
+        return self._where(random.random(len(self.features), np.float32) >= dropout)
+
+    def select(self, features: np.ndarray, width: int) -> "Examples":
+        """Only these of the `width` features, numbered among themselves."""
+        numbers = np.full(width, -1)
+        numbers[features] = np.arange(len(features))
+        kept = self._where((numbers >= 0)[self.features])
+        return Examples(kept.lengths, numbers[kept.features], self.labels)
+
+    def _where(self, is_kept: np.ndarray) -> "Examples":
+        entries = np.flatnonzero(is_kept)
+        lengths = np.diff(np.searchsorted(entries, np.cumsum(self.lengths)), prepend=0)
+        return Examples(lengths, self.features[entries], self.labels)
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     bias: np.ndarray
@@ -43,32 +84,59 @@ class FactorizationMachine:
         """The probability of label 1 for `count` examples, where example `rows[i]` has feature `features[i]`."""
         return self._forward(rows, features, count)[0]
 
+    def in_use(self) -> np.ndarray:
+        """Whether each feature has a weight or a factor. The others change no probability."""
+        return (self.weights != 0) | self.factors.any(axis=0)
+
+    def select(self, features: np.ndarray) -> "FactorizationMachine":
+        return FactorizationMachine(self.bias.copy(), self.weights[features], self.factors.take(features, axis=1))
+
     @classmethod
     def fit(
-        cls, lengths: np.ndarray, features: np.ndarray, labels: np.ndarray, width: int, training: Training
+        cls, parts: Sequence[Callable[[], Examples]], count: int, positives: int, costs: np.ndarray, training: Training
     ) -> "FactorizationMachine":
-        """Learn from examples that have `lengths` features each, all listed in `features` and below `width`.
+        """Learn from `count` examples, of which one of the `parts` is loaded at a time.
+
+        `costs`, of 1 or more, scale the penalty on each feature's weight. Most features rest at zero, so each sweep
+        first takes the gradient of all of them over a part, and then steps only those that can move.
 
         Without examples of both labels, only the bias says anything; with none at all, every score is near 0.
         """
-        random = np.random.default_rng(training.seed)
-        odds = (labels.sum() + 0.01) / (len(labels) - labels.sum() + 1)
-        model = cls(np.log([odds]), np.zeros(width), random.normal(0, 0.05, (training.factors, width)))
-        squares = [np.full(size, 1e-6) for size in (1, width, width)]
-        firsts, size = np.cumsum(lengths) - lengths, min(training.batch_size, len(labels))
-        for _ in range(training.steps if size else 0):
-            batch = random.choice(len(labels), size, replace=False)
-            rows = np.repeat(np.arange(size), lengths[batch])
-            present = features[firsts[batch][rows] + count_up(lengths[batch])]
-            is_shown = random.random(len(rows)) >= training.dropout
-            gradients = model._gradients(rows[is_shown], present[is_shown], labels[batch])
-            share = size / len(labels)
-            rates = training.factor_rate, training.rate, training.factor_rate
-            penalties = 0.0, training.penalty * share, training.factor_penalty * share
-            for step in zip((model.bias, model.weights, model.factors), gradients, squares, rates, penalties):
-                _descend(*step)
+        random, width = np.random.default_rng(training.seed), len(costs)
+        odds = (positives + 0.01) / (count - positives + 1)
+        model = cls(np.log([odds]), np.zeros(width), np.zeros((training.factors, width)))
+        model.factors[:, costs == 1] = random.normal(0, 0.05, (training.factors, (costs == 1).sum()))
+        of_bias, of_features = np.full(1, 1e-6), np.full((2, width), 1e-6)
+        sweeps = list(parts) * ceil(_SWEEPS / len(parts)) if count else []
+        for examples in map(lru_cache(1)(call), sweeps):
+            if not len(examples.labels):
+                continue
+            shown = examples.thinned(random, training.dropout)
+            errors = model._errors(shown)
+            pull = abs(np.bincount(shown.features, np.repeat(errors, shown.lengths), width))
+            is_pulled = pull > training.penalty * len(errors) / count * costs
+            moving = np.flatnonzero(model.in_use() | (costs == 1) | is_pulled)
+            machine, squares = model.select(moving), of_features.take(moving, axis=1)
+            examples = examples.select(moving, width)
+            for _ in range(ceil(training.steps / len(sweeps))):
+                batch = examples.sample(random, training.batch_size).thinned(random, training.dropout)
+                machine._step(batch, (of_bias, *squares), len(batch.labels) / count, costs[moving], training)
+            model.bias[:], model.weights[moving] = machine.bias, machine.weights
+            model.factors[:, moving], of_features[:, moving] = machine.factors, squares
         return model
 
+    def _errors(self, examples: Examples) -> np.ndarray:
+        used = np.flatnonzero(self.in_use())
+        known = examples.select(used, len(self.weights))
+        return self.select(used).probabilities(known.rows, known.features, len(known.labels)) - known.labels
+
+    def _step(self, batch: Examples, squares: tuple, share: float, costs: np.ndarray, training: Training) -> None:
+        gradients = self._gradients(batch.rows, batch.features, batch.labels)
+        rates = training.factor_rate, training.rate, training.factor_rate
+        penalties = 0.0, training.penalty * share * costs, training.factor_penalty * share
+        for step in zip((self.bias, self.weights, self.factors), gradients, squares, rates, penalties):
+            _descend(*step)
+
     def _forward(self, rows: np.ndarray, features: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities, and each example's summed factors."""
         sums = np.array([np.bincount(rows, factor[features], count) for factor in self.factors])

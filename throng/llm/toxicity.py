@@ -1,34 +1,38 @@
 """Scoring texts for toxicity with a factorization machine over hashed terms.
 
-Spark counts every term of the labelled examples by label and keeps the terms that say most about it. The
-examples, reduced to those terms, are then small enough to fit the model in one place. Scoring is a single
-pass over the texts, without a shuffle.
+Copies among the labelled texts become one example, and Spark counts every term of the examples by label. The
+examples stay on the executors with all their terms, and are fetched a bounded part at a time to fit the model.
+Scoring is a single pass over the texts, without a shuffle.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from throng.llm.columns import named, utf8_of
-from throng.llm.factorization import FactorizationMachine, Training
+from throng.llm.factorization import Examples, FactorizationMachine, Training
+from throng.llm.near_duplicates import near_duplicate_classes
 from throng.llm.tables import materialize
 from throng.llm.tasks import starts_run
 from throng.llm.terms import TERM_BITS, hashed_terms
-from throng.toolkit.joins import SizedTable, join_sized
+from throng.toolkit.joins import SizedTable, attach, join_sized
 
 THRESHOLD = 0.3
 
-# The bounds on what the model is fitted to: labelled ids, different terms, and occurrences of those in examples.
 MAX_EXAMPLES = 100_000
-MAX_TERMS = 2_048
+
+# About the most occurrences of terms that are fetched at once. More make further parts.
 MAX_ENTRIES = 8_000_000
 
+# Terms are known by this many bits of their hashes, which bounds the model whatever the vocabulary.
+TABLE_BITS = 22
+
 _TERMS_COUNTED_AT_ONCE = 4_000_000
 
 
@@ -58,11 +62,12 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from the texts of at most `max_examples` labelled ids, drawn by a hash. Only texts are features.
+    """Learn from at most `max_examples` different labelled texts, drawn by a hash. Only texts are features.
 
     Labels other than 0 and 1, and null ids, are ignored; an id with both labels is toxic. Rows with one id are one
-    example, with the greatest of their texts, however many they are. Without any toxic example, every text scores
-    near 0. `docs` is read once, and the model does not depend on its partitioning.
+    example, with the greatest of their texts, however many they are. Equal and nearly equal texts are one example
+    for each label that they have. Without any toxic example, every text scores near 0. `docs` is read once, and the
+    model does not depend on its partitioning.
     """
     known = (
         labels.select(named(doc_id).alias("id"), named(label).try_cast("int").alias("label"))
@@ -70,20 +75,30 @@ def fit_toxicity(
         .groupBy("id")
         .agg(F.max("label").alias("label"))
     )
-    sample = materialize(known.orderBy(F.xxhash64(F.lit(training.seed), "id"), "id").limit(max_examples))
-    texts = join_sized(docs.select(named(doc_id).alias("id"), utf8_of(text).alias("text")), sample, ["id"], "inner")
-    examples = materialize(texts.groupBy("id", "label").agg(F.max("text").alias("text")), "nvl(sum(label), 0) AS toxic")
-    terms = _telling_terms(examples)
+    texts = docs.select(named(doc_id).alias("id"), utf8_of(text).alias("text"))
+    labelled = attach(texts, materialize(known), ["id"], "inner").groupBy("id", "label")
+    examples = _different_examples(labelled.agg(F.max("text").alias("text")), max_examples, training.seed)
+    terms, occurrences, evidence = _vocabulary(examples)
 
     @F.arrow_udf("array<int>")
     def features_of(texts: pa.Array) -> pa.Array:
         rows, features = _features(texts, terms)
         return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), features.astype(np.int32))
 
-    table = examples.df.select("id", "label", features_of("text").alias("features")).toArrow().sort_by("id")
-    features = table["features"].combine_chunks()
-    arrays = (each.to_numpy() for each in (features.value_lengths(), features.flatten(), table["label"]))
-    return ToxicityModel(terms, FactorizationMachine.fit(*arrays, len(terms), training))
+    stored = materialize(examples.df.select("id", "label", features_of("text").alias("features"))).df
+    count = max(ceil(occurrences.sum() / MAX_ENTRIES), 1)
+
+    def load(part: int) -> Examples:
+        table = stored.where(F.pmod(F.xxhash64("id"), count) == part).toArrow().sort_by("id")
+        features = table["features"].combine_chunks()
+        return Examples(*(each.to_numpy() for each in (features.value_lengths(), features.flatten(), table["label"])))
+
+    # Many among so many terms lean to a label by chance, so a weight costs more the less evidence it has (Zou, 2006).
+    costs = np.maximum(log(len(terms) + 1) / np.maximum(evidence, 1e-9), 1) ** 2
+    parts = [partial(load, part) for part in range(count)]
+    machine = FactorizationMachine.fit(parts, examples.figures["rows"], examples.figures["toxic"], costs, training)
+    used = np.flatnonzero(machine.in_use())
+    return ToxicityModel(terms[used], machine.select(used))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -100,8 +115,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(utf8_of(text)) < threshold)
 
 
-def _telling_terms(examples: SizedTable) -> np.ndarray:
-    """The terms of more than one example that depend most on the label by a G-test, as many as the bounds allow."""
+def _different_examples(labelled: DataFrame, count: int, seed: int) -> SizedTable:
+    """One text of each label from each class of near duplicates, and of those the `count` with the least hashes."""
+    # Classes need integer ids.
+    texts = materialize(labelled.withColumn("id", F.xxhash64("id")))
+    firsts = (
+        near_duplicate_classes(texts.df, doc_id="id")
+        .selectExpr("doc_id AS id", "IF(n_shingles > 0, component_id, NULL) AS class")
+        .join(texts.df.select("id", "label").hint("merge"), "id")
+        .groupBy("class", "label")
+        .agg(F.min("id").alias("id"))
+    )
+    drawn = firsts.select("id", "label").orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(count)
+    sample = materialize(drawn, "nvl(sum(label), 0) AS toxic")
+    return SizedTable(join_sized(texts.df, sample.select("id"), ["id"], "left_semi"), texts.size, sample.figures)
+
+
+def _vocabulary(examples: SizedTable) -> tuple[np.ndarray, ...]:
+    """All terms of more than one example, their numbers of examples, and the G-test of their ties to the label."""
     everyone, toxic = examples.figures["rows"], examples.figures["toxic"]
     counts = (
         examples.df.select("text", "label")
@@ -114,11 +145,10 @@ def _telling_terms(examples: SizedTable) -> np.ndarray:
     def log_likelihood(positives: Column, rows: Column) -> Column:
         return sum(F.coalesce(n * F.log(F.try_divide(n, rows)), F.lit(0.0)) for n in (positives, rows - positives))
 
-    # The statistic, but for a term that is the same for all.
-    evidence = log_likelihood(counts.toxic, counts.n) + log_likelihood(toxic - counts.toxic, everyone - counts.n)
-    best = counts.orderBy(evidence.desc(), "term").select("term", "n").take(MAX_TERMS)
-    terms, occurrences = np.array(best, np.int64).reshape(-1, 2).T
-    return terms[np.cumsum(occurrences) <= MAX_ENTRIES]
+    apart = log_likelihood(counts.toxic, counts.n) + log_likelihood(toxic - counts.toxic, everyone - counts.n)
+    evidence = 2 * (apart - log_likelihood(F.lit(toxic), F.lit(everyone)))
+    table = counts.select(counts.term.cast("int"), counts.n.cast("int"), evidence.cast("float")).toArrow()
+    return tuple(column.to_numpy() for column in table.sort_by("term").columns)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +162,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch["label"].to_numpy()
         for rows, terms in hashed_terms(batch["text"]):
-            rows, terms = _distinct(rows, terms)
+            rows, terms = _distinct(rows, terms >> TERM_BITS - TABLE_BITS)
             pending.append(terms << 1 | labels[rows])
             if sum(map(len, pending)) >= _TERMS_COUNTED_AT_ONCE:
                 yield counted(pending)
@@ -143,10 +173,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs, in order, of a text's number and the number of a known term that it holds."""
-    number_of = partial(pc.index_in, value_set=pa.array(known))
+    numbers = np.full(2**TABLE_BITS, -1, np.int32)
+    numbers[known] = np.arange(len(known))
     pairs = [np.empty((2, 0), np.int64)]
     for rows, terms in hashed_terms(texts):
-        features = number_of(terms).fill_null(-1).to_numpy()
+        features = numbers[terms >> TERM_BITS - TABLE_BITS]
         pairs.append(_distinct(rows[features >= 0], features[features >= 0]))
     return tuple(np.concatenate(pairs, axis=1))
 
