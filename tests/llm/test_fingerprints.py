@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, is_link, prose, reworded, shingles
 from throng.llm.edit_embedding import EditEmbedding, within_edits
 from throng.llm.fingerprints import edit_classes, fingerprint, likeness
 
@@ -65,9 +65,20 @@ def test_samples_cover_the_whole_of_a_very_long_text(spark):
 def test_classes_with_odd_rows(spark):
     generator = random.Random(3)
     text, other = prose(generator, 500), prose(generator, 500)
-    rows = [(1, text), (2, edited(generator, text, 2)), (3, text), (3, text), (4, text + "x" * 40), (5, other)]
-    rows += [(6, "#" + other), (7, None), (8, ""), (None, text)]
+    rows = [(1, text), (2, edited(generator, text, 2)), (3, text), (3, text), (4, text + "x" * 250), (5, other)]
+    rows += [(6, "#" + other), (7, None), (8, ""), (9, text + "y" * 40), (None, text)]
     classes = edit_classes(documents(spark, rows)).collect()
     assert len(classes) == len(rows)
-    assert {row.doc_id: row.class_id for row in classes} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5, 7: 7, 8: 7, None: None}
+    expected = {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5, 7: 7, 8: 7, 9: 1, None: None}
+    assert {row.doc_id: row.class_id for row in classes} == expected
     assert edit_classes(documents(spark, [])).collect() == []
+
+
+def test_copies_with_a_few_changed_words_are_linked_and_unrelated_texts_are_not(spark):
+    generator = random.Random(4)
+    pairs = [(text, reworded(generator, text, 3)) for text in (prose(generator, 170) for _ in range(60))]
+    assert all(is_link(*map(shingles, pair)) for pair in pairs)
+    texts = [text for pair in pairs for text in pair] + ["yes", "yet"]
+    classes = [row.class_id for row in edit_classes(documents(spark, enumerate(texts))).orderBy("doc_id").collect()]
+    assert all(label // 2 == doc_id // 2 for doc_id, label in enumerate(classes)) and classes[-1] != classes[-2]
+    assert sum(label != doc_id for doc_id, label in enumerate(classes)) >= 0.85 * len(pairs)

@@ -15,8 +15,11 @@ from throng.llm.linking import LinkTest, link_classes
 from throng.llm.tables import materialize
 from throng.llm.tasks import slices
 
-# The embedding resolves about the square root of a text's length in edits; links keep well within that.
-EDITS_PER_ROOT = 0.25
+# Near copies differ in a few per cent of their characters, which is up to this many times the root of their length.
+EDITS_PER_ROOT = 3.0
+
+# So many edits would turn a very short text into any other, so each also takes this many characters.
+CHARACTERS_PER_EDIT = 5
 
 # Candidates whose fingerprints agree less than this are not verified.
 MIN_LIKENESS = 0.2
@@ -56,8 +59,9 @@ def edit_classes(
     """Per row: the integer `doc_id`, its `fingerprint`, and `class_id`, the smallest id it reaches over links.
 
     Texts are candidates if they agree in a band of their fingerprints. They are linked if their true edit
-    distance is at most `edits_per_root` times the square root of the longer one's length. So no link is false,
-    equal texts are always linked, and other links are found with a probability that falls with their distance.
+    distance is at most `edits_per_root` times the square root of the longer one's length, and at most a fifth of
+    that length. So no link is false, equal texts are always linked, and other links are found with a probability
+    that falls with their distance.
 
     Null and empty texts are equal. Rows with one id are one document. A row with a null id has a fingerprint,
     but no link and a null class. Long texts are walked to their end, other columns are not read, and an empty
@@ -89,5 +93,6 @@ def _with_pair_counts(text: bytes) -> tuple[str, np.ndarray]:
 
 def _is_link(one: tuple[str, np.ndarray], other: tuple[str, np.ndarray], edits_per_root: float) -> bool:
     """One edit removes at most two pairs and adds at most two, which rules out most candidates cheaply."""
-    edits = int(edits_per_root * sqrt(max(len(one[0]), len(other[0]))))
+    length = max(len(one[0]), len(other[0]))
+    edits = min(int(edits_per_root * sqrt(length)), length // CHARACTERS_PER_EDIT)
     return abs(one[1] - other[1]).sum() <= 4 * edits and within_edits(one[0], other[0], edits)
