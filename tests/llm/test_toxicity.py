@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,19 @@ def test_factors_learn_pairs_that_no_additive_weights_can(spark):
     assert held_out_accuracy(Training(factors=0)) < 0.8
 
 
+def test_words_that_are_neutral_alone_get_factors_in_a_large_vocabulary(spark):
+    meanings = {"rotten elves": 1, "rotten apples": 0, "crushed apples": 1, "crushed elves": 0}
+    generator = random.Random(5)
+    words = ["".join(generator.choices("bdfghjkmnqvwxyz", k=8)) for _ in range(5_000)]
+    phrases = list(meanings) * 600
+    texts = [" ".join([phrase, *generator.sample(words, 10)]) for phrase in phrases]
+    assert sum(n > 1 for n in Counter(term for text in texts[:2_000] for term in terms_of(text)[0]).values()) > 20_000
+    docs = documents(spark, enumerate(texts))
+    model = fit_toxicity(docs, labels_table(spark, enumerate(map(meanings.get, phrases[:2_000]))))
+    scored = score_toxicity(docs.where("doc_id >= 2000"), model).collect()
+    assert np.mean([(row.score > 0.5) == meanings[phrases[row.doc_id]] for row in scored]) > 0.97
+
+
 def test_odd_rows_and_a_bounded_sample(spark):
     generator = random.Random(2)
     rows = [(n, f"{prose(generator, 5)} {'dolt' * (n % 5 == 0)}") for n in range(300)]

@@ -7,16 +7,20 @@ pairs is half of (the square of the sum minus the sum of the squares), which tak
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from math import ceil
+from functools import lru_cache, partial
+from itertools import pairwise
+from math import ceil, log
 from operator import call
 
 import numpy as np
 
-from throng.llm.tasks import count_up
+from throng.llm.tasks import count_up, starts_run
+
+_ENTRIES_AT_ONCE = 100_000
 
 # The least number of times that all features are looked at. Every part of the examples has equally many turns.
 _SWEEPS = 8
+_POWER_STEPS = 4
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,12 @@ class Examples:
     def rows(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.labels)), self.lengths)
 
+    def pieces(self) -> list["Examples"]:
+        """The same examples in runs, short enough that working on one takes little memory."""
+        firsts = np.cumulative_sum(self.lengths, include_initial=True)
+        bounds = pairwise([*np.flatnonzero(starts_run(firsts[:-1] // _ENTRIES_AT_ONCE)), len(self.labels)])
+        return [Examples(self.lengths[a:b], self.features[firsts[a] : firsts[b]], self.labels[a:b]) for a, b in bounds]
+
     def sample(self, random: np.random.Generator, size: int) -> "Examples":
         batch = random.choice(len(self.labels), min(size, len(self.labels)), replace=False)
         lengths, ends = self.lengths[batch], np.cumsum(self.lengths)[batch]
@@ -105,16 +115,21 @@ class FactorizationMachine:
         random, width = np.random.default_rng(training.seed), len(costs)
         odds = (positives + 0.01) / (count - positives + 1)
         model = cls(np.log([odds]), np.zeros(width), np.zeros((training.factors, width)))
-        model.factors[:, costs == 1] = random.normal(0, 0.05, (training.factors, (costs == 1).sum()))
         of_bias, of_features = np.full(1, 1e-6), np.full((2, width), 1e-6)
         sweeps = list(parts) * ceil(_SWEEPS / len(parts)) if count else []
         for examples in map(lru_cache(1)(call), sweeps):
             if not len(examples.labels):
                 continue
-            shown = examples.thinned(random, training.dropout)
+            shown = [piece.thinned(random, training.dropout) for piece in examples.pieces()]
             errors = model._errors(shown)
-            pull = abs(np.bincount(shown.features, np.repeat(errors, shown.lengths), width))
-            is_pulled = pull > training.penalty * len(errors) / count * costs
+            # Factors that are all zero have no gradient, so they need a random start.
+            starting = _in_telling_pairs(shown, errors, width, random) & ~model.factors.any(axis=0)
+            model.factors[:, starting] = random.normal(0, 0.05, (training.factors, starting.sum()))
+            pull = np.zeros(width)
+            for piece, error in zip(shown, errors):
+                np.add.at(pull, piece.features, np.repeat(error, piece.lengths))
+            del shown
+            is_pulled = abs(pull) > training.penalty * len(examples.labels) / count * costs
             moving = np.flatnonzero(model.in_use() | (costs == 1) | is_pulled)
             machine, squares = model.select(moving), of_features.take(moving, axis=1)
             examples = examples.select(moving, width)
@@ -125,10 +140,10 @@ class FactorizationMachine:
             model.factors[:, moving], of_features[:, moving] = machine.factors, squares
         return model
 
-    def _errors(self, examples: Examples) -> np.ndarray:
+    def _errors(self, pieces: list[Examples]) -> list[np.ndarray]:
         used = np.flatnonzero(self.in_use())
-        known = examples.select(used, len(self.weights))
-        return self.select(used).probabilities(known.rows, known.features, len(known.labels)) - known.labels
+        machine, known = self.select(used), (piece.select(used, len(self.weights)) for piece in pieces)
+        return [machine.probabilities(each.rows, each.features, len(each.labels)) - each.labels for each in known]
 
     def _step(self, batch: Examples, squares: tuple, share: float, costs: np.ndarray, training: Training) -> None:
         gradients = self._gradients(batch.rows, batch.features, batch.labels)
@@ -153,7 +168,41 @@ class FactorizationMachine:
         return errors.sum(keepdims=True), of_weights, of_factors
 
 
-def _descend(values: np.ndarray, gradient: np.ndarray, squares: np.ndarray, rate: float, penalty: float) -> None:
+def _in_telling_pairs(
+    pieces: list[Examples], errors: list[np.ndarray], width: int, random: np.random.Generator
+) -> np.ndarray:
+    """Which features explain the errors together with others beyond chance, whatever they say alone.
+
+    Every feature gets a random trial factor. A few power steps each replace it by its gradient, which is measured
+    against its own noise and cubed, so that the features of real pairs draw each other out from among the rest.
+    """
+    mean, variance = np.concatenate(errors).mean(), np.concatenate(errors).var()
+    trial, is_telling = random.normal(size=width), np.zeros(width, bool)
+    for _ in range(_POWER_STEPS):
+        totals = np.zeros((5, width))
+        for piece, error in zip(pieces, errors):
+            rows, features = piece.rows, piece.features.astype(np.intp)
+            # A long example has more pairs, but no more say.
+            say = 1 / np.maximum(piece.lengths, 1)
+            # Large errors are rare, so a feature that happens to have met none is given the mean noise at least.
+            pulls, noises = ((error - mean) * say)[rows], (np.maximum((error - mean) ** 2, variance) * say**2)[rows]
+            own = trial[features]
+            others = np.bincount(rows, own, len(error))[rows] - own
+            for total, values in zip(totals, (pulls, pulls * others, noises, noises * others, noises * others**2)):
+                np.add.at(total, features, values)
+        pull, gradient, noise, first, second = totals
+        # What the other features add to all examples of a feature is a matter for its weight.
+        usual = first / (noise + 1e-30)
+        scores = (gradient - usual * pull) / np.sqrt(np.maximum(second - usual * first, 1e-9 * second) + 1e-12)
+        # The two sides of a pair may take turns.
+        is_telling |= scores**2 > 2 * log(_POWER_STEPS * _SWEEPS * (width + 1))
+        trial = scores**3
+    return is_telling
+
+
+def _descend(
+    values: np.ndarray, gradient: np.ndarray, squares: np.ndarray, rate: float, penalty: float | np.ndarray
+) -> None:
     """One proximal AdaGrad step, in place. The values of one feature share a step size and shrink together."""
     squares += (np.atleast_2d(gradient) ** 2).sum(axis=0)
     step = rate / np.sqrt(squares + 1)
