@@ -83,3 +83,14 @@ def test_components_of_a_long_shuffled_path_and_a_star(spark):
     links = [sorted(link) for link in zip(path, path[1:])] + [(leaf, 999) for leaf in range(500, 600)]
     classes = connected_components(spark.createDataFrame(links * 2, "low long, high long")).df.collect()
     assert sorted(classes) == [(node, 0) for node in range(1, 60)] + [(node, 500) for node in [*range(501, 600), 999]]
+
+
+def test_different_texts_of_one_id_keep_their_own_links_and_rows(spark):
+    one, two, three = (prose(random.Random(seed), 100) for seed in range(3))
+    rows = [(1, one), (1, two), (1, two), (2, f"{one} more"), (3, f"{two} more"), (3, "a clean text")]
+    rows += [(4, three), (4, f"{three} more"), (5, "same words"), (5, "Same words")]
+    classes = near_duplicate_classes(documents(spark, rows)).select("doc_id", "component_id").collect()
+    assert sorted(classes) == [(1, 1), (1, 1), (1, 1), (2, 1), (3, 1), (3, 3), (4, 4), (4, 4), (5, 5), (5, 5)]
+    kept = sorted(row[:2] for row in drop_near_duplicates(documents(spark, rows)).collect())
+    assert kept[:3] == sorted([(1, one), (1, two), (3, "a clean text")])
+    assert [doc_id for doc_id, _ in kept[3:]] == [4, 5]

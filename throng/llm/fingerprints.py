@@ -9,9 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from throng.llm.columns import named, utf8_of
 from throng.llm.edit_embedding import EditEmbedding, within_edits
-from throng.llm.linking import LinkTest, link_classes
+from throng.llm.linking import LinkTest, keyed_texts, link_classes
 from throng.llm.tables import materialize
 from throng.llm.tasks import slices
 
@@ -63,21 +62,21 @@ def edit_classes(
     that length. So no link is false, equal texts are always linked, and other links are found with a probability
     that falls with their distance.
 
-    Null and empty texts are equal. Rows with one id are one document. A row with a null id has a fingerprint,
-    but no link and a null class. Long texts are walked to their end, other columns are not read, and an empty
-    table gives no rows.
+    Null and empty texts are equal. Different texts of one id are classed each on its own, and `text_hash`, their
+    `xxhash64`, tells them apart. A row with a null id has a fingerprint, but no link and a null class. Long texts
+    are walked to their end, other columns are not read, and an empty table gives no rows.
     """
-    texts = docs.select(named(doc_id).cast("long").alias("id"), utf8_of(text).alias("text"))
-    signatures = texts.select(
-        "id", F.unhex(F.sha2("text", 256)).alias("digest"), fingerprint(F.col("text"), embedding).alias("sketch")
-    )
+    texts = keyed_texts(docs, doc_id, text)
+    signatures = texts.withColumns(
+        {"digest": F.unhex(F.sha2("text", 256)), "sketch": fingerprint(F.col("text"), embedding)}
+    ).drop("text")
     starts = range(1, embedding.size, embedding.band_size)
     bands = (F.xxhash64(F.lit(start), F.substring("sketch", start, embedding.band_size)) for start in starts)
     # Samples that differ do so in half their bits.
     max_distance = round(4 * embedding.size * (1 - MIN_LIKENESS))
     test = LinkTest(max_distance, 0, _with_pair_counts, partial(_is_link, edits_per_root=edits_per_root))
     classes = link_classes(materialize(signatures).df.withColumn("buckets", F.array(*bands)), texts, test)
-    return classes.selectExpr("id AS doc_id", "sketch AS fingerprint", "component AS class_id")
+    return classes.selectExpr("id AS doc_id", "sketch AS fingerprint", "component AS class_id", "text_hash")
 
 
 def _decoded(text: bytes) -> str:

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from throng.llm.columns import named, utf8_of
 from throng.llm.components import connected_components
-from throng.llm.tables import materialize
+from throng.llm.tables import materialize, with_rank
 from throng.llm.tasks import map_groups, map_rows
 from throng.toolkit.frames import aggregate, first_per_group
 from throng.toolkit.joins import SizedTable, attach, join_sized
@@ -62,20 +63,33 @@ class LinkTest:
     may_link: Callable[[list], np.ndarray] | None = None
 
 
+def keyed_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The integer `id`, the `text_hash` that tells the texts of one id apart, and the UTF-8 `text`."""
+    body = utf8_of(text)
+    return docs.select(named(doc_id).cast("long").alias("id"), F.xxhash64(body).alias("text_hash"), body.alias("text"))
+
+
 def link_classes(signatures: DataFrame, texts: DataFrame, test: LinkTest) -> DataFrame:
-    """Add `component` to `signatures`: the smallest id that the row's `id` reaches over confirmed links.
+    """Add `component`, the smallest id that a row's text reaches over confirmed links, and `leads` to `signatures`.
 
-    `signatures` is a stored table with `id`, `digest`, `buckets` and `sketch` (whole 64-bit words). Rows with
-    one digest are linked outright, and only the first of them is searched for. A row with a null digest or a
-    null id is linked with nothing. `texts` has `id` and the UTF-8 `text`, and is read once.
+    `signatures` is a stored table with `id`, `text_hash`, `digest`, `buckets` and `sketch` (whole 64-bit words).
+    Rows with one digest are linked outright, and only the first of them is searched for. Sharing an id links
+    nothing, so `leads` marks the rows with the least id and digest of their class. A row with a null digest or a
+    null id is linked with nothing. `texts` is as from `keyed_texts`, and is read once.
     """
     linkable = signatures.dropna(subset=["id", "digest"])
     firsts = linkable.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     copies = materialize(firsts.where("first < last").drop("last"))
     rows = attach(signatures, copies, ["digest"]).withColumn("first", F.expr("IF(first < id, first, id)"))
-    classes = _search(rows.where("id = first AND digest IS NOT NULL"), texts, test)
-    labelled = attach(rows, classes.select("id AS first", "component"), ["first"])
-    return labelled.withColumn("component", F.coalesce("component", "first")).drop("first")
+    nodes = rows.where("id = first AND digest IS NOT NULL")
+    digests = nodes.groupBy("id").agg(F.expr("min(xxhash64(digest)) < max(xxhash64(digest)) AS differ"))
+    if materialize(digests.where("differ")).figures["rows"]:
+        labelled = attach(rows, _search_renumbered(nodes, texts, test), ["first", "digest"])
+    else:
+        classes = _search(nodes, texts, test)
+        labelled = attach(rows, classes.select("id AS first", "component"), ["first"])
+    leads = F.expr("id <=> first AND component IS NULL")
+    return labelled.withColumns({"leads": leads, "component": F.coalesce("component", "first")}).drop("first")
 
 
 def hamming_distances(sketches: list[bytes], dtype: type = np.int16) -> np.ndarray:
@@ -85,15 +99,34 @@ def hamming_distances(sketches: list[bytes], dtype: type = np.int16) -> np.ndarr
     return np.concatenate([np.bitwise_count(strip ^ words[:, None]).sum(axis=0, dtype=dtype) for strip in strips])
 
 
+def _search_renumbered(nodes: DataFrame, texts: DataFrame, test: LinkTest) -> SizedTable:
+    """The `component` of each id, as `first`, and `digest` that does not lead. An id may have several digests."""
+    keys = nodes.groupBy("id", "digest").agg(F.min("text_hash").alias("text_hash"))
+    numbers = materialize(with_rank(keys, F.struct("id", "digest"), "number"))
+    by_text = numbers.select("id", "text_hash", "number")
+    nodes, texts = (
+        attach(each, by_text, ["id", "text_hash"], "inner").drop("id").withColumnRenamed("number", "id")
+        for each in (nodes, texts)
+    )
+    classes = _search(nodes, texts, test).df.selectExpr("id AS number", "component AS leader")
+    members = join_sized(classes, numbers.select("number", "id AS first", "digest"), ["number"], "inner")
+    members = attach(members, numbers.select("number AS leader", "id AS component"), ["leader"], "inner")
+    return materialize(members.select("first", "digest", "component"))
+
+
 def _search(nodes: DataFrame, texts: DataFrame, test: LinkTest) -> SizedTable:
+    """The `component` of each `id` that does not lead. The `nodes` of one id have one digest."""
     members = nodes.select("id", F.explode("buckets").alias("bucket"))
     shared = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     members = materialize(attach(members, shared, ["bucket"], "inner").distinct()).df
     involved = materialize(members.select("id").distinct())
-    sketches = materialize(join_sized(nodes.select("id", "sketch"), involved, ["id"], "left_semi").distinct())
-    texts = materialize(join_sized(texts, sketches, ["id"], "inner"))
+    sketches = join_sized(nodes.select("id", "text_hash", "sketch"), involved, ["id"], "left_semi")
+    sketches = materialize(sketches.groupBy("id", "sketch").agg(F.min("text_hash").alias("text_hash")))
+    texts = materialize(join_sized(texts, sketches, ["id", "text_hash"], "inner").drop("text_hash"))
     if texts.figures["rows"] > involved.figures["rows"]:
+        # By now the rows of one id have the same text.
         texts = materialize(texts.df.dropDuplicates(["id"]))
+    sketches = sketches.select("id", "sketch")
 
     proposals = _propose(join_sized(members, sketches, ["id"], "inner"), test)
     classes = connected_components(_confirm(proposals, texts, test))

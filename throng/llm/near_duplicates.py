@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from throng.llm.columns import named, utf8_of
-from throng.llm.linking import LinkTest, hamming_distances, link_classes
+from throng.llm.linking import LinkTest, hamming_distances, keyed_texts, link_classes
 from throng.llm.tables import materialize
 from throng.llm.tasks import map_rows, random_words, scramble, starts_run
 from throng.toolkit.frames import unused_name
@@ -125,42 +125,47 @@ def near_duplicate_classes(
     """Per row: the integer `doc_id`, `n_shingles`, `component_id` (the smallest id it reaches) and `kept`.
 
     Words are separated by ASCII white space, and A-Z count as lower case. A null text, or one without words,
-    has no shingles and is linked with nothing. Rows with one id are one document and get the same class. A row
-    with a null id is linked with nothing, has a null class and is kept. Texts of any length are compared whole,
-    other columns are not read, and an empty table gives no rows.
+    has no shingles and is linked with nothing. Different texts of one id are classed each on its own, so two
+    classes may have the same smallest id. A row with a null id is linked with nothing, has a null class and is kept.
+    Texts of any length are compared whole, other columns are not read, and an empty table gives no rows.
     """
-
-    def sign(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for row_id, body in rows:
-            shingles = similarity.shingles(body)
-            if len(shingles):
-                samples = similarity.samples(shingles)
-                keys = xxh3_128_digest(shingles), similarity.buckets(samples), similarity.odd_sketch(samples)
-                yield row_id, len(shingles), *keys
-            else:
-                yield row_id, 0, None, None, None
-
-    texts = docs.select(named(doc_id).cast("long").alias("id"), utf8_of(text).alias("text"))
-    schema = "id bigint, n_shingles bigint, digest binary, buckets array<bigint>, sketch binary"
-    classes = link_classes(materialize(map_rows(texts, sign, schema)).df, texts, similarity.link_test())
-    return classes.selectExpr("id AS doc_id", "n_shingles", "component AS component_id", "id <=> component AS kept")
+    classes = _classes(keyed_texts(docs, doc_id, text), similarity)
+    return classes.selectExpr("id AS doc_id", "n_shingles", "component AS component_id", "leads AS kept")
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row of each of the `near_duplicate_classes`, with all its columns: that with the smallest id, once."""
-    key, is_kept = unused_name("id", docs), unused_name("is_kept", docs)
+    key, text_hash, is_kept = (unused_name(name, docs) for name in ("id", "text_hash", "is_kept"))
     exceptions = materialize(
-        near_duplicate_classes(docs, similarity, doc_id, text)
-        .groupBy(F.col("doc_id").alias(key))
-        .agg(F.bool_and("kept").alias(is_kept), F.count("*").alias("rows"))
-        .where(F.col(key).isNotNull() & (~F.col(is_kept) | (F.col("rows") > 1)))
-        .drop("rows"),
-        f"count_if({is_kept}) AS repeated_ids",
+        _classes(keyed_texts(docs, doc_id, text), similarity)
+        .where("id IS NOT NULL")
+        .groupBy("id", "digest", "text_hash", "leads")
+        .count()
+        .withColumn("leads", F.expr("leads AND text_hash = min(text_hash) OVER (PARTITION BY id, digest)"))
+        .where("NOT leads OR count > 1")
+        .select(F.col("id").alias(key), F.col("text_hash").alias(text_hash), F.col("leads").alias(is_kept)),
+        f"count_if({is_kept}) AS repeated_rows",
     )
-    rows = join_sized(docs.withColumn(key, named(doc_id).cast("long")), exceptions, [key])
+    keys = {key: named(doc_id).cast("long"), text_hash: F.xxhash64(utf8_of(text))}
+    rows = join_sized(docs.withColumns(keys), exceptions, list(keys))
     kept = rows.where(F.col(is_kept).isNull())
-    if exceptions.figures["repeated_ids"]:
-        kept = kept.union(rows.where(is_kept).dropDuplicates([key]))
-    return kept.drop(key, is_kept)
+    if exceptions.figures["repeated_rows"]:
+        kept = kept.union(rows.where(is_kept).dropDuplicates(list(keys)))
+    return kept.drop(*keys, is_kept)
+
+
+def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def sign(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for row_id, text_hash, body in rows:
+            shingles = similarity.shingles(body)
+            if len(shingles):
+                samples = similarity.samples(shingles)
+                keys = xxh3_128_digest(shingles), similarity.buckets(samples), similarity.odd_sketch(samples)
+                yield row_id, text_hash, len(shingles), *keys
+            else:
+                yield row_id, text_hash, 0, None, None, None
+
+    schema = "id bigint, text_hash bigint, n_shingles bigint, digest binary, buckets array<bigint>, sketch binary"
+    return link_classes(materialize(map_rows(texts, sign, schema)).df, texts, similarity.link_test())
