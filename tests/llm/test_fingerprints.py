@@ -1,6 +1,7 @@
 """The edit embedding, and the classes that it finds, against true edit distances."""
 
 import random
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -9,7 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, is_link, prose, reworded, shingles
-from throng.llm.edit_embedding import EditEmbedding, within_edits
+from throng.llm import edit_embedding
+from throng.llm.edit_bounds import may_be_within
+from throng.llm.edit_embedding import EditEmbedding, each_within_edits, within_edits
 from throng.llm.fingerprints import edit_classes, fingerprint, likeness
 
 EMBEDDING = EditEmbedding()
@@ -37,6 +40,31 @@ def test_verification_agrees_with_the_full_table_of_edit_distances(one, other, e
     assert within_edits(one, other, edits) == (edit_distance(one, other) <= edits)
 
 
+def test_pairs_verified_together_are_linked_at_their_true_distance_and_not_below():
+    generator = random.Random(5)
+    text = prose(generator, 60)[:200]
+    texts = [edited(generator, text, generator.randrange(25)) for _ in range(18)]
+    texts += ["", "😀", text[70:], "ÿ" * 70 + text, text[40:] + text[:40], "a" * 150, "a" * 149 + "b"]
+    ones, others = np.array(list(combinations(range(len(texts)), 2))).T
+    pairs = list(combinations(texts, 2))
+    distances = np.array([edit_distance(*pair) for pair in pairs])
+    assert each_within_edits(pairs, distances).all() and not each_within_edits(pairs, distances - 1).any()
+    for alike in (distances == distance for distance in np.unique(distances)):
+        assert may_be_within(texts, ones[alike], others[alike], distances[alike]).all()
+
+
+def test_the_near_misses_of_a_group_of_copies_are_ruled_out_without_aligning_them(monkeypatch):
+    aligned, reach_ends = [], edit_embedding._reach_ends
+    monkeypatch.setattr(edit_embedding, "_reach_ends", lambda *given: aligned.extend(given[0]) or reach_ends(*given))
+    generator = random.Random(6)
+    text = prose(generator, 400)[:2000]
+    copies, misses = ([edited(generator, text, edits) for _ in range(40)] for edits in (20, 170))
+    links = [(text, copy) for copy in copies]
+    pairs = [*links, *product(copies, misses)]
+    assert np.flatnonzero(each_within_edits(pairs, [134] * len(pairs))).tolist() == list(range(len(links)))
+    assert len(aligned) < 2 * len(links)
+
+
 def test_a_fingerprint_does_not_depend_on_the_texts_it_is_walked_with():
     generator = random.Random(1)
     texts = ["", "x", "\0😀ÿ", *(prose(generator, generator.randint(1, 300)) for _ in range(60))]

@@ -5,12 +5,14 @@ which depend on the step and the character. So walks over equal text keep in ste
 until they meet again: k edits spoil about k² steps. A fingerprint is a sample of the steps of a few such walks.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
+from throng.llm.edit_bounds import may_be_within
 from throng.llm.tasks import random_words, scramble
 
 # Code points are folded into the symbols below this one, which ends every text and on which no walk moves.
@@ -27,6 +29,15 @@ _FEW_WALKERS = 64
 _JUMPS = 64
 _NEVER = 2.0**60
 
+# Verification follows about this many diagonals side by side, and compares about this many characters at once.
+_DIAGONALS_AT_ONCE = 32_768
+_CHARACTERS_AT_ONCE = 262_144
+_LONGEST_STRIDE = 4096
+
+# Beyond this many pairs, in all and for each text, they share enough work for a lower bound to pay.
+_FEW_PAIRS = 200
+_PAIRS_PER_TEXT = 2
+
 
 @dataclass(frozen=True)
 class EditEmbedding:
@@ -121,31 +132,83 @@ def _symbols(text: str) -> np.ndarray:
 
 
 def within_edits(one: str, other: str, edits: int) -> bool:
-    """Whether that many insertions, deletions and substitutions of characters turn one text into the other.
-
-    For 0, 1, 2, ... edits this keeps the furthest place reached on each diagonal (Ukkonen, 1985).
-    """
-    goal = len(other) - len(one)
-    furthest = {0: -1}
-    for used in range(edits + 1):
-        earlier, furthest, spare = furthest, {}, edits - used
-        for diagonal in range(max(-used, goal - spare, -len(one)), min(used, goal + spare, len(other)) + 1):
-            left, same, right = (earlier.get(diagonal + shift, -2) for shift in (-1, 0, 1))
-            place = min(max(left, same + 1, right + 1), len(one), len(other) - diagonal)
-            furthest[diagonal] = place + _common_length(one, place, other, place + diagonal)
-        if furthest.get(goal) == len(one):
-            return True
-    return False
-
-
-def _common_length(one: str, one_start: int, other: str, other_start: int) -> int:
-    """How far two texts agree from the given places, found in strides that double and then halve."""
-    length, stride, is_growing = 0, 1, True
-    while stride:
-        part = one[one_start + length : one_start + length + stride]
-        if len(part) == stride and other.startswith(part, other_start + length):
-            length += stride
-        else:
-            is_growing = False
-        stride = stride * 2 if is_growing else stride // 2
-    return length
+    """Whether that many insertions, deletions and substitutions of characters turn one text into the other."""
+    return bool(each_within_edits([(one, other)], [edits])[0])
+
+
+def each_within_edits(pairs: Sequence[tuple[str, str]], edits: Sequence[int]) -> np.ndarray:
+    """`within_edits` for each pair and its own number of edits. Pairs with similar numbers are verified together."""
+    edits, verdicts = np.asarray(edits, np.int64), np.zeros(len(pairs), bool)
+    pending = np.flatnonzero(np.array([abs(len(one) - len(other)) for one, other in pairs]) <= edits)
+    texts, ones, others = _numbered([pairs[number] for number in pending])
+    if len(pending) > max(_FEW_PAIRS, _PAIRS_PER_TEXT * len(texts)):
+        pending = pending[may_be_within(texts, ones, others, edits[pending])]
+    pending = pending[np.argsort(-edits[pending], kind="stable")]
+    while len(pending):
+        batch, pending = np.split(pending, [1 + _DIAGONALS_AT_ONCE // (edits[pending[0]] + 1)])
+        verdicts[batch] = _reach_ends([sorted(pairs[number], key=len) for number in batch], edits[batch])
+    return verdicts
+
+
+def _numbered(pairs: Sequence[Sequence[str]]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different texts, and for both sides of the pairs their numbers among those."""
+    numbers: dict[str, int] = {}
+    sides = np.array([numbers.setdefault(text, len(numbers)) for pair in pairs for text in pair], np.int64)
+    return list(numbers), sides[::2], sides[1::2]
+
+
+def _reach_ends(pairs: list[list[str]], edits: np.ndarray) -> np.ndarray:
+    """For 0, 1, 2, ... edits this keeps the furthest place reached on each diagonal of each pair (Ukkonen, 1985)."""
+    texts, ones, others = _numbered(pairs)
+    lengths = np.array(list(map(len, texts)))
+    ends = np.cumsum(lengths + 1) - 1
+    joined = np.frombuffer(" ".join([*texts, " " * _LONGEST_STRIDE]).encode("utf-32-le"), np.int32)
+    # Each side of the pairs ends its texts with another mark, so no match runs past an end.
+    sides = np.stack([joined, joined])
+    sides[:, ends] = [[-1], [-2]]
+    left, right = sliding_window_view(sides, _LONGEST_STRIDE, axis=1)
+
+    goals, verdicts = lengths[others] - lengths[ones], np.zeros(len(pairs), bool)
+    open_pairs = np.stack([np.arange(len(pairs)), edits, goals, ends[ones], ends[others]])
+    # A row for each diagonal from `lowest` on, and a column for each open pair.
+    furthest, lowest, used = (ends - lengths - 1)[None, ones], 0, 0
+    while open_pairs.size:
+        pair, allowed, goal, one_end, other_end = open_pairs
+        reached = np.full((len(furthest) + 2, len(pair)), -1)
+        reached[2:] = furthest
+        furthest += 1
+        for neighbours in (reached[1:-1], reached[:-2]):
+            np.maximum(neighbours, furthest, out=neighbours)
+        low, high = max(-used, (goal - allowed).min() + used), min(used, (goal + allowed).max() - used)
+        furthest, lowest = reached[low - lowest + 1 : high - lowest + 2], low
+
+        offsets = np.arange(low, high + 1)[:, None] + (other_end - one_end - goal)
+        np.minimum(furthest, one_end, out=furthest)
+        np.minimum(furthest, other_end - offsets, out=furthest)
+        places, opposites = furthest.reshape(-1), np.add(offsets, furthest, out=offsets).reshape(-1)
+        agreeing = np.flatnonzero(sides[0].take(places, mode="clip") == sides[1].take(opposites, mode="clip"))
+        # Most characters agree by chance, which one more look shows cheaply.
+        places[agreeing] += 1
+        agreeing = agreeing[sides[0][places[agreeing]] == sides[1][opposites[agreeing] + 1]]
+        places[agreeing] += _common_lengths(left, places[agreeing], right, opposites[agreeing] + 1)
+
+        is_within = (goal <= high) & (furthest[np.minimum(goal, high) - low, np.arange(len(pair))] == one_end)
+        verdicts[pair[is_within]] = True
+        if not (is_open := ~is_within & (used < allowed)).all():
+            open_pairs, furthest = open_pairs.compress(is_open, axis=1), furthest.compress(is_open, axis=1)
+        used += 1
+    return verdicts
+
+
+def _common_lengths(left: np.ndarray, places: np.ndarray, right: np.ndarray, opposites: np.ndarray) -> np.ndarray:
+    """How far the texts agree from each place and its opposite, found in growing strides over their windows."""
+    lengths, going, stride = np.zeros(len(places), np.int64), np.arange(len(places)), 1
+    while len(going):
+        stride = min(8 * stride, _LONGEST_STRIDE, 1 + _CHARACTERS_AT_ONCE // len(going))
+        so_far = lengths[going]
+        differs = left[places[going] + so_far, :stride] != right[opposites[going] + so_far, :stride]
+        first = differs.argmax(axis=1)
+        goes_on = (first == 0) & ~differs[:, 0]
+        lengths[going] = so_far + np.where(goes_on, stride, first)
+        going = going[goes_on]
+    return lengths

@@ -1,6 +1,6 @@
 """Fingerprints under which texts that are a few character edits apart look alike, and the classes of such texts."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from math import sqrt
 
@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from throng.llm.edit_embedding import EditEmbedding, within_edits
+from throng.llm.edit_embedding import EditEmbedding, each_within_edits
 from throng.llm.linking import LinkTest, keyed_texts, link_classes
 from throng.llm.tables import materialize
 from throng.llm.tasks import slices
@@ -26,6 +26,7 @@ MIN_LIKENESS = 0.2
 # All texts of a slice are walked together, so long texts cost less in large slices.
 _TEXT_BYTES_AT_ONCE = 16 * 1024 * 1024
 _PAIR_HASHES = 1021
+_VERIFIED_AT_ONCE = 65_536
 
 
 def fingerprint(text: Column, embedding: EditEmbedding = EditEmbedding()) -> Column:
@@ -74,7 +75,8 @@ def edit_classes(
     bands = (F.xxhash64(F.lit(start), F.substring("sketch", start, embedding.band_size)) for start in starts)
     # Samples that differ do so in half their bits.
     max_distance = round(4 * embedding.size * (1 - MIN_LIKENESS))
-    test = LinkTest(max_distance, 0, _with_pair_counts, partial(_is_link, edits_per_root=edits_per_root))
+    are_links = partial(_are_links, edits_per_root=edits_per_root)
+    test = LinkTest(max_distance, 0, _with_pair_counts, are_links, pairs_at_once=_VERIFIED_AT_ONCE)
     classes = link_classes(materialize(signatures).df.withColumn("buckets", F.array(*bands)), texts, test)
     return classes.selectExpr("id AS doc_id", "sketch AS fingerprint", "component AS class_id", "text_hash")
 
@@ -87,11 +89,17 @@ def _with_pair_counts(text: bytes) -> tuple[str, np.ndarray]:
     """The text, and how often its pairs of neighbouring characters hash to each value."""
     decoded = _decoded(text)
     characters = np.frombuffer(decoded.encode("utf-32-le"), np.int32)
-    return decoded, np.bincount((characters[:-1] * 31 + characters[1:]) % _PAIR_HASHES, minlength=_PAIR_HASHES)
+    counts = np.bincount((characters[:-1] * 31 + characters[1:]) % _PAIR_HASHES, minlength=_PAIR_HASHES)
+    return decoded, counts.astype(np.int32)
 
 
-def _is_link(one: tuple[str, np.ndarray], other: tuple[str, np.ndarray], edits_per_root: float) -> bool:
-    """One edit removes at most two pairs and adds at most two, which rules out most candidates cheaply."""
+def _are_links(pairs: Sequence[tuple], edits_per_root: float) -> np.ndarray:
+    edits = [_edits_to_try(one, other, edits_per_root) for one, other in pairs]
+    return each_within_edits([(one[0], other[0]) for one, other in pairs], edits)
+
+
+def _edits_to_try(one: tuple[str, np.ndarray], other: tuple[str, np.ndarray], edits_per_root: float) -> int:
+    """The edits that a link allows, or -1 if they are surely too few: each removes and adds at most two pairs."""
     length = max(len(one[0]), len(other[0]))
     edits = min(int(edits_per_root * sqrt(length)), length // CHARACTERS_PER_EDIT)
-    return abs(one[1] - other[1]).sum() <= 4 * edits and within_edits(one[0], other[0], edits)
+    return edits if abs(one[1] - other[1]).sum() <= 4 * edits else -1

@@ -10,9 +10,10 @@ a link within a class adds nothing. So there are two passes.
    Pairs within a bucket's largest class are skipped, and no other is, so no link between classes is lost.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import compress, islice
 from math import ceil, sqrt
 from typing import Any
 
@@ -25,7 +26,7 @@ from throng.llm.columns import named, utf8_of
 from throng.llm.components import connected_components
 from throng.llm.tables import materialize, with_rank
 from throng.llm.tasks import map_groups, map_rows
-from throng.toolkit.frames import aggregate, first_per_group
+from throng.toolkit.frames import aggregate, first_per_group, shuffle_width
 from throng.toolkit.joins import SizedTable, attach, join_sized
 
 PROPOSALS = 3
@@ -44,6 +45,7 @@ CONFIRM_PAIRS = 50_000
 
 _LINKS = "low bigint, high bigint"
 _ROWS_AT_ONCE = 32
+_BATCH_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -52,15 +54,17 @@ class LinkTest:
 
     Sketches that differ in more than `max_distance` bits are no candidates. All within `sure_distance` are taken
     to be equally good, and the smallest id among them is tried first. `prepare` turns the UTF-8 of a text into
-    what `is_link` compares. `may_link`, if given, takes many prepared texts and returns a square matrix that is
-    false only for pairs that are surely no links.
+    what `are_links` takes a list of pairs of. `may_link`, if given, takes many prepared texts and returns a square
+    matrix that is false only for pairs that are surely no links. A tile confirms its closest pairs first, in batches
+    that grow up to `pairs_at_once`, and leaves out those that the links so far have made needless.
     """
 
     max_distance: int
     sure_distance: int
     prepare: Callable[[bytes], Any]
-    is_link: Callable[[Any, Any], bool]
+    are_links: Callable[[list[tuple]], Iterable[bool]]
     may_link: Callable[[list], np.ndarray] | None = None
+    pairs_at_once: int = 1
 
 
 def keyed_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -181,15 +185,21 @@ def _confirm(pairs: SizedTable, texts: SizedTable, test: LinkTest) -> DataFrame:
         .groupBy("cell", "id")
         .agg(F.collect_set("partner").alias("partners"))
     )
-    cells = needed.join(texts.df.hint("merge"), "id").groupBy("cell")
-    return materialize(map_groups(cells, partial(_confirm_cell, test=test), _LINKS)).df
+    return _links_by(needed.join(texts.df.hint("merge"), "id"), "cell", partial(_confirm_cell, test=test)).df
 
 
 def _confirm_cell(cell: pa.Table, test: LinkTest) -> pa.Table:
     ids = cell["id"].to_pylist()
     prepared = {each: test.prepare(text.as_py()) for each, text in zip(ids, cell["text"])}
-    pairs = ((low, high) for low, partners in zip(ids, cell["partners"].to_pylist()) for high in partners)
-    return _link_table([pair for pair in pairs if test.is_link(*map(prepared.get, pair))])
+    pairs = [(low, high) for low, partners in zip(ids, cell["partners"].to_pylist()) for high in partners]
+    return _link_table(list(compress(pairs, test.are_links([(prepared[low], prepared[high]) for low, high in pairs]))))
+
+
+def _links_by(members: DataFrame, key: str, confirm: Callable[[pa.Table], pa.Table]) -> SizedTable:
+    """The links of each group. Near copies compress so well that Spark, going by bytes, would use very few tasks."""
+    spark = members.sparkSession
+    tasks = max(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+    return materialize(map_groups(members.repartition(tasks, key).groupBy(key), confirm, _LINKS))
 
 
 def _unfinished(members: DataFrame, classes: SizedTable) -> DataFrame:
@@ -210,7 +220,8 @@ def _contenders(members: DataFrame, test: LinkTest) -> SizedTable:
 
     def with_candidates(tiles: Iterator[tuple]) -> Iterator[tuple]:
         for largest, ids, components, sides, sketches in tiles:
-            has_candidate = _candidates(np.array(components), np.array(sides), sketches, test).any(axis=1)
+            distances = hamming_distances(sketches)
+            has_candidate = _candidates(np.array(components), np.array(sides), distances, test).any(axis=1)
             yield largest, np.array(ids)[has_candidate], np.array(components)[has_candidate]
 
     tiles = (
@@ -239,18 +250,24 @@ def _settle(contenders: DataFrame, texts: SizedTable, test: LinkTest) -> SizedTa
         f"{chunks('component != largest')} AS loose_chunks",
     )
     members = attach(contenders, materialize(sizes), ["largest"], "inner").join(texts.df.hint("merge"), "id")
-    return materialize(map_groups(_tiled(members, "largest").groupBy("tile"), partial(_settle_tile, test=test), _LINKS))
+    return _links_by(_tiled(members, "largest"), "tile", partial(_settle_tile, test=test))
 
 
 def _settle_tile(tile: pa.Table, test: LinkTest) -> pa.Table:
     ids, classes = tile["id"].to_pylist(), tile["component"].to_numpy().copy()
-    is_candidate = _candidates(classes, tile["side"].to_numpy(), tile["sketch"].to_pylist(), test)
+    distances = hamming_distances(tile["sketch"].to_pylist())
+    is_candidate = _candidates(classes, tile["side"].to_numpy(), distances, test)
     prepared, links = cache(lambda row: test.prepare(tile["text"][row].as_py())), []
     if test.may_link and (rows := np.flatnonzero(is_candidate.any(axis=1)).tolist()):
         is_candidate[np.ix_(rows, rows)] &= test.may_link(list(map(prepared, rows)))
-    for one, partners in enumerate(np.triu(is_candidate)):
-        for other in np.flatnonzero(partners).tolist():
-            if classes[one] != classes[other] and test.is_link(prepared(one), prepared(other)):
+    ones, others = np.nonzero(np.triu(is_candidate))
+    closest = np.argsort(distances[ones, others], kind="stable")
+    candidates = zip(map(int, ones[closest]), map(int, others[closest]))
+    apart = ((one, other) for one, other in candidates if classes[one] != classes[other])
+    size = 1
+    while pairs := list(islice(apart, size := min(_BATCH_GROWTH * size, test.pairs_at_once))):
+        for one, other in compress(pairs, test.are_links([(prepared(one), prepared(other)) for one, other in pairs])):
+            if classes[one] != classes[other]:
                 links.append(sorted((ids[one], ids[other])))
                 classes[classes == classes[other]] = classes[one]
     return _link_table(links)
@@ -272,10 +289,9 @@ def _tiled(members: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _candidates(classes: np.ndarray, sides: np.ndarray, sketches: list[bytes], test: LinkTest) -> np.ndarray:
+def _candidates(classes: np.ndarray, sides: np.ndarray, distances: np.ndarray, test: LinkTest) -> np.ndarray:
     """Which members of a tile are of different classes, on opposite sides, and close enough in their sketches."""
-    is_close = hamming_distances(sketches) <= test.max_distance
-    return (classes[:, None] != classes) & (sides[:, None] == -sides) & is_close
+    return (classes[:, None] != classes) & (sides[:, None] == -sides) & (distances <= test.max_distance)
 
 
 def _link_table(pairs: list) -> pa.Table:

@@ -90,6 +90,9 @@ class Similarity:
         shared = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one) if len(other) else 0
         return shared > 0 and 100 * shared >= self.percent * (len(one) + len(other) - shared)
 
+    def are_links(self, pairs: list[tuple[np.ndarray, np.ndarray]]) -> list[bool]:
+        return [self.is_link(*pair) for pair in pairs]
+
     def may_link(self, sets: list[np.ndarray]) -> np.ndarray:
         """For every two of some non-empty sets, false if they are surely no link.
 
@@ -111,7 +114,7 @@ class Similarity:
         surely = threshold + (1 - threshold) / 4
         sure_distance = max(distance for distance in range(SKETCH_BITS) if self.estimate(distance) >= surely)
         max_distance = ceil(mean + SCREEN_DEVIATIONS * deviation)
-        return LinkTest(max_distance, sure_distance, self.shingles, self.is_link, self.may_link)
+        return LinkTest(max_distance, sure_distance, self.shingles, self.are_links, self.may_link)
 
     @cached_property
     def _multipliers(self) -> np.ndarray:
