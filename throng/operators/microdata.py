@@ -13,6 +13,7 @@ from throng.operators.matching import code_columns, encode, label_of
 from throng.taxonomy import Cut, Taxonomy
 from throng.toolkit.execution import checkpoint
 from throng.toolkit.frames import aggregate
+from throng.toolkit.spread import Spread
 
 CLASS = "_class"
 ROWS = "_rows"
@@ -105,9 +106,9 @@ class Microdata:
         others = f"* EXCEPT ({', '.join(self.codes)})"
         return self.with_df(self.df.selectExpr(others, *(f"{image}[{code}] AS {code}" for code in self.codes)))
 
-    def grouped(self, *by: str, measures: Sequence[str] = ()) -> Microdata:
+    def grouped(self, *by: str, measures: Sequence[str] = (), spread: Spread = Spread()) -> Microdata:
         """Sum the weights of the rows that agree in keys, codes and `by`, with any further `measures`."""
-        return self.with_df(aggregate(self.df, [*self.group_keys, *by], f"sum({ROWS}) AS {ROWS}", *measures))
+        return self.with_df(spread.aggregate(self.df, [*self.group_keys, *by], f"sum({ROWS}) AS {ROWS}", *measures))
 
     def grouped_under_each(self, cuts: Sequence[Cut], *by: str) -> Microdata:
         """The groups under several cuts, from one pass over the rows.

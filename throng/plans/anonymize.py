@@ -21,6 +21,7 @@ from throng.plans.search import GUESS_MARGIN, StepSearch, run_searches, summariz
 from throng.plans.trace import outcomes, trace
 from throng.taxonomy import Cut, Taxonomy
 from throng.toolkit.execution import checkpoint, observed
+from throng.toolkit.spread import Spread
 
 # Counts that keep a further column, such as the household, are about as large as the source.
 EXACT_STEPS_PER_PASS = 3
@@ -64,11 +65,15 @@ class Profiles:
     is_eligible: str
     input_rows: int
     eligible_rows: int
+    spread: Spread = Spread()
 
     @classmethod
-    def of(cls, source: Microdata, sensitive: str, *required: str) -> Profiles:
-        """Count the rows. The `required` columns are kept too, and rows that lack one are not eligible."""
-        counts = source.grouped(CLASS, *required)
+    def of(cls, source: Microdata, sensitive: str, *required: str, spread: Spread = Spread()) -> Profiles:
+        """Count the rows. The `required` columns are kept too, and rows that lack one are not eligible.
+
+        With such columns the counts grow with the source, so a large one should come with its `spread` by them.
+        """
+        counts = source.grouped(CLASS, *required, spread=spread)
         is_eligible = " AND ".join([counts.is_complete, *(f"{column} IS NOT NULL" for column in required)])
         stored, totals = observed(
             counts.df,
@@ -76,12 +81,17 @@ class Profiles:
             f"coalesce(sum({ROWS}), 0) AS input_rows",
             f"coalesce(sum(IF({is_eligible}, {ROWS}, 0)), 0) AS eligible_rows",
         )
-        return cls(counts.with_df(stored), sensitive, is_eligible, **totals)
+        return cls(counts.with_df(stored), sensitive, is_eligible, **totals, spread=spread)
 
     @cached_property
     def eligible(self) -> Microdata:
         return self.data.where(self.is_eligible)
 
+    @cached_property
+    def by_unit(self) -> Microdata:
+        """The eligible rows, with all of a unit in one task. However large, a unit has only a row for each profile."""
+        return self.eligible.with_df(self.spread.deal(self.eligible.df))
+
     @cached_property
     def scores(self) -> NodeScores:
         return NodeScores.collect(self.data)
@@ -101,7 +111,7 @@ class Profiles:
             run_searches(self.eligible.grouped().checkpoint(), [by_rows])
             bound = plan.last_step if by_rows.stop is None else by_rows.stop
             search = StepSearch(plan, criterion, max(bound - GUESS_MARGIN, 0), steps_per_pass=EXACT_STEPS_PER_PASS)
-        run_searches(self.eligible, [search], after_pass)
+        run_searches(self.by_unit, [search], after_pass)
         return search
 
     def require(self, k: int) -> None:
@@ -129,7 +139,7 @@ class Anonymization:
     @cached_property
     def generalized(self) -> Microdata:
         """The eligible rows under the cut."""
-        return self.profiles.eligible.under(self.cut)
+        return self.profiles.by_unit.under(self.cut)
 
     @cached_property
     def figures(self) -> Row:
@@ -178,7 +188,7 @@ class Anonymization:
         return trace(self.profiles.eligible, self.plan)
 
     def _cells(self) -> Microdata:
-        return self.criterion.releasable(self.generalized.grouped(CLASS))
+        return self.criterion.releasable(self.profiles.eligible.under(self.cut).grouped(CLASS))
 
 
 def anonymize(
@@ -192,15 +202,16 @@ def anonymize(
     """Refine the taxonomy's columns from their roots, best split first, for as long as `k` holds.
 
     `k` is a number of rows or any criterion of `throng.plans.criteria`. Rows with an unmatched value
-    or no sensitive value count in the scores but are not released. `df` is read once. Raises
-    `UnreachableAnonymity` if not even the roots pass.
+    or no sensitive value count in the scores but are not released. `df` is read once, after a look
+    at the unit's column alone if the criterion has one. Raises `UnreachableAnonymity` if not even the roots pass.
     """
     if sensitive in taxonomy.attributes:
         raise ValueError(f"{sensitive} cannot be both sensitive and a quasi-identifier")
     criterion = k if isinstance(k, KAnonymity) else KAnonymity(k)
     strategy = Strategy(strategy)
     source = Microdata.of(df, taxonomy, sensitive, weight)
-    return specialize(Profiles.of(source, sensitive, *criterion.source_columns), criterion, strategy)
+    spread = Spread.of(df, criterion.source_columns)
+    return specialize(Profiles.of(source, sensitive, *criterion.source_columns, spread=spread), criterion, strategy)
 
 
 def specialize(profiles: Profiles, criterion: KAnonymity, strategy: Strategy = Strategy.LAST_VALID) -> Anonymization:
@@ -209,7 +220,7 @@ def specialize(profiles: Profiles, criterion: KAnonymity, strategy: Strategy = S
     plan = profiles.plan(count_leaves=strategy is Strategy.LAGGED)
     step = profiles.search(plan, criterion).chosen_step(rollback=2 if strategy is Strategy.LAGGED else 1)
     if strategy is Strategy.SKIP_UNSAFE:
-        return Anonymization(profiles, criterion, keep_safe_splits(profiles.eligible, plan, criterion, step))
+        return Anonymization(profiles, criterion, keep_safe_splits(profiles.by_unit, plan, criterion, step))
     return Anonymization(profiles, criterion, plan.until(step))
 
 

@@ -76,7 +76,7 @@ def join_salted(rows: DataFrame, table: SizedTable, keys: Sequence[str], how: st
     # A null key has a hash like any other, so a flood of nulls is spread as well.
     key_hash = f"xxhash64({', '.join(typed_keys)})"
     tasks = TASKS_PER_PARTITION * shuffle_width(rows.sparkSession)
-    hot = _parts_of_hot_keys(rows, key_hash, tasks)
+    hot = parts_of_hot_keys(rows, key_hash, tasks)
     if not hot:
         return rows.join(table.df.hint("merge"), list(keys), how)
 
@@ -91,7 +91,7 @@ def join_salted(rows: DataFrame, table: SizedTable, keys: Sequence[str], how: st
     return salted.join(copies.hint("merge"), [*keys, salt], how).drop(salt)
 
 
-def _parts_of_hot_keys(rows: DataFrame, key_hash: str, tasks: int) -> dict[int, int]:
+def parts_of_hot_keys(rows: DataFrame, key_hash: str, tasks: int) -> dict[int, int]:
     """The hashes of the keys with more than one task's share of the rows, heaviest first, and their parts."""
     heaviest = f"approx_top_k({key_hash}, {MAX_HOT_KEYS}, {MAX_HOT_KEYS * COUNTERS_PER_HOT_KEY})"
     all_rows = "named_struct('item', bigint(NULL), 'count', count(*))"
