@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.support.examples import TREES
 from tests.support.tables import bag
-from throng import Taxonomy, anonymize
+from throng import Microdata, Taxonomy, anonymize
+from throng.jobs import republish
+from throng.operators.changes import group_turnover
 from throng.plans.criteria import DistinctUnits
 from throng.toolkit import spread
 
@@ -24,6 +26,34 @@ def records(spark):
     return ids.selectExpr("*", "IF(record_id % 3 = 0, 'F', 'M') AS sex", "string(record_id % 2) AS pay")
 
 
+@pytest.fixture
+def changes(spark):
+    """Half of them are for one record."""
+    return spark.range(1200, numPartitions=2).selectExpr(
+        "id AS change_id",
+        "CASE WHEN id % 2 = 0 THEN 7 WHEN id > 1 THEN id * 3 END AS record_id",
+        "IF(id % 5 = 0, 'delete', 'upsert') AS change_kind",
+        "id % 11 AS changed_at",
+        "IF(id % 7 < 3, 'F', 'M') AS sex",
+        "'1' AS pay",
+    )
+
+
+def test_a_second_release_follows_the_records_in_small_tasks(records, changes, monkeypatch):
+    first = anonymize(records.distinct(), TAXONOMY, "pay", 50)
+
+    def results():
+        second = republish.republish(first, records, changes, seed=1)
+        return bag(second.release), bag(second.groups), bag(group_turnover(records, changes, first.cut, "pay", 50))
+
+    expected = results()
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", ROWS_PER_TASK)
+    assert results() == expected
+    assert largest_task(republish._moves(records, changes, first.cut, "pay").df) <= ROWS_PER_TASK
+    distinct = Microdata.of(records, TAXONOMY, "pay").distinct("record_id", spread.Spread.of(records, ["record_id"]))
+    assert distinct.df.count() == 3000 and largest_task(distinct.df) <= ROWS_PER_TASK
+
+
 def test_households_are_counted_in_small_tasks(records, monkeypatch):
     home = "CASE record_id % 10 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE record_id DIV 2 END AS home"
     people, criterion = records.selectExpr("*", home), DistinctUnits(5, "home")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from throng.errors import UnreachableAnonymity
 from throng.functions.draws import random_bits
 from throng.functions.literals import literal
-from throng.operators.changes import RECORD_ID, history, transitions
+from throng.operators.changes import RECORD_ID, by_record, history, transitions
 from throng.operators.microdata import CLASS, ROWS, VARIANT, Microdata
 from throng.operators.releases import release_rows
 from throng.plans.anonymize import Anonymization
@@ -73,7 +73,8 @@ def _moves(records: DataFrame, changes: DataFrame, cut: Cut, sensitive: str) ->
     states = history(records, changes, [*cut.taxonomy.attributes, sensitive])
     labelled = Microdata.of(states, cut.taxonomy, sensitive).under(cut)
     released_row = f"IF({labelled.is_complete}, struct({', '.join(labelled.codes)}, {CLASS}), NULL)"
-    return labelled.with_df(transitions(labelled.df, released_row).selectExpr("*", f"1L AS {ROWS}")).checkpoint()
+    moves = transitions(labelled.df, released_row, spread=by_record(records, changes))
+    return labelled.with_df(moves.selectExpr("*", f"1L AS {ROWS}")).checkpoint()
 
 
 def _flows(moves: Microdata, cuts: Sequence[Cut]) -> Microdata:

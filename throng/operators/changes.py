@@ -2,8 +2,8 @@
 
 `changes` has `change_id`, `record_id`, `change_kind`, `changed_at` and the whole new values. Per
 record, the latest change by `changed_at`, then `change_id`, wins, so neither the order of arrival nor
-re-sent copies matter. Winners are picked by aggregates, which combine on the map side: a record with
-a flood of changes or copies costs no more than any other.
+re-sent copies matter. Winners are picked by aggregates, in tasks of a bounded number of rows. A flood of
+changes or copies of one record is combined on the map side, and so costs no more than any other record.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from throng.functions.literals import quoted
 from throng.operators.microdata import Microdata
 from throng.taxonomy import Cut
 from throng.toolkit.frames import aggregate
+from throng.toolkit.spread import Spread
 
 RECORD_ID = "record_id"
 IS_APPLICABLE = "(change_kind IN ('upsert', 'delete')) IS TRUE"
@@ -30,6 +31,11 @@ def merge_changes(records: DataFrame, changes: DataFrame, columns: Sequence[str]
     return latest.where("is_present").selectExpr(RECORD_ID, *map(quoted, columns), "change_id")
 
 
+def by_record(records: DataFrame, changes: DataFrame) -> Spread:
+    """How to deal out the `history` of these tables. Only ids and kinds of change are read for that."""
+    return Spread.of(history(records, changes, []), [RECORD_ID])
+
+
 def first_states(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records as they are before any change."""
     return records.selectExpr(RECORD_ID, "true AS is_present", *map(quoted, columns))
@@ -53,13 +59,15 @@ def latest_states(states: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate(states, [RECORD_ID], f"max({state}) AS state").selectExpr(RECORD_ID, "state.*")
 
 
-def transitions(states: DataFrame, value: str, is_old: str = "change_id IS NULL") -> DataFrame:
+def transitions(
+    states: DataFrame, value: str, is_old: str = "change_id IS NULL", spread: Spread = Spread()
+) -> DataFrame:
     """Per record, the SQL `value` of its last state `before` (among those that are `is_old`) and `after`."""
     version = "struct(changed_at, change_id)"
     values = states.selectExpr(
         RECORD_ID, f"IF(is_present, {value}, NULL) AS value", f"{version} AS version", f"{is_old} AS is_old"
     )
-    return aggregate(
+    return spread.aggregate(
         values, [RECORD_ID], "max_by(value, version) FILTER (WHERE is_old) AS before", "max_by(value, version) AS after"
     )
 
@@ -85,7 +93,7 @@ def group_turnover(records: DataFrame, changes: DataFrame, cut: Cut, sensitive:
         "joined_count": "flow = 'joined'",
     }
     turnover = aggregate(
-        flows(transitions(labelled.df, group)),
+        flows(transitions(labelled.df, group, spread=by_record(records, changes))),
         labelled.codes,
         *(f"count_if({condition}) AS {name}" for name, condition in counts.items()),
     )

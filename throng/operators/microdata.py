@@ -81,9 +81,10 @@ class Microdata:
     def incomplete(self) -> Microdata:
         return self.where(f"NOT {self.is_complete}")
 
-    def distinct(self, key: str) -> Microdata:
+    def distinct(self, key: str, spread: Spread = Spread()) -> Microdata:
         """Drop the copies of unweighted records. Doing so on codes keeps the text out of the shuffle."""
-        return self.with_df(self.df.selectExpr(quoted(key), *self.group_keys, CLASS, ROWS).distinct())
+        records = self.df.selectExpr(quoted(key), *self.group_keys, CLASS, ROWS)
+        return self.with_df(spread.apply(records, lambda rows: rows.distinct()))
 
     def under(self, cut: Cut) -> Microdata:
         """Replace each code by the node that `cut` publishes for it."""

@@ -9,12 +9,13 @@ from throng.datasets.census import INCOME
 from throng.jobs.maintenance import FrequencyStore, write_merged
 from throng.jobs.outputs import write_table
 from throng.jobs.republish import republish
-from throng.operators.changes import group_turnover
+from throng.operators.changes import RECORD_ID, group_turnover
 from throng.plans.anonymize import Profiles, specialize
 from throng.plans.criteria import KAnonymity
 from throng.queries.office import ROLES, K, Office
 from throng.toolkit.execution import run_together
 from throng.toolkit.folders import fresh_folder
+from throng.toolkit.spread import Spread
 
 
 def merge_census_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +45,8 @@ def republish_after_changes(spark: SparkSession, folder: str, seed: int | None =
     which rows were withheld as cover, so it is the caller's secret, or else drawn afresh and forgotten.
     """
     office = Office(spark, folder)
-    first = specialize(Profiles.of(office.matched_rows().distinct("record_id"), INCOME), KAnonymity(K))
+    records = office.matched_rows().distinct(RECORD_ID, Spread.of(office.census, [RECORD_ID]))
+    first = specialize(Profiles.of(records, INCOME), KAnonymity(K))
     second = republish(first, office.census, office.table("census_changes"), randbits(63) if seed is None else seed)
     output = fresh_folder(spark, "republished")
     releases = {"first": first.release(), "second": second.release}
