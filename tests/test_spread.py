@@ -7,7 +7,7 @@ from tests.support.examples import TREES
 from tests.support.tables import bag
 from throng import Microdata, Taxonomy, anonymize
 from throng.jobs import republish
-from throng.operators.changes import group_turnover
+from throng.operators.changes import by_record, group_turnover, merge_changes
 from throng.plans.criteria import DistinctUnits
 from throng.toolkit import spread
 
@@ -39,6 +39,15 @@ def changes(spark):
     )
 
 
+def test_records_are_merged_in_small_tasks_and_floods_are_combined_first(records, changes, monkeypatch):
+    expected = bag(merge_changes(records, changes, ["sex", "pay"]))
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", ROWS_PER_TASK)
+    merged = merge_changes(records, changes, ["sex", "pay"])
+    assert bag(merged) == expected
+    assert largest_task(merged) <= ROWS_PER_TASK
+    assert len(by_record(records, changes).hot) == 2
+
+
 def test_a_second_release_follows_the_records_in_small_tasks(records, changes, monkeypatch):
     first = anonymize(records.distinct(), TAXONOMY, "pay", 50)
 

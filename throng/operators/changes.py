@@ -27,7 +27,7 @@ def inapplicable_changes(changes: DataFrame) -> DataFrame:
 
 def merge_changes(records: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per remaining record: `record_id`, `columns`, and the winning `change_id` if there is one."""
-    latest = latest_states(history(records, changes, columns), columns)
+    latest = latest_states(history(records, changes, columns), columns, by_record(records, changes))
     return latest.where("is_present").selectExpr(RECORD_ID, *map(quoted, columns), "change_id")
 
 
@@ -53,10 +53,10 @@ def history(records: DataFrame, changes: DataFrame, columns: Sequence[str]) -> D
     return changed_states(changes, columns).unionByName(first_states(records, columns), allowMissingColumns=True)
 
 
-def latest_states(states: DataFrame, columns: Sequence[str]) -> DataFrame:
+def latest_states(states: DataFrame, columns: Sequence[str], spread: Spread = Spread()) -> DataFrame:
     """The last row of each record's `history`."""
     state = f"struct(changed_at, change_id, is_present, {', '.join(map(quoted, columns))})"
-    return aggregate(states, [RECORD_ID], f"max({state}) AS state").selectExpr(RECORD_ID, "state.*")
+    return spread.aggregate(states, [RECORD_ID], f"max({state}) AS state").selectExpr(RECORD_ID, "state.*")
 
 
 def transitions(
