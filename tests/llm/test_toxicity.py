@@ -1,6 +1,7 @@
 """The toxicity model, by held-out accuracy. All texts and insults are made up for the tests."""
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -11,7 +12,7 @@ import pytest
 from tests.llm.support import documents, prose, reworded, with_clashes
 from tests.support.tables import records, sample_folder
 from throng.llm import queries, toxicity
-from throng.llm.factorization import FactorizationMachine, Training
+from throng.llm.factorization import Examples, FactorizationMachine, Training
 from throng.llm.terms import hashed_terms
 from throng.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
@@ -111,6 +112,22 @@ def test_a_third_of_the_ids_being_copies_and_little_memory_lose_no_toxic_text(sp
     assert counts == [(401, 80)]
 
 
+def test_features_that_never_move_take_no_room_for_factors():
+    width, labels = 1_000_000, np.arange(400) % 2
+    features = np.column_stack([labels, np.random.default_rng(1).integers(2, width, (400, 20))]).astype(np.int32)
+    examples, costs = Examples(np.full(400, 21), features.ravel(), labels), np.full(width, 1e4, np.float32)
+    costs[:2] = 1
+    tracemalloc.start()
+    try:
+        fitted = FactorizationMachine.fit([lambda: examples], 400, 200, costs, Training(steps=16))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 64 * width
+    used, machine = fitted
+    assert used[:2].tolist() == [0, 1] and machine.weights[0] < 0 < machine.weights[1]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), labels_table(spark, []))
     assert 0 < score_toxicity(documents(spark, [(1, "dolt")]), model).first().score < 0.05

@@ -7,21 +7,22 @@ pairs is half of (the square of the sum minus the sum of the squares), which tak
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
 from itertools import pairwise
 from math import ceil, log
-from operator import call
 
 import numpy as np
 
 from throng.llm.tasks import count_up, starts_run
 
 _ENTRIES_AT_ONCE = 100_000
+_FEATURES_AT_ONCE = 100_000
 
 # The least number of times that all features are looked at. Every part of the examples has equally many turns.
 _SWEEPS = 8
 _POWER_STEPS = 4
 
+_FIRST_SQUARE = 1e-6
+
 
 @dataclass(frozen=True)
 class Training:
@@ -66,17 +67,19 @@ class Examples:
         batch = random.choice(len(self.labels), min(size, len(self.labels)), replace=False)
         lengths, ends = self.lengths[batch], np.cumsum(self.lengths)[batch]
         entries = np.repeat(ends - lengths, lengths) + count_up(lengths)
-        return Examples(lengths, self.features[entries], self.labels[batch])
+        return Examples(lengths, self.features[entries].astype(np.intp), self.labels[batch])
 
     def thinned(self, random: np.random.Generator, dropout: float) -> "Examples":
         return self._where(random.random(len(self.features), np.float32) >= dropout)
 
-    def select(self, features: np.ndarray, width: int) -> "Examples":
-        """Only these of the `width` features, numbered among themselves."""
-        numbers = np.full(width, -1)
-        numbers[features] = np.arange(len(features))
-        kept = self._where((numbers >= 0)[self.features])
-        return Examples(kept.lengths, numbers[kept.features], self.labels)
+    def select(self, numbers: np.ndarray) -> "Examples":
+        """Of at least one example, only the features that have one of the new `numbers`, under those."""
+        lengths, features = [], []
+        for piece in self.pieces():
+            kept = piece._where(numbers[piece.features] >= 0)
+            lengths.append(kept.lengths)
+            features.append(numbers[kept.features])
+        return Examples(np.concatenate(lengths), np.concatenate(features), self.labels)
 
     def _where(self, is_kept: np.ndarray) -> "Examples":
         entries = np.flatnonzero(is_kept)
@@ -104,46 +107,64 @@ class FactorizationMachine:
     @classmethod
     def fit(
         cls, parts: Sequence[Callable[[], Examples]], count: int, positives: int, costs: np.ndarray, training: Training
-    ) -> "FactorizationMachine":
-        """Learn from `count` examples, of which one of the `parts` is loaded at a time.
+    ) -> tuple[np.ndarray, "FactorizationMachine"]:
+        """The features in use and their machine, from `count` examples of which one of the `parts` is loaded at a time.
 
         `costs`, of 1 or more, scale the penalty on each feature's weight. Most features rest at zero, so each sweep
-        first takes the gradient of all of them over a part, and then steps only those that can move.
+        first takes the gradient of all of them over a part, and then steps only those that can move. The others
+        are given no room for a weight or factors.
 
         Without examples of both labels, only the bias says anything; with none at all, every score is near 0.
         """
         random, width = np.random.default_rng(training.seed), len(costs)
         odds = (positives + 0.01) / (count - positives + 1)
-        model = cls(np.log([odds]), np.zeros(width), np.zeros((training.factors, width)))
-        of_bias, of_features = np.full(1, 1e-6), np.full((2, width), 1e-6)
-        sweeps = list(parts) * ceil(_SWEEPS / len(parts)) if count else []
-        for examples in map(lru_cache(1)(call), sweeps):
-            if not len(examples.labels):
+        known, model = np.zeros(0, np.intp), cls(np.log([odds]), np.zeros(0), np.zeros((training.factors, 0)))
+        of_bias, of_features = np.full(1, _FIRST_SQUARE), np.zeros((2, 0))
+        sweeps, part = list(parts) * ceil(_SWEEPS / len(parts)) if count else [], None
+        for load in sweeps:
+            if part is None or len(parts) > 1:
+                # One part is let go before the next arrives.
+                del part
+                part = load()
+            if not len(part.labels):
                 continue
-            shown = [piece.thinned(random, training.dropout) for piece in examples.pieces()]
-            errors = model._errors(shown)
+            is_telling, pulls = model._look_at_all(part, known, width, random, training.dropout)
+            may_move = (costs == 1) | (pulls > training.penalty * len(part.labels) / count * costs)
+            del pulls
+            earlier, known = known, np.union1d(known, np.flatnonzero(is_telling | may_move))
+            weights, factors = (_widened(values, earlier, known, 0.0) for values in (model.weights, model.factors))
+            model, of_features = cls(model.bias, weights, factors), _widened(of_features, earlier, known, _FIRST_SQUARE)
             # Factors that are all zero have no gradient, so they need a random start.
-            starting = _in_telling_pairs(shown, errors, width, random) & ~model.factors.any(axis=0)
+            starting = is_telling[known] & ~model.factors.any(axis=0)
             model.factors[:, starting] = random.normal(0, 0.05, (training.factors, starting.sum()))
-            pull = np.zeros(width)
-            for piece, error in zip(shown, errors):
-                np.add.at(pull, piece.features, np.repeat(error, piece.lengths))
-            del shown
-            is_pulled = abs(pull) > training.penalty * len(examples.labels) / count * costs
-            moving = np.flatnonzero(model.in_use() | (costs == 1) | is_pulled)
-            machine, squares = model.select(moving), of_features.take(moving, axis=1)
-            examples = examples.select(moving, width)
+            moving = np.flatnonzero(model.in_use() | may_move[known])
+            machine, squares, own_costs = model.select(moving), of_features.take(moving, axis=1), costs[known[moving]]
+            examples = part.select(_numbers(known[moving], width))
             for _ in range(ceil(training.steps / len(sweeps))):
                 batch = examples.sample(random, training.batch_size).thinned(random, training.dropout)
-                machine._step(batch, (of_bias, *squares), len(batch.labels) / count, costs[moving], training)
+                machine._step(batch, (of_bias, *squares), len(batch.labels) / count, own_costs, training)
+            del examples
             model.bias[:], model.weights[moving] = machine.bias, machine.weights
             model.factors[:, moving], of_features[:, moving] = machine.factors, squares
-        return model
-
-    def _errors(self, pieces: list[Examples]) -> list[np.ndarray]:
+        used = np.flatnonzero(model.in_use())
+        return known[used], model.select(used)
+
+    def _look_at_all(
+        self, examples: Examples, known: np.ndarray, width: int, random: np.random.Generator, dropout: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For all `width` features, of which the machine has the `known`: if it is in a telling pair, and its pull."""
+        shown = [piece.thinned(random, dropout) for piece in examples.pieces()]
+        errors = self._errors(shown, known, width)
+        is_telling, pulls = _in_telling_pairs(shown, errors, width, random), np.zeros(width)
+        for piece, error in zip(shown, errors):
+            np.add.at(pulls, piece.features, np.repeat(error, piece.lengths))
+        return is_telling, abs(pulls)
+
+    def _errors(self, pieces: list[Examples], known: np.ndarray, width: int) -> list[np.ndarray]:
         used = np.flatnonzero(self.in_use())
-        machine, known = self.select(used), (piece.select(used, len(self.weights)) for piece in pieces)
-        return [machine.probabilities(each.rows, each.features, len(each.labels)) - each.labels for each in known]
+        machine, numbers = self.select(used), _numbers(known[used], width)
+        selected = (piece.select(numbers) for piece in pieces)
+        return [machine.probabilities(each.rows, each.features, len(each.labels)) - each.labels for each in selected]
 
     def _step(self, batch: Examples, squares: tuple, share: float, costs: np.ndarray, training: Training) -> None:
         gradients = self._gradients(batch.rows, batch.features, batch.labels)
@@ -168,6 +189,20 @@ class FactorizationMachine:
         return errors.sum(keepdims=True), of_weights, of_factors
 
 
+def _numbers(features: np.ndarray, width: int) -> np.ndarray:
+    """For each of `width` features, its number among these or else -1, in the narrowest type that holds it."""
+    numbers = np.full(width, -1, np.min_scalar_type(-len(features) - 1))
+    numbers[features] = np.arange(len(features))
+    return numbers
+
+
+def _widened(values: np.ndarray, features: np.ndarray, more: np.ndarray, fill: float) -> np.ndarray:
+    """The `values` of some `features`, in their places among the ascending `more`."""
+    widened = np.full((*values.shape[:-1], len(more)), fill)
+    widened[..., np.searchsorted(more, features)] = values
+    return widened
+
+
 def _in_telling_pairs(
     pieces: list[Examples], errors: list[np.ndarray], width: int, random: np.random.Generator
 ) -> np.ndarray:
@@ -177,9 +212,9 @@ def _in_telling_pairs(
     against its own noise and cubed, so that the features of real pairs draw each other out from among the rest.
     """
     mean, variance = np.concatenate(errors).mean(), np.concatenate(errors).var()
-    trial, is_telling = random.normal(size=width), np.zeros(width, bool)
+    trial, is_telling, totals = random.normal(size=width), np.zeros(width, bool), np.empty((5, width))
     for _ in range(_POWER_STEPS):
-        totals = np.zeros((5, width))
+        totals.fill(0)
         for piece, error in zip(pieces, errors):
             rows, features = piece.rows, piece.features.astype(np.intp)
             # A long example has more pairs, but no more say.
@@ -190,13 +225,14 @@ def _in_telling_pairs(
             others = np.bincount(rows, own, len(error))[rows] - own
             for total, values in zip(totals, (pulls, pulls * others, noises, noises * others, noises * others**2)):
                 np.add.at(total, features, values)
-        pull, gradient, noise, first, second = totals
-        # What the other features add to all examples of a feature is a matter for its weight.
-        usual = first / (noise + 1e-30)
-        scores = (gradient - usual * pull) / np.sqrt(np.maximum(second - usual * first, 1e-9 * second) + 1e-12)
-        # The two sides of a pair may take turns.
-        is_telling |= scores**2 > 2 * log(_POWER_STEPS * _SWEEPS * (width + 1))
-        trial = scores**3
+        for block in (slice(start, start + _FEATURES_AT_ONCE) for start in range(0, width, _FEATURES_AT_ONCE)):
+            pull, gradient, noise, first, second = totals[:, block]
+            # What the other features add to all examples of a feature is a matter for its weight.
+            usual = first / (noise + 1e-30)
+            scores = (gradient - usual * pull) / np.sqrt(np.maximum(second - usual * first, 1e-9 * second) + 1e-12)
+            # The two sides of a pair may take turns.
+            is_telling[block] |= scores**2 > 2 * log(_POWER_STEPS * _SWEEPS * (width + 1))
+            trial[block] = scores**3
     return is_telling
 
 

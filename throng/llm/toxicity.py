@@ -89,16 +89,14 @@ def fit_toxicity(
     count = max(ceil(occurrences.sum() / MAX_ENTRIES), 1)
 
     def load(part: int) -> Examples:
-        table = stored.where(F.pmod(F.xxhash64("id"), count) == part).toArrow().sort_by("id")
-        features = table["features"].combine_chunks()
-        return Examples(*(each.to_numpy() for each in (features.value_lengths(), features.flatten(), table["label"])))
+        return _by_id(stored.where(F.pmod(F.xxhash64("id"), count) == part).toArrow())
 
     # Many among so many terms lean to a label by chance, so a weight costs more the less evidence it has (Zou, 2006).
     costs = np.maximum(log(len(terms) + 1) / np.maximum(evidence, 1e-9), 1) ** 2
     parts = [partial(load, part) for part in range(count)]
-    machine = FactorizationMachine.fit(parts, examples.figures["rows"], examples.figures["toxic"], costs, training)
-    used = np.flatnonzero(machine.in_use())
-    return ToxicityModel(terms[used], machine.select(used))
+    everyone, toxic = examples.figures["rows"], examples.figures["toxic"]
+    used, machine = FactorizationMachine.fit(parts, everyone, toxic, costs, training)
+    return ToxicityModel(terms[used], machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -131,6 +129,14 @@ def _different_examples(labelled: DataFrame, count: int, seed: int) -> SizedTabl
     return SizedTable(join_sized(texts.df, sample.select("id"), ["id"], "left_semi"), texts.size, sample.figures)
 
 
+def _by_id(table: pa.Table) -> Examples:
+    """The examples in the order of their ids. Their features are copied once, where sorting the table takes more."""
+    order = np.argsort(table["id"].to_numpy(), kind="stable")
+    lists = [row.values.to_numpy() for row in table["features"]]
+    features = np.concatenate([np.zeros(0, np.int32), *(lists[row] for row in order)])
+    return Examples(np.array(list(map(len, lists)), np.int32)[order], features, table["label"].to_numpy()[order])
+
+
 def _vocabulary(examples: SizedTable) -> tuple[np.ndarray, ...]:
     """All terms of more than one example, their numbers of examples, and the G-test of their ties to the label."""
     everyone, toxic = examples.figures["rows"], examples.figures["toxic"]
