@@ -172,6 +172,16 @@ def test_turns_follow_the_depth_of_the_intervals_and_no_taxonomy_bounds_their_nu
     assert (len(groups), len(turns)) == (32, 6)
 
 
+def test_turns_work_on_the_counts_under_the_cut_and_not_on_those_by_raw_label(spark, monkeypatch):
+    turns, safe_thresholds = [], numeric._safe_thresholds
+    monkeypatch.setattr(numeric, "_safe_thresholds", lambda *given: turns.append(given) or safe_thresholds(*given))
+    jobs = Taxonomy.from_children({"job": {"Any": [f"job {number}" for number in range(50)]}})
+    people = spark.range(400).selectExpr("'job ' || id % 50 AS job", "int(id DIV 50) AS age", "id DIV 100 AS pay")
+    groups = anonymize_with_intervals(people, jobs, ["age"], "pay", 10).groups()
+    assert bag(groups) == {("Any", ages, 100): 1 for ages in ("<=1", "2-3", "4-5", ">=6")}
+    assert {rows.df.count() for rows, *_ in turns} == {8}
+
+
 def test_no_safe_and_gainful_threshold_is_left_in_the_census(spark):
     folder, columns, k = sample_folder("sf0.001"), searches.NUMERIC_QIDS, 100
     office, model = Office(spark, folder), census_model(folder)

@@ -1,7 +1,8 @@
 """Anonymizing integer columns along with the categorical ones, without a taxonomy made beforehand."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from throng.plans.criteria import KAnonymityWithin
 from throng.plans.exhaustive import try_splits
 from throng.plans.order import NodeScores, SplitPlan
 from throng.taxonomy import Cut, Taxonomy
-from throng.toolkit.frames import repeat_rows
+from throng.toolkit.frames import aggregate, repeat_rows
 from throng.toolkit.joins import SizedTable, attach
 
 # The usual score favours small nodes. Intervals can be divided almost without end, so it would spend
@@ -66,6 +67,9 @@ def anonymize_with_intervals(
 
     Once one column has been divided, the others get their first split next, or the strongest columns would
     use up all the anonymity before them. Rows with a null number are suppressed. `df` is read once.
+
+    The counts by raw labels and numbers are nearly as large as `df`, so they are stored once and read only to try
+    splits of the taxonomy. Intervals are chosen and divided on the far fewer counts under the current cut.
     """
     values = {no: f"_value{no}" for no in range(len(numeric))}
     source = df.selectExpr("*", *(f"{quoted(numeric[no])} AS {value}" for no, value in values.items()))
@@ -74,13 +78,16 @@ def anonymize_with_intervals(
     ends = _ends(len(numeric))
     criterion = KAnonymityWithin(k, ends)
     plan, steps = SplitPlan.best_first(taxonomy, NodeScores.collect(counted.eligible, TOTAL_GAIN).score), 0
-    max_values = max(counted.eligible.df.selectExpr(*(f"approx_count_distinct({v})" for v in values.values())).first())
-    whole_range = (f"{LOWEST if 'low' in end else HIGHEST} AS {end}" for end in ends)
-    rows = counted.eligible.with_df(counted.eligible.df.selectExpr("*", *whole_range))
+    divided: dict[int, SizedTable] = {}
+    rows = partial(_with_intervals, counted.eligible, len(numeric), divided)
+
+    def counts_under(cut: Cut, *kept: str) -> Microdata:
+        return rows().under(cut).grouped(CLASS, *ends, *kept).checkpoint()
 
-    divided = set()
+    current = counts_under(plan.cut_at(steps), *values.values())
+    max_values = max(current.df.selectExpr(*(f"approx_count_distinct({v})" for v in values.values())).first())
     while values:
-        thresholds = _safe_thresholds(rows.under(plan.cut_at(steps)), list(values), criterion, max_values)
+        thresholds = _safe_thresholds(current, list(values), criterion, max_values)
         gains = {no: gain for no in values if (gain := thresholds.figures[f"gain{no}"])}
         # A column without a safe threshold has none under finer groups either, so its values can go.
         values = {no: values[no] for no in gains}
@@ -89,31 +96,48 @@ def anonymize_with_intervals(
         undivided = [no for no in gains if no not in divided]
         best = max(undivided or gains, key=gains.get)
         ahead = [] if divided and undivided else takewhile(lambda split: split.score > gains[best], plan.splits[steps:])
-        plan, steps, steps_before = *try_splits(rows, plan, criterion, steps, len(list(ahead))), steps
-        if steps == steps_before:
-            rows = _divided(rows, best, thresholds).grouped(CLASS, *ends, *values.values()).checkpoint()
-            divided.add(best)
-    plan, steps = try_splits(rows, plan, criterion, steps, plan.last_step)
+        steps_before = steps
+        if due := len(list(ahead)):
+            plan, steps = try_splits(rows(), plan, criterion, steps, due)
+        if steps > steps_before:
+            current = counts_under(plan.cut_at(steps), *values.values())
+        else:
+            current = _divided(current, best, thresholds)
+            divided[best] = SizedTable.of(current.df.select(values[best], f"_low{best}", f"_high{best}").distinct())
+    cells = counts_under(plan.cut_at(plan.last_step))
+    plan, steps = try_splits(cells, plan, criterion, steps, plan.last_step)
     cut = plan.cut_at(steps)
-    return IntervalRelease(cut, rows.under(cut).grouped(CLASS, *ends), numeric, sensitive, counted.eligible_rows)
+    return IntervalRelease(cut, cells.under(cut).grouped(CLASS, *ends), numeric, sensitive, counted.eligible_rows)
 
 
 def _ends(columns: int) -> tuple[str, ...]:
     return tuple(f"_{end}{no}" for no in range(columns) for end in ("low", "high"))
 
 
+def _with_intervals(rows: Microdata, columns: int, divided: Mapping[int, SizedTable]) -> Microdata:
+    """Add the ends of each column's interval. A `divided` column has a table of them by value."""
+    df = rows.df
+    for no in range(columns):
+        if no in divided:
+            df = attach(df, divided[no], [f"_value{no}"], "inner")
+        else:
+            df = df.selectExpr("*", f"{LOWEST} AS _low{no}", f"{HIGHEST} AS _high{no}")
+    return rows.with_df(df)
+
+
 def _safe_thresholds(
     rows: Microdata, columns: Sequence[int], criterion: KAnonymityWithin, max_values: int
 ) -> SizedTable:
     """The intervals that can be split, with the highest total `gain` of each column as figures."""
     each_column = ", ".join(f"{no}, _low{no}, _value{no}" for no in columns)
-    counts = rows.df.selectExpr(
-        "*", f"concat_ws(',', {', '.join(f'string({name})' for name in (*rows.codes, *criterion.beside))}) AS group_id"
-    ).selectExpr(
-        "group_id",
+    group, value = (*rows.codes, *criterion.beside), ("column_no", "low", "value")
+    stacked = rows.df.selectExpr("*", f"stack({len(columns)}, {each_column}) AS ({', '.join(value)})")
+    # One column has far fewer values than all have combinations, so groups are spelled out only after counting.
+    counts = aggregate(stacked, [*group, *value, CLASS], f"sum({ROWS}) AS n").selectExpr(
+        f"concat_ws(',', {', '.join(f'string({name})' for name in group)}) AS group_id",
         f"string({CLASS}) AS class",
-        f"{ROWS} AS n",
-        f"stack({len(columns)}, {each_column}) AS (column_no, low, value)",
+        "n",
+        *value,
     )
     best = best_thresholds(counts, criterion.k, max_values).where("split_value IS NOT NULL")
     return SizedTable.of(best, *(f"max(IF(column_no = {no}, {TOTAL_GAIN}, NULL)) AS gain{no}" for no in columns))
