@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from throng.llm.tables import materialize
+from throng.llm.tables import materialize, without_estimate
 from throng.toolkit.joins import SizedTable, attach
 
 
@@ -15,6 +15,7 @@ def connected_components(links: DataFrame) -> SizedTable:
     and Tarjan, 2019). The links never multiply, and a path shrinks to about half its length in a pass.
     """
     while True:
+        links = without_estimate(links)
         smallest = links.groupBy("high").agg(F.min("low").alias("parent"), F.max("low").alias("largest"))
         parents = materialize(smallest)
         ends = attach(links, parents.select("high", "parent AS above_high"), ["high"])

@@ -35,6 +35,17 @@ def materialize(df: DataFrame, *figures: str) -> SizedTable:
     return replace(table, df=table.df.coalesce(tasks))
 
 
+def without_estimate(df: DataFrame) -> DataFrame:
+    """The rows of a stored `df`, without the size that Spark estimated for the plan behind them.
+
+    A checkpoint keeps that estimate, and a join multiplies those of its sides, as integers of any length. In a loop
+    that joins a table with itself they reach millions of digits, and planning takes more memory than the data.
+    This is `createDataFrame(df.rdd, df.schema)` on the Java side, so that no row passes through Python.
+    """
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.javaRDD(), df._jdf.schema()), spark)
+
+
 def with_rank(df: DataFrame, order: Column, name: str) -> DataFrame:
     """Number the rows from 0 along an `order` without ties, as column `name`.
 
