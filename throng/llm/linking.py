@@ -26,7 +26,7 @@ from throng.llm.columns import named, utf8_of
 from throng.llm.components import connected_components
 from throng.llm.tables import materialize, with_rank
 from throng.llm.tasks import map_groups, map_rows
-from throng.toolkit.frames import aggregate, first_per_group, shuffle_width
+from throng.toolkit.frames import aggregate, shuffle_width
 from throng.toolkit.joins import SizedTable, attach, join_sized
 
 PROPOSALS = 3
@@ -143,16 +143,22 @@ def _search(nodes: DataFrame, texts: DataFrame, test: LinkTest) -> SizedTable:
 
 
 def _propose(members: DataFrame, test: LinkTest) -> SizedTable:
-    """The pairs (`low`, `high`) of each member and its best candidates within its chunks."""
+    """The pairs (`low`, `high`) of each member and its best candidates within its chunks.
+
+    A near copy has candidates in nearly all its buckets. Its shortlists, one from each, are merged before any
+    pair is listed, so there are at most `PROPOSALS` pairs for a text, whatever its bands and the size of its group.
+    """
     count = PROPOSALS
 
-    def best_candidates(chunks: Iterator[tuple]) -> Iterator[tuple]:
+    def shortlists(chunks: Iterator[tuple]) -> Iterator[tuple]:
         for ids, sketches in chunks:
             ids, distances = np.array(ids), hamming_distances(sketches)
             ranks = np.where(ids[:, None] == ids, test.max_distance + 1, np.maximum(distances, test.sure_distance))
             partners = np.argsort(ranks, kind="stable")[:, :count]
-            rows, places = np.nonzero(np.take_along_axis(ranks, partners, axis=1) <= test.max_distance)
-            yield ids[rows], ranks[rows, partners[rows, places]], ids[partners[rows, places]]
+            ranks = np.take_along_axis(ranks, partners, axis=1)
+            for member, *best in zip(ids.tolist(), ranks.tolist(), ids[partners].tolist()):
+                if shortlist := [(rank, partner) for rank, partner in zip(*best) if rank <= test.max_distance]:
+                    yield member, shortlist
 
     chunks = (
         members.withColumn("chunk", F.pmod(F.xxhash64("bucket", "id"), F.ceil(F.col("size") / CHUNK_SKETCHES)))
@@ -161,9 +167,9 @@ def _propose(members: DataFrame, test: LinkTest) -> SizedTable:
         .agg(F.sort_array(F.collect_list(F.struct("id", "sketch"))).alias("members"))
         .select("members.id", "members.sketch")
     )
-    found = map_rows(chunks, best_candidates, "id array<bigint>, distance array<smallint>, partner array<bigint>")
-    candidates = found.select(F.inline(F.arrays_zip(*found.columns))).distinct()
-    best = first_per_group(candidates, ["id"], "distance, partner", count)
+    found = map_rows(chunks, shortlists, "id bigint, shortlist array<struct<distance: smallint, partner: bigint>>")
+    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("shortlist"))))
+    best = found.groupBy("id").agg(F.slice(merged, 1, count).alias("shortlist")).select("id", F.inline("shortlist"))
     return materialize(best.selectExpr("least(id, partner) AS low", "greatest(id, partner) AS high"))
 
 
