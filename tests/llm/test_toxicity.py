@@ -128,6 +128,43 @@ def test_features_that_never_move_take_no_room_for_factors():
     assert used[:2].tolist() == [0, 1] and machine.weights[0] < 0 < machine.weights[1]
 
 
+def test_the_examples_take_no_memory_in_the_calling_process(spark):
+    generator = random.Random(6)
+    words = prose(generator, 2_000).split()
+    rows = [(n, " ".join(generator.sample(words, 400)) + " dolt" * (n % 5 == 0)) for n in range(1_500)]
+    docs, labels = documents(spark, rows), labels_table(spark, ((n, int(n % 5 == 0)) for n, _ in rows))
+    feature_bytes = 4 * len(rows) * len(terms_of(rows[0][1])[0])
+    tracemalloc.start()
+    try:
+        model = fit_toxicity(docs, labels)
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak - kept < feature_bytes / 2
+    assert {row.doc_id for row in drop_toxic(docs, model).collect()} == {n for n, _ in rows if n % 5}
+
+
+def test_tasks_fit_the_same_model_as_one_process_also_with_empty_parts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_ENTRIES", 5)
+    texts = ["you dolt", "such a dolt", "kind words", "such kind words", "you are kind"]
+    fit, fitted = FactorizationMachine.fit, []
+
+    def fetching(part, sweep):
+        return sweep(toxicity._by_id(part.toArrow()))
+
+    def both_ways(parts, *given):
+        monkeypatch.undo()
+        assert len(parts) > len(texts)
+        fitted.append(fit(parts, *given[:4], fetching)[1])
+        return fit(parts, *given)
+
+    monkeypatch.setattr(FactorizationMachine, "fit", both_ways)
+    labels = labels_table(spark, ((n, int("dolt" in text)) for n, text in enumerate(texts)))
+    machine = fit_toxicity(documents(spark, enumerate(texts)), labels).machine
+    assert machine.weights.any()
+    np.testing.assert_equal(vars(machine), vars(fitted[0]))
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), labels_table(spark, []))
     assert 0 < score_toxicity(documents(spark, [(1, "dolt")]), model).first().score < 0.05

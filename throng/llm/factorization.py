@@ -7,8 +7,10 @@ pairs is half of (the square of the sum minus the sum of the squares), which tak
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from math import ceil, log
+from typing import NamedTuple
 
 import numpy as np
 
@@ -87,6 +89,22 @@ class Examples:
         return Examples(lengths, self.features[entries], self.labels)
 
 
+class Progress(NamedTuple):
+    """All that a sweep hands to the next: a machine of the `known` features, their squared gradients, and the draws."""
+
+    known: np.ndarray
+    parameters: tuple[np.ndarray, np.ndarray, np.ndarray]
+    squares: tuple[np.ndarray, np.ndarray]
+    random: np.random.Generator
+
+
+Sweep = Callable[[Examples], Progress]
+
+
+def _sweep_here(load: Callable[[], Examples], sweep: Sweep) -> Progress:
+    return sweep(load())
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     bias: np.ndarray
@@ -106,9 +124,18 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, parts: Sequence[Callable[[], Examples]], count: int, positives: int, costs: np.ndarray, training: Training
+        cls,
+        parts: Sequence,
+        count: int,
+        positives: int,
+        costs: np.ndarray,
+        training: Training,
+        visit: Callable[..., Progress] = _sweep_here,
     ) -> tuple[np.ndarray, "FactorizationMachine"]:
-        """The features in use and their machine, from `count` examples of which one of the `parts` is loaded at a time.
+        """The features in use and their machine, from `count` examples of which one of the `parts` is swept at a time.
+
+        `visit(part, sweep)` applies a sweep to the examples of a part, wherever they are. By default a part is
+        a function that loads them into this process.
 
         `costs`, of 1 or more, scale the penalty on each feature's weight. Most features rest at zero, so each sweep
         first takes the gradient of all of them over a part, and then steps only those that can move. The others
@@ -116,38 +143,47 @@ class FactorizationMachine:
 
         Without examples of both labels, only the bias says anything; with none at all, every score is near 0.
         """
-        random, width = np.random.default_rng(training.seed), len(costs)
         odds = (positives + 0.01) / (count - positives + 1)
-        known, model = np.zeros(0, np.intp), cls(np.log([odds]), np.zeros(0), np.zeros((training.factors, 0)))
-        of_bias, of_features = np.full(1, _FIRST_SQUARE), np.zeros((2, 0))
-        sweeps, part = list(parts) * ceil(_SWEEPS / len(parts)) if count else [], None
-        for load in sweeps:
-            if part is None or len(parts) > 1:
-                # One part is let go before the next arrives.
-                del part
-                part = load()
-            if not len(part.labels):
-                continue
-            is_telling, pulls = model._look_at_all(part, known, width, random, training.dropout)
-            may_move = (costs == 1) | (pulls > training.penalty * len(part.labels) / count * costs)
-            del pulls
-            earlier, known = known, np.union1d(known, np.flatnonzero(is_telling | may_move))
-            weights, factors = (_widened(values, earlier, known, 0.0) for values in (model.weights, model.factors))
-            model, of_features = cls(model.bias, weights, factors), _widened(of_features, earlier, known, _FIRST_SQUARE)
-            # Factors that are all zero have no gradient, so they need a random start.
-            starting = is_telling[known] & ~model.factors.any(axis=0)
-            model.factors[:, starting] = random.normal(0, 0.05, (training.factors, starting.sum()))
-            moving = np.flatnonzero(model.in_use() | may_move[known])
-            machine, squares, own_costs = model.select(moving), of_features.take(moving, axis=1), costs[known[moving]]
-            examples = part.select(_numbers(known[moving], width))
-            for _ in range(ceil(training.steps / len(sweeps))):
-                batch = examples.sample(random, training.batch_size).thinned(random, training.dropout)
-                machine._step(batch, (of_bias, *squares), len(batch.labels) / count, own_costs, training)
-            del examples
-            model.bias[:], model.weights[moving] = machine.bias, machine.weights
-            model.factors[:, moving], of_features[:, moving] = machine.factors, squares
+        progress = Progress(
+            known=np.zeros(0, np.intp),
+            parameters=(np.log([odds]), np.zeros(0), np.zeros((training.factors, 0))),
+            squares=(np.full(1, _FIRST_SQUARE), np.zeros((2, 0))),
+            random=np.random.default_rng(training.seed),
+        )
+        turns = list(parts) * ceil(_SWEEPS / len(parts)) if count else []
+        for part in turns:
+            steps = ceil(training.steps / len(turns))
+            progress = visit(part, partial(cls._sweep, progress, count, costs, training, steps))
+        model = cls(*progress.parameters)
         used = np.flatnonzero(model.in_use())
-        return known[used], model.select(used)
+        return progress.known[used], model.select(used)
+
+    @classmethod
+    def _sweep(
+        cls, progress: Progress, count: int, costs: np.ndarray, training: Training, steps: int, part: Examples
+    ) -> Progress:
+        if not len(part.labels):
+            return progress
+        earlier, parameters, (of_bias, of_features), random = progress
+        model, width = cls(*parameters), len(costs)
+        is_telling, pulls = model._look_at_all(part, earlier, width, random, training.dropout)
+        may_move = (costs == 1) | (pulls > training.penalty * len(part.labels) / count * costs)
+        del pulls
+        known = np.union1d(earlier, np.flatnonzero(is_telling | may_move))
+        weights, factors = (_widened(values, earlier, known, 0.0) for values in (model.weights, model.factors))
+        model, of_features = cls(model.bias, weights, factors), _widened(of_features, earlier, known, _FIRST_SQUARE)
+        # Factors that are all zero have no gradient, so they need a random start.
+        starting = is_telling[known] & ~model.factors.any(axis=0)
+        model.factors[:, starting] = random.normal(0, 0.05, (training.factors, starting.sum()))
+        moving = np.flatnonzero(model.in_use() | may_move[known])
+        machine, squares, own_costs = model.select(moving), of_features.take(moving, axis=1), costs[known[moving]]
+        examples = part.select(_numbers(known[moving], width))
+        for _ in range(steps):
+            batch = examples.sample(random, training.batch_size).thinned(random, training.dropout)
+            machine._step(batch, (of_bias, *squares), len(batch.labels) / count, own_costs, training)
+        model.weights[moving] = machine.weights
+        model.factors[:, moving], of_features[:, moving] = machine.factors, squares
+        return Progress(known, (machine.bias, model.weights, model.factors), (of_bias, of_features), random)
 
     def _look_at_all(
         self, examples: Examples, known: np.ndarray, width: int, random: np.random.Generator, dropout: float

@@ -1,6 +1,7 @@
 """Helpers for the Python that runs inside tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from sys import getsizeof
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 BATCH_BYTES = 4 * 1024 * 1024
 _ROWS_DECODED_AT_ONCE = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[Sequence]], schema: str) -> DataFrame:
@@ -43,6 +45,23 @@ def per_worker[T](spark: SparkSession, value: T) -> Callable[[], T]:
     return own_copy
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run meanwhile hand their rows to Python in batches of about `BATCH_BYTES`, however long a row is."""
+    earlier = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, earlier)
+
+
+def release_memory() -> None:
+    """Return what Arrow and numpy have freed to the system. A process that lives on would keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

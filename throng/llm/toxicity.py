@@ -1,13 +1,13 @@
 """Scoring texts for toxicity with a factorization machine over hashed terms.
 
 Copies among the labelled texts become one example, and Spark counts every term of the examples by label. The
-examples stay on the executors with all their terms, and are fetched a bounded part at a time to fit the model.
-Scoring is a single pass over the texts, without a shuffle.
+examples stay on the executors with all their terms. The model goes to one bounded part of them after another to be
+fitted, and only the model comes back. Scoring is a single pass over the texts, without a shuffle.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from math import ceil, log
 
 import numpy as np
@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from throng.llm.columns import named, utf8_of
-from throng.llm.factorization import Examples, FactorizationMachine, Training
+from throng.llm.factorization import Examples, FactorizationMachine, Progress, Sweep, Training
 from throng.llm.near_duplicates import near_duplicate_classes
 from throng.llm.tables import materialize
-from throng.llm.tasks import starts_run
+from throng.llm.tasks import release_memory, small_batches, starts_run
 from throng.llm.terms import TERM_BITS, hashed_terms
 from throng.toolkit.joins import SizedTable, attach, join_sized
 
@@ -27,7 +27,7 @@ THRESHOLD = 0.3
 
 MAX_EXAMPLES = 100_000
 
-# About the most occurrences of terms that are fetched at once. More make further parts.
+# About the most occurrences of terms that one task trains on. More make further parts.
 MAX_ENTRIES = 8_000_000
 
 # Terms are known by this many bits of their hashes, which bounds the model whatever the vocabulary.
@@ -48,7 +48,9 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(self.machine.probabilities(*_features(texts, self.terms), len(texts)))
+            scores = self.machine.probabilities(*_features(texts, self.terms), len(texts))
+            release_memory()
+            return pa.array(scores)
 
         return toxicity(F.coalesce(text.cast("binary"), F.lit(b"")))
 
@@ -78,25 +80,10 @@ def fit_toxicity(
     texts = docs.select(named(doc_id).alias("id"), utf8_of(text).alias("text"))
     labelled = attach(texts, materialize(known), ["id"], "inner").groupBy("id", "label")
     examples = _different_examples(labelled.agg(F.max("text").alias("text")), max_examples, training.seed)
-    terms, occurrences, evidence = _vocabulary(examples)
-
-    @F.arrow_udf("array<int>")
-    def features_of(texts: pa.Array) -> pa.Array:
-        rows, features = _features(texts, terms)
-        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), features.astype(np.int32))
-
-    stored = materialize(examples.df.select("id", "label", features_of("text").alias("features"))).df
-    count = max(ceil(occurrences.sum() / MAX_ENTRIES), 1)
-
-    def load(part: int) -> Examples:
-        return _by_id(stored.where(F.pmod(F.xxhash64("id"), count) == part).toArrow())
-
-    # Many among so many terms lean to a label by chance, so a weight costs more the less evidence it has (Zou, 2006).
-    costs = np.maximum(log(len(terms) + 1) / np.maximum(evidence, 1e-9), 1) ** 2
-    parts = [partial(load, part) for part in range(count)]
-    everyone, toxic = examples.figures["rows"], examples.figures["toxic"]
-    used, machine = FactorizationMachine.fit(parts, everyone, toxic, costs, training)
-    return ToxicityModel(terms[used], machine)
+    with small_batches(docs.sparkSession):
+        model = _fit(examples, training)
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -129,6 +116,43 @@ def _different_examples(labelled: DataFrame, count: int, seed: int) -> SizedTabl
     return SizedTable(join_sized(texts.df, sample.select("id"), ["id"], "left_semi"), texts.size, sample.figures)
 
 
+def _fit(examples: SizedTable, training: Training) -> ToxicityModel:
+    terms, occurrences, evidence = _vocabulary(examples)
+    release_memory()
+
+    @F.arrow_udf("array<int>")
+    def features_of(texts: pa.Array) -> pa.Array:
+        rows, features = _features(texts, terms)
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), features)
+
+    stored = materialize(examples.df.select("id", "label", features_of("text").alias("features"))).df
+    count = max(ceil(occurrences.sum() / MAX_ENTRIES), 1)
+    parts = [stored.where(F.pmod(F.xxhash64("id"), count) == part) for part in range(count)]
+
+    # Many among so many terms lean to a label by chance, so a weight costs more the less evidence it has (Zou, 2006).
+    costs = np.maximum(log(len(terms) + 1) / np.maximum(evidence, 1e-9), 1) ** 2
+    everyone, toxic = examples.figures["rows"], examples.figures["toxic"]
+    used, machine = FactorizationMachine.fit(parts, everyone, toxic, costs, training, _sweep_in_task)
+    return ToxicityModel(terms[used], machine)
+
+
+def _sweep_in_task(part: DataFrame, sweep: Sweep) -> Progress:
+    """Each step builds on the one before, so one task sweeps a `part`, which must be of a bounded size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            examples = _by_id(pa.Table.from_batches(rows))
+            del rows
+            progress = sweep(examples)
+            del examples
+            release_memory()
+            # A plain tuple, since the executors need not have this library to name its classes by.
+            yield pa.record_batch({"progress": [pickle.dumps(tuple(progress))]})
+
+    swept = materialize(part.repartition(1).mapInArrow(run, "progress binary")).df.collect()
+    return Progress(*pickle.loads(swept[0].progress)) if swept else sweep(Examples(*np.zeros((3, 0), np.int32)))
+
+
 def _by_id(table: pa.Table) -> Examples:
     """The examples in the order of their ids. Their features are copied once, where sorting the table takes more."""
     order = np.argsort(table["id"].to_numpy(), kind="stable")
@@ -175,16 +199,18 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pending = []
     if pending:
         yield counted(pending)
+    del pending
+    release_memory()
 
 
 def _features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs, in order, of a text's number and the number of a known term that it holds."""
     numbers = np.full(2**TABLE_BITS, -1, np.int32)
     numbers[known] = np.arange(len(known))
-    pairs = [np.empty((2, 0), np.int64)]
+    pairs = [np.empty((2, 0), np.int32)]
     for rows, terms in hashed_terms(texts):
         features = numbers[terms >> TERM_BITS - TABLE_BITS]
-        pairs.append(_distinct(rows[features >= 0], features[features >= 0]))
+        pairs.append(np.array(_distinct(rows[features >= 0], features[features >= 0]), np.int32))
     return tuple(np.concatenate(pairs, axis=1))
 
 
