frequency_table_upsert: shuffle a record's labels as one text

Symptom: Storing and updating the counts of 3 million records (0.09 GB) wrote and read 642 MB of shuffle.
Evidence: Dropping copies (230 MB), counting (173 MB) and updating the counts (165 MB) each moved nine short strings a row, every one with its own offset, length and padding.
Fix: The labels travel as one delimited text and are separated again before they are stored. A new store deals its records by row count, so smaller rows do not make larger tasks. Stored tables and results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1313 -> 1095 s, shuffle 5.70 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.18 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 638 -> 268 MB; at 6 GB of input CPU 5406 -> 3898 s, shuffle 27.44 -> 13.92 GB, spill 2.88 -> 0.00 GB, read 5.55 -> 6.78 GB, longest task 85 -> 20 s, peak JVM execution memory of a task 1040 -> 671 MB; with hot keys, at 1 GB of input CPU 1133 -> 1288 s, shuffle 5.72 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.19 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 638 -> 268 MB.

@@ -1,6 +1,7 @@
 """Keeping stored tables current as records change. A stopped job can simply be run again."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,7 @@ from throng.operators.changes import (
     changed_states,
     first_states,
     flows,
+    history,
     inapplicable_changes,
     latest_states,
     merge_changes,
@@ -17,8 +19,10 @@ from throng.operators.changes import (
 )
 from throng.sources.versions import Versions
 from throng.toolkit.buckets import Buckets
+from throng.toolkit.combinations import COMBINATION, Combination
 from throng.toolkit.execution import checkpoint
 from throng.toolkit.frames import aggregate, shuffle_width, small_table
+from throng.toolkit.spread import Spread
 
 
 def write_merged(
@@ -39,49 +43,60 @@ class FrequencyStore:
     Beside the counts it keeps the original records and the last applied change of every changed record. A
     change that is not newer than that moves nothing, so repeated and late changes are safe. Both are stored
     in buckets of the record's id. An update thus shuffles only the changes, and the records that they touch.
+    The tables are stored with their own columns, which travel as one `Combination` in between.
     """
 
     def __init__(self, records: DataFrame, columns: Sequence[str], folder: str):
         """Open the store in `folder`. Only if it is new are the `records` read, stored and counted."""
         spark = records.sparkSession
         self.columns = columns
-        self._names = [quoted(name) for name in columns]
         self._versions = versions = Versions(spark, folder)
-        count = versions.read("layout", 0).first().buckets if versions.has(0) else shuffle_width(spark)
+        if versions.has(0):
+            spread, count = Spread(), versions.read("layout", 0).first().buckets
+        else:
+            spread = Spread.of(records, [RECORD_ID])
+            count = max(spread.tasks, shuffle_width(spark))
         self._buckets = Buckets(RECORD_ID, count)
         versions.bucketed = dict.fromkeys(("originals", "applied"), self._buckets)
 
-        originals = first_states(records, columns).dropDuplicates([RECORD_ID])
+        values = Combination.of(records, columns)
+        states = values.combine(first_states(records, columns))
+        by_bucket = replace(spread, tasks=count) if spread.tasks else spread
+        originals = values.separate(by_bucket.apply(states, lambda rows: rows.dropDuplicates([RECORD_ID])))
         versions.commit(0, originals=originals, layout=small_table(spark, [(count,)], buckets="int"))
         self._originals = versions.read_bucketed("originals", originals.schema, 0)
-        counts = aggregate(self._originals, self._names, "count(*) AS record_count", "0L AS count_change")
-        versions.commit(1, counts=counts)
+        combined = values.combine(self._originals)
+        counts = aggregate(combined, [COMBINATION], "count(*) AS record_count", "0L AS count_change")
+        versions.commit(1, counts=values.separate(counts))
 
     def counts(self) -> DataFrame:
         """Each combination's `record_count`, and its `count_change` in the last update."""
-        return self._versions.read("counts")
+        return self._versions.read("counts").selectExpr(*map(quoted, self.columns), "record_count", "count_change")
 
     def apply(self, changes: DataFrame) -> None:
         """Commit a version in which each changed record has left its old combination and joined its new one."""
-        incoming = checkpoint(latest_states(changed_states(changes, self.columns), self.columns))
+        values = Combination.of(history(self._originals, changes, self.columns), self.columns)
+        delivered = changed_states(changes, self.columns)
+        incoming = checkpoint(latest_states(values.combine(delivered), [COMBINATION]))
         changed = self._buckets.align(incoming.select(RECORD_ID)).hint("shuffle_hash")
         is_first = self._versions.latest() == 1
-        applied = incoming.limit(0) if is_first else self._versions.read_bucketed("applied", incoming.schema)
+        applied = delivered.limit(0) if is_first else self._versions.read_bucketed("applied", delivered.schema)
 
-        superseded, originals = (table.join(changed, RECORD_ID, "left_semi") for table in (applied, self._originals))
+        superseded, originals = (
+            values.combine(table.join(changed, RECORD_ID, "left_semi")) for table in (applied, self._originals)
+        )
         touched = superseded.unionByName(originals, allowMissingColumns=True)
         states = touched.selectExpr("*", "true AS is_known").unionByName(incoming, allowMissingColumns=True)
-        moves = flows(transitions(states, f"struct({', '.join(self._names)})", is_old="is_known"))
+        moves = flows(transitions(states, f"struct({COMBINATION})", is_old="is_known"))
 
         deltas = moves.where("flow != 'stayed'").selectExpr(
-            *self._names, "0L AS stored", "IF(flow = 'left', -1, 1) AS delta"
-        )
-        stored = self.counts().selectExpr(*self._names, "record_count AS stored", "0 AS delta")
-        counts = aggregate(
-            stored.unionByName(deltas), self._names, "sum(stored + delta) AS record_count", "sum(delta) AS count_change"
+            COMBINATION, "0L AS stored", "IF(flow = 'left', -1, 1) AS delta"
         )
-        renewed = self._buckets.align(latest_states(superseded.unionByName(incoming), self.columns))
+        stored = values.combine(self.counts()).selectExpr(COMBINATION, "record_count AS stored", "0 AS delta")
+        sums = "sum(stored + delta) AS record_count", "sum(delta) AS count_change"
+        counts = aggregate(stored.unionByName(deltas), [COMBINATION], *sums)
+        renewed = self._buckets.align(latest_states(superseded.unionByName(incoming), [COMBINATION]))
         self._versions.append(
-            counts=counts.where("record_count > 0"),
-            applied=applied.join(changed, RECORD_ID, "left_anti").unionByName(renewed),
+            counts=values.separate(counts.where("record_count > 0")),
+            applied=applied.join(changed, RECORD_ID, "left_anti").unionByName(values.separate(renewed)),
         )
