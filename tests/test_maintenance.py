@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support.plans import shuffled_bytes
 from tests.support.tables import bag, sample_folder
 from throng.jobs.maintenance import FrequencyStore
+from throng.operators.changes import merge_changes
 from throng.queries.office import ROLES, Office
 from throng.sources.versions import Versions
 from throng.toolkit import spread
@@ -90,3 +91,23 @@ def test_an_empty_store_takes_changes_with_columns_that_are_not_text(odd_records
     for change in (1, 0):
         store.apply(changes.dropna(subset="record_id"))
         assert bag(store.counts()) == {(None, None, 1, change): 1, ("a ", 1, 1, change): 1}
+
+
+def test_a_merge_shuffles_much_less_than_the_columns_of_its_records(office):
+    merged = merge_changes(office.census, office.table("census_changes"), ROLES)
+    assert shuffled_bytes(merged) < 0.6 * one_plain_shuffle(office.census)
+
+
+@pytest.mark.parametrize("rows_per_task", [3, 100])
+def test_a_merge_keeps_odd_values_and_gives_ties_to_the_greatest(odd_records, odd_changes, monkeypatch, rows_per_task):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", rows_per_task)
+
+    def merged(records, changes):
+        return bag(merge_changes(records, changes, ["job", "pay"]))
+
+    untouched = [(*record, None) for record in ODD_RECORDS[1:6]]
+    changed = [(None, "", None, 3), (7, None, None, 2), (8, "a ", "b", 4)]
+    assert merged(odd_records, odd_changes) == dict.fromkeys(untouched + changed, 1)
+    assert merged(odd_records.limit(0), odd_changes) == dict.fromkeys(changed, 1)
+    untouched += [(None, "x", "y", None), (6, "second", "y", None)]
+    assert merged(odd_records, odd_changes.limit(0)) == dict.fromkeys(untouched, 1)

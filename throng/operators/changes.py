@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from throng.functions.literals import quoted
 from throng.operators.microdata import Microdata
 from throng.taxonomy import Cut
+from throng.toolkit.combinations import COMBINATION, Combination
 from throng.toolkit.frames import aggregate
 from throng.toolkit.spread import Spread
 
@@ -27,8 +28,10 @@ def inapplicable_changes(changes: DataFrame) -> DataFrame:
 
 def merge_changes(records: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per remaining record: `record_id`, `columns`, and the winning `change_id` if there is one."""
-    latest = latest_states(history(records, changes, columns), columns, by_record(records, changes))
-    return latest.where("is_present").selectExpr(RECORD_ID, *map(quoted, columns), "change_id")
+    states = history(records, changes, columns)
+    values = Combination.of(states, columns)
+    latest = latest_states(values.combine(states), [COMBINATION], by_record(records, changes))
+    return values.separate(latest.where("is_present")).selectExpr(RECORD_ID, *map(quoted, columns), "change_id")
 
 
 def by_record(records: DataFrame, changes: DataFrame) -> Spread:
