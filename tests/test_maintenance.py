@@ -73,6 +73,19 @@ def test_a_new_store_has_buckets_of_a_bounded_size_and_combines_floods_first(spa
     assert reopened.counts().collect() == [("x", 1500, -1500)]
 
 
+@pytest.mark.parametrize("width", ["3", "20"])
+def test_changes_stay_in_the_buckets_of_the_store_at_any_shuffle_width(
+    spark, odd_records, odd_changes, tmp_path, written, session_settings, width
+):
+    store = FrequencyStore(odd_records, ["job", "pay"], str(tmp_path))
+    with session_settings({"spark.sql.shuffle.partitions": width}):
+        store.apply(odd_changes.where("change_id < 3"))
+        assert shuffled_bytes(written["applied"]) == 0
+        store.apply(odd_changes)
+    assert bag(store.counts().where("count_change != 0")) == {("", None, 2, 1): 1, ("a ", "b", 1, 1): 1}
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_the_store_tells_odd_values_apart_and_counts_each_id_once(odd_records, odd_changes, tmp_path):
     store = FrequencyStore(odd_records, ["job", "pay"], str(tmp_path))
     assert sum(row.record_count for row in store.counts().collect()) == 7

frequency_table_upsert: keep incoming changes in the store's buckets

Symptom: An update shuffled its winning changes by record id again after it had already grouped them by that id.
Evidence: Their checkpoint lost its partitioning, so looking up their records (1 MB) and storing them (10 MB) each took another shuffle, for 300,000 changes.
Fix: The changes are checkpointed in the store's buckets, on a fixed plan that keeps the partitioning. The text tables share the helper for that. Stored tables and results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1313 -> 1095 s, shuffle 5.70 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.18 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 638 -> 268 MB; at 6 GB of input CPU 5406 -> 3898 s, shuffle 27.44 -> 13.92 GB, spill 2.88 -> 0.00 GB, read 5.55 -> 6.78 GB, longest task 85 -> 20 s, peak JVM execution memory of a task 1040 -> 671 MB; with hot keys, at 1 GB of input CPU 1133 -> 1288 s, shuffle 5.72 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.19 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 638 -> 268 MB.

@@ -20,7 +20,7 @@ from throng.operators.changes import (
 from throng.sources.versions import Versions
 from throng.toolkit.buckets import Buckets
 from throng.toolkit.combinations import COMBINATION, Combination
-from throng.toolkit.execution import checkpoint
+from throng.toolkit.execution import KEEP_PARTITIONING, checkpoint, using_settings
 from throng.toolkit.frames import aggregate, shuffle_width, small_table
 from throng.toolkit.spread import Spread
 
@@ -42,7 +42,7 @@ class FrequencyStore:
 
     Beside the counts it keeps the original records and the last applied change of every changed record. A
     change that is not newer than that moves nothing, so repeated and late changes are safe. Both are stored
-    in buckets of the record's id. An update thus shuffles only the changes, and the records that they touch.
+    in buckets of the record's id. An update thus shuffles the counts, the changes and the records that they touch.
     The tables are stored with their own columns, which travel as one `Combination` in between.
     """
 
@@ -77,8 +77,9 @@ class FrequencyStore:
         """Commit a version in which each changed record has left its old combination and joined its new one."""
         values = Combination.of(history(self._originals, changes, self.columns), self.columns)
         delivered = changed_states(changes, self.columns)
-        incoming = checkpoint(latest_states(values.combine(delivered), [COMBINATION]))
-        changed = self._buckets.align(incoming.select(RECORD_ID)).hint("shuffle_hash")
+        with using_settings(changes.sparkSession, KEEP_PARTITIONING):
+            incoming = checkpoint(self._buckets.align(latest_states(values.combine(delivered), [COMBINATION])))
+        changed = incoming.select(RECORD_ID).hint("shuffle_hash")
         is_first = self._versions.latest() == 1
         applied = delivered.limit(0) if is_first else self._versions.read_bucketed("applied", delivered.schema)
 

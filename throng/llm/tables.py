@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from throng.functions.literals import lookup, quoted
+from throng.toolkit.execution import KEEP_PARTITIONING, using_settings
 from throng.toolkit.joins import SizedTable
 
 BYTES_PER_TASK = 16 * 1024 * 1024
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_ADAPTIVE_PLANS = "spark.sql.adaptive.enabled"
 
 # Spark's increasing ids are the partition, followed by this many bits for the place within it.
 _PLACE_BITS = 33
@@ -37,19 +37,9 @@ def materialize(df: DataFrame, *figures: str) -> SizedTable:
 
 
 def materialize_partitioned(df: DataFrame) -> SizedTable:
-    """As `materialize`, but the table stays partitioned as `df` is, so joins on those keys do not shuffle it again.
-
-    The checkpoint of an adaptive plan forgets its partitioning, so this one step runs on a fixed plan.
-    """
-    conf, settings = df.sparkSession.conf, {_SHUFFLE_CLEANUP: "true", _ADAPTIVE_PLANS: "false"}
-    earlier = {name: conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            conf.set(name, value)
+    """As `materialize`, but the table stays partitioned as `df` is, so joins on those keys do not shuffle it again."""
+    with using_settings(df.sparkSession, KEEP_PARTITIONING | {_SHUFFLE_CLEANUP: "true"}):
         return SizedTable.of(df, "count(*) AS rows")
-    finally:
-        for name, value in earlier.items():
-            conf.set(name, value)
 
 
 def without_estimate(df: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The places where a plan is run early: checkpoints, bounded collects and concurrent actions."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,22 @@ from throng.toolkit.folders import shared_folder
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# The checkpoint of an adaptive plan forgets its partitioning, so that every join or grouping shuffles it again.
+KEEP_PARTITIONING = {"spark.sql.adaptive.enabled": "false"}
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the plans that run meanwhile."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once, into the shared folder, where it outlives the loss of any executor."""
