@@ -1,10 +1,14 @@
 """The pairs that a group of near copies proposes, and the rows that it takes to find them."""
 
 import random
+import re
 
 import pytest
 
+from tests.llm.support import documents, prose
 from throng.llm import linking
+from throng.llm.fingerprints import edit_classes
+from throng.toolkit import joins
 
 
 def rows_made(plan):
@@ -36,3 +40,18 @@ def test_the_best_pairs_take_at_most_a_row_per_text_and_bucket(
         pairs = linking._propose(spark.createDataFrame(rows, "bucket long, id long, size long, sketch binary"), test)
         assert sorted(pairs.collect()) == sorted(expected)
         assert max(rows_made(pairs._jdf.queryExecution().executedPlan())) == len(rows)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.DEFAULT_BROADCAST_BYTES])
+def test_texts_are_shuffled_by_id_once_for_both_passes(spark, session_settings, monkeypatch, capsys, broadcast_bytes):
+    generator = random.Random(3)
+    text, other = prose(generator, 500), prose(generator, 500)
+    # Id 4 is a near miss, which takes the second pass. Id 3 has a second text, which must not stand for its first.
+    rows = [(1, other), (2, text), (3, text + "y" * 40), (3, other), (4, text + "x" * 250), (5, None), (None, text)]
+    checkpoint = joins.checkpoint
+    monkeypatch.setattr(joins, "checkpoint", lambda df: df.explain("formatted") or checkpoint(df))
+    with session_settings({joins.BROADCAST_SETTING: broadcast_bytes, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        classes = edit_classes(documents(spark, rows)).select("doc_id", "class_id").orderBy("doc_id", "class_id")
+    assert classes.collect() == [(None, None), (1, 1), (2, 2), (3, 1), (3, 2), (4, 4), (5, 5)]
+    text_shuffle = r"\) Exchange\nInput.* text#.*\nArguments: hashpartitioning\((\w+)"
+    assert re.findall(text_shuffle, capsys.readouterr().out) == ["id", "cell", "tile"]

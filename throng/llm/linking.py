@@ -11,7 +11,7 @@ a link within a class adds nothing. So there are two passes.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
 from itertools import compress, islice
 from math import ceil, sqrt
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from throng.llm.columns import named, utf8_of
 from throng.llm.components import connected_components
-from throng.llm.tables import materialize, with_rank
+from throng.llm.tables import materialize, materialize_partitioned, with_rank
 from throng.llm.tasks import map_groups, map_rows
 from throng.toolkit.frames import aggregate, shuffle_width
 from throng.toolkit.joins import SizedTable, attach, join_sized
@@ -125,11 +125,9 @@ def _search(nodes: DataFrame, texts: DataFrame, test: LinkTest) -> SizedTable:
     members = materialize(attach(members, shared, ["bucket"], "inner").distinct()).df
     involved = materialize(members.select("id").distinct())
     sketches = join_sized(nodes.select("id", "text_hash", "sketch"), involved, ["id"], "left_semi")
-    sketches = materialize(sketches.groupBy("id", "sketch").agg(F.min("text_hash").alias("text_hash")))
-    texts = materialize(join_sized(texts, sketches, ["id", "text_hash"], "inner").drop("text_hash"))
-    if texts.figures["rows"] > involved.figures["rows"]:
-        # By now the rows of one id have the same text.
-        texts = materialize(texts.df.dropDuplicates(["id"]))
+    sketches = aggregate(sketches, ["id", "sketch"], "min(text_hash) AS text_hash", "count(*) > 1 AS is_repeated")
+    sketches = materialize(sketches, "count_if(is_repeated) AS repeated_ids")
+    texts = _texts_by_id(texts, sketches)
     sketches = sketches.select("id", "sketch")
 
     proposals = _propose(join_sized(members, sketches, ["id"], "inner"), test)
@@ -142,6 +140,19 @@ def _search(nodes: DataFrame, texts: DataFrame, test: LinkTest) -> SizedTable:
     return connected_components(links.df.unionByName(known)) if links.figures["rows"] else classes
 
 
+def _texts_by_id(texts: DataFrame, sketches: SizedTable) -> SizedTable:
+    """One `text` for each `id` and `sketch`, stored so that neither pass shuffles the texts to join them by id."""
+    columns = "id", "text", "sketch"
+    if sketches.figures["repeated_ids"]:
+        # The copies of a row are combined before they are dealt, so that they flood no task.
+        copies = materialize(join_sized(texts, sketches, ["id", "text_hash"], "inner").select(*columns))
+        return materialize_partitioned(copies.df.dropDuplicates(["id"]))
+    # A shuffled join on the id alone deals the texts as needed already. Other texts of an id are dropped afterwards.
+    wanted = sketches.select("id", "sketch", "text_hash AS wanted_hash")
+    stored = materialize_partitioned(join_sized(texts, wanted, ["id"], "inner").repartition("id"))
+    return replace(stored, df=stored.df.where("text_hash = wanted_hash").select(*columns))
+
+
 def _propose(members: DataFrame, test: LinkTest) -> SizedTable:
     """The pairs (`low`, `high`) of each member and its best candidates within its chunks.
 
